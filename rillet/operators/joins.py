@@ -1,0 +1,19 @@
+"""Joins against a side whose size is checked before it is broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def fits(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows; reads no more than ``max_rows + 1`` rows."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "left",
+               max_rows: int = 1_000_000) -> DataFrame:
+    """Broadcast ``small`` only when its row count is within ``max_rows``; otherwise a shuffle
+    join, where adaptive execution splits a skewed key of ``big``."""
+    side = F.broadcast(small) if fits(small, max_rows) else small
+    return big.join(side, on=on, how=how)

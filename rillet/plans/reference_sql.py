@@ -254,6 +254,10 @@ SELECT kafka_partition, kafka_offset, id, ts,
 FROM kept"""
 
 
+def _recursive(prefix: str) -> str:
+    return prefix.replace("WITH ", "WITH RECURSIVE ", 1)
+
+
 def _no_drop(order: str, t_expr: str, deadline: str, fires: str, source: str) -> str:
     """The no-drop rule as a recursive walk over each id's readings, one row per step."""
     return f""",
@@ -287,20 +291,20 @@ alerts AS (
   SELECT w.id, w.armed, w.d FROM walk w JOIN last_rn l ON l.id = w.id AND l.rn = w.rn WHERE w.d IS NOT NULL)"""
 
 
-NO_DROP_ALERTS_EVENT_TIME = SENSOR_READINGS + _no_drop(
+NO_DROP_ALERTS_EVENT_TIME = _recursive(SENSOR_READINGS) + _no_drop(
     f"ts, {ARRIVAL}", "ts", "{e}.t + 10", "r2.t > w.d", "readings") + """
 SELECT id, armed AS armed_at, deadline FROM alerts"""
 
-NO_DROP_ALERTS_WATERMARK_ANCHOR = _with_wm(2) + _no_drop(
+NO_DROP_ALERTS_WATERMARK_ANCHOR = _recursive(_with_wm(2)) + _no_drop(
     ARRIVAL, "ts", "coalesce({e}.wm_s, {e}.ts - 2) + 10", "r2.wm_s IS NOT NULL AND r2.wm_s >= w.d",
     "rwm") + """
 SELECT id, armed AS armed_at, deadline FROM alerts"""
 
-PROC_NO_DROP_ALERTS = SENSOR_READINGS + _no_drop(
+PROC_NO_DROP_ALERTS = _recursive(SENSOR_READINGS) + _no_drop(
     ARRIVAL, "epoch_us(log_time)", "{e}.t + 10000000", "r2.t > w.d", "readings") + """
 SELECT id, make_timestamp(armed) AS armed_at, make_timestamp(deadline) AS deadline FROM alerts"""
 
-KAFKA_SENSOR_COUNT_WARNINGS = SENSOR_READINGS + _no_drop(
+KAFKA_SENSOR_COUNT_WARNINGS = _recursive(SENSOR_READINGS) + _no_drop(
     ARRIVAL, "epoch_us(log_time)", "{e}.t + 10000000", "r2.t > w.d", "readings") + f"""
 SELECT 'count' AS channel, id, kafka_partition, kafka_offset,
        count(*) OVER (PARTITION BY id ORDER BY {ARRIVAL} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS count,
@@ -379,3 +383,34 @@ m AS (SELECT floor(epoch_us(log_time) / 60000000.0)::BIGINT * 60000000 AS start_
 SELECT make_timestamp(start_us) AS window_start, make_timestamp(start_us + 60000000) AS window_end,
        count(*) AS new_words
 FROM m GROUP BY start_us"""
+
+KAFKA_SENSOR_COUNT_JDBC_UPSERT = SENSOR_READINGS + """,
+counts AS (SELECT id, count(*) AS ct FROM readings WHERE length(id) <= 20 GROUP BY id)
+SELECT id, ct FROM counts
+UNION ALL
+SELECT id, ct FROM sensor_ct WHERE id NOT IN (SELECT id FROM counts)"""
+
+SENSOR_LATEST_TEMP_HASH = SENSOR_READINGS + f""",
+latest AS (SELECT id AS field, last(raw_temp ORDER BY {ARRIVAL}) AS value FROM readings GROUP BY id)
+SELECT field, value FROM latest
+UNION ALL
+SELECT field, value FROM sensor_hash WHERE field NOT IN (SELECT field FROM latest)"""
+
+FILE_LINES_TO_TOPIC = SENSOR_READINGS + """
+SELECT value FROM msgs WHERE value IS NOT NULL"""
+
+SQL_QUERY_OVER_STREAM = SENSOR_READINGS + """
+SELECT id, count(*) AS readings, max(temp) AS max_temp, min(ts) AS first_ts, max(ts) AS last_ts
+FROM readings GROUP BY id"""
+
+KAFKA_WORD_COUNT_MYSQL_UPSERT = WORD_TOKENS + """,
+counts AS (SELECT word, count(*) AS count FROM tokens GROUP BY word)
+SELECT word, count FROM counts
+UNION ALL
+SELECT word, count FROM wordcount WHERE word NOT IN (SELECT word FROM counts)"""
+
+KAFKA_WORD_COUNT_SEARCH_INDEX = WORD_TOKENS + """
+SELECT sha256(word) AS doc_id, word, count(*) AS count FROM tokens GROUP BY word"""
+
+SENSOR_INGEST_EXACTLY_ONCE = PARSE_READINGS
+SOCKET_LINE_WORD_COUNT = RUNNING_WORD_COUNT

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions.readings import bad_reason, message_fields, parse_temp, parse_ts
 from rillet.sources.topic import distinct_messages
 
 READING_COLUMNS = ["kafka_partition", "kafka_offset", "log_time", "id", "ts", "temp"]
+QUARANTINE_COLUMNS = ["kafka_partition", "kafka_offset", "log_time", "value", "reason"]
 
 
 def decode_messages(messages: DataFrame, with_temp: bool = True) -> DataFrame:
@@ -27,6 +28,20 @@ def decode_messages(messages: DataFrame, with_temp: bool = True) -> DataFrame:
                              F.col("temp") if with_temp else None)).drop("__f")
 
 
+def keep_rows(df: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
+    """Rows meeting ``condition``, projected to ``columns``.
+
+    Written as a generator of zero or one row rather than a ``Filter``: the
+    optimizer pushes a Filter below the decoding projection and substitutes the
+    split of the message into every reference, which re-splits each message many
+    times; a generator evaluates the decoded columns once.
+    """
+    row = F.struct(*[F.col(c) for c in columns])
+    row_type = df.select(row.alias("r")).schema["r"].dataType.simpleString()
+    rows = F.when(condition, F.array(row)).otherwise(F.array().cast(f"array<{row_type}>"))
+    return df.select(F.inline(rows))
+
+
 def parse_readings(landed: DataFrame, dedup: bool = True, keep_text: bool = False) -> DataFrame:
     """One typed reading ``(id, ts, temp)`` per good message; bad messages are skipped.
 
@@ -34,29 +49,26 @@ def parse_readings(landed: DataFrame, dedup: bool = True, keep_text: bool = Fals
     different offsets are separate readings.
     """
     messages = distinct_messages(landed) if dedup else landed
-    decoded = decode_messages(messages).where(F.col("reason").isNull())
     cols = READING_COLUMNS + (["temp_text"] if keep_text else [])
-    return decoded.select(*cols)
+    return keep_rows(decode_messages(messages), F.col("reason").isNull(), cols)
 
 
 def reading_quarantine(landed: DataFrame, dedup: bool = True) -> DataFrame:
     """Every bad message once, unchanged, with the first check it failed."""
     messages = distinct_messages(landed) if dedup else landed
-    return (decode_messages(messages).where(F.col("reason").isNotNull())
-            .select("kafka_partition", "kafka_offset", "log_time", "value", "reason"))
+    return keep_rows(decode_messages(messages), F.col("reason").isNotNull(), QUARANTINE_COLUMNS)
 
 
 def split_good_bad(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Readings and quarantine rows from one decoding of the messages."""
     decoded = decode_messages(distinct_messages(landed))
-    good = decoded.where(F.col("reason").isNull()).select(*READING_COLUMNS)
-    bad = (decoded.where(F.col("reason").isNotNull())
-           .select("kafka_partition", "kafka_offset", "log_time", "value", "reason"))
+    good = keep_rows(decoded, F.col("reason").isNull(), READING_COLUMNS)
+    bad = keep_rows(decoded, F.col("reason").isNotNull(), QUARANTINE_COLUMNS)
     return good, bad
 
 
 def parse_id_ts(landed: DataFrame) -> DataFrame:
     """Messages whose id and event time are good, whatever their temperature."""
     decoded = decode_messages(distinct_messages(landed), with_temp=False)
-    return decoded.where(F.col("reason").isNull()).select(
-        "kafka_partition", "kafka_offset", "log_time", "id", "ts")
+    return keep_rows(decoded, F.col("reason").isNull(),
+                     ["kafka_partition", "kafka_offset", "log_time", "id", "ts"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillet.operators.parsing import decode_messages
+from rillet.operators.parsing import READING_COLUMNS, decode_messages, keep_rows
 from rillet.operators.watermarks import with_watermark_column
 from rillet.sources.topic import arrival_order, distinct_messages
 
@@ -15,7 +15,7 @@ def ingest_quality(landed: DataFrame, late_seconds: float = 2.0) -> DataFrame:
     and late readings (event time at least ``late_seconds`` below the largest earlier event time)."""
     landed_counts = landed.groupBy("kafka_partition").agg(F.count(F.lit(1)).alias("landed"))
     decoded = decode_messages(distinct_messages(landed))
-    good = decoded.where(F.col("reason").isNull())
+    good = keep_rows(decoded, F.col("reason").isNull(), READING_COLUMNS)
     late = (with_watermark_column(good, arrival_order(), "log_time", delay_seconds=late_seconds,
                                   keep_micros="wm_us")
             .where(F.col("wm_us").isNotNull() & (F.col("ts") * F.lit(1_000_000) <= F.col("wm_us")))

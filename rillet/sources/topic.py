@@ -46,12 +46,14 @@ def read_landed_stream(spark: SparkSession, folder: str, file_glob: str | None =
 
 
 def distinct_messages(landed: DataFrame) -> DataFrame:
-    """One row per message: landed copies share their key and are counted once.
+    """One row per message: landed copies are counted once.
 
-    On a batch frame this is one hash aggregation with map-side combine, so a
-    partition holding many copies is reduced before the shuffle.
+    A copy of a message repeats the whole row (same partition, offset, time and
+    text), so a hash ``distinct`` over the row removes copies exactly, with a
+    map-side combine before the shuffle.  ``dropDuplicates`` on the key would
+    need a sort-based aggregate to carry the text along.
     """
-    return landed.dropDuplicates(MESSAGE_KEY)
+    return landed.distinct()
 
 
 def read_kafka_lines(spark: SparkSession, bootstrap_servers: str, topic: str,

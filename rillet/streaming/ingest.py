@@ -12,12 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rillet.operators.parsing import decode_messages
-from rillet.operators.parsing import READING_COLUMNS
+from rillet.operators.parsing import QUARANTINE_COLUMNS, READING_COLUMNS, decode_messages, keep_rows
 from rillet.streaming.runner import run_available
 
-QUARANTINE_COLUMNS = ["kafka_partition", "kafka_offset", "log_time", "value", "reason"]
-
 
 def dedup_messages(stream: DataFrame, dedup_horizon: str = "1 hour") -> DataFrame:
     """Drop repeated deliveries of a message within ``dedup_horizon`` of broker time."""
@@ -28,8 +25,8 @@ def dedup_messages(stream: DataFrame, dedup_horizon: str = "1 hour") -> DataFram
 def write_batch(batch: DataFrame, batch_id: int, readings_path: str, quarantine_path: str) -> None:
     decoded = decode_messages(batch).persist()
     try:
-        good = decoded.where(decoded.reason.isNull()).select(*READING_COLUMNS)
-        bad = decoded.where(decoded.reason.isNotNull()).select(*QUARANTINE_COLUMNS)
+        good = keep_rows(decoded, decoded.reason.isNull(), READING_COLUMNS)
+        bad = keep_rows(decoded, decoded.reason.isNotNull(), QUARANTINE_COLUMNS)
         good.write.mode("overwrite").parquet(f"{readings_path}/batch={batch_id}")
         bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
     finally:

@@ -25,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillet.operators.scan import Chunking, running
+from rillet.operators.scan import Chunking, plan_chunking, running
 
 SECOND = 1_000_000
 
@@ -78,6 +78,8 @@ def no_drop_alerts(readings: DataFrame, order: list[Column], time_col: str,
     base = readings.withColumn("__t", t)
     if clock != "watermark":
         base = base.withColumn("wm_us", F.lit(None).cast("bigint"))
+    if chunking is None:
+        chunking = plan_chunking(base, [key], time_col)
     specs = {"__n": ("count", None), "__prev_temp": ("prev", "temp"),
              "__prev_t": ("prev", "__t"), "__prev_wm": ("prev", "wm_us")}
     scanned = running(base, [key], order, time_col, specs, chunking=chunking)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillet.operators.scan import Chunking, running, time_micros_of
+from rillet.operators.scan import Chunking, plan_chunking, running, time_micros_of
 
 
 def _flatten(df: DataFrame, window_col: str = "w") -> DataFrame:
@@ -76,6 +76,8 @@ def session_windows(df: DataFrame, time_col: str, gap_seconds: float, key: str =
     micros = time_micros_of(df, time_col)
     base = df.withColumn("__t", micros)
     order = [F.col("__t")] + list(order_tiebreak or [])
+    if chunking is None:
+        chunking = plan_chunking(base, [key], time_col)
     with_prev = running(base, [key], order, time_col, {"__prev_t": ("prev", "__t")},
                         chunking=chunking)
     starts = with_prev.withColumn(

@@ -7,7 +7,7 @@ import tempfile
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from rillet.operators.parsing import parse_readings
+from rillet.operators.parsing import decode_messages, parse_readings
 from rillet.operators.words import running_word_count, tokenize
 from rillet.sinks.kafka import encode_csv
 from rillet.sources.topic import distinct_messages, read_landed, read_landed_stream
@@ -86,3 +86,36 @@ def test_csv_relay_round_trip(spark, data_root):
     for row in rows:
         (fields,) = list(csv.reader([row.value]))
         assert (fields[0], int(fields[1]), float(fields[2])) == (row.id, row.ts, row.temp), row.value
+
+
+def _stream_vs_batch(spark, tiny_dir, build_stream, batch_frame, parts=3):
+    topic = split_topic(f"{tiny_dir}/sensor_messages.parquet", parts)
+    out = tempfile.mkdtemp(prefix="run-")
+    stream = keep_good(decode_messages(dedup_messages(read_landed_stream(spark, topic, max_files_per_trigger=1))))
+    result = build_stream(stream)
+    run_available(result.writeStream.outputMode("append").format("parquet")
+                  .option("checkpointLocation", f"{out}/ck").option("path", f"{out}/data"))
+    got = spark.read.parquet(f"{out}/data").select(*batch_frame.columns)
+    assert got.count() == batch_frame.count()
+    assert got.exceptAll(batch_frame).count() == 0
+
+
+def keep_good(decoded):
+    from rillet.operators.parsing import READING_COLUMNS, keep_rows
+    return keep_rows(decoded, F.col("reason").isNull(), READING_COLUMNS)
+
+
+def test_stream_running_forms_equal_batch(spark, tiny_dir):
+    from rillet.plans import sensors
+    from rillet.streaming import running as sr
+    cases = [
+        (sr.stream_over_arrival, sensors.over_arrival_count_max),
+        (sr.stream_rolling_max, sensors.rolling_max_temp),
+        (sr.stream_max_changelog, sensors.sensor_group_max_changelog),
+        (lambda s: sr.stream_row_windows(s, 5, 2), sensors.row_slide_count_5_2),
+        (lambda s: sr.stream_row_windows(s, 5), sensors.row_tumble_count_5),
+        (lambda s: sr.stream_jumps(s).where("jump").select("kafka_partition", "kafka_offset", "id",
+                                                           "prev_temp", "temp"), sensors.jump_alerts),
+    ]
+    for build, batch in cases:
+        _stream_vs_batch(spark, tiny_dir, build, batch(spark, tiny_dir))

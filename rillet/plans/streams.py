@@ -206,3 +206,32 @@ def kafka_sensor_late_tumble_sum(spark: SparkSession, data_dir: str) -> DataFram
     """Streaming 5-second sum with 1 s allowed lateness; too-late rows go to a side output."""
     job = _late_job(spark, "late-sum", 5, 1.0, False, True, data_dir)
     return job.sums().select("id", "window_start", "window_end", "ts", "temp_sum", "late_updates")
+
+
+def sensor_count_warnings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running reading count per sensor on the main output; no-drop warnings on a separate side output.
+
+    Both outputs are appended by their own streaming queries to their own tables;
+    the returned frame is the two tables tagged by ``channel``.
+    """
+    from rillet.streaming.alerts import stream_no_drop_alerts
+    from rillet.streaming.running import running_counts
+
+    run = new_run_dir(spark, "count-warnings")
+    readings = _reading_stream(spark, data_dir).select(*READING_COLUMNS)
+    counts = running_counts(readings, "id", ["log_time", "kafka_partition", "kafka_offset"],
+                            keep=["kafka_partition", "kafka_offset"])
+    warnings = stream_no_drop_alerts(readings, 10.0)
+    for _ in range(RESTARTS):
+        for name, frame in (("main", counts), ("warn", warnings)):
+            run_available(frame.writeStream.outputMode("append").format("parquet")
+                          .option("checkpointLocation", f"{run}/checkpoint-{name}")
+                          .option("path", f"{run}/{name}"))
+    main = spark.read.parquet(f"{run}/main").select(
+        F.lit("count").alias("channel"), "id", "kafka_partition", "kafka_offset", "count",
+        F.lit(None).cast("timestamp").alias("armed_at"), F.lit(None).cast("timestamp").alias("deadline"))
+    side = spark.read.parquet(f"{run}/warn").select(
+        F.lit("warn").alias("channel"), "id", F.lit(None).cast("int").alias("kafka_partition"),
+        F.lit(None).cast("bigint").alias("kafka_offset"), F.lit(None).cast("bigint").alias("count"),
+        "armed_at", "deadline")
+    return main.unionByName(side)

@@ -55,6 +55,12 @@ def stream_running(stream: DataFrame, key: str, order: list[str],
 
     def step(key_value: tuple, batches: Iterator[pd.DataFrame],
              state: GroupState) -> Iterator[pd.DataFrame]:
+        # Self-contained (no helpers of this package) so executors need only pandas and numpy.
+        def plain(value):
+            if value is None or (isinstance(value, float) and np.isnan(value)):
+                return None
+            return value.item() if hasattr(value, "item") else value
+
         prior = dict(zip([n for n, _ in carry], state.get)) if state.exists else {}
         frame = pd.concat(list(batches), ignore_index=True)
         frame = frame.sort_values(order, kind="stable").reset_index(drop=True)
@@ -89,23 +95,13 @@ def stream_running(stream: DataFrame, key: str, order: list[str],
                 frame[name] = values.shift(1)
                 frame.loc[0, name] = old if seen else None
                 new_carry[f"c_{name}"] = values.iloc[-1]
-        state.update(tuple(_plain(new_carry.get(n)) for n, _ in carry))
+        state.update(tuple(plain(new_carry.get(n)) for n, _ in carry))
         yield frame[out_cols + list(specs)]
 
     return stream.select(*cols).groupBy(key).applyInPandasWithState(
         step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
 
 
-def _plain(value):
-    if value is None:
-        return None
-    if isinstance(value, float) and np.isnan(value):
-        return None
-    if hasattr(value, "item"):
-        return value.item()
-    return value
-
-
 def running_counts(stream: DataFrame, key: str, order: list[str], keep: list[str],
                    out: str = "count") -> DataFrame:
     """One row per input row: ``keep`` columns, the key and its count so far."""

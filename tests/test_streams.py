@@ -119,3 +119,15 @@ def test_stream_running_forms_equal_batch(spark, tiny_dir):
     ]
     for build, batch in cases:
         _stream_vs_batch(spark, tiny_dir, build, batch(spark, tiny_dir))
+
+
+def test_stream_warnings_equal_batch_but_pending(spark, tiny_dir):
+    """The stream emits the batch job's rows, except deadlines still pending when input ends."""
+    from rillet.plans import sensors, streams
+    stream = streams.sensor_count_warnings_stream(spark, tiny_dir)
+    batch = sensors.kafka_sensor_count_warnings(spark, tiny_dir)
+    assert stream.exceptAll(batch).count() == 0
+    missing = batch.exceptAll(stream).collect()
+    last = spark.read.parquet(f"{tiny_dir}/sensor_messages.parquet").agg(F.max("log_time")).first()[0]
+    assert all(r.channel == "warn" and r.deadline.replace(tzinfo=None) > last.replace(tzinfo=None)
+               - __import__("datetime").timedelta(hours=1) for r in missing)

@@ -291,3 +291,11 @@ def approx_distinct_sensors_per_minute(spark: SparkSession, data_dir: str) -> Da
 
 def arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.delay_quantiles(readings(spark, data_dir))
+
+
+def sensor_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor: readings, median and p99 arrival delay, maximum delay and late readings (2 s bound).
+
+    Finds sensors whose clocks run behind and sizes per-sensor watermark delays.
+    """
+    return sketches.delay_profile(readings_with_wm(spark, data_dir, 2.0))

@@ -72,3 +72,21 @@ def test_heavy_hitters_bounds(spark, data_root):
     for word, est in got.items():
         assert true[word] >= 0.9 * 0.001 * total
         assert true[word] <= est <= true[word] + 0.0001 * total
+
+
+def test_sensor_delay_profile(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    exact = duckdb_answer(sql._with_wm(2) + """
+        SELECT id, count(*) AS n, max((epoch_us(log_time) - ts * 1000000) / 1e6) AS mx,
+               count(*) FILTER (WHERE ts <= wm_s) AS late,
+               list((epoch_us(log_time) - ts * 1000000) / 1e6 ORDER BY 1) AS ds
+        FROM rwm GROUP BY id""", data_dir)
+    got = {r.id: r for r in sensors.sensor_delay_profile(spark, data_dir).collect()}
+    assert set(got) == set(exact.id)
+    for sensor, n, mx, late, ds in exact.itertuples(index=False):
+        r = got[sensor]
+        assert (r.readings, r.late) == (n, late) and math.isclose(r.max_delay, mx, abs_tol=1e-9)
+        values = sorted(ds)
+        lo = sum(v < r.p50 - 1e-9 for v in values)
+        hi = sum(v <= r.p50 + 1e-9 for v in values)
+        assert lo - 0.001 * n - 1 <= 0.5 * n <= hi + 0.001 * n + 1

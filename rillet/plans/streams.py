@@ -235,3 +235,13 @@ def sensor_count_warnings_stream(spark: SparkSession, data_dir: str) -> DataFram
         F.lit(None).cast("bigint").alias("kafka_offset"), F.lit(None).cast("bigint").alias("count"),
         "armed_at", "deadline")
     return main.unionByName(side)
+
+
+def slide_count_late_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming form of the late-tolerant sliding count: 30-second windows every 5 seconds,
+    2 s out-of-orderness and 2 s allowed lateness; a bad temperature still counts."""
+    run = new_run_dir(spark, "slide-late")
+    job = LateWindowJob(spark, f"{run}/out", 30, 2.0, 2.0, False, False, slide=5, require_temp=False)
+    for _ in range(RESTARTS):
+        job.run(sensor_stream(spark, data_dir), f"{run}/checkpoint")
+    return job.counts().select("id", "window_start", "window_end", "cnt", "late_updates")

@@ -78,3 +78,14 @@ def kafka_to_landed(raw: DataFrame) -> DataFrame:
         F.col("timestamp").alias("log_time"),
         F.col("value").cast("string").alias("value"),
     )
+
+
+def decode_csv_values(messages: DataFrame, schema: str = "id string, ts bigint, temp double",
+                      keep: list[str] | None = None) -> DataFrame:
+    """Typed rows from CSV message values (for example a Kafka topic read with ``read_kafka_lines``).
+
+    Fields are read with the fixed ``schema``; a value that does not fit gives nulls.
+    """
+    keep = list(keep if keep is not None else ["kafka_partition", "kafka_offset", "log_time"])
+    parsed = F.from_csv(F.col("value"), schema, {"mode": "PERMISSIVE"})
+    return messages.select(*keep, parsed.alias("__row")).select(*keep, "__row.*")

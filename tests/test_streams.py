@@ -131,3 +131,23 @@ def test_stream_warnings_equal_batch_but_pending(spark, tiny_dir):
     last = spark.read.parquet(f"{tiny_dir}/sensor_messages.parquet").agg(F.max("log_time")).first()[0]
     assert all(r.channel == "warn" and r.deadline.replace(tzinfo=None) > last.replace(tzinfo=None)
                - __import__("datetime").timedelta(hours=1) for r in missing)
+
+
+def test_slide_count_late_stream_equals_batch(spark, data_root):
+    from rillet.plans import sensors, streams
+    data_dir = f"{data_root}/odd"
+    got = streams.slide_count_late_stream(spark, data_dir)
+    want = sensors.slide_count_late(spark, data_dir)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_csv_values_decode_back(spark, tiny_dir):
+    from rillet.sources.topic import decode_csv_values
+    readings = parse_readings(read_landed(spark, f"{tiny_dir}/sensor_messages.parquet"))
+    relayed = readings.select("kafka_partition", "kafka_offset", "log_time",
+                              encode_csv(["id", "ts", "temp"]).alias("value"))
+    back = decode_csv_values(relayed).where(F.col("id").isNotNull())
+    nonempty = readings.where(F.col("id") != "").select("kafka_partition", "kafka_offset", "log_time",
+                                                         "id", "ts", "temp")
+    assert back.exceptAll(readings.select(*back.columns)).count() == 0
+    assert nonempty.exceptAll(back).count() == 0

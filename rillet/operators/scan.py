@@ -58,13 +58,14 @@ def time_micros_of(df: DataFrame, time_col: str) -> Column:
 
 
 def plan_chunking(df: DataFrame, keys: list[str], time_col: str,
-                  target_rows: int = DEFAULT_TARGET_ROWS, min_chunks: int = 1) -> Chunking:
+                  target_rows: int | None = None, min_chunks: int = 1) -> Chunking:
     """Choose a chunk width so the largest key has about ``target_rows`` rows per chunk.
 
     Runs one aggregation over ``keys`` and ``time_col`` only (column-pruned).
     With no keys the scan is global, so at least ``min_chunks`` chunks are made
     for parallelism.
     """
+    target_rows = DEFAULT_TARGET_ROWS if target_rows is None else target_rows
     micros = time_micros_of(df, time_col)
     if keys:
         per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
@@ -196,7 +197,7 @@ def keyed_scan(df: DataFrame, keys: list[str], order: list[Column],
 
 def running(df: DataFrame, keys: list[str], order: list[Column], time_col: str,
             specs: dict[str, tuple[str, str | None]],
-            target_rows: int = DEFAULT_TARGET_ROWS,
+            target_rows: int | None = None,
             chunking: Chunking | None = None) -> DataFrame:
     """``keyed_scan`` with the chunk width planned from the data (or given)."""
     if chunking is None:

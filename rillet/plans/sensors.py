@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rillet.operators import aggregates, changelog, detectors, lateness, sketches, transforms, windows
 from rillet.operators.parsing import parse_id_ts, reading_quarantine as quarantine_rows
 from rillet.operators.quality import ingest_quality
+from rillet.operators.scan import plan_chunking
 from rillet.operators.watermarks import with_event_time, with_watermark_column
 from rillet.plans.common import readings, readings_with_wm, sensor_landed
 from rillet.sources.topic import arrival_order
@@ -175,9 +176,11 @@ def session_count_5s(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_sessions_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor burst (5-second gap): bounds, count, highest temperature and jump alerts."""
-    flagged = detectors.with_jumps(readings(spark, data_dir), arrival_order(), "log_time")
+    base = readings(spark, data_dir)
+    flagged = detectors.with_jumps(base, arrival_order(), "log_time")
     return windows.session_windows(
         flagged, "ts", 5, order_tiebreak=arrival_order(),
+        chunking=plan_chunking(base, ["id"], "ts"),
         aggs=[F.max("temp").alias("temp_max"), F.count(F.when(F.col("jump"), 1)).alias("jumps")])
 
 
@@ -242,10 +245,17 @@ def tumble_count_10s_drop_late(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def over_event_time_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running count per sensor in event-time order, dropping readings at or behind the watermark."""
-    rows = readings_with_wm(spark, data_dir, 0.0)
+    """Running count per sensor in event-time order, dropping readings at or behind the watermark.
+
+    The chunking of the per-sensor scan is planned on the readings themselves, so the
+    watermark scan is not run a second time just to size it.
+    """
+    base = readings(spark, data_dir)
+    rows = with_watermark_column(base, arrival_order(), "log_time", delay_seconds=0.0,
+                                 keep_micros="wm_us")
     kept = rows.where(F.col("wm_us").isNull() | (F.col("ts") * F.lit(1_000_000) > F.col("wm_us")))
-    counted = aggregates.event_time_running_count(kept, arrival_order())
+    counted = aggregates.event_time_running_count(kept, arrival_order(),
+                                                  chunking=plan_chunking(base, ["id"], "ts"))
     return counted.select(*KEY, "id", "ts", "cnt")
 
 
@@ -270,9 +280,12 @@ def no_drop_alerts_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def no_drop_alerts_watermark_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
-    return detectors.no_drop_alerts_seconds(readings_with_wm(spark, data_dir, 2.0), arrival_order(),
-                                            "log_time", clock="watermark", interval_seconds=10.0,
-                                            delay_seconds=2.0)
+    base = readings(spark, data_dir)
+    rows = with_watermark_column(base, arrival_order(), "log_time", delay_seconds=2.0,
+                                 keep_micros="wm_us")
+    return detectors.no_drop_alerts_seconds(rows, arrival_order(), "log_time", clock="watermark",
+                                            interval_seconds=10.0, delay_seconds=2.0,
+                                            chunking=plan_chunking(base, ["id"], "log_time"))
 
 
 def proc_no_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -170,3 +170,11 @@ def stream_repeat_words(tokens: DataFrame, seen: DataFrame) -> DataFrame:
     joined = counted.join(known, "word", "left")
     return joined.where((F.col("count") > 1) | F.col("__known").isNotNull()).select(
         "kafka_partition", "kafka_offset", "pos", "word")
+
+
+def stream_first_occurrences(tokens: DataFrame) -> DataFrame:
+    """Each word's first token ever: the token whose running count of its word is 1."""
+    counted = running_counts(tokens, "word", ARRIVAL + ["pos"],
+                             ["log_time", "kafka_partition", "kafka_offset", "pos"])
+    return counted.where(F.col("count") == 1).select("word", "log_time", "kafka_partition",
+                                                      "kafka_offset", "pos")

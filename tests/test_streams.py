@@ -151,3 +151,32 @@ def test_csv_values_decode_back(spark, tiny_dir):
                                                          "id", "ts", "temp")
     assert back.exceptAll(readings.select(*back.columns)).count() == 0
     assert nonempty.exceptAll(back).count() == 0
+
+
+def test_window_functions_run_on_a_stream(spark, tiny_dir):
+    from rillet.operators import windows
+    from rillet.operators.watermarks import with_event_time
+    from rillet.plans import sensors
+    from rillet.streaming.windows import keep_windows_current
+    topic = split_topic(f"{tiny_dir}/sensor_messages.parquet", 3)
+    out = tempfile.mkdtemp(prefix="win-")
+    stream = keep_good(decode_messages(dedup_messages(read_landed_stream(spark, topic, max_files_per_trigger=1))))
+    counts = windows.tumble_count(with_event_time(stream), "rt", "10 seconds")
+    got = keep_windows_current(spark, counts, f"{out}/t", f"{out}/ck").select(
+        "id", "window_start", "window_end", "cnt")
+    want = sensors.tumble_count_10s(spark, tiny_dir)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_stream_first_occurrences_equal_batch(spark, tiny_dir):
+    from rillet.plans import words
+    from rillet.streaming.running import stream_first_occurrences
+    topic = split_topic(f"{tiny_dir}/word_messages.parquet", 3)
+    out = tempfile.mkdtemp(prefix="first-")
+    firsts = stream_first_occurrences(tokenize(dedup_messages(
+        read_landed_stream(spark, topic, max_files_per_trigger=1))))
+    run_available(firsts.writeStream.outputMode("append").format("parquet")
+                  .option("checkpointLocation", f"{out}/ck").option("path", f"{out}/data"))
+    got = spark.read.parquet(f"{out}/data").select("word", "kafka_partition", "kafka_offset", "pos")
+    want = words.first_occurrence_words(spark, tiny_dir)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0

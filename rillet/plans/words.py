@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rillet.operators import changelog, sketches, transforms, words
 from rillet.plans.common import table_path, word_messages

@@ -1,6 +1,4 @@
-"""Small worked examples: recorded outputs of the original programs and boundary cases."""
-
-import datetime as dt
+"""Small worked examples and boundary cases, built from made-up readings."""
 
 from pyspark.sql import functions as F
 

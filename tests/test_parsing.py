@@ -42,8 +42,8 @@ def test_token_boundaries(spark):
 
 def test_comma_separated_sample_counts(spark):
     from rillet.operators.words import word_count
-    lines = ["atguigu,azc,atguigu,ss", "hive", "atguigu", "flink", "atguigu,hive"]
+    lines = ["alpha,bee,alpha,cat", "dog", "alpha", "emu", "alpha,dog"]
     counts = {r.word: r["count"] for r in word_count(tokenize(landed(spark, lines), sep=",")).collect()}
-    assert counts == {"atguigu": 4, "hive": 2, "azc": 1, "ss": 1, "flink": 1}
+    assert counts == {"alpha": 4, "dog": 2, "bee": 1, "cat": 1, "emu": 1}
     spaced = {r.word: r["count"] for r in word_count(tokenize(landed(spark, lines))).collect()}
     assert spaced == {line: 1 for line in lines}

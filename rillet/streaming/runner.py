@@ -2,12 +2,40 @@
 
 from __future__ import annotations
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+# Spark's built-in value of spark.sql.shuffle.partitions, taken to mean "not chosen by the user".
+UNSET_SHUFFLE_PARTITIONS = "200"
+
+
+def stream_partitions(spark: SparkSession) -> int:
+    """Shuffle and state partitions for a new streaming query.
+
+    Adaptive execution is off in streaming and the state partition count is fixed
+    at the first start, so a user's explicit setting is kept, and otherwise two
+    partitions per available core are used.
+    """
+    configured = spark.conf.get("spark.sql.shuffle.partitions")
+    if configured != UNSET_SHUFFLE_PARTITIONS:
+        return int(configured)
+    return max(2 * spark.sparkContext.defaultParallelism, 2)
+
 
 def run_available(writer, timeout_seconds: float = 600.0) -> StreamingQuery:
-    """Start ``writer`` with ``availableNow`` (process what is there, then stop) and wait for it."""
-    query = writer.trigger(availableNow=True).start()
+    """Start ``writer`` with ``availableNow`` (process what is there, then stop) and wait for it.
+
+    The query copies the session's settings when it starts, so the partition count
+    is set only around ``start()``.  A restart from an existing checkpoint keeps the
+    state partition count recorded there.
+    """
+    spark = SparkSession.active()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(stream_partitions(spark)))
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     finished = query.awaitTermination(timeout_seconds)
     if not finished:
         query.stop()

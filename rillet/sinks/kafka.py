@@ -28,6 +28,13 @@ def write_kafka_lines(df: DataFrame, bootstrap_servers: str, topic: str,
     return writer.start() if out.isStreaming else writer.save()
 
 
+def write_kafka_csv(df: DataFrame, bootstrap_servers: str, topic: str,
+                    columns: list[str] | None = None, checkpoint: str | None = None):
+    """Rows relayed to a Kafka topic as CSV text values (``id,ts,temp`` by default)."""
+    encoded = df.select(encode_csv(columns or ["id", "ts", "temp"]).alias("value"))
+    return write_kafka_lines(encoded, bootstrap_servers, topic, checkpoint)
+
+
 class TopicFolder:
     """A topic kept as parquet files on shared storage, one folder per producing batch.
 

@@ -145,7 +145,8 @@ def file_lines_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = TopicFolder(spark, f"{run}/topic")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        topic.publish(batch.where(F.col("value").isNotNull()).select("value"), batch_id)
+        topic.publish(batch.where(F.col("value").isNotNull()).select(
+            "kafka_partition", "kafka_offset", "value"), batch_id)
 
     _each_batch(dedup_messages(sensor_stream(spark, data_dir)), f"{run}/checkpoint", sink)
     return topic.read().select("value")

@@ -7,6 +7,8 @@ are absolute (counts, not increments), so replaying a batch leaves the table as
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 
 
@@ -37,8 +39,8 @@ class JdbcUpsert:
                 f"VALUES ({', '.join('s.' + c for c in cols)})")
 
     def write(self, rows: DataFrame, epoch: int) -> None:
-        staging = f"{self.table}_staging_{int(epoch)}"
-        writer = rows.select(*self.keys, *self.values).write.mode("overwrite")
+        staging = f"{self.table}_staging_{int(epoch)}_{uuid.uuid4().hex[:8]}"
+        writer = rows.select(*self.keys, *self.values).write.mode("errorifexists")
         if self.column_types:
             writer = writer.option("createTableColumnTypes", self.column_types)
         writer.jdbc(self.url, staging, properties=self.properties)

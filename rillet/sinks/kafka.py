@@ -38,8 +38,9 @@ def write_kafka_csv(df: DataFrame, bootstrap_servers: str, topic: str,
 class TopicFolder:
     """A topic kept as parquet files on shared storage, one folder per producing batch.
 
-    A replayed batch rewrites its own folder, so repeats carry the same text and
-    are never doubled.
+    Messages carry their source key.  A replayed batch appends the same rows
+    again, and ``read`` keeps each source message once, so repeats carry the same
+    text and are never doubled; nothing is deleted.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -47,7 +48,7 @@ class TopicFolder:
         self.path = path.rstrip("/")
 
     def publish(self, messages: DataFrame, epoch: int) -> None:
-        messages.write.mode("overwrite").parquet(f"{self.path}/epoch={int(epoch)}")
+        messages.write.mode("append").parquet(f"{self.path}/epoch={int(epoch)}")
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).drop("epoch")
+        return self.spark.read.parquet(self.path).drop("epoch").distinct()

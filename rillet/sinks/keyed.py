@@ -1,9 +1,10 @@
 """A keyed table kept current by upserts, stored as parquet under a shared folder.
 
-Each upsert batch is written to its own ``epoch=<n>`` folder (overwritten if the
-batch is replayed), and the table's current content is, per key, the row of the
-latest epoch.  The prior content, if any, is epoch ``-1``.  Reads are one
-aggregation, so no rewrite of the whole table happens per batch.
+Each upsert batch is appended under its own ``epoch=<n>`` folder, and the
+table's current content is, per key, the row of the latest epoch.  The prior
+content, if any, is epoch ``-1``.  A replayed batch appends the same rows to the
+same epoch, which leaves the current content unchanged, so nothing is ever
+deleted or rewritten.  Reads are one aggregation.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ class KeyedTable:
         self.upsert(prior, -1)
 
     def upsert(self, rows: DataFrame, epoch: int) -> None:
-        """Insert or replace ``rows`` by key as batch ``epoch`` (a replay rewrites the same folder)."""
-        rows.write.mode("overwrite").parquet(f"{self.path}/epoch={int(epoch)}")
+        """Insert or replace ``rows`` by key as batch ``epoch`` (a replay appends the same rows again)."""
+        rows.write.mode("append").parquet(f"{self.path}/epoch={int(epoch)}")
 
     def current(self) -> DataFrame:
         """One row per key: the row of its latest epoch."""

@@ -3,9 +3,10 @@
 - Copies of a message (landed twice, or delivered again after a restart) are
   dropped by Spark's streaming deduplication on ``(kafka_partition, kafka_offset)``;
   its state is kept for ``dedup_horizon`` of broker time and then expired.
-- Each micro-batch is decoded once and written to ``batch=<id>`` folders of both
-  tables, overwriting them; a batch replayed after a failure therefore rewrites
-  the same rows, and the checkpoint makes a restart resume after the last batch.
+- Each micro-batch is decoded once and appended to ``batch=<id>`` folders of
+  both tables.  A batch replayed after a failure appends the same rows again,
+  and readers keep each message once, so nothing is deleted or rewritten; the
+  checkpoint makes a restart resume after the last batch.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ def write_batch(batch: DataFrame, batch_id: int, readings_path: str, quarantine_
     try:
         good = keep_rows(decoded, decoded.reason.isNull(), READING_COLUMNS)
         bad = keep_rows(decoded, decoded.reason.isNotNull(), QUARANTINE_COLUMNS)
-        good.write.mode("overwrite").parquet(f"{readings_path}/batch={batch_id}")
-        bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
+        good.write.mode("append").parquet(f"{readings_path}/batch={batch_id}")
+        bad.write.mode("append").parquet(f"{quarantine_path}/batch={batch_id}")
     finally:
         decoded.unpersist()
 
@@ -45,5 +46,5 @@ def ingest_readings(stream: DataFrame, readings_path: str, quarantine_path: str,
 
 
 def read_ingested(spark: SparkSession, path: str) -> DataFrame:
-    """The ingested table without its batch column."""
-    return spark.read.parquet(path).drop("batch")
+    """The ingested table without its batch column, each message once."""
+    return spark.read.parquet(path).drop("batch").distinct()

@@ -77,10 +77,12 @@ def connect_comap_high_low(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_count_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings per sensor id (ids compared as exact strings)."""
     return aggregates.group_count(readings(spark, data_dir), "id", out="ct")
 
 
 def group_max_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest temperature per sensor id."""
     return aggregates.group_max(readings(spark, data_dir), "id", "temp", "max_temp")
 
 
@@ -91,11 +93,13 @@ def over_arrival_count_max(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_max_temp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reading: the sensor's highest temperature so far, with the ts of its first reading."""
     rows = aggregates.rolling_max(readings(spark, data_dir), arrival_order(), "log_time")
     return rows.select(*KEY, "id", "ts", "max_temp")
 
 
 def reduce_latest_max_temp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reading: the sensor's highest temperature so far, beside the reading's own ts."""
     rows = aggregates.reduce_latest_max(readings(spark, data_dir), arrival_order(), "log_time")
     return rows.select(*KEY, "id", "ts", "max_temp")
 
@@ -110,10 +114,12 @@ def sensor_group_max_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def row_tumble_count_5(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every five consecutive readings of a sensor form a window; a partial tail is not emitted."""
     return windows.row_tumble_count(readings(spark, data_dir), arrival_order(), "log_time", 5)
 
 
 def row_slide_count_5_2(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every second reading of a sensor: the count of its last up to five readings."""
     return windows.row_slide_count(readings(spark, data_dir), arrival_order(), "log_time", 5, 2)
 
 
@@ -141,18 +147,22 @@ def tumble_count_10s_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tumble_sum_10s(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperature sum per sensor in 10-second event-time tumbling windows."""
     return windows.tumble_sum(_event_rows(spark, data_dir), "rt", "10 seconds")
 
 
 def tumble_sum_record_50s(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and 50-second window: a reading with the first arrival's ts and the summed temperature."""
     return windows.tumble_sum_record(_event_rows(spark, data_dir), arrival_order(), "rt", "50 seconds")
 
 
 def slide_sum_30s_5s(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperature sum per sensor in 30-second event-time windows sliding every 5 seconds."""
     return windows.slide_sum(_event_rows(spark, data_dir), "rt", "30 seconds", "5 seconds")
 
 
 def slide_count_10s_5s(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings per sensor in 10-second event-time windows sliding every 5 seconds."""
     return windows.slide_count(_event_rows(spark, data_dir), "rt", "10 seconds", "5 seconds")
 
 
@@ -165,11 +175,13 @@ FROM (SELECT id, window(rt, '10 seconds', '2 seconds') AS w, count(*) AS cnt
 
 
 def hop_count_10s_2s(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings per sensor in 10-second windows hopping every 2 seconds, written in Spark SQL."""
     _event_rows(spark, data_dir).createOrReplaceTempView("sensor_readings_rt")
     return spark.sql(HOP_COUNT_SQL)
 
 
 def session_count_5s(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings per sensor in event-time sessions closed by a gap of more than 5 seconds."""
     rows = readings(spark, data_dir)
     return windows.session_windows(rows, "ts", 5, order_tiebreak=arrival_order())
 
@@ -185,6 +197,7 @@ def sensor_sessions_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_window_summary_10s(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor and 10-second window: count, temperature sum and maximum, and readings above 30."""
     rows = _event_rows(spark, data_dir)
     return windows.time_window_agg(rows, ["id"], "rt", "10 seconds", [
         F.count(F.lit(1)).alias("cnt"),
@@ -194,19 +207,23 @@ def sensor_window_summary_10s(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def proc_tumble_count_10s(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings per sensor in 10-second processing-time tumbling windows."""
     return windows.tumble_count(readings(spark, data_dir), "log_time", "10 seconds")
 
 
 def proc_slide_count_10s_5s(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings per sensor in 10-second processing-time windows sliding every 5 seconds."""
     return windows.slide_count(readings(spark, data_dir), "log_time", "10 seconds", "5 seconds")
 
 
 def proc_session_count_5s(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings per sensor in processing-time sessions closed by a gap of more than 5 seconds."""
     rows = readings(spark, data_dir)
     return windows.session_windows(rows, "log_time", 5, order_tiebreak=arrival_order())
 
 
 def lateness_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reading in its 5-second window classed on_time, late_allowed (1 s lateness) or too_late."""
     rows = lateness.classify(readings_with_wm(spark, data_dir, 2.0), "ts", 5, None, 1.0)
     return rows.select(*KEY, "id", "window_start", "wm", "class")
 
@@ -219,6 +236,7 @@ def kafka_sensor_late_tumble_sum(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def late_rows_tumble(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Side output of the late-tolerant 5-second sum: readings that no window accepted."""
     rows = lateness.late_rows(readings_with_wm(spark, data_dir, 2.0), "ts", 5, None, 1.0)
     return rows.select(*KEY, "id", "ts", "temp")
 
@@ -229,11 +247,13 @@ def _id_ts_with_wm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slide_count_late(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages per sensor in 30-second windows sliding every 5 seconds, with 2 s delay and 2 s lateness."""
     out = lateness.late_window_count(_id_ts_with_wm(spark, data_dir), "ts", 30, 5, 2.0)
     return out.select("id", "window_start", "window_end", "cnt", "late_updates")
 
 
 def late_rows_slide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Side output of the late sliding count: messages too late for all six of their windows."""
     rows = lateness.late_rows(_id_ts_with_wm(spark, data_dir), "ts", 30, 5, 2.0)
     return rows.select(*KEY, "id", "ts")
 
@@ -260,26 +280,31 @@ def over_event_time_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jump_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings whose temperature differs from the sensor's previous reading by more than 10 degrees."""
     rows = detectors.jump_alerts(readings(spark, data_dir), arrival_order(), "log_time", 10.0)
     return rows.select(*KEY, "id", "prev_temp", "temp")
 
 
 def jump_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading with a flag: did it jump by more than 10 degrees from the sensor's previous reading."""
     rows = detectors.with_jumps(readings(spark, data_dir), arrival_order(), "log_time", 10.0)
     return rows.select(*KEY, "id", "temp", "jump")
 
 
 def jump_alert_counts_per_sensor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sensor: readings and temperature-jump alerts (change of more than 10 degrees)."""
     return detectors.jump_alert_counts(readings(spark, data_dir), arrival_order(), "log_time", 10.0)
 
 
 def no_drop_alerts_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts when a sensor's temperature has not fallen for 10 seconds of event time."""
     order = [F.col("ts")] + arrival_order()
     return detectors.no_drop_alerts_seconds(readings(spark, data_dir), order, "ts",
                                             clock="event_time", interval_seconds=10.0)
 
 
 def no_drop_alerts_watermark_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The no-drop alert in arrival order with deadlines taken from the 2-second watermark."""
     base = readings(spark, data_dir)
     rows = with_watermark_column(base, arrival_order(), "log_time", delay_seconds=2.0,
                                  keep_micros="wm_us")
@@ -289,20 +314,24 @@ def no_drop_alerts_watermark_anchor(spark: SparkSession, data_dir: str) -> DataF
 
 
 def proc_no_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts when a sensor's temperature has not fallen for 10 seconds of processing (broker) time."""
     return detectors.no_drop_alerts_timestamps(readings(spark, data_dir), arrival_order(),
                                                "log_time", interval_seconds=10.0)
 
 
 def kafka_sensor_count_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running count per sensor (channel count) and processing-time no-drop warnings (channel warn)."""
     return detectors.count_with_warnings(readings(spark, data_dir), arrival_order(), "log_time", 10.0)
 
 
 def approx_distinct_sensors_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per one-minute event-time window: exact readings and an HLL estimate of distinct sensors."""
     return sketches.approx_distinct_per_window(_event_rows(spark, data_dir), "rt", "id",
                                                "60 seconds", "readings", "sensors_est")
 
 
 def arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic partition: p50/p99/p999 of arrival delay (log time minus event time) and its maximum, to size watermarks."""
     return sketches.delay_quantiles(readings(spark, data_dir))
 
 

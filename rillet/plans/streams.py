@@ -32,10 +32,12 @@ RESTARTS = 2
 
 
 def sensor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed sensor topic as a file stream."""
     return read_landed_stream(spark, data_dir, "sensor_messages.parquet")
 
 
 def word_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed text topic as a file stream."""
     return read_landed_stream(spark, data_dir, "word_messages.parquet")
 
 

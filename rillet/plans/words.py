@@ -21,21 +21,25 @@ def tokenize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_count_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens per distinct word over all text lines."""
     return words.word_count(_tokens(spark, data_dir))
 
 
 def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per token, in arrival order, how many tokens of its word arrived so far."""
     rows = words.running_word_count(_tokens(spark, data_dir))
     return rows.select(*TOKEN_KEY, "word", "count")
 
 
 def word_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running word count as withdraw/add changelog rows."""
     counted = words.running_word_count(_tokens(spark, data_dir))
     rows = changelog.running_count_changelog(counted, "count", keep=TOKEN_KEY, key="word")
     return rows.select(*TOKEN_KEY, "is_add", "word", "count")
 
 
 def first_occurrence_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct word's first token in arrival order."""
     return words.first_occurrences(_tokens(spark, data_dir)).select("word", *TOKEN_KEY)
 
 
@@ -46,32 +50,39 @@ def repeat_words_set_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_length_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text lines longer than 2 characters (Unicode code points)."""
     rows = transforms.filter_length(word_messages(spark, data_dir), "value", 2)
     return rows.select("kafka_partition", "kafka_offset", "value")
 
 
 def filter_keyword_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text lines containing the keyword 'lo' (literal, case-sensitive)."""
     rows = transforms.filter_keyword(word_messages(spark, data_dir), "lo", "value")
     return rows.select("kafka_partition", "kafka_offset", "value")
 
 
 def line_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per line, how many lines with exactly the same text arrived so far."""
     rows = words.line_running_count(word_messages(spark, data_dir))
     return rows.select("kafka_partition", "kafka_offset", "value", "count")
 
 
 def word_count_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens per word in one-minute processing-time windows."""
     return words.words_per_window(_tokens(spark, data_dir), "60 seconds")
 
 
 def new_words_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per one-minute window, how many words appear there for the first time ever."""
     return words.new_words_per_window(_tokens(spark, data_dir), "60 seconds")
 
 
 def approx_distinct_words_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per one-minute processing-time window: exact tokens and an HLL estimate of distinct words."""
     return sketches.approx_distinct_per_window(_tokens(spark, data_dir), "log_time", "word",
                                                "60 seconds", "exact_tokens", "distinct_est")
 
 
 def heavy_hitter_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that make up at least 0.1% of all tokens, with their counts."""
     return sketches.heavy_hitters(_tokens(spark, data_dir), 0.001)

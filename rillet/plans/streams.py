@@ -248,3 +248,14 @@ def slide_count_late_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in range(RESTARTS):
         job.run(sensor_stream(spark, data_dir), f"{run}/checkpoint")
     return job.counts().select("id", "window_start", "window_end", "cnt", "late_updates")
+
+
+def over_event_time_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming form of the event-time running count with late readings dropped (zero delay)."""
+    from rillet.streaming.over_event_time import OverEventTimeJob
+
+    run = new_run_dir(spark, "over-event-time")
+    job = OverEventTimeJob(spark, f"{run}/out")
+    for _ in range(RESTARTS):
+        job.run(sensor_stream(spark, data_dir), f"{run}/checkpoint")
+    return job.rows().select("kafka_partition", "kafka_offset", "id", "ts", "cnt")

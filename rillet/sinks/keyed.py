@@ -28,12 +28,14 @@ class KeyedTable:
         """Insert or replace ``rows`` by key as batch ``epoch`` (a replay appends the same rows again)."""
         rows.write.mode("append").parquet(f"{self.path}/epoch={int(epoch)}")
 
-    def current(self) -> DataFrame:
-        """One row per key: the row of its latest epoch."""
+    def current(self, before_epoch: int | None = None) -> DataFrame:
+        """One row per key: the row of its latest epoch (only epochs before ``before_epoch`` if given)."""
         try:
             stored = self.spark.read.parquet(self.path)
         except AnalysisException:
             return None
+        if before_epoch is not None:
+            stored = stored.where(F.col("epoch") < before_epoch)
         values = [c for c in stored.columns if c not in set(self.keys) | {"epoch"}]
         latest = stored.groupBy(*self.keys).agg(
             F.max_by(F.struct(*values), F.col("epoch")).alias("__row"))

@@ -180,3 +180,15 @@ def test_stream_first_occurrences_equal_batch(spark, tiny_dir):
     got = spark.read.parquet(f"{out}/data").select("word", "kafka_partition", "kafka_offset", "pos")
     want = words.first_occurrence_words(spark, tiny_dir)
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
+def test_over_event_time_stream_equals_batch(spark, tiny_dir):
+    from rillet.plans import sensors
+    from rillet.streaming.over_event_time import OverEventTimeJob
+    topic = split_topic(f"{tiny_dir}/sensor_messages.parquet", 3)
+    out = tempfile.mkdtemp(prefix="oet-")
+    job = OverEventTimeJob(spark, f"{out}/o")
+    job.run(read_landed_stream(spark, topic, max_files_per_trigger=1), f"{out}/ck")
+    got = job.rows().select("kafka_partition", "kafka_offset", "id", "ts", "cnt")
+    want = sensors.over_event_time_count(spark, tiny_dir)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0

@@ -11,13 +11,16 @@ deadline:
 - when the deadline passes before a reading is applied: alert and clear.
 
 Each deadline depends on the one before it, so the rule is a fold.  A fold
-needs no history beyond a *reset point*: a strict fall (which clears any
-deadline) or a time gap longer than the interval (which fires any deadline).
-The readings are cut into segments at reset points with two ordered scans, each
-segment is folded on the JVM with ``aggregate`` over its sorted readings, and the
-reading that starts the next segment is handed to the previous segment to fire
-its pending deadline.  Segments are a sensor's non-falling bursts, so their size
-does not grow with the input.
+needs no history beyond a *reset point*, where the state is known from the data
+alone: a strict fall (which clears any deadline), or a reading by which every
+earlier reading that could have armed a deadline (the first reading and strict
+rises) is more than one interval old, so any deadline has fired.  The readings
+are cut into segments at reset points with ordered scans, each segment is folded
+on the JVM with ``aggregate`` over its sorted readings, and the reading that
+starts the next segment is handed to the previous segment to fire its pending
+deadline.  A segment therefore lasts only while the temperature keeps rising at
+least once per interval without falling; flat stretches, pauses and falls all
+end it, so its size does not grow with the input.
 """
 
 from __future__ import annotations
@@ -80,17 +83,27 @@ def no_drop_alerts(readings: DataFrame, order: list[Column], time_col: str,
         base = base.withColumn("wm_us", F.lit(None).cast("bigint"))
     if chunking is None:
         chunking = plan_chunking(base, [key], time_col)
-    specs = {"__n": ("count", None), "__prev_temp": ("prev", "temp"),
-             "__prev_t": ("prev", "__t"), "__prev_wm": ("prev", "wm_us")}
-    scanned = running(base, [key], order, time_col, specs, chunking=chunking)
+    scanned = running(base, [key], order, time_col,
+                      {"__n": ("count", None), "__prev_temp": ("prev", "temp")}, chunking=chunking)
 
-    fall = F.col("temp") < F.col("__prev_temp")
+    # A reading can arm only if it is the key's first or a strict rise; its deadline is
+    # its base time + interval.  When every such earlier reading's deadline has passed
+    # by reading j, the state at j is known (no deadline), so a segment can start there.
     if clock == "watermark":
-        gap = F.col("__prev_wm").isNotNull() & (F.col("wm_us") >= F.col("__prev_wm") + interval)
+        base_time = F.coalesce(F.col("wm_us"), F.col("__t") - F.lit(int(round(delay_seconds * SECOND))))
     else:
-        gap = F.col("__t") - F.col("__prev_t") > interval
-    reset = (F.col("__n") > 1) & (fall | gap)
-    flagged = scanned.withColumn("__reset", F.when(reset, 1).otherwise(0))
+        base_time = F.col("__t")
+    can_arm = (F.col("__n") == 1) | (F.col("temp") > F.col("__prev_temp"))
+    with_base = scanned.withColumn("__arm_base", F.when(can_arm, base_time))
+    with_last = running(with_base, [key], order, time_col, {"__last_arm": ("max_before", "__arm_base")},
+                        chunking=chunking)
+    if clock == "watermark":
+        passed = F.col("wm_us").isNotNull() & (F.col("__last_arm") + interval <= F.col("wm_us"))
+    else:
+        passed = F.col("__last_arm") + interval < F.col("__t")
+    fall = F.col("temp") < F.col("__prev_temp")
+    reset = (F.col("__n") > 1) & (fall | passed)
+    flagged = with_last.withColumn("__reset", F.when(reset, 1).otherwise(0))
     segmented = running(flagged, [key], order, time_col, {"__seg": ("sum", "__reset")},
                         chunking=chunking)
 

@@ -16,7 +16,7 @@ from rillet.operators.words import tokenize
 from rillet.plans.common import table_path
 from rillet.session import new_run_dir
 from rillet.sinks.hash import latest_per_key
-from rillet.sinks.kafka import TopicFolder, encode_csv
+from rillet.sinks.kafka import encode_csv
 from rillet.sinks.keyed import KeyedTable
 from rillet.sinks.search import search_documents
 from rillet.sources.files import query_stream
@@ -127,31 +127,26 @@ def sensor_latest_temp_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     return hash_table.current().select("field", "value")
 
 
-def kafka_csv_topic_relay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed readings relayed as CSV messages ``id,ts,temp`` to another topic."""
-    run = new_run_dir(spark, "csv-relay")
-    topic = TopicFolder(spark, f"{run}/topic")
+def _publish(frame: DataFrame, run: str) -> DataFrame:
+    """Append a stream of messages to a topic folder with the exactly-once file sink; return its content."""
+    for _ in range(RESTARTS):
+        run_available(frame.writeStream.outputMode("append").format("parquet")
+                      .option("checkpointLocation", f"{run}/checkpoint").option("path", f"{run}/topic"))
+    return frame.sparkSession.read.parquet(f"{run}/topic")
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        topic.publish(batch.select(F.col("kafka_partition").alias("src_partition"),
-                                   F.col("kafka_offset").alias("src_offset"),
-                                   encode_csv(["id", "ts", "temp"]).alias("value")), batch_id)
 
-    _each_batch(_reading_stream(spark, data_dir), f"{run}/checkpoint", sink)
-    return topic.read().select("src_partition", "src_offset", "value")
+def kafka_csv_topic_relay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed readings relayed as CSV messages ``id,ts,temp`` to another topic."""
+    messages = _reading_stream(spark, data_dir).select(
+        F.col("kafka_partition").alias("src_partition"), F.col("kafka_offset").alias("src_offset"),
+        encode_csv(["id", "ts", "temp"]).alias("value"))
+    return _publish(messages, new_run_dir(spark, "csv-relay")).select("src_partition", "src_offset", "value")
 
 
 def file_lines_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw sensor line, unchanged, as a message value on a topic."""
-    run = new_run_dir(spark, "lines-topic")
-    topic = TopicFolder(spark, f"{run}/topic")
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        topic.publish(batch.where(F.col("value").isNotNull()).select(
-            "kafka_partition", "kafka_offset", "value"), batch_id)
-
-    _each_batch(dedup_messages(sensor_stream(spark, data_dir)), f"{run}/checkpoint", sink)
-    return topic.read().select("value")
+    lines = dedup_messages(sensor_stream(spark, data_dir)).where(F.col("value").isNotNull())
+    return _publish(lines.select("value"), new_run_dir(spark, "lines-topic")).select("value")
 
 
 def socket_line_word_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,12 @@
-"""Messages to a topic: CSV encoding and writers for Kafka or a landed-topic folder."""
+"""Messages to a topic: CSV encoding and Kafka writers.
+
+Without a broker, a stream of messages can be kept as a topic folder with
+Spark's parquet file sink, which commits each micro-batch exactly once.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # CSV writing options that keep every character of a field (no trimming) and quote only when needed.
@@ -33,22 +37,3 @@ def write_kafka_csv(df: DataFrame, bootstrap_servers: str, topic: str,
     """Rows relayed to a Kafka topic as CSV text values (``id,ts,temp`` by default)."""
     encoded = df.select(encode_csv(columns or ["id", "ts", "temp"]).alias("value"))
     return write_kafka_lines(encoded, bootstrap_servers, topic, checkpoint)
-
-
-class TopicFolder:
-    """A topic kept as parquet files on shared storage, one folder per producing batch.
-
-    Messages carry their source key.  A replayed batch appends the same rows
-    again, and ``read`` keeps each source message once, so repeats carry the same
-    text and are never doubled; nothing is deleted.
-    """
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def publish(self, messages: DataFrame, epoch: int) -> None:
-        messages.write.mode("append").parquet(f"{self.path}/epoch={int(epoch)}")
-
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).drop("epoch").distinct()

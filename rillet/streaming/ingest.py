@@ -3,15 +3,17 @@
 - Copies of a message (landed twice, or delivered again after a restart) are
   dropped by Spark's streaming deduplication on ``(kafka_partition, kafka_offset)``;
   its state is kept for ``dedup_horizon`` of broker time and then expired.
-- Each micro-batch is decoded once and appended to ``batch=<id>`` folders of
-  both tables.  A batch replayed after a failure appends the same rows again,
-  and readers keep each message once, so nothing is deleted or rewritten; the
-  checkpoint makes a restart resume after the last batch.
+- Each table is written by its own streaming query into Spark's parquet file
+  sink, whose metadata log commits every micro-batch exactly once: a replayed
+  batch is recognised and not written twice, nothing is deleted, and readers of
+  the folder see only committed files.  Each query's checkpoint makes a restart
+  resume after its last batch.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rillet.operators.parsing import QUARANTINE_COLUMNS, READING_COLUMNS, decode_messages, keep_rows
 from rillet.streaming.runner import run_available
@@ -23,28 +25,23 @@ def dedup_messages(stream: DataFrame, dedup_horizon: str = "1 hour") -> DataFram
             .dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"]))
 
 
-def write_batch(batch: DataFrame, batch_id: int, readings_path: str, quarantine_path: str) -> None:
-    decoded = decode_messages(batch).persist()
-    try:
-        good = keep_rows(decoded, decoded.reason.isNull(), READING_COLUMNS)
-        bad = keep_rows(decoded, decoded.reason.isNotNull(), QUARANTINE_COLUMNS)
-        good.write.mode("append").parquet(f"{readings_path}/batch={batch_id}")
-        bad.write.mode("append").parquet(f"{quarantine_path}/batch={batch_id}")
-    finally:
-        decoded.unpersist()
+def _to_files(frame: DataFrame, path: str, checkpoint: str, timeout_seconds: float):
+    writer = (frame.writeStream.outputMode("append").format("parquet")
+              .option("checkpointLocation", checkpoint).option("path", path))
+    return run_available(writer, timeout_seconds)
 
 
 def ingest_readings(stream: DataFrame, readings_path: str, quarantine_path: str,
                     checkpoint: str, dedup_horizon: str = "1 hour",
-                    timeout_seconds: float = 600.0):
-    """Run the ingest over all available input; call again later to resume from the checkpoint."""
-    deduped = dedup_messages(stream, dedup_horizon)
-    writer = (deduped.writeStream
-              .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: write_batch(df, bid, readings_path, quarantine_path)))
-    return run_available(writer, timeout_seconds)
+                    timeout_seconds: float = 600.0) -> None:
+    """Run the ingest over all available input; call again later to resume from the checkpoints."""
+    decoded = decode_messages(dedup_messages(stream, dedup_horizon))
+    good = keep_rows(decoded, F.col("reason").isNull(), READING_COLUMNS)
+    bad = keep_rows(decoded, F.col("reason").isNotNull(), QUARANTINE_COLUMNS)
+    _to_files(good, readings_path, f"{checkpoint}/readings", timeout_seconds)
+    _to_files(bad, quarantine_path, f"{checkpoint}/quarantine", timeout_seconds)
 
 
 def read_ingested(spark: SparkSession, path: str) -> DataFrame:
-    """The ingested table without its batch column, each message once."""
-    return spark.read.parquet(path).drop("batch").distinct()
+    """The committed rows of an ingested table."""
+    return spark.read.parquet(path)

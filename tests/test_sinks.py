@@ -79,3 +79,17 @@ def test_search_writer_ids_follow_words(spark):
     indexed = {doc_id: json.loads(body) for call in _calls(folder) for doc_id, body in call["actions"]}
     assert len(indexed) == 3
     assert sorted((b["word"], b["count"]) for b in indexed.values()) == [("", 2), ("Lo", 1), ("lo", 3)]
+
+
+def test_keyed_table_snapshots_keep_the_content(spark):
+    table = KeyedTable(spark, tempfile.mkdtemp(prefix="kt-") + "/t", ["k"], snapshot_every=2)
+    expected = {}
+    for epoch in range(7):
+        rows = [(f"k{epoch % 3}", epoch), (f"n{epoch}", epoch)]
+        table.upsert(spark.createDataFrame(rows, "k string, v bigint"), epoch)
+        if epoch == 4:
+            table.upsert(spark.createDataFrame(rows, "k string, v bigint"), epoch)
+        expected.update(dict(rows))
+        assert dict(map(tuple, table.current().collect())) == expected
+    assert dict(map(tuple, table.current(before_epoch=3).collect())) == {
+        "k0": 0, "k1": 1, "k2": 2, "n0": 0, "n1": 1, "n2": 2}

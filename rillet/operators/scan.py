@@ -83,6 +83,37 @@ def plan_chunking(df: DataFrame, keys: list[str], time_col: str,
     return Chunking(micros, width)
 
 
+def plan_chunkings(df: DataFrame, key: str, time_cols: list[str], target_rows: int | None = None,
+                   min_chunks: int | None = None) -> dict[tuple[bool, str], Chunking]:
+    """Plan the chunkings of several scans over ``df`` with one aggregation.
+
+    Returns, for every time column, the chunking of a scan keyed by ``key``
+    (``(True, col)``) and of a global scan (``(False, col)``), from per-key counts
+    and time ranges computed in a single pass.
+    """
+    target_rows = DEFAULT_TARGET_ROWS if target_rows is None else target_rows
+    if min_chunks is None:
+        min_chunks = 4 * df.sparkSession.sparkContext.defaultParallelism
+    micros = {c: time_micros_of(df, c) for c in time_cols}
+    per_key = df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.min(m).alias(f"lo_{i}") for i, m in enumerate(micros.values())],
+        *[F.max(m).alias(f"hi_{i}") for i, m in enumerate(micros.values())])
+    row = per_key.agg(F.max("n").alias("largest"), F.sum("n").alias("total"),
+                      *[F.min(f"lo_{i}").alias(f"lo_{i}") for i in range(len(time_cols))],
+                      *[F.max(f"hi_{i}").alias(f"hi_{i}") for i in range(len(time_cols))]).first()
+    plans = {}
+    for i, col in enumerate(time_cols):
+        lo, hi = row[f"lo_{i}"], row[f"hi_{i}"]
+        for keyed, rows, floor in ((True, row["largest"] or 0, 1), (False, row["total"] or 0, min_chunks)):
+            chunks = max(math.ceil(rows / max(target_rows, 1)), floor)
+            if lo is None or chunks <= 1:
+                plans[(keyed, col)] = Chunking(None, None)
+            else:
+                plans[(keyed, col)] = Chunking(micros[col], max(1, math.ceil((hi - lo + 1) / chunks)))
+    return plans
+
+
 def fixed_chunking(df: DataFrame, time_col: str, width_micros: int | None) -> Chunking:
     """A chunking with a caller-chosen width (``None`` for one chunk per key)."""
     if width_micros is None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rillet.operators import aggregates, changelog, detectors, lateness, sketches, transforms, windows
 from rillet.operators.parsing import parse_id_ts, reading_quarantine as quarantine_rows
 from rillet.operators.quality import ingest_quality
-from rillet.operators.scan import plan_chunking
+from rillet.operators.scan import plan_chunking, plan_chunkings
 from rillet.operators.watermarks import with_event_time, with_watermark_column
 from rillet.plans.common import readings, readings_with_wm, sensor_landed
 from rillet.sources.topic import arrival_order
@@ -189,10 +189,11 @@ def session_count_5s(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_sessions_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sensor burst (5-second gap): bounds, count, highest temperature and jump alerts."""
     base = readings(spark, data_dir)
-    flagged = detectors.with_jumps(base, arrival_order(), "log_time")
+    plans = plan_chunkings(base, "id", ["log_time", "ts"])
+    flagged = detectors.with_jumps(base, arrival_order(), "log_time", chunking=plans[(True, "log_time")])
     return windows.session_windows(
         flagged, "ts", 5, order_tiebreak=arrival_order(),
-        chunking=plan_chunking(base, ["id"], "ts"),
+        chunking=plans[(True, "ts")],
         aggs=[F.max("temp").alias("temp_max"), F.count(F.when(F.col("jump"), 1)).alias("jumps")])
 
 
@@ -271,11 +272,12 @@ def over_event_time_count(spark: SparkSession, data_dir: str) -> DataFrame:
     watermark scan is not run a second time just to size it.
     """
     base = readings(spark, data_dir)
+    plans = plan_chunkings(base, "id", ["log_time", "ts"])
     rows = with_watermark_column(base, arrival_order(), "log_time", delay_seconds=0.0,
-                                 keep_micros="wm_us")
+                                 keep_micros="wm_us", chunking=plans[(False, "log_time")])
     kept = rows.where(F.col("wm_us").isNull() | (F.col("ts") * F.lit(1_000_000) > F.col("wm_us")))
     counted = aggregates.event_time_running_count(kept, arrival_order(),
-                                                  chunking=plan_chunking(base, ["id"], "ts"))
+                                                  chunking=plans[(True, "ts")])
     return counted.select(*KEY, "id", "ts", "cnt")
 
 
@@ -306,11 +308,12 @@ def no_drop_alerts_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def no_drop_alerts_watermark_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The no-drop alert in arrival order with deadlines taken from the 2-second watermark."""
     base = readings(spark, data_dir)
+    plans = plan_chunkings(base, "id", ["log_time"])
     rows = with_watermark_column(base, arrival_order(), "log_time", delay_seconds=2.0,
-                                 keep_micros="wm_us")
+                                 keep_micros="wm_us", chunking=plans[(False, "log_time")])
     return detectors.no_drop_alerts_seconds(rows, arrival_order(), "log_time", clock="watermark",
                                             interval_seconds=10.0, delay_seconds=2.0,
-                                            chunking=plan_chunking(base, ["id"], "log_time"))
+                                            chunking=plans[(True, "log_time")])
 
 
 def proc_no_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -321,7 +324,9 @@ def proc_no_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kafka_sensor_count_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count per sensor (channel count) and processing-time no-drop warnings (channel warn)."""
-    return detectors.count_with_warnings(readings(spark, data_dir), arrival_order(), "log_time", 10.0)
+    base = readings(spark, data_dir)
+    return detectors.count_with_warnings(base, arrival_order(), "log_time", 10.0,
+                                         chunking=plan_chunking(base, ["id"], "log_time"))
 
 
 def approx_distinct_sensors_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -254,3 +254,18 @@ def over_event_time_count_stream(spark: SparkSession, data_dir: str) -> DataFram
     for _ in range(RESTARTS):
         job.run(sensor_stream(spark, data_dir), f"{run}/checkpoint")
     return job.rows().select("kafka_partition", "kafka_offset", "id", "ts", "cnt")
+
+
+def no_drop_alerts_event_time_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming form of the event-time no-drop alert (2-second watermark on event time)."""
+    from rillet.operators.parsing import keep_rows
+    from rillet.streaming.alerts import stream_event_time_no_drop_alerts
+
+    run = new_run_dir(spark, "event-alerts")
+    readings = keep_rows(decode_messages(sensor_stream(spark, data_dir)), F.col("reason").isNull(),
+                         READING_COLUMNS)
+    alerts = stream_event_time_no_drop_alerts(readings, 10, "2 seconds")
+    for _ in range(RESTARTS):
+        run_available(alerts.writeStream.outputMode("append").format("parquet")
+                      .option("checkpointLocation", f"{run}/checkpoint").option("path", f"{run}/out"))
+    return spark.read.parquet(f"{run}/out").select("id", "armed_at", "deadline")

@@ -15,12 +15,19 @@ def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def window_specs(plan: str) -> list[str]:
+    """The first argument of every window specification: a partition key, or the first sort key."""
+    return re.findall(r"windowspecdefinition\(([^,)]*)", plan)
+
+
 @pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)
 def test_no_python_udf_and_partitioned_windows(spark, tiny_dir, job):
     plan = plan_of(job(spark, tiny_dir))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    for window in re.findall(r"Window \[.*?\], \[(.*?)\], \[", plan):
-        assert window.strip(), "a window without partition keys would run in one task"
+    for first in window_specs(plan):
+        if " ASC" in first or " DESC" in first:
+            # Only the prefix over the per-chunk table (one row per chunk) may be unpartitioned.
+            assert first.startswith("__chunk"), f"unpartitioned window ordered by {first}"
 
 
 def test_scan_reads_only_needed_columns(spark, tiny_dir):
@@ -28,3 +35,9 @@ def test_scan_reads_only_needed_columns(spark, tiny_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<kafka_partition:int,kafka_offset:bigint,log_time:timestamp,value:string>" in plan \
         or "value" in plan
+
+
+def test_window_specs_are_found(spark, tiny_dir):
+    specs = window_specs(plan_of(sensors.watermark_per_reading(spark, tiny_dir)))
+    assert any(s.startswith("__chunk") and " ASC" in s for s in specs)
+    assert any(s.startswith("__chunk") and " ASC" not in s for s in specs)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.operators.parsing import READING_COLUMNS, decode_messages
+from rillet.operators.parsing import READING_COLUMNS, decode_messages, keep_rows
 from rillet.operators.words import tokenize
 from rillet.plans.common import table_path
 from rillet.session import new_run_dir
@@ -26,6 +26,8 @@ from rillet.streaming.counts import split_by_key_length, stream_counts
 from rillet.streaming.ingest import dedup_messages, ingest_readings, read_ingested
 from rillet.streaming.late_windows import LateWindowJob
 from rillet.streaming.running import running_counts
+from rillet.streaming.alerts import stream_event_time_no_drop_alerts, stream_no_drop_alerts
+from rillet.streaming.over_event_time import OverEventTimeJob
 from rillet.streaming.runner import run_available
 
 RESTARTS = 2
@@ -212,9 +214,6 @@ def sensor_count_warnings_stream(spark: SparkSession, data_dir: str) -> DataFram
     Both outputs are appended by their own streaming queries to their own tables;
     the returned frame is the two tables tagged by ``channel``.
     """
-    from rillet.streaming.alerts import stream_no_drop_alerts
-    from rillet.streaming.running import running_counts
-
     run = new_run_dir(spark, "count-warnings")
     readings = _reading_stream(spark, data_dir).select(*READING_COLUMNS)
     counts = running_counts(readings, "id", ["log_time", "kafka_partition", "kafka_offset"],
@@ -247,8 +246,6 @@ def slide_count_late_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def over_event_time_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming form of the event-time running count with late readings dropped (zero delay)."""
-    from rillet.streaming.over_event_time import OverEventTimeJob
-
     run = new_run_dir(spark, "over-event-time")
     job = OverEventTimeJob(spark, f"{run}/out")
     for _ in range(RESTARTS):
@@ -258,9 +255,6 @@ def over_event_time_count_stream(spark: SparkSession, data_dir: str) -> DataFram
 
 def no_drop_alerts_event_time_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming form of the event-time no-drop alert (2-second watermark on event time)."""
-    from rillet.operators.parsing import keep_rows
-    from rillet.streaming.alerts import stream_event_time_no_drop_alerts
-
     run = new_run_dir(spark, "event-alerts")
     readings = keep_rows(decode_messages(sensor_stream(spark, data_dir)), F.col("reason").isNull(),
                          READING_COLUMNS)

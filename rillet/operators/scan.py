@@ -26,6 +26,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rillet.session import parallelism
+
 # Rows of one key that one task handles in one window partition.
 DEFAULT_TARGET_ROWS = 2_000_000
 
@@ -93,7 +95,7 @@ def plan_chunkings(df: DataFrame, key: str, time_cols: list[str], target_rows: i
     """
     target_rows = DEFAULT_TARGET_ROWS if target_rows is None else target_rows
     if min_chunks is None:
-        min_chunks = 4 * df.sparkSession.sparkContext.defaultParallelism
+        min_chunks = 4 * parallelism(df.sparkSession)
     micros = {c: time_micros_of(df, c) for c in time_cols}
     per_key = df.groupBy(key).agg(
         F.count(F.lit(1)).alias("n"),
@@ -232,7 +234,7 @@ def running(df: DataFrame, keys: list[str], order: list[Column], time_col: str,
             chunking: Chunking | None = None) -> DataFrame:
     """``keyed_scan`` with the chunk width planned from the data (or given)."""
     if chunking is None:
-        parallel = df.sparkSession.sparkContext.defaultParallelism
+        parallel = parallelism(df.sparkSession)
         chunking = plan_chunking(df, keys, time_col, target_rows,
                                  min_chunks=1 if keys else 4 * parallel)
     return keyed_scan(df, keys, order, specs, chunking)

@@ -44,6 +44,14 @@ def build_session(master: str | None = None, app: str = "rillet",
     return spark
 
 
+def parallelism(spark: SparkSession) -> int:
+    """Cores available to the session (the default parallelism), or the configured value."""
+    try:
+        return int(spark.sparkContext.defaultParallelism)
+    except Exception:
+        return int(spark.conf.get("spark.default.parallelism", "8"))
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
@@ -53,7 +61,11 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+    except Exception:
+        raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage") from None
+    current = context.getCheckpointDir()
     if current:
         return current.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):

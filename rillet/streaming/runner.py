@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from rillet.session import parallelism
+
 # Spark's built-in value of spark.sql.shuffle.partitions, taken to mean "not chosen by the user".
 UNSET_SHUFFLE_PARTITIONS = "200"
 
@@ -19,7 +21,7 @@ def stream_partitions(spark: SparkSession) -> int:
     configured = spark.conf.get("spark.sql.shuffle.partitions")
     if configured != UNSET_SHUFFLE_PARTITIONS:
         return int(configured)
-    return max(2 * spark.sparkContext.defaultParallelism, 2)
+    return max(2 * parallelism(spark), 2)
 
 
 def run_available(writer, timeout_seconds: float = 600.0) -> StreamingQuery:

@@ -13,8 +13,19 @@ def epoch_micros(ts: Column) -> Column:
     return F.unix_micros(ts)
 
 
+# Epoch seconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59 UTC: the range a timestamp can hold.
+MIN_SECONDS = -62135596800
+MAX_SECONDS = 253402300799
+
+
 def seconds_to_micros(seconds: Column) -> Column:
-    return seconds * F.lit(MICROS)
+    """Microseconds of epoch seconds; null when the result would overflow."""
+    return F.try_multiply(seconds.cast("bigint"), F.lit(MICROS))
+
+
+def seconds_to_timestamp(seconds: Column) -> Column:
+    """A timestamp from epoch seconds; null outside the years 1 to 9999."""
+    return F.when(seconds.between(MIN_SECONDS, MAX_SECONDS), F.timestamp_seconds(seconds))
 
 
 def micros_to_timestamp(micros: Column) -> Column:

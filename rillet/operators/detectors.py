@@ -28,6 +28,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillet.functions.timecols import seconds_to_micros
 from rillet.operators.scan import Chunking, plan_chunking, running
 
 SECOND = 1_000_000
@@ -77,7 +78,7 @@ def no_drop_alerts(readings: DataFrame, order: list[Column], time_col: str,
     if clock == "processing_time":
         t = F.unix_micros(F.col("log_time"))
     else:
-        t = F.col("ts") * F.lit(SECOND)
+        t = seconds_to_micros(F.col("ts"))
     base = readings.withColumn("__t", t)
     if clock != "watermark":
         base = base.withColumn("wm_us", F.lit(None).cast("bigint"))

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillet.functions.timecols import seconds_to_micros, seconds_to_timestamp
+
 SECOND = 1_000_000
 
 
@@ -29,17 +31,23 @@ def lateness_class(wm_us: Column, end_us: Column, lateness_seconds: float) -> Co
 def with_windows(df: DataFrame, ts_col: str, size: int, slide: int | None = None) -> DataFrame:
     """One row per (row, window) with ``window_start``/``window_end``; windows on integer seconds."""
     slide = slide or size
-    first_start = F.floor(F.col(ts_col) / slide) * slide
+    first_start = _last_start(F.col(ts_col), slide)
     k = (size + slide - 1) // slide
-    starts = F.sequence(first_start - F.lit((k - 1) * slide), first_start, F.lit(slide))
+    starts = F.sequence(F.try_subtract(first_start, F.lit((k - 1) * slide)), first_start, F.lit(slide))
+    end = F.try_add(F.col("__start"), F.lit(size))
     return (df.withColumn("__start", F.explode(starts))
-            .where((F.col("__start") <= F.col(ts_col)) & (F.col(ts_col) < F.col("__start") + size))
-            .withColumn("window_start", F.timestamp_seconds(F.col("__start")))
-            .withColumn("window_end", F.timestamp_seconds(F.col("__start") + size))
-            .withColumn("__end_us", (F.col("__start") + size).cast("bigint") * F.lit(SECOND))
+            .where((F.col("__start") <= F.col(ts_col)) & (F.col(ts_col) < end))
+            .withColumn("window_start", seconds_to_timestamp(F.col("__start")))
+            .withColumn("window_end", seconds_to_timestamp(end))
+            .withColumn("__end_us", seconds_to_micros(end))
             .drop("__start"))
 
 
+def _last_start(ts: Column, slide: int) -> Column:
+    """Start of the latest window holding ``ts``; null when it would not fit 64 bits."""
+    return F.try_multiply(F.floor(ts / slide), F.lit(slide))
+
+
 def classify(df: DataFrame, ts_col: str = "ts", size: int = 5, slide: int | None = None,
              lateness_seconds: float = 1.0) -> DataFrame:
     """Each row in each of its windows with ``class``."""
@@ -73,7 +81,7 @@ def late_rows(df: DataFrame, ts_col: str = "ts", size: int = 5, slide: int | Non
               lateness_seconds: float = 1.0) -> DataFrame:
     """Rows too late for every one of their windows, that is for the latest one."""
     slide = slide or size
-    last_end_us = (F.floor(F.col(ts_col) / slide) * slide + size).cast("bigint") * F.lit(SECOND)
+    last_end_us = seconds_to_micros(F.try_add(_last_start(F.col(ts_col), slide), F.lit(size)))
     late = int(round(lateness_seconds * SECOND))
     return df.where(F.col("wm_us").isNotNull() & (F.col("wm_us") >= last_end_us + F.lit(late)))
 

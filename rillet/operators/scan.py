@@ -56,7 +56,7 @@ def time_micros_of(df: DataFrame, time_col: str) -> Column:
     col = F.col(time_col)
     if dtype.startswith("timestamp"):
         return F.unix_micros(col.cast("timestamp"))
-    return col.cast("bigint") * F.lit(1_000_000)
+    return F.try_multiply(col.cast("bigint"), F.lit(1_000_000))
 
 
 def plan_chunking(df: DataFrame, keys: list[str], time_col: str,

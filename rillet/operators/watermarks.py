@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillet.functions.timecols import MAX_SECONDS, MIN_SECONDS, seconds_to_micros, seconds_to_timestamp
 from rillet.operators.scan import Chunking, running
 
 
 def with_event_time(df: DataFrame, ts_col: str = "ts", out: str = "rt") -> DataFrame:
     """``rt``: epoch seconds as a timestamp."""
-    return df.withColumn(out, F.timestamp_seconds(F.col(ts_col)))
+    return df.withColumn(out, seconds_to_timestamp(F.col(ts_col)))
 
 
 def with_processing_time(df: DataFrame, out: str = "pt", clock: str | None = None) -> DataFrame:
@@ -37,9 +38,10 @@ def with_watermark_column(df: DataFrame, order: list[Column], arrival_time: str,
     """
     scanned = running(df, [], order, arrival_time, {"__prior_max": ("max_before", ts_col)},
                       chunking=chunking)
-    micros = (F.col("__prior_max") * F.lit(1_000_000)
-              - F.lit(int(round(delay_seconds * 1_000_000))))
-    out_df = scanned.withColumn(out, F.timestamp_micros(micros))
+    micros = F.try_subtract(seconds_to_micros(F.col("__prior_max")),
+                            F.lit(int(round(delay_seconds * 1_000_000))))
+    out_df = scanned.withColumn(out, F.when(
+        micros.between(MIN_SECONDS * 1_000_000, MAX_SECONDS * 1_000_000), F.timestamp_micros(micros)))
     if keep_micros:
         out_df = out_df.withColumn(keep_micros, micros)
     return out_df.drop("__prior_max")

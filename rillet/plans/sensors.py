@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.functions.timecols import seconds_to_micros
 from rillet.operators import aggregates, changelog, detectors, lateness, sketches, transforms, windows
 from rillet.operators.parsing import parse_id_ts, reading_quarantine as quarantine_rows
 from rillet.operators.quality import ingest_quality
@@ -275,7 +276,7 @@ def over_event_time_count(spark: SparkSession, data_dir: str) -> DataFrame:
     plans = plan_chunkings(base, "id", ["log_time", "ts"])
     rows = with_watermark_column(base, arrival_order(), "log_time", delay_seconds=0.0,
                                  keep_micros="wm_us", chunking=plans[(False, "log_time")])
-    kept = rows.where(F.col("wm_us").isNull() | (F.col("ts") * F.lit(1_000_000) > F.col("wm_us")))
+    kept = rows.where(F.col("wm_us").isNull() | (seconds_to_micros(F.col("ts")) > F.col("wm_us")))
     counted = aggregates.event_time_running_count(kept, arrival_order(),
                                                   chunking=plans[(True, "ts")])
     return counted.select(*KEY, "id", "ts", "cnt")

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from rillet.functions.timecols import seconds_to_timestamp
+
 ALERT_SCHEMA = "id string, armed_at timestamp, deadline timestamp"
 STATE_SCHEMA = "last double, deadline_us long, armed_us long"
 ARRIVAL = ["log_time", "kafka_partition", "kafka_offset"]
@@ -127,7 +129,7 @@ def stream_event_time_no_drop_alerts(readings: DataFrame, interval_seconds: int
             state.setTimeoutTimestamp(int(min(wake)) * 1000)
         yield pd.DataFrame(alerts, columns=["id", "armed_at", "deadline"])
 
-    staged = (readings.withColumn("rt", F.timestamp_seconds("ts")).withWatermark("rt", delay)
+    staged = (readings.withColumn("rt", seconds_to_timestamp(F.col("ts"))).withWatermark("rt", delay)
               .dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"])
               .select("id", "ts", "temp", "kafka_partition", "kafka_offset", "rt",
                       F.unix_micros("log_time").alias("lt")))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from rillet.functions.timecols import seconds_to_micros
 from rillet.operators.aggregates import event_time_running_count
 from rillet.operators.joins import join_small
 from rillet.operators.parsing import READING_COLUMNS, decode_messages, keep_rows
@@ -56,7 +57,7 @@ class OverEventTimeJob:
                                          keep_micros="wm_us")
             if prior_max is not None:
                 rows = rows.withColumn("wm_us", F.greatest(F.col("wm_us"), F.lit(prior_max * SECOND)))
-            kept = rows.where(F.col("wm_us").isNull() | (F.col("ts") * F.lit(SECOND) > F.col("wm_us")))
+            kept = rows.where(F.col("wm_us").isNull() | (seconds_to_micros(F.col("ts")) > F.col("wm_us")))
             counted = event_time_running_count(kept, arrival_order())
             prior = self.counts.current(before_epoch=batch_id)
             if prior is not None:

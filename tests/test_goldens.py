@@ -139,3 +139,24 @@ def test_scan_results_do_not_depend_on_chunking(spark):
         chunked = aggregates.over_arrival(df, arrival_order(), "log_time",
                                           chunking=fixed_chunking(df, "log_time", width)).collect()
         assert sorted(map(tuple, chunked), key=str) == sorted(map(tuple, plain), key=str)
+
+
+def test_event_times_beyond_the_timestamp_range_do_not_fail(spark):
+    # Made-up readings whose ts fits 64 bits but no timestamp (valid under the parsing rules).
+    rows = SIX + [("sensor_9", 9223372036854775807, 1.0), ("sensor_9", -9223372036854775808, 2.0)]
+    df = parse_readings(landed(spark, sensor_lines(rows)))
+    assert df.count() == 8
+    marked = with_watermark_column(df, arrival_order(), "log_time", delay_seconds=2, keep_micros="wm_us")
+    frames = [
+        marked,
+        lateness.classify(marked, "ts", 5, None, 1),
+        lateness.late_window_sum(marked, arrival_order(), "ts", 5, 1),
+        windows.tumble_count(with_event_time(df), "rt", "10 seconds"),
+        windows.session_windows(df, "ts", 5, order_tiebreak=arrival_order()),
+        detectors.no_drop_alerts_seconds(df, [F.col("ts")] + arrival_order(), "ts"),
+        aggregates.event_time_running_count(df, arrival_order()),
+    ]
+    for frame in frames:
+        frame.collect()
+    counts = windows.tumble_count(with_event_time(df), "rt", "10 seconds").agg(F.sum("cnt")).first()[0]
+    assert counts == 6

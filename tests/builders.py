@@ -26,7 +26,7 @@ def sensor_lines(rows):
     return [f"{i},{ts},{temp}" for i, ts, temp in rows]
 
 
-# Six made-up sensor readings, used by several tests.
+# Six sample sensor readings (id, ts in epoch seconds, temp), used by several tests.
 SIX = [("sensor_1", 1547718199, 35.8), ("sensor_6", 1547718201, 15.4),
        ("sensor_7", 1547718202, 6.7), ("sensor_10", 1547718205, 38.1),
        ("sensor_1", 1547718200, 36.5), ("sensor_1", 1547718201, 34.2)]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rillet.operators import changelog, sketches, transforms, words
 from rillet.plans.common import table_path, word_messages
+from rillet.session import new_run_dir
 from rillet.sources.tables import read_table
 
 TOKEN_KEY = ["kafka_partition", "kafka_offset", "pos"]
@@ -43,10 +44,17 @@ def first_occurrence_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.first_occurrences(_tokens(spark, data_dir)).select("word", *TOKEN_KEY)
 
 
-def repeat_words_set_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tokens whose word was already in the stored set (seeded from seen_words) when they arrived."""
+def repeat_words_set_filter(spark: SparkSession, data_dir: str, set_path: str | None = None) -> DataFrame:
+    """Tokens whose word was already in the stored set (seeded from seen_words) when they arrived.
+
+    The updated set (the stored words plus every token's word) is written back to
+    ``set_path`` (a new folder under the shared folder by default), so it outlives the job.
+    """
     seen = read_table(spark, table_path(data_dir, "seen_words"))
-    return words.repeat_occurrences(_tokens(spark, data_dir), seen).select(*TOKEN_KEY, "word")
+    tokens = _tokens(spark, data_dir)
+    words.final_word_set(tokens, seen).write.mode("errorifexists").parquet(
+        set_path or f"{new_run_dir(spark, 'seen-words')}/seen_words")
+    return words.repeat_occurrences(tokens, seen).select(*TOKEN_KEY, "word")
 
 
 def filter_length_lines(spark: SparkSession, data_dir: str) -> DataFrame:

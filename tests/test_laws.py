@@ -78,3 +78,14 @@ def test_running_counts_end_at_totals(spark, data_dir):
     ends = words.running_word_count(spark, data_dir).groupBy("word").agg(F.max("count").alias("count"))
     final = words.word_count_batch(spark, data_dir)
     assert ends.exceptAll(final).count() == 0 and final.exceptAll(ends).count() == 0
+
+
+def test_seen_set_is_written_back(spark, data_dir):
+    import tempfile
+    out = tempfile.mkdtemp(prefix="seen-") + "/set"
+    words.repeat_words_set_filter(spark, data_dir, set_path=out)
+    stored = spark.read.parquet(out)
+    seen = spark.read.parquet(f"{data_dir}/seen_words.parquet").select("word")
+    token_words = tokenize(word_messages(spark, data_dir)).select("word")
+    expected = seen.unionByName(token_words).distinct()
+    assert stored.count() == expected.count() and stored.exceptAll(expected).count() == 0

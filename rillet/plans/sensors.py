@@ -12,6 +12,8 @@ from rillet.operators.quality import ingest_quality
 from rillet.operators.scan import plan_chunking, plan_chunkings
 from rillet.operators.watermarks import with_event_time, with_watermark_column
 from rillet.plans.common import readings, readings_with_wm, sensor_landed
+from rillet.session import new_run_dir
+from rillet.sinks.append import write_append
 from rillet.sources.topic import arrival_order
 
 KEY = ["kafka_partition", "kafka_offset"]
@@ -59,8 +61,10 @@ def proctime_even_ts_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan_temp_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings warmer than 29 degrees, labelled for an append-only output."""
-    rows = transforms.filter_threshold(readings(spark, data_dir), 29.0)
-    return rows.select(*KEY, "id", "ts", "temp", F.lit("filtered").alias("label"))
+    rows = transforms.filter_threshold(readings(spark, data_dir), 29.0).select(*KEY, "id", "ts", "temp")
+    out = f"{new_run_dir(spark, 'temp-filter')}/filtered"
+    write_append(rows, out, "filtered")
+    return spark.read.parquet(out).select(*KEY, "id", "ts", "temp", "label")
 
 
 def split_high_low(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,9 +253,18 @@ def _id_ts_with_wm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slide_count_late(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages per sensor in 30-second windows sliding every 5 seconds, with 2 s delay and 2 s lateness."""
-    out = lateness.late_window_count(_id_ts_with_wm(spark, data_dir), "ts", 30, 5, 2.0)
-    return out.select("id", "window_start", "window_end", "cnt", "late_updates")
+    """Messages per sensor in 30-second windows sliding every 5 seconds, with 2 s delay and 2 s lateness.
+
+    The messages with their watermark are written once to the shared folder; the counts and
+    the side output of messages too late for all their windows are both read from there.
+    """
+    run = new_run_dir(spark, "slide-late")
+    _id_ts_with_wm(spark, data_dir).write.parquet(f"{run}/messages")
+    messages = spark.read.parquet(f"{run}/messages")
+    lateness.late_rows(messages, "ts", 30, 5, 2.0).select(*KEY, "id", "ts").write.parquet(f"{run}/late")
+    counts = lateness.late_window_count(messages, "ts", 30, 5, 2.0)
+    counts.select("id", "window_start", "window_end", "cnt", "late_updates").write.parquet(f"{run}/counts")
+    return spark.read.parquet(f"{run}/counts")
 
 
 def late_rows_slide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -324,10 +337,17 @@ def proc_no_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kafka_sensor_count_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running count per sensor (channel count) and processing-time no-drop warnings (channel warn)."""
+    """Running count per sensor (channel count) and processing-time no-drop warnings (channel warn).
+
+    One pass writes the counts (``channel=count``) and the warnings (``channel=warn``)
+    to separate folders: the main output and the side output.
+    """
     base = readings(spark, data_dir)
-    return detectors.count_with_warnings(base, arrival_order(), "log_time", 10.0,
+    both = detectors.count_with_warnings(base, arrival_order(), "log_time", 10.0,
                                          chunking=plan_chunking(base, ["id"], "log_time"))
+    run = new_run_dir(spark, "count-warnings")
+    both.write.partitionBy("channel").parquet(f"{run}/out")
+    return spark.read.parquet(f"{run}/out").select(*both.columns)
 
 
 def approx_distinct_sensors_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,3 +63,20 @@ def test_labelled_append(spark):
     write_append(df.where("temp > 29"), out, "filtered")
     rows = spark.read.parquet(out).collect()
     assert len(rows) == 4 and {r.label for r in rows} == {"filtered"}
+
+
+def test_kafka_records_map_to_landed_topic(spark):
+    import datetime as dt
+
+    from rillet.operators.parsing import parse_readings
+    from rillet.sources.topic import kafka_to_landed
+    # Made-up records in the Kafka source's schema (the connector itself is not needed here).
+    at = dt.datetime(2026, 3, 2)
+    raw = spark.createDataFrame(
+        [(bytearray(b"k"), bytearray(f"{i},{ts},{t}".encode()), "sensors", 0, n, at, 0)
+         for n, (i, ts, t) in enumerate(SIX)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, "
+        "timestampType int")
+    landed = kafka_to_landed(raw)
+    assert landed.columns == ["kafka_partition", "kafka_offset", "log_time", "value"]
+    assert sorted((r.id, r.ts, r.temp) for r in parse_readings(landed).collect()) == sorted(SIX)

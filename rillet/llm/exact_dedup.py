@@ -24,7 +24,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillet.llm.common import SPACE
+from rillet.llm.common import SPACE, saved
 
 BLOCK_BYTES = 4096
 
@@ -118,7 +118,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     key = text_identity(slim, F.col("text"))
-    rows = slim.select("id", key.alias("key"), F.sha2(normalised(F.col("text")), 256).alias("text_sha256"))
+    rows = saved(slim.select("id", key.alias("key"), F.sha2(normalised(F.col("text")), 256).alias("text_sha256")))
     groups = rows.groupBy("key").agg(F.min("id").alias("keep_id"), F.count("*").alias("group_size"))
     return rows.join(groups, "key").select(
         F.col("id").alias(id_col), "keep_id", "group_size",

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm import exact_dedup, mixing
+from rillet.llm import exact_dedup, mixing, toxicity
 from rillet.llm.common import n_words, read_table, saved
 
 MIX_WEIGHTS = [5.0, 2.0, 1.0]
@@ -27,3 +27,24 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     targets = mixing.source_targets(docs, F.col("source"), F.col("size"), MIX_WEIGHTS, MIX_BUDGET, MIX_EPOCHS)
     taken = mixing.repetitions(docs, targets, F.col("source"), F.col("size"), F.col("doc_id"))
     return taken.select("row.doc_id", "row.size", "source_size", "target", (F.col("row.size") * F.col("times")).alias("taken"))
+
+
+def _remainder(doc_id, parts: int):
+    """The fold of a document, from the checksum of its id as text."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % parts
+
+
+def toxicity_model(spark: SparkSession, data_dir: str, docs: DataFrame | None = None) -> toxicity.ToxicityModel:
+    """The toxicity model of the labelled documents outside the held-out fold."""
+    docs = read_table(spark, data_dir, "documents") if docs is None else docs
+    labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
+    labelled = docs.select("doc_id", "text").join(labels.where(_remainder(F.col("doc_id"), 5) != 0), "doc_id")
+    return toxicity.fit(labelled.select(F.col("doc_id").alias("id"), "text", "label"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the probability that it is toxic."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    score = toxicity.toxicity(docs, toxicity_model(spark, data_dir), F.col("text"))
+    return docs.select("doc_id", F.coalesce(_remainder(F.col("doc_id"), 5) == 0, F.lit(False)).alias("held_out"),
+                       score.alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -87,3 +87,11 @@ def source_targets(docs: DataFrame, source: Column, size: Column, weights: list[
     sources = saved(sources.withColumn("weight", F.get(cycle, rank % len(weights))))
     total = sources.agg(F.sum("source_size")).first()[0] or 0
     return capped_targets(sources, budget_ratio * total, max_epochs)
+
+
+def mix(docs: DataFrame, source: Column, size: Column, order: Column, weights: list[float], budget_ratio: float,
+        max_epochs: float) -> DataFrame:
+    """The documents, each as many times as the mix takes it; the columns stay as they are."""
+    targets = source_targets(docs, source, size, weights, budget_ratio, max_epochs)
+    taken = repetitions(docs, targets, source, size, order)
+    return taken.where("times > 0").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("times")))).select("row.*")

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm import exact_dedup, mixing, toxicity
+from rillet.llm import exact_dedup, mixing, near_dedup, packing, toxicity
 from rillet.llm.common import n_words, read_table, saved
 
 MIX_WEIGHTS = [5.0, 2.0, 1.0]
@@ -48,3 +48,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     score = toxicity.toxicity(docs, toxicity_model(spark, data_dir), F.col("text"))
     return docs.select("doc_id", F.coalesce(_remainder(F.col("doc_id"), 5) == 0, F.lit(False)).alias("held_out"),
                        score.alias("score")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its near duplicates counted and the id that stays for them."""
+    return near_dedup.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's place in training sequences of 2,048 words; equal texts never share one."""
+    docs = read_table(spark, data_dir, "documents")
+    return packing.pack(docs, F.col("doc_id"), n_words(F.col("text")), F.col("source"), F.xxhash64("text"))

@@ -31,12 +31,14 @@ from pyspark.sql import functions as F
 
 from rillet.llm.wordhash import mix
 
-SAMPLE_DOCS = 20_000
+SAMPLE_DOCS = 10_000
 ORDER = 5
 DISCOUNT = 2.0
 MARGIN = 2.0
 #: Word scores that a task remembers before it starts afresh; results don't depend on it.
 REMEMBERED = 400_000
+#: Words whose letters are counted at once.
+WORDS_AT_ONCE = 20_000
 #: Texts whose words are looked up at once.
 TOGETHER = 200
 
@@ -73,6 +75,13 @@ def _row(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return row, keys[row] == wanted
 
 
+def _summed(grams: np.ndarray, pasts: np.ndarray, shorter: np.ndarray,
+            counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each gram once, with its context, the gram without its first letter, and its counts by class."""
+    keys, first, of = np.unique(grams, return_index=True, return_inverse=True)
+    return keys, pasts[first], shorter[first], np.stack([np.bincount(of, c, len(keys)) for c in counts])
+
+
 @dataclass
 class LetterModels:
     """Kneser-Ney probabilities of an ordinary, a toxic and a shared model, in this order."""
@@ -83,21 +92,30 @@ class LetterModels:
     @classmethod
     def fit(cls, words: list[bytes], ordinary: np.ndarray, toxic: np.ndarray) -> LetterModels:
         """Models from distinct words and the number of texts of each class that hold them."""
-        flat, at, word = _letters(words)
-        out = cls(letters=len(np.unique(flat[at])) + 1)
-        counts = np.stack([ordinary, toxic, ordinary + toxic]).astype(float)[:, word]
-        before = np.full(len(at), 1.0 / out.letters)
-        for ends, pasts in zip(islice(_grams(flat, at), 1, None), _grams(flat, at - 1), strict=False):
-            grams, first, of = np.unique(ends, return_index=True, return_inverse=True)
+        found: list[list[tuple[np.ndarray, ...]]] = [[] for _ in range(ORDER)]
+        for start in range(0, len(words), WORDS_AT_ONCE):
+            part = slice(start, start + WORDS_AT_ONCE)
+            flat, at, word = _letters(words[part])
+            counts = np.stack([ordinary[part], toxic[part]]).astype(float)[:, word]
+            grams, pasts = list(_grams(flat, at)), list(_grams(flat, at - 1))
+            for n in range(ORDER):
+                found[n].append(_summed(grams[n + 1], pasts[n], grams[n], counts))
+        out = cls()
+        keys, before = np.ones(1, np.uint64), None
+        for parts in found:
+            grams, pasts, shorter, seen = _summed(*(np.concatenate(x, axis=-1) for x in zip(*parts, strict=True)))
+            if before is None:
+                out.letters = len(grams) + 1
+                before = np.full(1, 1.0 / out.letters)
             contexts, above = np.unique(pasts, return_inverse=True)
-            seen = np.stack([np.bincount(of, c, len(grams)) for c in counts])
+            seen = np.concatenate([seen, seen.sum(axis=0)[None]])
             cut = np.minimum(seen, DISCOUNT)
-            total = np.stack([np.bincount(above[first], s, len(contexts)) for s in seen])
-            spare = np.stack([np.bincount(above[first], s, len(contexts)) for s in cut])
+            total = np.stack([np.bincount(above, s, len(contexts)) for s in seen])
+            spare = np.stack([np.bincount(above, s, len(contexts)) for s in cut])
             share = np.where(total > 0, spare / np.maximum(total, 1), 1.0)
-            level = (seen - cut) / np.maximum(total[:, above[first]], 1) + share[:, above[first]] * before[first]
+            level = (seen - cut) / np.maximum(total[:, above], 1) + share[:, above] * before[np.searchsorted(keys, shorter)]
             out.levels.append((grams, level, contexts, share))
-            before = level[2][of]
+            keys, before = grams, level[2]
         return out
 
     def log_ratios(self, words: list[bytes]) -> np.ndarray:

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm import exact_dedup, mixing, near_dedup, packing, toxicity
+from rillet.llm import exact_dedup, language_model, mixing, near_dedup, packing, passages, toxicity
 from rillet.llm.common import n_words, read_table, saved
 
 MIX_WEIGHTS = [5.0, 2.0, 1.0]
@@ -59,3 +59,20 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in training sequences of 2,048 words; equal texts never share one."""
     docs = read_table(spark, data_dir, "documents")
     return packing.pack(docs, F.col("doc_id"), n_words(F.col("text")), F.col("source"), F.xxhash64("text"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability under a model of the documents outside the held-out fold."""
+    fold = F.coalesce(_remainder(F.col("doc_id"), 7), F.lit(0))
+    part = F.when(fold == 2, language_model.SCORED).when(fold == 3, language_model.DELETED).otherwise(language_model.COUNTED)
+    docs = read_table(spark, data_dir, "documents").select(F.col("doc_id").alias("id"), "text", part.alias("part"))
+    return language_model.score_texts(docs).select(
+        F.col("id").alias("doc_id"), (F.col("part") == language_model.SCORED).alias("held_out"), "n_tokens", "n_known",
+        "train_tokens", "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the number of words in passages that occur again, and a digest of the rest."""
+    docs = read_table(spark, data_dir, "documents").select(F.col("doc_id").alias("id"), "text")
+    return passages.remove_repeats(docs).select(
+        F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2(F.encode("text", "UTF-8"), 256).alias("kept_sha256"))

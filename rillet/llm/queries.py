@@ -8,7 +8,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.llm import exact_dedup, language_model, mixing, near_dedup, packing, passages, toxicity
+from rillet.llm import (
+    embeddings,
+    exact_dedup,
+    language_model,
+    mixing,
+    near_dedup,
+    packing,
+    passages,
+    token_counts,
+    toxicity,
+)
 from rillet.llm.common import n_words, read_table, saved
 
 MIX_WEIGHTS = [5.0, 2.0, 1.0]
@@ -76,3 +86,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select(F.col("doc_id").alias("id"), "text")
     return passages.remove_repeats(docs).select(
         F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2(F.encode("text", "UTF-8"), 256).alias("kept_sha256"))
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding vector with the number of vectors of cosine 0.95 or more and the id that stays for them."""
+    return embeddings.near_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its number of tokens, to budget training runs."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    vocabulary = token_counts.read_vocabulary(token_counts.default_vocabulary())
+    return docs.select("doc_id", token_counts.token_counts(docs, F.col("text"), vocabulary).alias("n_tokens"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from rillet.llm import (
     embeddings,
     exact_dedup,
+    html_text,
     language_model,
     mixing,
     near_dedup,
@@ -98,3 +99,9 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     vocabulary = token_counts.read_vocabulary(token_counts.default_vocabulary())
     return docs.select("doc_id", token_counts.token_counts(docs, F.col("text"), vocabulary).alias("n_tokens"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web page with its main text."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return html_text.extract_text(pages).withColumn("n_chars", F.length("text").cast("long"))

@@ -53,6 +53,12 @@ def _numbers(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
+def _answer(found: dict) -> np.ndarray:
+    """A slice's answer to a block, one row for each item."""
+    data = pa.decompress(found["answer"], 4 * found["width"] * found["items"], codec="zstd", asbytes=True)
+    return _numbers(data, np.uint32).reshape(-1, found["width"])
+
+
 def make_blocks(docs: DataFrame) -> DataFrame:
     """Blocks of the rows (id, text, part), kept in the shared folder; a block holds texts of one part only.
 
@@ -105,7 +111,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Block]]:
                           [data[end - size:end].decode("utf-8") for size, end in zip(sizes, ends, strict=True)])
             if "answers" in row:
                 parts = sorted(row["answers"].as_py(), key=lambda a: (a["question"], a["slice"]))
-                block.answers = [np.concatenate([_numbers(a["answer"], np.uint32).reshape(-1, a["width"]) for a in own])
+                block.answers = [np.concatenate([_answer(a) for a in own])
                                  for _, own in groupby(parts, key=lambda a: a["question"])]
             yield row["block"].as_py(), block
 
@@ -149,18 +155,19 @@ def ask(blocks: DataFrame, items: Callable[[Block], np.ndarray],
         found, sums = answer(np.concatenate(keys), np.repeat(rows["part"].to_numpy(), sizes),
                              np.concatenate([_numbers(c, np.uint32) for c in rows["counts"]]))
         ends = np.cumsum(sizes)
-        out = rows[["slice", "block"]].assign(width=found.shape[1], answer=[
-            _planes(found[end - size:end].reshape(-1)) for size, end in zip(sizes, ends, strict=True)])
+        out = rows[["slice", "block"]].assign(width=found.shape[1], items=sizes, answer=[
+            pa.compress(_planes(found[end - size:end].reshape(-1)), codec="zstd", asbytes=True)
+            for size, end in zip(sizes, ends, strict=True)])
         for name in totals:
             out[name] = [sums[name], *[0] * (len(out) - 1)]
         return out
 
     answers = saved(blocks.drop("bytes").mapInArrow(
         send, "slice int, block long, part int, items binary, counts binary")
-        .groupBy("slice").applyInPandas(reply, "slice int, block long, width int, answer binary" + ", " * bool(totals) + names))
+        .groupBy("slice").applyInPandas(reply, "slice int, block long, width int, items int, answer binary" + ", " * bool(totals) + names))
     sums = answers.agg(F.count("*"), *(F.sum(t).alias(t) for t in totals)).first()
     gathered = answers.groupBy("block").agg(
-        F.collect_list(F.struct(F.lit(question).alias("question"), "slice", "width", "answer")).alias("found"))
+        F.collect_list(F.struct(F.lit(question).alias("question"), "slice", "width", "items", "answer")).alias("found"))
     before = [F.col("answers")] if "answers" in blocks.columns else []
     return blocks.join(gathered, "block", "left").withColumn(
         "answers", F.concat(*before, F.coalesce("found", F.array()))).drop("found"), {t: int(sums[t] or 0) for t in totals}

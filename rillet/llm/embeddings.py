@@ -101,7 +101,7 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     classes = saved(rows.where(whole).groupBy(filled.alias("v")).agg(F.min("id").alias("id"), F.count("*").alias("copies"))
                     .select("id", "copies", packed("v").alias("v")))
     n = classes.count()
-    sample = classes.orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS).toPandas()
+    sample = classes.orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS).toArrow().to_pandas()
     links = classes.select("id", F.lit(0).cast("long").alias("links"), F.col("id").alias("root")).limit(0)
     if n:
         points = _unit(sample["v"], width)

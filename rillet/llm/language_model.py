@@ -99,7 +99,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays([*map(pa.array, cells.astype(np.int64)), pa.array(n)], ["bucket", "pair", "word", "n"])
 
     cells = each_block(blocks.where(F.col("part") == DELETED), observe, "bucket long, pair long, word long, n long") \
-        .groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n")).toPandas().sort_values(["bucket", "pair", "word"])
+        .groupBy("bucket", "pair", "word").agg(F.sum("n").alias("n")).toArrow().to_pandas().sort_values(["bucket", "pair", "word"])
     even = np.full(len(cells), 1 / (sums["counted_types"] + 1))
     weights = learn_weights(cells["bucket"].to_numpy(np.int64), np.stack(
         [2.0 ** (cells["pair"].to_numpy(float) / STEPS), 2.0 ** (cells["word"].to_numpy(float) / STEPS), even], axis=1),

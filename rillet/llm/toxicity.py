@@ -37,8 +37,6 @@ DISCOUNT = 2.0
 MARGIN = 2.0
 #: Word scores that a task remembers before it starts afresh; results don't depend on it.
 REMEMBERED = 400_000
-#: Words whose letters are counted at once.
-WORDS_AT_ONCE = 20_000
 #: Texts whose words are looked up at once.
 TOGETHER = 200
 
@@ -82,6 +80,16 @@ def _summed(grams: np.ndarray, pasts: np.ndarray, shorter: np.ndarray,
     return keys, pasts[first], shorter[first], np.stack([np.bincount(of, c, len(keys)) for c in counts])
 
 
+def count_letters(words: list[bytes], counts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Runs of 1, 2, 3 ... letters in some words, each with its context, the run without its first letter,
+    and its counts; ``counts`` holds how many ordinary and how many toxic texts each word stands for.
+    """
+    flat, at, word = _letters(words)
+    counts, grams, pasts = counts[:, word], list(_grams(flat, at)), list(_grams(flat, at - 1))
+    for n in range(ORDER):
+        yield _summed(grams[n + 1], pasts[n], grams[n], counts)
+
+
 @dataclass
 class LetterModels:
     """Kneser-Ney probabilities of an ordinary, a toxic and a shared model, in this order."""
@@ -90,20 +98,11 @@ class LetterModels:
     letters: int = 1
 
     @classmethod
-    def fit(cls, words: list[bytes], ordinary: np.ndarray, toxic: np.ndarray) -> LetterModels:
-        """Models from distinct words and the number of texts of each class that hold them."""
-        found: list[list[tuple[np.ndarray, ...]]] = [[] for _ in range(ORDER)]
-        for start in range(0, len(words), WORDS_AT_ONCE):
-            part = slice(start, start + WORDS_AT_ONCE)
-            flat, at, word = _letters(words[part])
-            counts = np.stack([ordinary[part], toxic[part]]).astype(float)[:, word]
-            grams, pasts = list(_grams(flat, at)), list(_grams(flat, at - 1))
-            for n in range(ORDER):
-                found[n].append(_summed(grams[n + 1], pasts[n], grams[n], counts))
+    def fit(cls, tables: list[tuple[np.ndarray, ...]]) -> LetterModels:
+        """Models from the counts of ``count_letters``, for runs of 1, 2, 3 ... letters."""
         out = cls()
         keys, before = np.ones(1, np.uint64), None
-        for parts in found:
-            grams, pasts, shorter, seen = _summed(*(np.concatenate(x, axis=-1) for x in zip(*parts, strict=True)))
+        for grams, pasts, shorter, seen in tables:
             if before is None:
                 out.letters = len(grams) + 1
                 before = np.full(1, 1.0 / out.letters)
@@ -178,20 +177,37 @@ def fit(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> ToxicityModel:
     A fifth of the sample is kept from the letter models and fits the logistic curve.
     """
     spark = labelled.sparkSession
-    words_of = F.udf(lambda text: sorted(distinct_words(text)), "array<binary>")
     draw = F.xxhash64(F.lit(5), "id")
     chosen = labelled.where("label is not null").select("id", draw.alias("draw"), "label") \
-        .orderBy("draw", "id", "label").limit(sample_docs).toPandas()
+        .orderBy("draw", "id", "label").limit(sample_docs).toArrow().to_pandas()
     if not len(chosen):
         return ToxicityModel(LetterModels())
     last = int(chosen["draw"].iloc[-1])
     sample = labelled.where("label is not null").where(draw <= last)
     held = F.pmod(F.xxhash64(F.lit(6), "id"), F.lit(5)) == 0
-    counts = sample.where(~held).select("label", F.explode(words_of("text")).alias("word")).groupBy("word").agg(
-        F.count_if(F.col("label") == 0).alias("ordinary"), F.count_if(F.col("label") == 1).alias("toxic")).toPandas()
-    counts = counts.sort_values("word")
-    letters = LetterModels.fit([bytes(w) for w in counts["word"]], counts["ordinary"].to_numpy(),
-                               counts["toxic"].to_numpy()) if len(counts) else LetterModels()
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), TOGETHER):
+                some = batch.iloc[start:start + TOGETHER]
+                words = [distinct_words(t) for t in some["text"]]
+                toxic = np.repeat(some["label"].to_numpy() == 1, [len(w) for w in words])
+                if len(toxic):
+                    tables = count_letters([w for own in words for w in own], np.stack([~toxic, toxic]).astype(float))
+                    for n, (grams, pasts, shorter, seen) in enumerate(tables):
+                        yield pd.DataFrame({"n": n, "gram": grams.view(np.int64), "past": pasts.view(np.int64),
+                                            "shorter": shorter.view(np.int64), "ordinary": seen[0], "toxic": seen[1]})
+
+    counted = sample.where(~held).select("text", "label").mapInPandas(
+        count, "n int, gram long, past long, shorter long, ordinary double, toxic double").groupBy("n", "gram").agg(
+        F.first("past").alias("past"), F.first("shorter").alias("shorter"), F.sum("ordinary").alias("ordinary"),
+        F.sum("toxic").alias("toxic")).toArrow()
+    columns = {name: counted[name].to_numpy() for name in counted.column_names}
+    keys = {name: columns[name].view(np.uint64) for name in ("gram", "past", "shorter")}
+    order = np.lexsort((keys["gram"], columns["n"]))
+    levels = np.split(order, np.searchsorted(columns["n"][order], range(1, ORDER))) if len(order) else []
+    letters = LetterModels.fit([(*(keys[k][i] for k in keys), np.stack([columns["ordinary"][i], columns["toxic"][i]]))
+                                for i in levels])
     model = ToxicityModel(letters)
     shared = spark.sparkContext.broadcast(model)
 
@@ -199,7 +215,7 @@ def fit(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> ToxicityModel:
     def evidence(texts: pd.Series) -> pd.Series:
         return pd.Series(shared.value.evidence(texts))
 
-    seen = sample.where(held).select(evidence("text").alias("x"), "label").toPandas().sort_values(["x", "label"])
+    seen = sample.where(held).select(evidence("text").alias("x"), "label").toArrow().to_pandas().sort_values(["x", "label"])
     if len(seen):
         model.slope, model.offset = _logistic(np.log1p(seen["x"].to_numpy()), seen["label"].to_numpy(float))
     return model

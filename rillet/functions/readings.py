@@ -13,9 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted text of the event-time field: sign and ASCII digits, nothing else.
-TS_PATTERN = r"^[+-]?[0-9]+$"
+TS_PATTERN = r"^[+-]?[0-9]+\z"
 # Accepted text of the temperature field after trimming spaces.
-TEMP_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+TEMP_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Failure reasons, in the order they are checked.
 REASONS = ("null", "fields", "ts", "temp")
 # Exact decimal type for temperature arithmetic (sums and differences).
@@ -24,7 +24,7 @@ TEMP_DECIMAL = "decimal(38,10)"
 
 def message_fields(value: Column, sep: str = ",") -> Column:
     """Fields of a message with trailing empty fields removed; null for a null message."""
-    stripped = F.regexp_replace(value, f"{_regex_escape(sep)}+$", "")
+    stripped = F.regexp_replace(value, f"{_regex_escape(sep)}+\\z", "")
     return F.when(stripped == "", F.array().cast("array<string>")).otherwise(
         F.split(stripped, _regex_escape(sep), -1))
 
@@ -56,8 +56,20 @@ def bad_reason(value: Column, fields: Column, ts: Column, temp: Column | None) -
 
 
 def exact_temp(temp: Column) -> Column:
-    """The temperature as an exact decimal, for sums and differences that must not drift."""
-    return temp.cast(TEMP_DECIMAL)
+    """The temperature as an exact decimal, or null where it is too large for one."""
+    return temp.try_cast(TEMP_DECIMAL)
+
+
+def exact_sum(temp: Column) -> Column:
+    """Sum that doesn't drift with the order of rows; a plain one where a temperature is too large for that."""
+    exact = exact_temp(temp)
+    return F.coalesce(F.when(F.count(exact) == F.count(temp), F.try_sum(exact)).cast("double"), F.sum(temp))
+
+
+def differs_by_more(temp: Column, other: Column, threshold: float) -> Column:
+    """Whether two temperatures differ by more than ``threshold``, without rounding errors where they fit a decimal."""
+    exact = F.abs(F.try_subtract(exact_temp(temp), exact_temp(other))) > F.lit(threshold).cast(TEMP_DECIMAL)
+    return F.coalesce(exact, F.abs(temp - other) > F.lit(threshold))
 
 
 def _regex_escape(sep: str) -> str:

@@ -22,7 +22,7 @@ def literal_split(value: Column, sep: str) -> Column:
 
 def token_array(value: Column, sep: str = " ") -> Column:
     """Tokens of a line with trailing empty tokens dropped; an empty array for null."""
-    stripped = F.regexp_replace(value, f"(?:{_regex_escape(sep)})+$", "")
+    stripped = F.regexp_replace(value, f"(?:{_regex_escape(sep)})+\\z", "")
     empty = F.array().cast("array<string>")
     return (F.when(value.isNull(), empty)
             .when(value == "", F.array(F.lit("")))

@@ -28,6 +28,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillet.functions.readings import differs_by_more
 from rillet.functions.timecols import seconds_to_micros
 from rillet.operators.scan import Chunking, plan_chunking, running
 
@@ -39,8 +40,8 @@ def with_jumps(readings: DataFrame, order: list[Column], time_col: str, threshol
     """Add ``prev_temp`` and ``jump``: |temp - prev_temp| > threshold on exact decimals."""
     scanned = running(readings, [key], order, time_col, {"prev_temp": ("prev", "temp")},
                       chunking=chunking)
-    diff = F.abs(F.col("temp").cast("decimal(38,10)") - F.col("prev_temp").cast("decimal(38,10)"))
-    jump = F.col("prev_temp").isNotNull() & (diff > F.lit(threshold).cast("decimal(38,10)"))
+    more = differs_by_more(F.col("temp"), F.col("prev_temp"), threshold)
+    jump = F.col("prev_temp").isNotNull() & more
     return scanned.withColumn("jump", F.coalesce(jump, F.lit(False)))
 
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillet.functions.readings import exact_sum
 from rillet.functions.timecols import seconds_to_micros, seconds_to_timestamp
 
 SECOND = 1_000_000
@@ -64,7 +65,7 @@ def late_window_sum(df: DataFrame, order: list[Column], ts_col: str = "ts", size
     counted = classify(df, ts_col, size, None, lateness_seconds).where(F.col("class") != "too_late")
     return counted.groupBy(key, "window_start", "window_end").agg(
         F.min_by(F.col(ts_col), F.struct(*order)).alias(ts_col),
-        F.sum(F.col(value).cast("decimal(38,10)")).cast("double").alias("temp_sum"),
+        exact_sum(F.col(value)).alias("temp_sum"),
         F.count(F.when(F.col("class") == "late_allowed", 1)).alias("late_updates"))
 
 

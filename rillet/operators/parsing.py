@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions.readings import bad_reason, message_fields, parse_temp, parse_ts
-from rillet.sources.topic import distinct_messages
+from rillet.sources.topic import ARRIVAL, distinct_messages
 
 READING_COLUMNS = ["kafka_partition", "kafka_offset", "log_time", "id", "ts", "temp"]
 QUARANTINE_COLUMNS = ["kafka_partition", "kafka_offset", "log_time", "value", "reason"]
@@ -34,12 +34,14 @@ def keep_rows(df: DataFrame, condition: Column, columns: list[str]) -> DataFrame
     Written as a generator of zero or one row rather than a ``Filter``: the
     optimizer pushes a Filter below the decoding projection and substitutes the
     split of the message into every reference, which re-splits each message many
-    times; a generator evaluates the decoded columns once.
+    times; a generator evaluates the decoded columns once.  Columns that come from the
+    source as they are stay outside the generator, so that later filters on them reach the scan.
     """
-    row = F.struct(*[F.col(c) for c in columns])
+    plain = [c for c in columns if c in ARRIVAL]
+    row = F.struct(*[F.col(c) for c in columns if c not in plain])
     row_type = df.select(row.alias("r")).schema["r"].dataType.simpleString()
     rows = F.when(condition, F.array(row)).otherwise(F.array().cast(f"array<{row_type}>"))
-    return df.select(F.inline(rows))
+    return df.select(*plain, F.inline(rows)).select(*columns)
 
 
 def parse_readings(landed: DataFrame, dedup: bool = True, keep_text: bool = False) -> DataFrame:

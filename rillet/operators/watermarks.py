@@ -16,6 +16,15 @@ from rillet.functions.timecols import MAX_SECONDS, MIN_SECONDS, seconds_to_micro
 from rillet.operators.scan import Chunking, running
 
 
+# Seconds whose microseconds, less any delay, fit 64 bits.
+MOST_SECONDS = 9_000_000_000_000
+
+
+def _within(value: Column, low: int, high: int) -> Column:
+    """The value, moved to the nearest bound if it is outside; null stays null."""
+    return F.when(value < low, F.lit(low)).when(value > high, F.lit(high)).otherwise(value)
+
+
 def with_event_time(df: DataFrame, ts_col: str = "ts", out: str = "rt") -> DataFrame:
     """``rt``: epoch seconds as a timestamp."""
     return df.withColumn(out, seconds_to_timestamp(F.col(ts_col)))
@@ -38,10 +47,11 @@ def with_watermark_column(df: DataFrame, order: list[Column], arrival_time: str,
     """
     scanned = running(df, [], order, arrival_time, {"__prior_max": ("max_before", ts_col)},
                       chunking=chunking)
-    micros = F.try_subtract(seconds_to_micros(F.col("__prior_max")),
-                            F.lit(int(round(delay_seconds * 1_000_000))))
-    out_df = scanned.withColumn(out, F.when(
-        micros.between(MIN_SECONDS * 1_000_000, MAX_SECONDS * 1_000_000), F.timestamp_micros(micros)))
+    # Event times beyond what microseconds or timestamps can hold count as the nearest that fits.
+    newest = _within(F.col("__prior_max").cast("bigint"), -MOST_SECONDS, MOST_SECONDS)
+    micros = seconds_to_micros(newest) - F.lit(int(round(delay_seconds * 1_000_000)))
+    out_df = scanned.withColumn(out, F.timestamp_micros(
+        _within(micros, MIN_SECONDS * 1_000_000, MAX_SECONDS * 1_000_000)))
     if keep_micros:
         out_df = out_df.withColumn(keep_micros, micros)
     return out_df.drop("__prior_max")

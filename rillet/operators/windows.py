@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillet.functions.readings import exact_sum
 from rillet.operators.scan import Chunking, plan_chunking, running, time_micros_of
 
 
@@ -38,7 +39,7 @@ def tumble_count(df: DataFrame, time_col: str = "rt", size: str = "10 seconds",
 def tumble_sum(df: DataFrame, time_col: str = "rt", size: str = "10 seconds",
                key: str = "id", value: str = "temp", out: str = "temp_sum") -> DataFrame:
     """Sum per key and window, computed on exact decimals so the result is order independent."""
-    total = F.sum(F.col(value).cast("decimal(38,10)")).cast("double").alias(out)
+    total = exact_sum(F.col(value)).alias(out)
     return time_window_agg(df, [key], time_col, size, [total])
 
 
@@ -50,7 +51,7 @@ def slide_count(df: DataFrame, time_col: str = "rt", size: str = "10 seconds",
 def slide_sum(df: DataFrame, time_col: str = "rt", size: str = "30 seconds",
               slide: str = "5 seconds", key: str = "id", value: str = "temp",
               out: str = "temp_sum") -> DataFrame:
-    total = F.sum(F.col(value).cast("decimal(38,10)")).cast("double").alias(out)
+    total = exact_sum(F.col(value)).alias(out)
     return time_window_agg(df, [key], time_col, size, [total], slide)
 
 
@@ -59,7 +60,7 @@ def tumble_sum_record(df: DataFrame, order: list[Column], time_col: str = "rt",
                       ts: str = "ts") -> DataFrame:
     """A window's sum as a reading: ``ts`` of the window's first arrival and the summed ``temp``."""
     aggs = [F.min_by(F.col(ts), F.struct(*order)).alias(ts),
-            F.sum(F.col(value).cast("decimal(38,10)")).cast("double").alias(value)]
+            exact_sum(F.col(value)).alias(value)]
     return time_window_agg(df, [key], time_col, size, aggs)
 
 

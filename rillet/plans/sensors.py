@@ -9,6 +9,7 @@ from rillet.functions.timecols import seconds_to_micros
 from rillet.operators import aggregates, changelog, detectors, lateness, sketches, transforms, windows
 from rillet.operators.parsing import parse_id_ts, reading_quarantine as quarantine_rows
 from rillet.operators.quality import ingest_quality
+from rillet.functions.readings import exact_sum
 from rillet.operators.scan import plan_chunking, plan_chunkings
 from rillet.operators.watermarks import with_event_time, with_watermark_column
 from rillet.plans.common import readings, readings_with_wm, sensor_landed
@@ -207,7 +208,7 @@ def sensor_window_summary_10s(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _event_rows(spark, data_dir)
     return windows.time_window_agg(rows, ["id"], "rt", "10 seconds", [
         F.count(F.lit(1)).alias("cnt"),
-        F.sum(F.col("temp").cast("decimal(38,10)")).cast("double").alias("temp_sum"),
+        exact_sum(F.col("temp")).alias("temp_sum"),
         F.max("temp").alias("temp_max"),
         F.count(F.when(F.col("temp") > 30, 1)).alias("high")])
 

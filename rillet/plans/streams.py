@@ -1,9 +1,11 @@
 """Streaming jobs: the landed topic is read as a file stream and processed in micro-batches.
 
-Each job writes to a fresh folder under the shared checkpoint folder, runs until
-the available input is consumed, runs once more to show that a restart resumes
-from the checkpoint without repeating work, and returns the final content of
-its output table.
+Each job processes the input that is available and returns the content of its output
+table.  Output and checkpoints lie in the folder ``run``: call the job again with the
+same folder to resume where it stopped, after a failure or when more input has come.
+Without one, it begins anew in a fresh folder under the shared checkpoint folder.
+``source`` puts another stream of landed messages, such as ``read_kafka_lines`` gives, in
+place of the landed topic.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from rillet.sinks.keyed import KeyedTable
 from rillet.sinks.search import search_documents
 from rillet.sources.files import query_stream
 from rillet.sources.tables import read_table
-from rillet.sources.topic import arrival_order, read_landed_stream
+from rillet.sources.topic import ARRIVAL, LANDED_SCHEMA, read_landed_stream
 from rillet.streaming.counts import split_by_key_length, stream_counts
 from rillet.streaming.ingest import dedup_messages, ingest_readings, read_ingested
 from rillet.streaming.late_windows import LateWindowJob
@@ -30,50 +32,48 @@ from rillet.streaming.alerts import stream_event_time_no_drop_alerts, stream_no_
 from rillet.streaming.over_event_time import OverEventTimeJob
 from rillet.streaming.runner import run_available
 
-RESTARTS = 2
 
+def sensor_stream(spark: SparkSession, data_dir: str, source: DataFrame | None = None) -> DataFrame:
+    """``source`` if given, else the landed sensor topic as a file stream (one file or a folder of them)."""
+    return source if source is not None else read_landed_stream(spark, f"{data_dir}/sensor_messages.parque[t]")
 
-def sensor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed sensor topic as a file stream."""
-    return read_landed_stream(spark, data_dir, "sensor_messages.parquet")
 
+def word_stream(spark: SparkSession, data_dir: str, source: DataFrame | None = None) -> DataFrame:
+    """``source`` if given, else the landed text topic as a file stream (one file or a folder of them)."""
+    return source if source is not None else read_landed_stream(spark, f"{data_dir}/word_messages.parque[t]")
 
-def word_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed text topic as a file stream."""
-    return read_landed_stream(spark, data_dir, "word_messages.parquet")
 
+def _reading_stream(spark: SparkSession, data_dir: str, source: DataFrame | None = None) -> DataFrame:
+    decoded = decode_messages(dedup_messages(sensor_stream(spark, data_dir, source)))
+    return keep_rows(decoded, F.col("reason").isNull(), [*READING_COLUMNS, "temp_text"])
 
-def _reading_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    decoded = decode_messages(dedup_messages(sensor_stream(spark, data_dir)))
-    return decoded.where(F.col("reason").isNull())
 
-
-def _token_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tokenize(dedup_messages(word_stream(spark, data_dir)))
+def _token_stream(spark: SparkSession, data_dir: str, source: DataFrame | None = None) -> DataFrame:
+    return tokenize(dedup_messages(word_stream(spark, data_dir, source)))
 
 
 def _each_batch(stream: DataFrame, checkpoint: str, handler) -> None:
-    for _ in range(RESTARTS):
-        writer = (stream.writeStream.option("checkpointLocation", checkpoint)
-                  .foreachBatch(handler))
-        run_available(writer)
+    writer = (stream.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(handler))
+    run_available(writer)
 
 
-def sensor_ingest_exactly_once(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_ingest_exactly_once(spark: SparkSession, data_dir: str, run: str | None = None,
+                               source: DataFrame | None = None) -> DataFrame:
     """Ingest the sensor topic into readings and quarantine tables, exactly once across restarts."""
-    run = new_run_dir(spark, "sensor-ingest")
-    for _ in range(RESTARTS):
-        ingest_readings(sensor_stream(spark, data_dir), f"{run}/readings", f"{run}/quarantine",
-                        f"{run}/checkpoint")
+    run = run or new_run_dir(spark, "sensor-ingest")
+    ingest_readings(sensor_stream(spark, data_dir, source), f"{run}/readings", f"{run}/quarantine",
+                    f"{run}/checkpoint")
     return read_ingested(spark, f"{run}/readings").select(*READING_COLUMNS)
 
 
-def kafka_sensor_count_jdbc_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def kafka_sensor_count_jdbc_upsert(spark: SparkSession, data_dir: str, run: str | None = None,
+                                   source: DataFrame | None = None) -> DataFrame:
     """Readings per sensor kept current in the table sensorCT(id, ct) by upsert.
 
     Ids longer than the key column's 20 characters go to a rejected table with their counts.
     """
-    run = new_run_dir(spark, "sensor-ct")
+    run = run or new_run_dir(spark, "sensor-ct")
     table = KeyedTable(spark, f"{run}/sensorCT", ["id"])
     table.seed(read_table(spark, table_path(data_dir, "sensor_ct")).select("id", "ct"))
     rejected = KeyedTable(spark, f"{run}/rejected", ["id"])
@@ -85,82 +85,84 @@ def kafka_sensor_count_jdbc_upsert(spark: SparkSession, data_dir: str) -> DataFr
         rejected.upsert(too_long, batch_id)
         counts.unpersist()
 
-    for _ in range(RESTARTS):
-        stream_counts(_reading_stream(spark, data_dir).select("id"), "id", "ct", sink,
-                      f"{run}/checkpoint")
+    stream_counts(_reading_stream(spark, data_dir, source).select("id"), "id", "ct", sink,
+                  f"{run}/checkpoint")
     return table.current().select("id", "ct")
 
 
-def kafka_word_count_mysql_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def kafka_word_count_mysql_upsert(spark: SparkSession, data_dir: str, run: str | None = None,
+                                  source: DataFrame | None = None) -> DataFrame:
     """Word counts since the job started, kept current in wordcount(word, count) by upsert."""
-    run = new_run_dir(spark, "wordcount")
+    run = run or new_run_dir(spark, "wordcount")
     table = KeyedTable(spark, f"{run}/wordcount", ["word"])
     table.seed(read_table(spark, table_path(data_dir, "wordcount")).select("word", "count"))
-    for _ in range(RESTARTS):
-        stream_counts(_token_stream(spark, data_dir).select("word"), "word", "count",
-                      table.upsert, f"{run}/checkpoint")
+    stream_counts(_token_stream(spark, data_dir, source).select("word"), "word", "count",
+                  table.upsert, f"{run}/checkpoint")
     return table.current().select("word", "count")
 
 
-def kafka_word_count_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def kafka_word_count_search_index(spark: SparkSession, data_dir: str, run: str | None = None,
+                                  source: DataFrame | None = None) -> DataFrame:
     """One search document per word with its current count; the id is derived from the word."""
-    run = new_run_dir(spark, "word-index")
+    run = run or new_run_dir(spark, "word-index")
     index = KeyedTable(spark, f"{run}/index", ["doc_id"])
 
     def sink(counts: DataFrame, batch_id: int) -> None:
         index.upsert(search_documents(counts, "word", ["word", "count"]), batch_id)
 
-    for _ in range(RESTARTS):
-        stream_counts(_token_stream(spark, data_dir).select("word"), "word", "count", sink,
-                      f"{run}/checkpoint")
+    stream_counts(_token_stream(spark, data_dir, source).select("word"), "word", "count", sink,
+                  f"{run}/checkpoint")
     return index.current().select("doc_id", "word", "count")
 
 
-def sensor_latest_temp_hash(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_latest_temp_hash(spark: SparkSession, data_dir: str, run: str | None = None,
+                            source: DataFrame | None = None) -> DataFrame:
     """The hash ``Sensor``: per sensor, the raw temperature text of its last arrival."""
-    run = new_run_dir(spark, "sensor-hash")
-    hash_table = KeyedTable(spark, f"{run}/Sensor", ["field"])
-    hash_table.seed(read_table(spark, table_path(data_dir, "sensor_hash")).select("field", "value"))
+    run = run or new_run_dir(spark, "sensor-hash")
+    hash_table = KeyedTable(spark, f"{run}/Sensor", ["field"], order=ARRIVAL)
+    arrival = [F.lit(None).cast(LANDED_SCHEMA[c].dataType).alias(c) for c in ARRIVAL]
+    hash_table.seed(read_table(spark, table_path(data_dir, "sensor_hash")).select("field", "value", *arrival))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        hash_table.upsert(latest_per_key(batch, "id", "temp_text", arrival_order()), batch_id)
+        hash_table.upsert(latest_per_key(batch, "id", "temp_text", ARRIVAL), batch_id)
 
-    _each_batch(_reading_stream(spark, data_dir), f"{run}/checkpoint", sink)
+    _each_batch(_reading_stream(spark, data_dir, source), f"{run}/checkpoint", sink)
     return hash_table.current().select("field", "value")
 
 
 def _publish(frame: DataFrame, run: str) -> DataFrame:
     """Append a stream of messages to a topic folder with the exactly-once file sink; return its content."""
-    for _ in range(RESTARTS):
-        run_available(frame.writeStream.outputMode("append").format("parquet")
-                      .option("checkpointLocation", f"{run}/checkpoint").option("path", f"{run}/topic"))
+    run_available(frame.writeStream.outputMode("append").format("parquet")
+                  .option("checkpointLocation", f"{run}/checkpoint").option("path", f"{run}/topic"))
     return frame.sparkSession.read.parquet(f"{run}/topic")
 
 
-def kafka_csv_topic_relay(spark: SparkSession, data_dir: str) -> DataFrame:
+def kafka_csv_topic_relay(spark: SparkSession, data_dir: str, run: str | None = None,
+                          source: DataFrame | None = None) -> DataFrame:
     """Typed readings relayed as CSV messages ``id,ts,temp`` to another topic."""
-    messages = _reading_stream(spark, data_dir).select(
+    messages = _reading_stream(spark, data_dir, source).select(
         F.col("kafka_partition").alias("src_partition"), F.col("kafka_offset").alias("src_offset"),
         encode_csv(["id", "ts", "temp"]).alias("value"))
-    return _publish(messages, new_run_dir(spark, "csv-relay")).select("src_partition", "src_offset", "value")
+    return _publish(messages, run or new_run_dir(spark, "csv-relay")).select("src_partition", "src_offset", "value")
 
 
-def file_lines_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_lines_to_topic(spark: SparkSession, data_dir: str, run: str | None = None,
+                        source: DataFrame | None = None) -> DataFrame:
     """Every raw sensor line, unchanged, as a message value on a topic."""
-    lines = dedup_messages(sensor_stream(spark, data_dir)).where(F.col("value").isNotNull())
-    return _publish(lines.select("value"), new_run_dir(spark, "lines-topic")).select("value")
+    lines = dedup_messages(sensor_stream(spark, data_dir, source)).where(F.col("value").isNotNull())
+    return _publish(lines.select("value"), run or new_run_dir(spark, "lines-topic")).select("value")
 
 
-def socket_line_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def socket_line_word_count(spark: SparkSession, data_dir: str, run: str | None = None,
+                           source: DataFrame | None = None) -> DataFrame:
     """Running word counts per occurrence from an endless line source (a watched folder)."""
-    run = new_run_dir(spark, "line-word-count")
+    run = run or new_run_dir(spark, "line-word-count")
     order = ["log_time", "kafka_partition", "kafka_offset", "pos"]
-    counted = running_counts(_token_stream(spark, data_dir), "word", order,
+    counted = running_counts(_token_stream(spark, data_dir, source), "word", order,
                              keep=["kafka_partition", "kafka_offset", "pos"])
-    for _ in range(RESTARTS):
-        writer = (counted.writeStream.outputMode("append").format("parquet")
-                  .option("checkpointLocation", f"{run}/checkpoint").option("path", f"{run}/out"))
-        run_available(writer)
+    writer = (counted.writeStream.outputMode("append").format("parquet")
+              .option("checkpointLocation", f"{run}/checkpoint").option("path", f"{run}/out"))
+    run_available(writer)
     return spark.read.parquet(f"{run}/out").select("kafka_partition", "kafka_offset", "pos",
                                                    "word", "count")
 
@@ -172,58 +174,65 @@ FROM readings_stream GROUP BY id
 """
 
 
-def sql_query_over_stream(spark: SparkSession, data_dir: str, sql: str = SENSOR_STATS_SQL) -> DataFrame:
+def sql_query_over_stream(spark: SparkSession, data_dir: str, sql: str = SENSOR_STATS_SQL, run: str | None = None,
+                          source: DataFrame | None = None) -> DataFrame:
     """Register the reading stream as a view, run caller SQL over it, keep the result current."""
-    run = new_run_dir(spark, "sql-stream")
+    run = run or new_run_dir(spark, "sql-stream")
     result = KeyedTable(spark, f"{run}/result", ["id"])
-    frame = query_stream(spark, _reading_stream(spark, data_dir).select(*READING_COLUMNS),
+    frame = query_stream(spark, _reading_stream(spark, data_dir, source).select(*READING_COLUMNS),
                          "readings_stream", sql)
-    for _ in range(RESTARTS):
-        writer = (frame.writeStream.outputMode("update")
-                  .option("checkpointLocation", f"{run}/checkpoint")
-                  .foreachBatch(lambda df, bid: result.upsert(df, bid)))
-        run_available(writer)
+    writer = (frame.writeStream.outputMode("update")
+              .option("checkpointLocation", f"{run}/checkpoint")
+              .foreachBatch(lambda df, bid: result.upsert(df, bid)))
+    run_available(writer)
     return result.current()
 
 
 def _late_job(spark: SparkSession, name: str, size: int, lateness: float, emit_final: bool,
-              with_sum: bool, data_dir: str) -> LateWindowJob:
-    run = new_run_dir(spark, name)
+              with_sum: bool, data_dir: str, run: str | None, source: DataFrame | None,
+              finished: bool) -> LateWindowJob:
+    run = run or new_run_dir(spark, name)
     job = LateWindowJob(spark, f"{run}/out", size, 2.0, lateness, emit_final, with_sum)
-    for _ in range(RESTARTS):
-        job.run(sensor_stream(spark, data_dir), f"{run}/checkpoint")
-    job.flush()
+    job.run(sensor_stream(spark, data_dir, source), f"{run}/checkpoint")
+    if finished:
+        job.flush()
     return job
 
 
-def tumble_count_10s_drop_late(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streaming 10-second count per sensor; rows for closed windows are dropped, each window emitted once."""
-    job = _late_job(spark, "drop-late", 10, 0.0, True, False, data_dir)
+def tumble_count_10s_drop_late(spark: SparkSession, data_dir: str, run: str | None = None,
+                               source: DataFrame | None = None, finished: bool = True) -> DataFrame:
+    """Streaming 10-second count per sensor; rows for closed windows are dropped, each window emitted once.
+
+    Windows still open at the end are emitted only if the stream is ``finished``; pass False
+    for every run but the last one of a folder.
+    """
+    job = _late_job(spark, "drop-late", 10, 0.0, True, False, data_dir, run, source, finished)
     return job.windows().select("id", "window_start", "window_end", "cnt")
 
 
-def kafka_sensor_late_tumble_sum(spark: SparkSession, data_dir: str) -> DataFrame:
+def kafka_sensor_late_tumble_sum(spark: SparkSession, data_dir: str, run: str | None = None,
+                                 source: DataFrame | None = None) -> DataFrame:
     """Streaming 5-second sum with 1 s allowed lateness; too-late rows go to a side output."""
-    job = _late_job(spark, "late-sum", 5, 1.0, False, True, data_dir)
+    job = _late_job(spark, "late-sum", 5, 1.0, False, True, data_dir, run, source, False)
     return job.sums().select("id", "window_start", "window_end", "ts", "temp_sum", "late_updates")
 
 
-def sensor_count_warnings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_count_warnings_stream(spark: SparkSession, data_dir: str, run: str | None = None,
+                                 source: DataFrame | None = None) -> DataFrame:
     """Running reading count per sensor on the main output; no-drop warnings on a separate side output.
 
     Both outputs are appended by their own streaming queries to their own tables;
     the returned frame is the two tables tagged by ``channel``.
     """
-    run = new_run_dir(spark, "count-warnings")
-    readings = _reading_stream(spark, data_dir).select(*READING_COLUMNS)
+    run = run or new_run_dir(spark, "count-warnings")
+    readings = _reading_stream(spark, data_dir, source).select(*READING_COLUMNS)
     counts = running_counts(readings, "id", ["log_time", "kafka_partition", "kafka_offset"],
                             keep=["kafka_partition", "kafka_offset"])
     warnings = stream_no_drop_alerts(readings, 10.0)
-    for _ in range(RESTARTS):
-        for name, frame in (("main", counts), ("warn", warnings)):
-            run_available(frame.writeStream.outputMode("append").format("parquet")
-                          .option("checkpointLocation", f"{run}/checkpoint-{name}")
-                          .option("path", f"{run}/{name}"))
+    for name, frame in (("main", counts), ("warn", warnings)):
+        run_available(frame.writeStream.outputMode("append").format("parquet")
+                      .option("checkpointLocation", f"{run}/checkpoint-{name}")
+                      .option("path", f"{run}/{name}"))
     main = spark.read.parquet(f"{run}/main").select(
         F.lit("count").alias("channel"), "id", "kafka_partition", "kafka_offset", "count",
         F.lit(None).cast("timestamp").alias("armed_at"), F.lit(None).cast("timestamp").alias("deadline"))
@@ -234,32 +243,32 @@ def sensor_count_warnings_stream(spark: SparkSession, data_dir: str) -> DataFram
     return main.unionByName(side)
 
 
-def slide_count_late_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def slide_count_late_stream(spark: SparkSession, data_dir: str, run: str | None = None,
+                            source: DataFrame | None = None) -> DataFrame:
     """Streaming form of the late-tolerant sliding count: 30-second windows every 5 seconds,
     2 s out-of-orderness and 2 s allowed lateness; a bad temperature still counts."""
-    run = new_run_dir(spark, "slide-late")
+    run = run or new_run_dir(spark, "slide-late")
     job = LateWindowJob(spark, f"{run}/out", 30, 2.0, 2.0, False, False, slide=5, require_temp=False)
-    for _ in range(RESTARTS):
-        job.run(sensor_stream(spark, data_dir), f"{run}/checkpoint")
+    job.run(sensor_stream(spark, data_dir, source), f"{run}/checkpoint")
     return job.counts().select("id", "window_start", "window_end", "cnt", "late_updates")
 
 
-def over_event_time_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def over_event_time_count_stream(spark: SparkSession, data_dir: str, run: str | None = None,
+                                 source: DataFrame | None = None) -> DataFrame:
     """Streaming form of the event-time running count with late readings dropped (zero delay)."""
-    run = new_run_dir(spark, "over-event-time")
+    run = run or new_run_dir(spark, "over-event-time")
     job = OverEventTimeJob(spark, f"{run}/out")
-    for _ in range(RESTARTS):
-        job.run(sensor_stream(spark, data_dir), f"{run}/checkpoint")
+    job.run(sensor_stream(spark, data_dir, source), f"{run}/checkpoint")
     return job.rows().select("kafka_partition", "kafka_offset", "id", "ts", "cnt")
 
 
-def no_drop_alerts_event_time_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def no_drop_alerts_event_time_stream(spark: SparkSession, data_dir: str, run: str | None = None,
+                                     source: DataFrame | None = None) -> DataFrame:
     """Streaming form of the event-time no-drop alert (2-second watermark on event time)."""
-    run = new_run_dir(spark, "event-alerts")
-    readings = keep_rows(decode_messages(sensor_stream(spark, data_dir)), F.col("reason").isNull(),
+    run = run or new_run_dir(spark, "event-alerts")
+    readings = keep_rows(decode_messages(sensor_stream(spark, data_dir, source)), F.col("reason").isNull(),
                          READING_COLUMNS)
     alerts = stream_event_time_no_drop_alerts(readings, 10, "2 seconds")
-    for _ in range(RESTARTS):
-        run_available(alerts.writeStream.outputMode("append").format("parquet")
-                      .option("checkpointLocation", f"{run}/checkpoint").option("path", f"{run}/out"))
+    run_available(alerts.writeStream.outputMode("append").format("parquet")
+                  .option("checkpointLocation", f"{run}/checkpoint").option("path", f"{run}/out"))
     return spark.read.parquet(f"{run}/out").select("id", "armed_at", "deadline")

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, key: str, value: str, order: list[Column],
+def latest_per_key(df: DataFrame, key: str, value: str, order: list[str],
                    field: str = "field", out: str = "value") -> DataFrame:
-    """Per key, the value of its last row in ``order`` (map-side combined: a hot key is cheap)."""
-    return df.groupBy(F.col(key).alias(field)).agg(F.max_by(F.col(value), F.struct(*order)).alias(out))
+    """Per key, the value and the ``order`` columns of its last row in that order (map-side combined)."""
+    last = F.max_by(F.struct(F.col(value).alias(out), *order), F.struct(*order)).alias("last")
+    return df.groupBy(F.col(key).alias(field)).agg(last).select(field, "last.*")
 
 
 class HashWriter:

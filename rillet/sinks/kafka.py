@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# CSV writing options that keep every character of a field (no trimming) and quote only when needed.
-CSV_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# CSV writing options that keep every character of a field (no trimming) and quote only when needed;
+# a quote inside a field is doubled, as other CSV readers expect.
+CSV_OPTIONS = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"'}
 
 
 def encode_csv(columns: list[str]) -> Column:

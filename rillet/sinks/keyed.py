@@ -20,7 +20,10 @@ from pyspark.sql.utils import AnalysisException
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, keys: list[str], snapshot_every: int = 100):
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], snapshot_every: int = 100,
+                 order: list[str] | None = None):
+        """With ``order``, the row that is last by these columns is current, whichever batch brought it."""
+        self.order = list(order or [])
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
@@ -66,5 +69,5 @@ class KeyedTable:
             stored = base.unionByName(stored.where(F.col("epoch") > snapshot))
         values = [c for c in stored.columns if c not in set(self.keys) | {"epoch"}]
         latest = stored.groupBy(*self.keys).agg(
-            F.max_by(F.struct(*values), F.col("epoch")).alias("__row"))
+            F.max_by(F.struct(*values), F.struct(*self.order, "epoch")).alias("__row"))
         return latest.select(*self.keys, *[F.col(f"__row.{c}").alias(c) for c in values])

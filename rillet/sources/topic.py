@@ -87,5 +87,5 @@ def decode_csv_values(messages: DataFrame, schema: str = "id string, ts bigint,
     Fields are read with the fixed ``schema``; a value that does not fit gives nulls.
     """
     keep = list(keep if keep is not None else ["kafka_partition", "kafka_offset", "log_time"])
-    parsed = F.from_csv(F.col("value"), schema, {"mode": "PERMISSIVE"})
+    parsed = F.from_csv(F.col("value"), schema, {"mode": "PERMISSIVE", "escape": '"'})
     return messages.select(*keep, parsed.alias("__row")).select(*keep, "__row.*")

@@ -27,11 +27,11 @@ ARRIVAL = ["log_time", "kafka_partition", "kafka_offset"]
 
 
 def stream_no_drop_alerts(readings: DataFrame, interval_seconds: float = 10.0,
-                          timer_delay: str | None = None) -> DataFrame:
+                          timer_delay: str = "1 hour") -> DataFrame:
     """Processing-time no-drop alerts on a stream of readings (append mode).
 
-    Timers need a watermark on ``log_time``: pass ``timer_delay`` to set one, or
-    leave it out when the stream already has one (for example from deduplication).
+    Timers run on a watermark on ``log_time``, ``timer_delay`` behind the newest message.  A
+    topic partition that lags further behind than this raises no alerts for what it missed.
     """
     interval = int(round(interval_seconds * 1_000_000))
     order = list(ARRIVAL)
@@ -130,7 +130,7 @@ def stream_event_time_no_drop_alerts(readings: DataFrame, interval_seconds: int
         yield pd.DataFrame(alerts, columns=["id", "armed_at", "deadline"])
 
     staged = (readings.withColumn("rt", seconds_to_timestamp(F.col("ts"))).withWatermark("rt", delay)
-              .dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"])
+              .dropDuplicates(["kafka_partition", "kafka_offset"])
               .select("id", "ts", "temp", "kafka_partition", "kafka_offset", "rt",
                       F.unix_micros("log_time").alias("lt")))
     return staged.groupBy("id").applyInPandasWithState(

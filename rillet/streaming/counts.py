@@ -17,7 +17,7 @@ from rillet.streaming.runner import run_available
 
 def stream_counts(keys_stream: DataFrame, key: str, out: str,
                   sink: Callable[[DataFrame, int], None], checkpoint: str,
-                  timeout_seconds: float = 600.0):
+                  timeout_seconds: float | None = None):
     """Count rows per ``key`` continuously and pass each batch's changed totals to ``sink``."""
     counts = keys_stream.groupBy(key).agg(F.count(F.lit(1)).alias(out))
     writer = (counts.writeStream.outputMode("update")

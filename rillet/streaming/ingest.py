@@ -1,8 +1,9 @@
 """Exactly-once ingest of a sensor topic into a readings table and a quarantine table.
 
 - Copies of a message (landed twice, or delivered again after a restart) are
-  dropped by Spark's streaming deduplication on ``(kafka_partition, kafka_offset)``;
-  its state is kept for ``dedup_horizon`` of broker time and then expired.
+  dropped by Spark's streaming deduplication on ``(kafka_partition, kafka_offset)``.
+  Its state never expires, so that neither a copy that comes days later counts
+  twice nor a topic partition that lags loses anything; RocksDB keeps it on disk.
 - Each table is written by its own streaming query into Spark's parquet file
   sink, whose metadata log commits every micro-batch exactly once: a replayed
   batch is recognised and not written twice, nothing is deleted, and readers of
@@ -16,26 +17,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.operators.parsing import QUARANTINE_COLUMNS, READING_COLUMNS, decode_messages, keep_rows
+from rillet.sources.topic import MESSAGE_KEY
 from rillet.streaming.runner import run_available
 
 
-def dedup_messages(stream: DataFrame, dedup_horizon: str = "1 hour") -> DataFrame:
-    """Drop repeated deliveries of a message within ``dedup_horizon`` of broker time."""
-    return (stream.withWatermark("log_time", dedup_horizon)
-            .dropDuplicatesWithinWatermark(["kafka_partition", "kafka_offset"]))
+def dedup_messages(stream: DataFrame) -> DataFrame:
+    """Drop repeated deliveries of a message, however late they come."""
+    return stream.dropDuplicates(MESSAGE_KEY)
 
 
-def _to_files(frame: DataFrame, path: str, checkpoint: str, timeout_seconds: float):
+def _to_files(frame: DataFrame, path: str, checkpoint: str, timeout_seconds: float | None):
     writer = (frame.writeStream.outputMode("append").format("parquet")
               .option("checkpointLocation", checkpoint).option("path", path))
     return run_available(writer, timeout_seconds)
 
 
 def ingest_readings(stream: DataFrame, readings_path: str, quarantine_path: str,
-                    checkpoint: str, dedup_horizon: str = "1 hour",
-                    timeout_seconds: float = 600.0) -> None:
+                    checkpoint: str,
+                    timeout_seconds: float | None = None) -> None:
     """Run the ingest over all available input; call again later to resume from the checkpoints."""
-    decoded = decode_messages(dedup_messages(stream, dedup_horizon))
+    decoded = decode_messages(dedup_messages(stream))
     good = keep_rows(decoded, F.col("reason").isNull(), READING_COLUMNS)
     bad = keep_rows(decoded, F.col("reason").isNotNull(), QUARANTINE_COLUMNS)
     _to_files(good, readings_path, f"{checkpoint}/readings", timeout_seconds)

@@ -77,7 +77,7 @@ class OverEventTimeJob:
         finally:
             good.unpersist()
 
-    def run(self, stream: DataFrame, checkpoint: str, timeout_seconds: float = 600.0):
+    def run(self, stream: DataFrame, checkpoint: str, timeout_seconds: float | None = None):
         writer = (dedup_messages(stream).writeStream.option("checkpointLocation", checkpoint)
                   .foreachBatch(self.process))
         return run_available(writer, timeout_seconds)

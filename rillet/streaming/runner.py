@@ -1,4 +1,4 @@
-"""Running a streaming query over everything available, with a time limit."""
+"""Running a streaming query over everything available."""
 
 from __future__ import annotations
 
@@ -7,9 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rillet.session import parallelism
 
-# Spark's built-in value of spark.sql.shuffle.partitions, taken to mean "not chosen by the user".
-UNSET_SHUFFLE_PARTITIONS = "200"
-
 
 def stream_partitions(spark: SparkSession) -> int:
     """Shuffle and state partitions for a new streaming query.
@@ -18,13 +15,13 @@ def stream_partitions(spark: SparkSession) -> int:
     at the first start, so a user's explicit setting is kept, and otherwise two
     partitions per available core are used.
     """
-    configured = spark.conf.get("spark.sql.shuffle.partitions")
-    if configured != UNSET_SHUFFLE_PARTITIONS:
+    configured = spark.conf.getAll.get("spark.sql.shuffle.partitions")
+    if configured is not None:
         return int(configured)
     return max(2 * parallelism(spark), 2)
 
 
-def run_available(writer, timeout_seconds: float = 600.0) -> StreamingQuery:
+def run_available(writer, timeout_seconds: float | None = None) -> StreamingQuery:
     """Start ``writer`` with ``availableNow`` (process what is there, then stop) and wait for it.
 
     The query copies the session's settings when it starts, so the partition count
@@ -32,14 +29,18 @@ def run_available(writer, timeout_seconds: float = 600.0) -> StreamingQuery:
     state partition count recorded there.
     """
     spark = SparkSession.active()
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    previous = spark.conf.getAll.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", str(stream_partitions(spark)))
     try:
         query = writer.trigger(availableNow=True).start()
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
-    finished = query.awaitTermination(timeout_seconds)
-    if not finished:
+        if previous is None:
+            spark.conf.unset("spark.sql.shuffle.partitions")
+        else:
+            spark.conf.set("spark.sql.shuffle.partitions", previous)
+    if timeout_seconds is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_seconds):
         query.stop()
         raise TimeoutError(f"streaming query {query.name or query.id} did not finish in time")
     if query.exception() is not None:

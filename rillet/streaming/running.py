@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from rillet.functions.readings import differs_by_more
+
 KINDS = ("count", "sum", "max", "min", "max_before", "first", "prev")
 
 
@@ -133,9 +135,9 @@ def stream_jumps(readings: DataFrame, threshold: float = 10.0) -> DataFrame:
     """Per reading: the previous temperature and whether it jumped by more than ``threshold``."""
     with_prev = stream_running(readings, "id", ARRIVAL, {"prev_temp": ("prev", "temp")},
                                READING_KEEP + ["temp"])
-    diff = F.abs(F.col("temp").cast("decimal(38,10)") - F.col("prev_temp").cast("decimal(38,10)"))
+    more = differs_by_more(F.col("temp"), F.col("prev_temp"), threshold)
     return with_prev.withColumn("jump", F.coalesce(
-        F.col("prev_temp").isNotNull() & (diff > F.lit(threshold).cast("decimal(38,10)")), F.lit(False)))
+        F.col("prev_temp").isNotNull() & more, F.lit(False)))
 
 
 def stream_row_windows(readings: DataFrame, size: int = 5, slide: int | None = None) -> DataFrame:

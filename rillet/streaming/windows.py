@@ -20,7 +20,7 @@ from rillet.streaming.runner import run_available
 
 
 def keep_windows_current(spark: SparkSession, windows: DataFrame, path: str, checkpoint: str,
-                         keys: list[str] | None = None, timeout_seconds: float = 600.0) -> DataFrame:
+                         keys: list[str] | None = None, timeout_seconds: float | None = None) -> DataFrame:
     """Run a streaming window aggregation in update mode into a keyed table and return its content."""
     table = KeyedTable(spark, path, keys or ["id", "window_start"])
     writer = (windows.writeStream.outputMode("update").option("checkpointLocation", checkpoint)

@@ -31,10 +31,11 @@ def test_no_python_udf_and_partitioned_windows(spark, tiny_dir, job):
 
 
 def test_scan_reads_only_needed_columns(spark, tiny_dir):
-    df = words.word_count_batch(spark, tiny_dir)
+    df = words.word_count_batch(spark, tiny_dir).select("word")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "ReadSchema: struct<kafka_partition:int,kafka_offset:bigint,log_time:timestamp,value:string>" in plan \
-        or "value" in plan
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "ReadSchema: struct<kafka_partition:int,kafka_offset:bigint,log_time:timestamp,value:string>" in plan
 
 
 def test_window_specs_are_found(spark, tiny_dir):

@@ -15,24 +15,31 @@ needs no history beyond a *reset point*, where the state is known from the data
 alone: a strict fall (which clears any deadline), or a reading by which every
 earlier reading that could have armed a deadline (the first reading and strict
 rises) is more than one interval old, so any deadline has fired.  The readings
-are cut into segments at reset points with ordered scans, each segment is folded
-on the JVM with ``aggregate`` over its sorted readings, and the reading that
-starts the next segment is handed to the previous segment to fire its pending
-deadline.  A segment therefore lasts only while the temperature keeps rising at
-least once per interval without falling; flat stretches, pauses and falls all
-end it, so its size does not grow with the input.
+are cut into segments at reset points with ordered scans, and the reading that
+starts the next segment is also handed to the previous one, to fire its pending
+deadline.  Segments are dealt to tasks and sorted there, and a task passes over
+the readings once with nothing in memory but the last deadline.  So even a sensor
+that rises for months without a pause or a fall takes time in proportion to its readings.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rillet.functions.readings import differs_by_more
 from rillet.functions.timecols import seconds_to_micros
 from rillet.operators.scan import Chunking, plan_chunking, running
 
 SECOND = 1_000_000
+#: Stands for no time at all.
+NEVER = -2**63
+#: What a reading does to the deadline: the key's first, a strict rise, a strict fall, neither.
+FIRST, RISE, FALL, FLAT = range(4)
 
 
 def with_jumps(readings: DataFrame, order: list[Column], time_col: str, threshold: float = 10.0,
@@ -92,7 +99,7 @@ def no_drop_alerts(readings: DataFrame, order: list[Column], time_col: str,
     # its base time + interval.  When every such earlier reading's deadline has passed
     # by reading j, the state at j is known (no deadline), so a segment can start there.
     if clock == "watermark":
-        base_time = F.coalesce(F.col("wm_us"), F.col("__t") - F.lit(int(round(delay_seconds * SECOND))))
+        base_time = F.coalesce(F.col("wm_us"), F.try_subtract(F.col("__t"), F.lit(int(round(delay_seconds * SECOND)))))
     else:
         base_time = F.col("__t")
     can_arm = (F.col("__n") == 1) | (F.col("temp") > F.col("__prev_temp"))
@@ -100,65 +107,61 @@ def no_drop_alerts(readings: DataFrame, order: list[Column], time_col: str,
     with_last = running(with_base, [key], order, time_col, {"__last_arm": ("max_before", "__arm_base")},
                         chunking=chunking)
     if clock == "watermark":
-        passed = F.col("wm_us").isNotNull() & (F.col("__last_arm") + interval <= F.col("wm_us"))
+        passed = F.col("wm_us").isNotNull() & (F.try_add(F.col("__last_arm"), F.lit(interval)) <= F.col("wm_us"))
     else:
-        passed = F.col("__last_arm") + interval < F.col("__t")
+        passed = F.try_add(F.col("__last_arm"), F.lit(interval)) < F.col("__t")
     fall = F.col("temp") < F.col("__prev_temp")
     reset = (F.col("__n") > 1) & (fall | passed)
-    flagged = with_last.withColumn("__reset", F.when(reset, 1).otherwise(0))
+    flagged = with_last.withColumn("__reset", F.when(F.coalesce(reset, F.lit(False)), 1).otherwise(0))
     segmented = running(flagged, [key], order, time_col, {"__seg": ("sum", "__reset")},
                         chunking=chunking)
 
-    element = F.struct(
-        F.struct(*order).alias("o"),
-        F.col("__t").alias("t"), F.col("wm_us").alias("wm"), F.col("temp").alias("temp"),
-        F.col("__prev_temp").alias("prev_temp"), (F.col("__n") == 1).alias("is_first"),
-        F.col("__term").alias("is_term"))
-    copies = F.when(F.col("__reset") == 1,
-                    F.array(F.struct(F.col("__seg").alias("seg"), F.lit(False).alias("term")),
-                            F.struct((F.col("__seg") - 1).alias("seg"), F.lit(True).alias("term"))))
-    copies = copies.otherwise(F.array(F.struct(F.col("__seg").alias("seg"),
-                                               F.lit(False).alias("term"))))
-    doubled = (segmented.withColumn("__copy", F.explode(copies))
-               .withColumn("__seg", F.col("__copy.seg"))
-               .withColumn("__term", F.col("__copy.term")))
-    groups = doubled.groupBy(key, "__seg").agg(F.array_sort(F.collect_list(element)).alias("__rows"))
-
-    alert_type = "array<struct<armed:bigint,deadline:bigint>>"
-    null_long = F.lit(None).cast("bigint")
-    init = F.struct(null_long.alias("d"), null_long.alias("armed"),
-                    F.array().cast(alert_type).alias("alerts"))
-
-    def fires(e: Column, d: Column) -> Column:
-        if clock == "watermark":
-            return e["wm"].isNotNull() & (e["wm"] >= d)
-        return e["t"] > d
-
-    def deadline_of(e: Column) -> Column:
-        if clock == "watermark":
-            return F.coalesce(e["wm"], e["t"] - F.lit(int(round(delay_seconds * SECOND)))) + interval
-        return e["t"] + F.lit(interval)
-
-    def step(acc: Column, e: Column) -> Column:
-        fire = acc["d"].isNotNull() & fires(e, acc["d"])
-        alerts = F.when(fire, F.array_append(acc["alerts"], F.struct(
-            acc["armed"].alias("armed"), acc["d"].alias("deadline")))).otherwise(acc["alerts"])
-        d1 = F.when(fire, null_long).otherwise(acc["d"])
-        armed1 = F.when(fire, null_long).otherwise(acc["armed"])
-        arm = ~e["is_term"] & (e["is_first"] | ((e["temp"] > e["prev_temp"]) & d1.isNull()))
-        clear = e["is_term"] | (~e["is_first"] & (e["temp"] < e["prev_temp"]))
-        d2 = F.when(arm, deadline_of(e)).when(clear, null_long).otherwise(d1)
-        armed2 = F.when(arm, e["t"]).when(clear, null_long).otherwise(armed1)
-        return F.struct(d2.alias("d"), armed2.alias("armed"), alerts.alias("alerts"))
-
-    def finish(acc: Column) -> Column:
-        if not flush:
-            return acc["alerts"]
-        return F.when(acc["d"].isNotNull(), F.array_append(acc["alerts"], F.struct(
-            acc["armed"].alias("armed"), acc["d"].alias("deadline")))).otherwise(acc["alerts"])
-
-    folded = groups.select(key, F.explode(F.aggregate("__rows", init, step, finish)).alias("a"))
-    return folded.select(key, F.col("a.armed").alias("armed_us"), F.col("a.deadline").alias("deadline_us"))
+    if clock == "watermark":
+        now = F.col("wm_us")
+    else:
+        now = F.try_subtract(F.col("__t"), F.lit(1))  # fires after its deadline, not at it
+    action = F.when(F.col("__n") == 1, FIRST).when(F.col("temp") > F.col("__prev_temp"), RISE) \
+        .when(fall, FALL).otherwise(FLAT)
+    this = F.struct(F.col("__seg").alias("seg"), action.alias("action"))
+    last = F.struct((F.col("__seg") - 1).alias("seg"), F.lit(FALL).alias("action"))
+    dealt = segmented.withColumn("__copy", F.explode(F.when(F.col("__reset") == 1, F.array(this, last))
+                                                     .otherwise(F.array(this))))
+    dealt = dealt.withColumn("__seg", F.col("__copy.seg")).repartition(key, "__seg") \
+        .sortWithinPartitions(key, "__seg", *order)
+    steps = dealt.select(key, "__seg", "__copy.action", *[F.coalesce(c, F.lit(NEVER)).alias(name) for name, c in (
+        ("now", now), ("armed_us", F.col("__t")), ("deadline_us", F.try_add(base_time, F.lit(interval))))])
+    schema = T.StructType([steps.schema[key], steps.schema["armed_us"], steps.schema["deadline_us"]])
+    alerts = steps.mapInArrow(lambda batches: _fold(batches, flush), schema)
+    return alerts.withColumn("armed_us", F.nullif("armed_us", F.lit(NEVER)))
+
+
+def _fold(batches: Iterator[pa.RecordBatch], flush: bool) -> Iterator[pa.RecordBatch]:
+    """Alerts of sorted segments.  Rows are (key, segment, action, now, armed, deadline if it arms)."""
+    group, armed, deadline = (None, None), NEVER, NEVER
+    for batch in batches:
+        alerts = []
+        for key, segment, action, now, start, end in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+            if (key, segment) != group:
+                if flush and deadline != NEVER:
+                    alerts.append((group[0], armed, deadline))
+                group, deadline = (key, segment), NEVER
+            if deadline != NEVER and now >= deadline:
+                alerts.append((key, armed, deadline))
+                deadline = NEVER
+            if action == FIRST or action == RISE and deadline == NEVER:
+                armed, deadline = start, end
+            elif action == FALL:
+                deadline = NEVER
+        key_type = batch.schema.field(0).type
+        yield _alerts(alerts, key_type)
+    if flush and deadline != NEVER:
+        yield _alerts([(group[0], armed, deadline)], key_type)
+
+
+def _alerts(rows: list[tuple], key_type: pa.DataType) -> pa.RecordBatch:
+    columns = list(zip(*rows, strict=True)) or [(), (), ()]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (key_type, pa.int64(), pa.int64()), strict=True)],
+                                      ["key", "armed_us", "deadline_us"])
 
 
 def no_drop_alerts_seconds(readings: DataFrame, order: list[Column], time_col: str,

@@ -6,16 +6,16 @@ key to one task, and a key may hold a third of all rows.  ``keyed_scan``
 computes the same values as a two-level prefix scan:
 
 1. rows are cut into ``(key, chunk)`` groups, where ``chunk`` is a contiguous
-   range of the order (a bucket of a time column that leads the order);
+   range of the order;
 2. a window inside each ``(key, chunk)`` gives the running value within the chunk;
 3. one aggregate row per ``(key, chunk)`` is reduced over earlier chunks of the
    key (a small table: its rows are far fewer than the input's);
 4. the chunk prefix is joined back on ``(key, chunk)``, which is not skewed.
 
-The chunk width is planned from one cheap aggregation: it is chosen so that the
-largest key holds about ``target_rows`` rows per chunk.  When every key already
-fits one chunk, a plain window per key is used.  Results never depend on the
-chunking; tests check this with tiny chunks.
+Only hot keys are cut, those with more than ``target_rows`` rows.  Each is cut at
+quantiles of its own times, to the second, so that a stray time far from the others
+doesn't leave most rows in one chunk.  A scan without keys is cut into equal widths of
+time.  Results never depend on the chunking; tests check this with tiny chunks.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillet.session import parallelism
+from rillet.session import new_run_dir, parallelism
 
 # Rows of one key that one task handles in one window partition.
 DEFAULT_TARGET_ROWS = 2_000_000
@@ -36,18 +36,30 @@ KINDS = ("count", "sum", "max", "min", "max_before", "first", "prev")
 
 @dataclass(frozen=True)
 class Chunking:
-    """How the ordered rows are cut: ``floor(time_micros / width)`` or one chunk per key."""
-    time_micros: Column | None
-    width: int | None
+    """How the ordered rows are cut: into equal widths of ``time``, by a ``table`` of hot keys, or not at all.
 
-    def column(self) -> Column:
-        if self.width is None or self.time_micros is None:
-            return F.lit(0).cast("bigint")
-        return F.floor(self.time_micros / F.lit(self.width)).cast("bigint")
+    The table has the chunk of every second of every hot key.  Rows of other keys have no chunk.
+    """
+    time: Column | None = None
+    width: int | None = None
+    keys: tuple[str, ...] = ()
+    table: DataFrame | None = None
+
+    def cut(self, df: DataFrame, name: str) -> DataFrame:
+        """Add the chunk of each row as column ``name``."""
+        if self.table is not None:
+            same = self.time.eqNullSafe(F.col("__second"))
+            for i, key in enumerate(self.keys):
+                same &= F.col(key).eqNullSafe(F.col(f"__hot_{i}"))
+            return df.join(self.table.withColumnRenamed("chunk", name), same, "left").select(*df.columns, name)
+        if self.width is None:
+            return df.withColumn(name, F.lit(None).cast("bigint"))
+        # Rows without a time come first in every order.
+        return df.withColumn(name, F.coalesce(F.floor(self.time / F.lit(self.width)).cast("bigint"), F.lit(-2**63)))
 
     @property
     def single(self) -> bool:
-        return self.width is None
+        return self.width is None and self.table is None
 
 
 def time_micros_of(df: DataFrame, time_col: str) -> Column:
@@ -59,41 +71,64 @@ def time_micros_of(df: DataFrame, time_col: str) -> Column:
     return F.try_multiply(col.cast("bigint"), F.lit(1_000_000))
 
 
+def _seconds_of(df: DataFrame, time_col: str) -> Column:
+    """Whole seconds of a timestamp column, or a bigint epoch-seconds column as it is."""
+    col = F.col(time_col)
+    return F.unix_seconds(col.cast("timestamp")) if dict(df.dtypes)[time_col].startswith("timestamp") else col.cast("bigint")
+
+
+def _cut_hot_keys(df: DataFrame, keys: list[str], time_col: str, target_rows: int) -> Chunking:
+    """Cut the keys with more than ``target_rows`` rows into chunks of about that many.
+
+    There are at most ``rows / target_rows`` hot keys.  Their chunks are written once, so
+    that every scan that uses them knows the table's true size when it plans the join.
+    """
+    spark, names = df.sparkSession, [f"__hot_{i}" for i in range(len(keys))]
+    rows = df.select(*[F.col(k).alias(n) for k, n in zip(keys, names, strict=True)],
+                     _seconds_of(df, time_col).alias("__second"))
+    hot = rows.groupBy(*names).count().where(F.col("count") > target_rows).select(
+        *[F.col(n).alias(f"{n}_") for n in names])
+    hot = spark.createDataFrame(hot.collect(), hot.schema)
+    own = [F.col(n).eqNullSafe(F.col(f"{n}_")) for n in names]
+    earlier = Window.partitionBy(*names).orderBy("__second").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("count").over(earlier), F.lit(0))
+    table = rows.join(hot, own, "left_semi").groupBy(*names, "__second").count() \
+        .select(*names, "__second", F.floor(before / target_rows).cast("bigint").alias("chunk"))
+    folder = f"{new_run_dir(spark, 'chunks')}/chunks"
+    table.write.parquet(folder)
+    return Chunking(_seconds_of(df, time_col), keys=tuple(keys), table=spark.read.parquet(folder))
+
+
+def _equal_widths(micros: Column, lo: int | None, hi: int | None, chunks: int) -> Chunking:
+    if lo is None or chunks <= 1:
+        return Chunking()
+    return Chunking(micros, max(1, math.ceil((hi - lo + 1) / chunks)))
+
+
 def plan_chunking(df: DataFrame, keys: list[str], time_col: str,
                   target_rows: int | None = None, min_chunks: int = 1) -> Chunking:
-    """Choose a chunk width so the largest key has about ``target_rows`` rows per chunk.
+    """Cut hot keys into chunks of about ``target_rows`` rows, after one aggregation over the keys.
 
-    Runs one aggregation over ``keys`` and ``time_col`` only (column-pruned).
     With no keys the scan is global, so at least ``min_chunks`` chunks are made
     for parallelism.
     """
-    target_rows = DEFAULT_TARGET_ROWS if target_rows is None else target_rows
-    micros = time_micros_of(df, time_col)
+    target_rows = max(1, DEFAULT_TARGET_ROWS if target_rows is None else target_rows)
     if keys:
-        per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
-                                        F.min(micros).alias("lo"), F.max(micros).alias("hi"))
-        row = per_key.agg(F.max("n").alias("n"), F.min("lo").alias("lo"),
-                          F.max("hi").alias("hi")).first()
-    else:
-        row = df.agg(F.count(F.lit(1)).alias("n"), F.min(micros).alias("lo"),
-                     F.max(micros).alias("hi")).first()
-    largest, lo, hi = row["n"] or 0, row["lo"], row["hi"]
-    chunks = max(math.ceil(largest / max(target_rows, 1)), min_chunks)
-    if lo is None or chunks <= 1:
-        return Chunking(None, None)
-    width = max(1, math.ceil((hi - lo + 1) / chunks))
-    return Chunking(micros, width)
+        largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+        return _cut_hot_keys(df, keys, time_col, target_rows) if largest > target_rows else Chunking()
+    micros = time_micros_of(df, time_col)
+    n, lo, hi = df.agg(F.count(F.lit(1)), F.min(micros), F.max(micros)).first()
+    return _equal_widths(micros, lo, hi, max(math.ceil(n / target_rows), min_chunks))
 
 
 def plan_chunkings(df: DataFrame, key: str, time_cols: list[str], target_rows: int | None = None,
                    min_chunks: int | None = None) -> dict[tuple[bool, str], Chunking]:
-    """Plan the chunkings of several scans over ``df`` with one aggregation.
+    """Plan the chunkings of several scans over ``df``, with one aggregation if no key is hot.
 
     Returns, for every time column, the chunking of a scan keyed by ``key``
-    (``(True, col)``) and of a global scan (``(False, col)``), from per-key counts
-    and time ranges computed in a single pass.
+    (``(True, col)``) and of a global scan (``(False, col)``).
     """
-    target_rows = DEFAULT_TARGET_ROWS if target_rows is None else target_rows
+    target_rows = max(1, DEFAULT_TARGET_ROWS if target_rows is None else target_rows)
     if min_chunks is None:
         min_chunks = 4 * parallelism(df.sparkSession)
     micros = {c: time_micros_of(df, c) for c in time_cols}
@@ -104,22 +139,18 @@ def plan_chunkings(df: DataFrame, key: str, time_cols: list[str], target_rows: i
     row = per_key.agg(F.max("n").alias("largest"), F.sum("n").alias("total"),
                       *[F.min(f"lo_{i}").alias(f"lo_{i}") for i in range(len(time_cols))],
                       *[F.max(f"hi_{i}").alias(f"hi_{i}") for i in range(len(time_cols))]).first()
-    plans = {}
+    plans, hot = {}, (row["largest"] or 0) > target_rows
     for i, col in enumerate(time_cols):
-        lo, hi = row[f"lo_{i}"], row[f"hi_{i}"]
-        for keyed, rows, floor in ((True, row["largest"] or 0, 1), (False, row["total"] or 0, min_chunks)):
-            chunks = max(math.ceil(rows / max(target_rows, 1)), floor)
-            if lo is None or chunks <= 1:
-                plans[(keyed, col)] = Chunking(None, None)
-            else:
-                plans[(keyed, col)] = Chunking(micros[col], max(1, math.ceil((hi - lo + 1) / chunks)))
+        plans[(True, col)] = _cut_hot_keys(df, [key], col, target_rows) if hot else Chunking()
+        chunks = max(math.ceil((row["total"] or 0) / target_rows), min_chunks)
+        plans[(False, col)] = _equal_widths(micros[col], row[f"lo_{i}"], row[f"hi_{i}"], chunks)
     return plans
 
 
 def fixed_chunking(df: DataFrame, time_col: str, width_micros: int | None) -> Chunking:
     """A chunking with a caller-chosen width (``None`` for one chunk per key)."""
     if width_micros is None:
-        return Chunking(None, None)
+        return Chunking()
     return Chunking(time_micros_of(df, time_col), int(width_micros))
 
 
@@ -141,7 +172,7 @@ def keyed_scan(df: DataFrame, keys: list[str], order: list[Column],
         if kind not in KINDS:
             raise ValueError(f"unknown scan kind {kind!r}")
     chunk = "__chunk"
-    base = df.withColumn(chunk, chunking.column())
+    base = chunking.cut(df, chunk)
     part = list(keys) + [chunk]
     w = Window.partitionBy(*[F.col(c) for c in part]).orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -182,7 +213,7 @@ def keyed_scan(df: DataFrame, keys: list[str], order: list[Column],
             aggs.append(F.min_by(col, order_key).alias(f"__c_{name}"))
         elif kind == "prev":
             aggs.append(F.max_by(col, order_key).alias(f"__c_{name}"))
-    chunks = base.groupBy(*part).agg(*aggs)
+    chunks = base.where(F.col(chunk).isNotNull()).groupBy(*part).agg(*aggs)
 
     # With no keys the chunk table is tiny (one row per chunk), so one ordered pass is fine.
     wc = (Window.partitionBy(*[F.col(c) for c in keys]) if keys else Window).orderBy(chunk)
@@ -219,7 +250,7 @@ def keyed_scan(df: DataFrame, keys: list[str], order: list[Column],
         elif kind == "min":
             value = F.least(loc, pre)
         elif kind == "first":
-            value = pre
+            value = F.when(F.col(chunk).isNull(), loc).otherwise(pre)
         else:
             value = F.when(F.col("__rownum") == 1, pre).otherwise(loc)
         out = out.withColumn(name, value)
@@ -232,7 +263,7 @@ def running(df: DataFrame, keys: list[str], order: list[Column], time_col: str,
             specs: dict[str, tuple[str, str | None]],
             target_rows: int | None = None,
             chunking: Chunking | None = None) -> DataFrame:
-    """``keyed_scan`` with the chunk width planned from the data (or given)."""
+    """``keyed_scan`` with the chunks planned from the data (or given)."""
     if chunking is None:
         parallel = parallelism(df.sparkSession)
         chunking = plan_chunking(df, keys, time_col, target_rows,

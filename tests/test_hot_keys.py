@@ -1,9 +1,13 @@
 """Ordered jobs with tiny chunks: the hot sensor and the hot word are split over many chunks,
 and the results must still equal the reference SQL."""
 
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
 from rillet.operators import scan
+from rillet.operators.detectors import no_drop_alerts_seconds
 from rillet.plans import reference_sql as sql
 from rillet.plans import sensors, words
 from tests.compare import diff
@@ -30,3 +34,40 @@ def test_tiny_chunks_match_reference(spark, data_root, monkeypatch, name):
     monkeypatch.setattr(scan, "DEFAULT_TARGET_ROWS", 40)
     data_dir = f"{data_root}/sf0.001"
     assert diff(JOBS[name](spark, data_dir), getattr(sql, name.upper()), data_dir) is None
+
+
+def test_only_hot_keys_are_cut_and_at_their_own_times(spark):
+    rows = [("hot", 1_000_000 + i // 2) for i in range(200)] + [("hot", 0)] + [("cold", i) for i in range(20)]
+    df = spark.createDataFrame(rows, "id string, ts long")
+    cut = scan.plan_chunking(df, ["id"], "ts", target_rows=40).cut(df, "chunk")
+    sizes = {(r.id, r.chunk): r["count"] for r in cut.groupBy("id", "chunk").count().collect()}
+    assert sizes.pop(("cold", None)) == 20
+    assert sum(sizes.values()) == 201 and len(sizes) >= 5 and max(sizes.values()) <= 42
+
+
+def test_no_drop_alerts_of_long_rises_match_a_plain_loop(spark):
+    chance = random.Random(5)
+    ts, temp, deadline, rows, expected = 0, 0, None, [], []
+    for i in range(600):
+        ts += chance.choice([0, 1, 2, 3, 14])
+        step = 1 if i == 0 else chance.choice([0, 1, 1, 1, 1, 1, 1, -1] if i > 300 else [1])
+        temp += step
+        rows.append(("s", ts, float(temp), i))
+        if deadline is not None and ts > deadline:
+            expected.append((deadline - 10, deadline))
+            deadline = None
+        if step > 0 and deadline is None:
+            deadline = ts + 10
+        elif step < 0:
+            deadline = None
+    if deadline is not None:
+        expected.append((deadline - 10, deadline))
+    df = spark.createDataFrame(rows, "id string, ts long, temp double, place int")
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "7")
+    try:
+        found = no_drop_alerts_seconds(df, [F.col("ts"), F.col("place")], "ts").collect()
+    finally:
+        spark.conf.set(size, before)
+    assert sorted((r.armed_at, r.deadline) for r in found) == expected

@@ -96,7 +96,8 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
 
     @F.pandas_udf("binary")
     def packed(values: pd.Series) -> pd.Series:
-        return pd.Series([np.asarray(v, np.float32).tobytes() for v in values])
+        # Adding zero turns -0.0, which equals 0.0 but has other bytes, into 0.0.
+        return pd.Series([(np.asarray(v, np.float32) + np.float32(0)).tobytes() for v in values])
 
     classes = saved(rows.where(whole).groupBy(filled.alias("v")).agg(F.min("id").alias("id"), F.count("*").alias("copies"))
                     .select("id", "copies", packed("v").alias("v")))

@@ -227,7 +227,8 @@ def test_near_vectors(spark):
     centres = draw.normal(size=(12, 24))
     vectors = {i: (centres[i % 12] + draw.normal(size=24) * 0.18).astype(np.float32).tolist() for i in range(400)}
     vectors |= {400: vectors[3], 401: None, 402: [0.0] * 24, 403: [1.0, None] + [0.0] * 22, 404: [float("nan")] * 24,
-                405: [float("inf")] + [1.0] * 23, 406: [2 * x for x in vectors[7]], 407: []}
+                405: [float("inf")] + [1.0] * 23, 406: [2 * x for x in vectors[7]], 407: [],
+                408: [1.0] + [0.0] * 23, 409: [1.0] + [-0.0] * 23}
     fine = {i: np.array(v, float) for i, v in vectors.items() if v and None not in v and np.isfinite(v).all() and any(v)}
     unit = {i: v / np.linalg.norm(v) for i, v in fine.items()}
     links = [(a, b) for a in unit for b in unit if a < b and unit[a] @ unit[b] >= 0.95]

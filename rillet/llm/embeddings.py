@@ -2,10 +2,15 @@
 
 Vectors are turned so that their leading dimensions carry most of the variance.  Two unit
 vectors with a high cosine are close in every dimension, so space is cut into cells along
-the leading ones, and a vector is compared in its own cell and sent to those others that
-lie within reach.  In a cell, tiles of pairs add up the leading dimensions first.  What the
-rest can still add is bounded by the product of the norms that are left, and a pair is
-given up once that cannot reach the threshold.
+the leading ones, and a vector is compared with those of its own cell and of the others
+that lie within reach.  Cells are cut into tiles of bounded size, and every two tiles meet
+in a task of their own, however many vectors are within reach of each other.  There, the
+leading dimensions of pairs are added up first.  What the rest can still add is bounded by
+the product of the norms that are left, and a pair is given up once that cannot reach the
+threshold.
+
+Where vectors are spread evenly in all directions, nearly all cells are within reach.  Cells
+are then made larger, up to the bound, so that vectors are copied less often.
 
 Axes and cells are fitted on a bounded sample of ``SAMPLE_ROWS`` vectors.  They only decide
 how much work is saved: every vector is indexed and no link is lost.  Equal vectors are
@@ -24,13 +29,19 @@ from pyspark.sql import functions as F
 
 from rillet.llm.common import saved
 from rillet.llm.components import components, local_roots
+from rillet.llm.wordhash import mix
 
 SAMPLE_ROWS = 20_000
 CELL_ROWS = 4000
 MAX_CELLS = 1024
 LEADING = (8, 16, 32)
-#: Pairs in a tile.
-TILE = 2_000_000
+#: Numbers in the vectors of a tile, which bound the memory of a task.
+TILE_NUMBERS = 3_000_000
+#: Cells are made larger while vectors are copied more often than this.
+COPIES = 8
+#: Pairs that are compared at a time, and rows that are dealt at a time.
+PAIRS = 2_000_000
+DEALT = 50_000
 SLACK = 1e-6
 
 
@@ -58,25 +69,75 @@ def _cells(points: np.ndarray, wanted: int) -> np.ndarray:
     return np.stack(done + [box for box, _ in open_])
 
 
-def linked_pairs(home: np.ndarray, others: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Places of pairs of unit vectors whose cosine reaches the threshold, leading dimensions first."""
+def _away(points: np.ndarray, boxes: np.ndarray) -> np.ndarray:
+    """Squared distances of points from boxes."""
+    away = np.zeros((len(points), len(boxes)))
+    for axis in range(points.shape[1]):
+        x, low, high = points[:, axis, None], boxes[:, 0, axis], boxes[:, 1, axis]
+        away += np.maximum(0, np.maximum(low - x, x - high)) ** 2
+    return away
+
+
+def _home(points: np.ndarray, boxes: np.ndarray) -> np.ndarray:
+    """The place of the box that each point is in."""
+    inside = np.ones((len(points), len(boxes)), bool)
+    for axis in range(points.shape[1]):
+        x = points[:, axis, None]
+        inside &= (x >= boxes[:, 0, axis]) & (x < boxes[:, 1, axis])
+    return inside.argmax(axis=1)
+
+
+def _products(left: np.ndarray, i: np.ndarray, right: np.ndarray, j: np.ndarray) -> np.ndarray:
+    """Scalar products of the pairs (left[i], right[j]), a bounded number at a time."""
+    step = max(1, PAIRS // left.shape[1])
+    return np.concatenate([np.zeros(0), *(np.einsum("ij,ij->i", left[i[at:at + step]], right[j[at:at + step]])
+                                          for at in range(0, len(i), step))])
+
+
+def linked_pairs(home: np.ndarray, others: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of pairs of unit vectors whose cosine reaches the threshold, leading dimensions first.
+
+    They come in pieces, since in a dense group nearly all pairs are linked.
+    """
     width = home.shape[1]
     steps = [k for k in LEADING if k < width] + [width]
-    left = [np.sqrt(np.maximum(0, 1 - np.cumsum(x * x, axis=1))) for x in (home, others)]
-    rows = max(1, TILE // max(1, len(others)))
-    found = []
+    left = [np.sqrt(np.maximum(0, 1 - np.cumsum(x * x, axis=1)))[:, [k - 1 for k in steps]] for x in (home, others)]
+    rows = max(1, PAIRS // max(1, len(others)))
     for start in range(0, len(home), rows):
-        own = home[start:start + rows]
-        k = steps[0]
-        sums = own[:, :k] @ others[:, :k].T
-        i, j = np.nonzero(sums + np.outer(left[0][start:start + rows, k - 1], left[1][:, k - 1]) >= threshold - SLACK)
+        own, rest = home[start:start + rows], left[0][start:start + rows]
+        sums = own[:, :steps[0]] @ others[:, :steps[0]].T
+        i, j = np.nonzero(sums + np.outer(rest[:, 0], left[1][:, 0]) >= threshold - SLACK)
         sums = sums[i, j]
-        for low, k in zip(steps, steps[1:], strict=False):
-            sums = sums + np.einsum("ij,ij->i", own[i, low:k], others[j, low:k])
-            alive = sums + left[0][start + i, k - 1] * left[1][j, k - 1] >= threshold - SLACK
+        for at, (low, k) in enumerate(zip(steps, steps[1:], strict=False), 1):
+            sums = sums + _products(own[:, low:k], i, others[:, low:k], j)
+            alive = sums + rest[i, at] * left[1][j, at] >= threshold - SLACK
             i, j, sums = i[alive], j[alive], sums[alive]
-        found.append((i + start, j))
-    return tuple(np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.zeros(0, int), np.zeros(0, int))
+        yield i + start, j
+
+
+def _compare(axes: np.ndarray, threshold: float):
+    """Links and the smallest connected vector, for the vectors of two tiles or of one."""
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("id")
+        ids, copies, tile = (group[c].to_numpy() for c in ("id", "copies", "tile"))
+        low, high = group["low"].iloc[0], group["high"].iloc[0]
+        plain = _unit(group["v"], len(axes))
+        first, second = np.flatnonzero(tile == low), np.flatnonzero(tile == high)
+        links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
+        for i, j in linked_pairs(plain[first] @ axes, plain[second] @ axes, threshold):
+            i, j = first[i], second[j]
+            if low == high:
+                i, j = i[i < j], j[i < j]
+            true = _products(plain, i, plain, j) >= threshold
+            i, j = i[true], j[true]
+            links += (np.bincount(i, copies[j], len(ids)) + np.bincount(j, copies[i], len(ids))).astype(np.int64)
+            apart = root[i] != root[j]
+            if apart.any():
+                root = local_roots(len(ids), root[i[apart]], root[j[apart]])[root]
+        return pd.DataFrame({"id": ids, "links": links, "root": ids[root]})[links > 0]
+
+    return compare
 
 
 def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -108,46 +169,39 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
         points = _unit(sample["v"], width)
         axes = np.linalg.eigh(points.T @ points)[1][:, ::-1]
         lead = min(LEADING[0], width)
-        boxes = _cells((points @ axes)[:, :lead], min(MAX_CELLS, math.ceil(n / CELL_ROWS)))
         reach = 2 - 2 * threshold + SLACK
+        most = max(1, TILE_NUMBERS // width)
+        wanted = min(MAX_CELLS, math.ceil(n / min(CELL_ROWS, most)))
+        boxes = _cells((points @ axes)[:, :lead], wanted)
+        while n <= most * (wanted // 2) and (_away((points[:1000] @ axes)[:, :lead], boxes) <= reach).sum(axis=1).mean() > COPIES:
+            wanted //= 2
+            boxes = _cells((points @ axes)[:, :lead], wanted)
+
+        def homes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for at in range(0, len(batch), 1000):
+                    yield pd.DataFrame({"cell": _home((_unit(batch["v"][at:at + 1000], width) @ axes)[:, :lead], boxes)})
+
+        sizes = np.zeros(len(boxes), np.int64)
+        for cell, size in classes.select("v").mapInPandas(homes, "cell int").groupBy("cell").count().collect():
+            sizes[cell] = size
+        parts = np.maximum(1, -(-sizes // min(most, 2 * math.ceil(n / len(boxes)))))
+        cells, starts = np.repeat(np.arange(len(boxes)), parts), np.cumsum(parts) - parts
 
         def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            step = max(1, DEALT // len(cells))
             for batch in batches:
-                at = (_unit(batch["v"], width) @ axes)[:, :lead]
-                away = np.zeros((len(at), len(boxes)))
-                inside = np.ones((len(at), len(boxes)), bool)
-                for axis in range(lead):
-                    x, low, high = at[:, axis, None], boxes[:, 0, axis], boxes[:, 1, axis]
-                    away += np.maximum(0, np.maximum(low - x, x - high)) ** 2
-                    inside &= (x >= low) & (x < high)
-                row, cell = np.nonzero(away <= reach)
-                yield batch.iloc[row].assign(cell=cell, home=inside[row, cell])
-
-        dealt = classes.mapInPandas(deal, "id long, copies long, v binary, cell int, home boolean")
-        parts = F.greatest(F.lit(1), F.ceil(F.count_if("home") / (2 * CELL_ROWS))).cast("int")
-        parts = classes.mapInPandas(lambda b: (x[["cell", "home"]] for x in deal(b)), "cell int, home boolean") \
-            .groupBy("cell").agg(parts.alias("parts"))
-        part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
-        dealt = dealt.join(F.broadcast(parts), "cell").withColumn("own", part) \
-            .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))) \
-            .withColumn("home", F.col("home") & (F.col("own") == F.col("part")))
-
-        def compare(group: pd.DataFrame) -> pd.DataFrame:
-            group = group.sort_values("id")
-            ids, copies, turned = group["id"].to_numpy(), group["copies"].to_numpy(), _unit(group["v"], width) @ axes
-            own = np.flatnonzero(group["home"].to_numpy())
-            i, j = linked_pairs(turned[own], turned, threshold)
-            i = own[i]
-            i, j = i[i != j], j[i != j]
-            plain = _unit(group["v"], width)
-            true = np.einsum("ij,ij->i", plain[i], plain[j]) >= threshold
-            i, j = i[true], j[true]
-            out = pd.DataFrame({"id": ids, "links": np.bincount(i, copies[j], len(ids)).astype(np.int64),
-                                "root": ids[local_roots(len(ids), i, j)]})
-            return out[np.isin(np.arange(len(ids)), np.concatenate([i, j]))]
-
-        links = saved(dealt.select("id", "copies", "v", "home", "cell", "part").groupBy("cell", "part").applyInPandas(
-            compare, "id long, links long, root long"))
+                for start in range(0, len(batch), step):
+                    rows = batch[start:start + step]
+                    at = (_unit(rows["v"], width) @ axes)[:, :lead]
+                    home = _home(at, boxes)
+                    tile = starts[home] + (mix(rows["id"].to_numpy().astype(np.uint64)) % parts[home].astype(np.uint64)).astype(np.int64)
+                    row, other = np.nonzero((_away(at, boxes) <= reach)[:, cells])
+                    yield rows.iloc[row].assign(tile=tile[row], low=np.minimum(tile[row], other), high=np.maximum(tile[row], other))
+
+        dealt = classes.mapInPandas(deal, "id long, copies long, v binary, tile int, low int, high int")
+        found = dealt.groupBy("low", "high").applyInPandas(_compare(axes, threshold), "id long, links long, root long")
+        links = saved(found)
     joined = components(links.select(F.col("id").alias("a"), F.col("root").alias("b")))
     verdict = links.groupBy("id").agg(F.sum("links").alias("links")).join(joined, F.col("id") == F.col("node"), "left") \
         .select(F.col("id").alias("first"), "links", "component")

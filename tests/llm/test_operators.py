@@ -245,6 +245,27 @@ def test_near_vectors_in_many_cells(spark, monkeypatch):
     test_near_vectors(spark)
 
 
+def test_near_vectors_meet_in_bounded_tiles(spark, monkeypatch):
+    # Evenly spread vectors, nearly all of which are within reach of every cell, and a dense group.
+    draw = np.random.default_rng(4)
+    vectors = np.concatenate([draw.normal(size=(300, 24)), draw.normal(size=24) + draw.normal(size=(100, 24)) * 0.05]).astype(np.float32)
+    unit = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    linked = np.triu(unit @ unit.T >= 0.6, 1)
+    root = components_of(range(400), np.argwhere(linked).tolist())
+    monkeypatch.setattr(embeddings, "CELL_ROWS", 20)
+    monkeypatch.setattr(embeddings, "TILE_NUMBERS", 50 * 24)
+    compare = embeddings.linked_pairs
+
+    def bounded(home, others, threshold):
+        assert max(len(home), len(others)) <= 100
+        return compare(home, others, threshold)
+
+    monkeypatch.setattr(embeddings, "linked_pairs", bounded)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    links = (linked | linked.T).sum(axis=1)
+    assert by_id(embeddings.near_vectors(frame, threshold=0.6)) == {i: (links[i], root[i], root[i] == i) for i in range(400)}
+
+
 @pytest.mark.parametrize("sent", [10, 0])
 def test_page_texts(spark, sent):
     # Made-up pages; "Join us" recurs on one host without any telling name.

@@ -4,7 +4,8 @@ Every element is hashed with all it contains.  Subtrees that recur on many pages
 host are its template (menus, footers, notices) and are deleted from all its pages.  What
 a site shows on too few pages to tell, or varies from page to page, is known by its
 element or by its class names.  The text of an article stays even where it recurs, as
-copies of an article and license lines do.
+copies of an article and license lines do, and where an element around it looks like an
+aside, as layout wrappers and forms around a whole page do.
 
 Pages are read twice, once to count subtrees and once to extract.  Counts are combined
 before they are shuffled, so a host with a third of all pages is no hot spot.  Templates are
@@ -54,14 +55,39 @@ ASIDE_NAMES = frozenset(
     "share sharing sidebar social sponsor sponsored subscribe".split())
 
 
-def _is_aside(tag: str, more: str, in_main: bool) -> bool:
+#: Names of what holds comments and teasers, which may be articles themselves.
+ITEM_NAMES = frozenset("comment comments disqus related".split())
+#: Words before a name that tell what a page has elsewhere, as in "has-sidebar".
+ABOUT = frozenset("has have no not with without".split())
+#: A form around one of these is a form around the whole page.
+FRAMED = frozenset("h1 nav footer main".split())
+
+#: An element may hold the main text, may look like an aside but wrap the main text, or be an aside with all articles in it.
+PLAIN, WRAPPER, ASIDE_WITH_ARTICLES = range(3)
+
+
+class _Doubtful(str):
+    """Articles in an aside, which are the main text only if the page has no other."""
+
+
+def _named_aside(value: str) -> int:
+    """What the class names, id or role of an element tell about it."""
+    kind = PLAIN
+    for name in value.lower().split():
+        words = [w for w in re.split(r"[^a-z]+", name) if w]
+        found = {w for before, w in zip(["", *words], words, strict=False) if w in ASIDE_NAMES and before not in ABOUT}
+        if found:
+            kind = max(kind, ASIDE_WITH_ARTICLES if len(words) == 1 or found & ITEM_NAMES else WRAPPER)
+    return kind
+
+
+def _aside(tag: str, more: str, in_main: bool) -> int:
     """Whether an element is known by its name or attributes to hold no main text."""
     if tag in WHOLE and not (tag == "article" and in_main):
-        return False
+        return PLAIN
     if tag in ASIDE or (tag == "header" and not in_main):
-        return True
-    return "=" in more and any(not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", value.lower()))
-                               for value in _NAMES.findall(more))
+        return WRAPPER if tag == "form" else ASIDE_WITH_ARTICLES
+    return max(map(_named_aside, _NAMES.findall(more)), default=PLAIN) if "=" in more else PLAIN
 
 
 def read_page(page: str | None, host: str | None, templates: frozenset[int] | set[int] = frozenset()) -> tuple[str, set[int]]:
@@ -72,21 +98,29 @@ def read_page(page: str | None, host: str | None, templates: frozenset[int] | se
     page, key = page or "", (host or "").encode("utf-8", "replace")[:64]
     text: list[str] = []
     names: set[int] = set()
-    # Per open element: tag, whether it is an aside, where its text begins, its hash, whether it holds main text.
+    # Per open element: tag, kind of aside, where its text begins, its hash, and the main texts in it (begin, end, tag).
     open_: list[list] = []
+    mains: list[tuple[int, int, str]] = []
     in_main = 0
 
     def close() -> None:
         nonlocal in_main
         tag, aside, start, digest, holds = open_.pop()
+        around = open_[-1][4] if open_ else mains
         in_main -= tag in MAIN
         if tag not in INLINE:
             text.append("\n")
-        if holds or tag in WHOLE:
-            if open_:
-                open_[-1][4] = True
-            if aside:
-                del text[start:]
+        if not aside and (tag in MAIN or tag in WHOLE and not holds):
+            holds = [(start, len(text), tag)]
+        if aside and (holds or tag in MAIN):
+            sure = [] if tag in MAIN else [m for m in holds if aside == WRAPPER or m[2] not in ("article", "aside")]
+            kept = [piece for begin, end, _ in sure for piece in text[begin:end]]
+            if not sure and not in_main:
+                kept = [_Doubtful("".join(piece for begin, end, _ in holds for piece in text[begin:end]))]
+            text[start:] = [*kept, "\n"]
+            around.append((start, len(text), sure[0][2] if sure else "aside"))
+        elif holds:
+            around.extend(holds)
         elif not in_main:
             name = int.from_bytes(digest.digest(), "little", signed=True)
             if len(text) > start + 1:
@@ -126,13 +160,18 @@ def read_page(page: str | None, host: str | None, templates: frozenset[int] | se
                 while len(open_) >= depth:
                     close()
         if tag not in EMPTY:
-            more = found["more"]
-            open_.append([tag, _is_aside(tag, more, in_main > 0), len(text),
-                          blake2b(tag.encode("utf-8", "replace"), digest_size=8, key=key), False])
+            if tag in FRAMED:
+                for around in open_:
+                    if around[0] == "form":
+                        around[1] = PLAIN
+            open_.append([tag, _aside(tag, found["more"], in_main > 0), len(text),
+                          blake2b(tag.encode("utf-8", "replace"), digest_size=8, key=key), []])
             in_main += tag in MAIN
     add(page[at:])
     while open_:
         close()
+    if any(tag in MAIN for _, _, tag in mains):
+        text = [piece for piece in text if not isinstance(piece, _Doubtful)]
     return " ".join(html.unescape("".join(text)).split()), names
 
 

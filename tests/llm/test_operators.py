@@ -280,3 +280,22 @@ def test_page_texts(spark, sent):
     assert found[20] == "Join us Text 20&more end"
     assert (found[21], found[22], found[23], found[24]) == ("", "", "5 < 6 ab &am", "Join us Head body")
     assert html_text.extract_text(frame.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize(("page", "text"), [
+    # Made-up pages whose main text stands in an element that looks like an aside.
+    ('<form id="aspnetForm"><nav>Menu</nav><article>Body</article><footer>End</footer></form>', "Body"),
+    ('<form id="aspnetForm"><nav>Menu</nav><div>Body</div></form>', "Body"),
+    ('<form><div>Log in</div><article>Body</article></form>', "Body"),
+    ('<div class="content has-sidebar"><article>Body</article><div class="sidebar">Side</div></div>', "Body"),
+    ('<div class="no-sidebar"><div>Body</div></div>', "Body"),
+    ('<div class="content-sidebar-wrap"><p>Menu</p><main>Body <b>bold</b></main><p>Side</p></div>', "Body bold"),
+    ('<main><div class="content-sidebar-wrap"><article>Body</article><p>Side</p></div></main>', "Body"),
+    ('<nav>Menu<article>Body</article>', "Body"),
+    # Articles that are comments or teasers.
+    ('<aside><article>Teaser</article></aside><article>Body</article><div class="comments"><article>Reply</article></div>', "Body"),
+    ('<article>Body<section class="comment-list"><article>Reply</article></section></article>', "Body"),
+    ('<article>Body<article class="comment">Reply</article></article><div class="related-posts"><article>Teaser</article></div>', "Body"),
+])
+def test_main_text_in_wrappers(page, text):
+    assert html_text.read_page(f"<html><body>{page}</body></html>", "host.example")[0] == text

@@ -1,14 +1,17 @@
 """Main text of web pages, without the templates of their sites.
 
 Every element is hashed with all it contains.  Subtrees that recur on many pages of one
-host are its template (menus, footers, notices) and are deleted from all its pages.  What
+host are its template (menus, footers, notices) and are deleted from all its pages.  Pages
+with the same main content count once, so that a page stored under many addresses is no
+template; the longest block of text stands for the content of a page.  What
 a site shows on too few pages to tell, or varies from page to page, is known by its
 element or by its class names.  The text of an article stays even where it recurs, as
 copies of an article and license lines do, and where an element around it looks like an
 aside, as layout wrappers and forms around a whole page do.
 
-Pages are read twice, once to count subtrees and once to extract.  Counts are combined
-before they are shuffled, so a host with a third of all pages is no hot spot.  Templates are
+Pages are read twice, once to count subtrees and once to extract.  Subtrees are dealt out
+together with the contents they occur with, and counts are combined before they are
+shuffled, so a host with a third of all pages is no hot spot.  Templates are
 few; they go to all tasks up to ``MOST_SENT`` of them, and beyond that each page is joined
 with those of its own subtrees that recur.
 """
@@ -26,7 +29,7 @@ from pyspark.sql import functions as F
 
 from rillet.llm.common import saved
 
-#: Pages of a host on which a subtree makes it a template.
+#: Pages of a host with different contents on which a subtree makes it a template.
 MANY_PAGES = 10
 MOST_SENT = 1_000_000
 
@@ -90,9 +93,10 @@ def _aside(tag: str, more: str, in_main: bool) -> int:
     return max(map(_named_aside, _NAMES.findall(more)), default=PLAIN) if "=" in more else PLAIN
 
 
-def read_page(page: str | None, host: str | None, templates: frozenset[int] | set[int] = frozenset()) -> tuple[str, set[int]]:
-    """The text of a page without the templates given, and the names of its subtrees outside its main text.
+def read_page(page: str | None, host: str | None, templates: frozenset[int] | set[int] = frozenset()) -> tuple[str, set[int], int]:
+    """The text of a page without the templates given, the names of its subtrees outside its main text, and its content.
 
+    The content is a hash of the longest block of text.
     Null counts as an empty page.  Unclosed elements end with the one around them.
     """
     page, key = page or "", (host or "").encode("utf-8", "replace")[:64]
@@ -172,7 +176,10 @@ def read_page(page: str | None, host: str | None, templates: frozenset[int] | se
         close()
     if any(tag in MAIN for _, _, tag in mains):
         text = [piece for piece in text if not isinstance(piece, _Doubtful)]
-    return " ".join(html.unescape("".join(text)).split()), names
+    whole = html.unescape("".join(text))
+    longest = max((" ".join(block.split()) for block in whole.split("\n")), key=len)
+    content = int.from_bytes(blake2b(longest.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+    return " ".join(whole.split()), names, content
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", url_col: str = "url", many_pages: int = MANY_PAGES,
@@ -186,8 +193,14 @@ def extract_text(pages: DataFrame, html_col: str = "html", url_col: str = "url",
     def subtrees(page: pd.Series, site: pd.Series) -> pd.Series:
         return pd.Series([sorted(read_page(p, s)[1]) for p, s in zip(page, site, strict=True)])
 
-    templates = saved(rows.select(F.explode(subtrees("html", "host")).alias("subtree")).groupBy("subtree").count()
-                      .where(F.col("count") >= many_pages).select("subtree"))
+    def occurrences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            read = (read_page(p, s) for p, s in zip(batch["html"], batch["host"], strict=True))
+            yield pd.DataFrame(sorted({(name, content) for _, names, content in read for name in names}),
+                               columns=["subtree", "content"], dtype="int64")
+
+    templates = saved(rows.select("html", "host").mapInPandas(occurrences, "subtree long, content long").distinct()
+                      .groupBy("subtree").count().where(F.col("count") >= many_pages).select("subtree"))
 
     if templates.count() <= most_sent:
         known = pages.sparkSession.sparkContext.broadcast(frozenset(r[0] for r in templates.toLocalIterator()))

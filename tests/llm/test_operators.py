@@ -299,3 +299,12 @@ def test_page_texts(spark, sent):
 ])
 def test_main_text_in_wrappers(page, text):
     assert html_text.read_page(f"<html><body>{page}</body></html>", "host.example")[0] == text
+
+
+def test_copies_of_a_page_are_no_template(spark):
+    # Made-up pages without an article element; one of them is stored under 12 addresses, with another date each time.
+    page = lambda body, i: (f"<div class=top>Join us</div><div class=content><p>{body} stands in a long paragraph.</p>"
+                            f"<p>{body} ends.</p></div><div>Day {i}</div>")
+    rows = [(i, f"http://host.example/{i}", page("Copied text" if i < 12 else f"Text {i}", i)) for i in range(24)]
+    found = by_id(html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).select("page_id", "text"))
+    assert found[3][0] == "Copied text stands in a long paragraph. Copied text ends. Day 3"

@@ -116,11 +116,9 @@ def _compare(threshold: float):
     """Links and the smallest connected class, for the classes of one task."""
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["cluster", "doc"]).drop_duplicates(["doc", "one"]).reset_index(drop=True)
+        rows = rows.sort_values(["cluster", "doc", "one"]).drop_duplicates(["doc", "one"]).reset_index(drop=True)
         sets = list(shingle_sets(rows["text"]))
-        names = np.array([mix(s).sum(dtype=np.uint64) if len(s) else 0 for s in sets], np.uint64).view(np.int64)
         rows["place"] = np.arange(len(rows))
-        rows = rows[names == rows["one"].to_numpy()]  # an id may be repeated with another text
         out = []
         for _, own in rows.groupby("cluster"):
             at, tile = own["place"].to_numpy(), own["tile"].to_numpy()
@@ -129,10 +127,11 @@ def _compare(threshold: float):
             first = here[tile == low]
             second = first if low == high else here[tile == high]
             left, right = similar_pairs([sets[i] for i in at], first, second, threshold)
-            copies, doc = own["copies"].to_numpy(), own["doc"].to_numpy()
+            copies, doc, one = own["copies"].to_numpy(), own["doc"].to_numpy(), own["one"].to_numpy()
             links = np.bincount(left, copies[right], len(at)) + np.bincount(right, copies[left], len(at))
-            out.append(pd.DataFrame({"doc": doc, "links": links.astype(np.int64), "root": doc[local_roots(len(at), left, right)]}))
-        return pd.concat(out) if out else pd.DataFrame({"doc": [], "links": [], "root": []}, dtype=np.int64)
+            root = local_roots(len(at), left, right)
+            out.append(pd.DataFrame({"doc": doc, "one": one, "links": links.astype(np.int64), "root": doc[root], "root_one": one[root]}))
+        return pd.concat(out)
 
     return compare
 
@@ -144,45 +143,53 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ``n_links`` counts the other documents linked directly, copies included.  A component
     is named by its smallest id, and that document is kept.  Texts without words, null
     ones and rows without an id link with nothing and are kept.  Ids are whole numbers.
+    An id that is repeated with another text is another document.
     """
+    return _verdicts(docs, id_col, text_col, threshold).drop("key")
+
+
+def _verdicts(docs: DataFrame, id_col: str, text_col: str, threshold: float) -> DataFrame:
+    """The rows of ``near_duplicates`` with a hash of the text, ``key``, that tells rows of the same id apart."""
     features = F.pandas_udf(_features, "one long, two long, shingles long, bands array<long>")
-    slim = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
-    rows = saved(slim.select("doc", features("text").alias("f")).select("doc", "f.*"))
+    slim = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("key"))
+    rows = saved(slim.select("doc", "key", features("text").alias("f")).select("doc", "key", "f.*"))
     classes = saved(rows.where("shingles > 0 and doc is not null").groupBy("one", "two").agg(
-        F.min("doc").alias("first"), F.count("*").alias("copies"), F.first("shingles").alias("shingles"),
-        F.first("bands").alias("bands")))
+        F.min(F.struct("doc", "key")).alias("first"), F.count("*").alias("copies"), F.first("shingles").alias("shingles"),
+        F.first("bands").alias("bands")).select("one", "two", F.col("first.doc").alias("first"), "first.key", "copies", "shingles", "bands"))
     banded = classes.select("first", F.posexplode("bands").alias("band", "value"))
     heads = banded.groupBy("band", "value").agg(F.min("first").alias("head"), F.count("*").alias("n")).where("n > 1")
     clusters = components(banded.join(heads, ["band", "value"]).select(F.col("first").alias("a"), F.col("head").alias("b")))
     members = saved(classes.drop("bands").join(clusters, F.col("first") == F.col("node")).select(
-        F.col("first").alias("doc"), "one", "copies", "shingles", F.col("component").alias("cluster")))
+        F.col("first").alias("doc"), "key", "one", "copies", "shingles", F.col("component").alias("cluster")))
     sizes = members.groupBy("cluster").agg(F.greatest(
         F.ceil(F.count("*") / TILE_CLASSES), F.ceil(F.sum("shingles") / TILE_WORDS)).cast("int").alias("tiles"))
     bins = max(1, math.ceil((members.agg(F.sum("shingles")).first()[0] or 0) / TILE_WORDS))
     tile = F.pmod(F.xxhash64("doc"), F.col("tiles")).cast("int")
     tiled = members.join(sizes, "cluster").withColumn("tile", tile).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    tiled = tiled.select("doc", "one", "copies", "cluster", "tile", F.least("tile", "other").alias("low"),
+    tiled = tiled.select("doc", "key", "one", "copies", "cluster", "tile", F.least("tile", "other").alias("low"),
                          F.greatest("tile", "other").alias("high"),
                          F.when(F.col("tiles") > 1, F.col("cluster")).otherwise(F.pmod(F.xxhash64("cluster"), F.lit(bins)))
                          .alias("work"), (F.col("tiles") > 1).alias("large"))
-    found = saved(tiled.join(slim, "doc").groupBy("large", "work", "low", "high").applyInPandas(
-        _compare(threshold), "doc long, links long, root long"))
-    linked = components(found.select(F.col("doc").alias("a"), F.col("root").alias("b")))
-    links = found.groupBy("doc").agg(F.sum("links").alias("links"))
-    verdict = classes.select("one", "two", F.col("first"), "copies") \
-        .join(links, F.col("first") == F.col("doc"), "left").drop("doc") \
-        .join(linked, F.col("first") == F.col("node"), "left") \
+    found = saved(tiled.join(slim, ["doc", "key"]).groupBy("large", "work", "low", "high").applyInPandas(
+        _compare(threshold), "doc long, one long, links long, root long, root_one long"))
+    named = F.struct("doc", "one")
+    linked = components(found.select(named.alias("a"), F.struct(F.col("root").alias("doc"), F.col("root_one").alias("one")).alias("b")))
+    links = found.groupBy(named.alias("linked")).agg(F.sum("links").alias("links"))
+    verdict = classes.select("one", "two", F.struct(F.col("first").alias("doc"), "one").alias("class"), "copies") \
+        .join(links, F.col("class") == F.col("linked"), "left") \
+        .join(linked, F.col("class") == F.col("node"), "left") \
         .select("one", "two", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"),
-                F.coalesce("component", "first").alias("component"))
+                F.coalesce("component", "class").alias("component"))
     alone = (F.col("shingles") == 0) | F.col("doc").isNull()
     return rows.drop("bands").join(verdict, ["one", "two"], "left").select(
         F.col("doc").alias(id_col), F.when(alone, 0).otherwise(F.col("n_links")).cast("long").alias("n_links"),
-        F.when(alone, F.col("doc")).otherwise(F.col("component")).alias("component_id")).withColumn(
-        "kept", F.col(id_col).eqNullSafe(F.col("component_id")))
+        F.when(alone, F.col("doc")).otherwise(F.col("component.doc")).alias("component_id"),
+        (alone | (named == F.col("component"))).alias("kept"), "key")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without those that are linked, directly or not, with one of a smaller id."""
-    dropped = near_duplicates(docs, id_col, text_col).where("not kept").select(F.col(id_col).alias("__dropped"))
-    return docs.join(dropped.distinct(), docs[id_col] == F.col("__dropped"), "left_anti")
+    dropped = _verdicts(docs, id_col, text_col, THRESHOLD).where("not kept").select(
+        F.col(id_col).alias("__dropped"), F.col("key").alias("__text")).distinct()
+    return docs.join(dropped, (docs[id_col] == F.col("__dropped")) & (F.xxhash64(docs[text_col]) == F.col("__text")), "left_anti")

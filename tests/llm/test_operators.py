@@ -101,6 +101,17 @@ def test_near_duplicates_in_tiles(docs, monkeypatch):
     assert by_id(near_dedup.near_duplicates(docs)) == whole
 
 
+def test_near_duplicates_with_repeated_ids(spark):
+    base = [f"w{i}" for i in range(100)]
+    near, other, alone = " ".join([*base, "end"]), " ".join(f"x{i}" for i in range(50)), " ".join(f"y{i}" for i in range(50))
+    rows = [(1, other), (1, " ".join(base)), (2, alone), (2, near), (3, f"{other} end"), (3, alone[:-4] + " z")]
+    for own in (rows, rows[::-1]):
+        frame = spark.createDataFrame(own, "doc_id long, text string").coalesce(1)
+        found = sorted(near_dedup.near_duplicates(frame).collect())
+        assert found == [(1, 1, 1, True), (1, 1, 1, True), (2, 1, 1, False), (2, 1, 2, True), (3, 1, 1, False), (3, 1, 2, False)]
+        assert {tuple(r) for r in near_dedup.drop_near_duplicates(frame).collect()} == set(rows[:3])
+
+
 def test_pairs_are_pruned_only_when_hopeless():
     for compared in (16, 32, 64):
         least = near_dedup.least_matches(0.8, compared, 1e-6)

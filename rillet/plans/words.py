@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from rillet.operators import changelog, sketches, transforms, words
@@ -44,16 +45,29 @@ def first_occurrence_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.first_occurrences(_tokens(spark, data_dir)).select("word", *TOKEN_KEY)
 
 
+def _stored_words(spark: SparkSession, path: str) -> DataFrame | None:
+    """The word set that earlier runs left in a folder, if there is one."""
+    try:
+        return read_table(spark, path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def repeat_words_set_filter(spark: SparkSession, data_dir: str, set_path: str | None = None) -> DataFrame:
     """Tokens whose word was already in the stored set (seeded from seen_words) when they arrived.
 
-    The updated set (the stored words plus every token's word) is written back to
-    ``set_path`` (a new folder under the shared folder by default), so it outlives the job.
+    The set is kept in ``set_path`` (a new folder under the shared folder by default).  A run
+    starts from what earlier runs left there, or from seen_words, and adds its new words.
     """
-    seen = read_table(spark, table_path(data_dir, "seen_words"))
+    path = set_path or f"{new_run_dir(spark, 'seen-words')}/seen_words"
+    stored = _stored_words(spark, path)
+    seen = read_table(spark, table_path(data_dir, "seen_words")) if stored is None else stored
     tokens = _tokens(spark, data_dir)
-    words.final_word_set(tokens, seen).write.mode("errorifexists").parquet(
-        set_path or f"{new_run_dir(spark, 'seen-words')}/seen_words")
+    after = words.final_word_set(tokens, seen)
+    added = after if stored is None else after.join(stored, "word", "left_anti")
+    added.write.mode("append").parquet(path)
     return words.repeat_occurrences(tokens, seen).select(*TOKEN_KEY, "word")
 
 

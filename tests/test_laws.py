@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rillet.operators.words import repeat_occurrences, tokenize
+from rillet.operators.words import final_word_set, repeat_occurrences, tokenize
 from rillet.plans import sensors, words
 from rillet.plans.common import word_messages
 from rillet.sources.topic import distinct_messages, read_landed
@@ -89,3 +89,14 @@ def test_seen_set_is_written_back(spark, data_dir):
     token_words = tokenize(word_messages(spark, data_dir)).select("word")
     expected = seen.unionByName(token_words).distinct()
     assert stored.count() == expected.count() and stored.exceptAll(expected).count() == 0
+
+
+def test_word_set_filter_starts_from_the_set_of_the_last_run(spark, tiny_dir, tmp_path, monkeypatch):
+    tokens, seen = words._tokens(spark, tiny_dir), spark.read.parquet(f"{tiny_dir}/seen_words.parquet")
+    part = tokens.where("kafka_offset % 50 = 0")
+    after = final_word_set(part, seen)
+    for own, known in ((part, seen), (tokens, after), (tokens, final_word_set(tokens, after))):
+        monkeypatch.setattr(words, "_tokens", lambda *_, own=own: own)
+        found = words.repeat_words_set_filter(spark, tiny_dir, set_path=str(tmp_path / "set"))
+        expected = repeat_occurrences(own, known).select(*words.TOKEN_KEY, "word")
+        assert sorted(found.collect()) == sorted(expected.collect())

@@ -2,10 +2,9 @@
 
 Seeds come from winnowing: of the short word runs in every stretch as long as the shortest
 repeat that counts, the one with the smallest hash is its anchor.  Equal stretches have
-equal anchors, so only anchors that occur again somewhere can lie in a repeat.  Each such
-seed is extended both ways, one word at a time, to all stretches anchored on it, and those
-whose words occur again are kept.  Overlapping ones make up the maximal repeats, and their
-words are removed, every occurrence of them.
+equal anchors, so only stretches whose anchor occurs again somewhere can be repeats.  These
+are counted over the corpus as wholes, and those that occur again are kept.  Overlapping
+ones make up the maximal repeats, and their words are removed, every occurrence of them.
 
 Occurrences are compared by counting them, so a passage that a third of all documents share
 costs no more than any other.  Equality is that of 64-bit hashes.
@@ -69,7 +68,7 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS, seed_words: int
         return hashes[np.unique(places, return_index=True)[1]]
 
     def extended(block: Block) -> tuple[np.ndarray, np.ndarray]:
-        """Places and hashes of the stretches around anchors that occur again."""
+        """Places and hashes of the stretches whose anchors occur again."""
         starts, hashes, _ = _anchored(block, min_words, seed_words)
         if not len(starts):
             return starts, hashes

@@ -5,12 +5,14 @@ Each function takes ``(spark, data_dir)`` and returns its result as a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.llm import (
+    bpe,
     embeddings,
     exact_dedup,
+    fill_in_middle,
     html_text,
     language_model,
     mixing,
@@ -105,3 +107,26 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every web page with its main text."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
     return html_text.extract_text(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def _sha256(text: Column) -> Column:
+    """Digest of a text, lower-case and hexadecimal."""
+    return F.sha2(F.encode(text, "UTF-8"), 256)
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its number of tokens, and digests of its token ids and of the text they stand for."""
+    docs, path = read_table(spark, data_dir, "documents").select("doc_id", "text"), bpe.default_tokenizer()
+    docs = docs.select("doc_id", bpe.token_ids(docs, F.col("text"), path).alias("ids"))
+    docs = docs.select("doc_id", "ids", bpe.decoded(docs, F.col("ids"), path).alias("decoded"))
+    return docs.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                       F.sha2("ids", 256).alias("ids_sha256"), _sha256(F.col("decoded")).alias("decoded_sha256"))
+
+
+def middles_to_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the form and digest of its fill-in-middle text, and a digest of the text restored from it."""
+    docs = read_table(spark, data_dir, "documents")
+    made = fill_in_middle.fill_in_middle(docs, F.col("doc_id"), F.col("text"))
+    back = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return made.select(F.col("id").alias("doc_id"), "n", "form", "prefix_chars", "middle_chars",
+                       _sha256(F.col("output")).alias("output_sha256"), _sha256(back).alias("restored_sha256"))

@@ -18,8 +18,10 @@ from __future__ import annotations
 import json
 import os
 import re
+import sys
 from array import array
 from collections.abc import Iterator
+from functools import cached_property, lru_cache
 
 import ahocorasick
 import numpy as np
@@ -31,7 +33,7 @@ from tokenizers import Tokenizer
 #: Stands for the end of a word inside the automaton; it can't come from a text, whose bytes are letters here.
 END = "￿"
 #: Moves and words that a task remembers before it starts afresh, and the longest such word; results don't depend on them.
-REMEMBERED, LONGEST = 500_000, 200
+REMEMBERED, LONGEST = 200_000, 200
 
 
 class MergeAutomaton:
@@ -48,11 +50,12 @@ class MergeAutomaton:
                 raise ValueError(f"merge {step} joins {a!r} and {b!r} before they are made, or makes their piece again")
             self.lost[left, right] = step
             self.parts[joined] = step, left, right
-        self.pieces = ahocorasick.Automaton()
+        self.pieces, self.lengths = ahocorasick.Automaton(), {}
         for piece, number in vocabulary.items():
             last = end_of_word and piece.endswith(end_of_word)
             text = piece.removesuffix(end_of_word) + END if last else piece
             self.pieces.add_word(text, (len(text), number))
+            self.lengths[number] = len(text)
         self.pieces.make_automaton()
         self.end = END if end_of_word else ""
 
@@ -75,10 +78,11 @@ class MergeAutomaton:
     def split(self, word: str) -> array:
         """Numbers of the pieces of a word, whose characters must all be in the vocabulary."""
         word += self.end
-        last, lengths = array("i", [-1]) * (len(word) + 1), array("i", [0]) * (len(word) + 1)
-        moves = self.moves
+        last, moves = array("i", [-1]) * (len(word) + 1), self.moves
         for at, (length, piece) in self.pieces.iter(word):
             at += 1
+            if last[at] >= 0:  # only one piece ends a row here
+                continue
             if length < at:
                 move = last[at - length], piece
                 reads = moves.get(move)
@@ -88,13 +92,14 @@ class MergeAutomaton:
                     reads = moves[move] = move[0] >= 0 and self._reads(*move)
                 if not reads:
                     continue
-            last[at], lengths[at] = piece, length
+            last[at] = piece
         found, at = array("i"), len(word)
         while at > 0:
-            if not lengths[at]:
+            piece = last[at]
+            if piece < 0:
                 raise ValueError("the word has a character that is not in the vocabulary")
-            found.append(last[at])
-            at -= lengths[at]
+            found.append(piece)
+            at -= self.lengths[piece]
         found.reverse()
         return found
 
@@ -112,13 +117,17 @@ class WordTokenizer:
         model = rules["model"]
         if model["type"] != "BPE" or self._words(" a\n b ") != self._words("a") + self._words("b"):
             raise ValueError("needs byte-pair merges over words that white space separates")
-        merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
-        self.automaton = MergeAutomaton(model["vocab"], merges, model["end_of_word_suffix"] or "")
+        self.model = model
         self.special = {t["content"]: t["id"] for t in rules["added_tokens"]}
         self.specials = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or "(?!)")
         self.labels = {i: label for label, i in [*model["vocab"].items(), *self.special.items()]}
         self.known: dict[bytes, bytes] = {}
-        self.split: dict[str, array] = {}
+
+    @cached_property
+    def automaton(self) -> MergeAutomaton:
+        """The merges as an automaton; only encoding needs it."""
+        merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in self.model["merges"]]
+        return MergeAutomaton(self.model["vocab"], merges, self.model["end_of_word_suffix"] or "")
 
     def _words(self, text: str) -> list[str]:
         text = self.rules.normalizer.normalize_str(text) if self.rules.normalizer else text
@@ -129,18 +138,13 @@ class WordTokenizer:
         found, at = array("i"), 0
         for special in [*self.specials.finditer(text), None]:
             for word in self._words(text[at:special.start() if special else None]):
-                pieces = self.split.get(word)
-                if pieces is None:
-                    pieces = self.automaton.split(word)
-                    if len(word) <= LONGEST:
-                        if len(self.split) > REMEMBERED:
-                            self.split.clear()
-                        self.split[word] = pieces
-                found.extend(pieces)
+                found.extend(self.automaton.split(word))
             if special:
                 found.append(self.special[special.group()])
                 at = special.end()
-        return np.frombuffer(found, np.int32).astype("<u4").tobytes()
+        if sys.byteorder == "big":
+            found.byteswap()
+        return found.tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text as little-endian 32-bit numbers; null counts as empty."""
@@ -162,6 +166,12 @@ class WordTokenizer:
         return self.rules.decoder.decode(list(labels)) if self.rules.decoder else " ".join(labels)
 
 
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of a worker process, which keeps the words it knows from task to task."""
+    return WordTokenizer(definition)
+
+
 def default_tokenizer() -> str:
     """The tokenizer file of lower-case words in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -174,7 +184,7 @@ def _column(docs: DataFrame, path: str, work: str, column: Column, kind: str) ->
 
     @F.pandas_udf(kind)
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        apply = getattr(WordTokenizer(definition.value), work)
+        apply = getattr(_tokenizer(definition.value), work)
         for batch in batches:
             yield pd.Series([apply(value) for value in batch], dtype="object")
 

@@ -32,7 +32,7 @@ from tokenizers import Tokenizer
 
 #: Stands for the end of a word inside the automaton; it can't come from a text, whose bytes are letters here.
 END = "￿"
-#: Moves and words that a task remembers before it starts afresh, and the longest such word; results don't depend on them.
+#: Moves and words that a worker remembers before it forgets some, and the longest such word; results don't depend on them.
 REMEMBERED, LONGEST = 200_000, 200
 
 
@@ -122,6 +122,7 @@ class WordTokenizer:
         self.specials = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or "(?!)")
         self.labels = {i: label for label, i in [*model["vocab"].items(), *self.special.items()]}
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
 
     @cached_property
     def automaton(self) -> MergeAutomaton:
@@ -152,10 +153,13 @@ class WordTokenizer:
         for part in (text or "").encode("utf-8", "replace").split():
             ids = known.get(part)
             if ids is None:
-                ids = self._encode_part(part.decode("utf-8"))
+                ids = self.older.get(part)
+                if ids is None:
+                    ids = self._encode_part(part.decode("utf-8"))
                 if len(part) <= LONGEST:
-                    if len(known) > REMEMBERED:
-                        known.clear()
+                    if len(known) >= REMEMBERED:  # words that still occur come back from the older ones
+                        self.older, self.known = known, {}
+                        known = self.known
                     known[part] = ids
             found.append(ids)
         return b"".join(found)

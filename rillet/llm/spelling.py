@@ -25,7 +25,7 @@ from rillet.llm.common import saved
 LETTERS = "A-Za-zÀ-ÿ"
 #: Number of letter groups; a letter belongs to the one that its code point leaves as a remainder.
 LETTER_GROUPS = 6
-#: Words with an equal half before it is halved again.  More than there are rests of two letters, which end the halving.
+#: Words with an equal half before it is halved again.
 MOST_ALIKE = 10_000
 #: Rows that one task searches at a time, about.
 TASK_ROWS = 50_000
@@ -115,7 +115,7 @@ def _halved(rows: DataFrame) -> DataFrame:
     last = F.struct(F.xxhash64("key", "half", F.lit("last"), F.substring("rest", length - F.col("half") + 1, F.col("half"))).alias("key"),
                     F.substring("rest", F.lit(1), length - F.col("half")).alias("rest"))
     cuts = F.when(F.col("half") == 0, F.array(first)).otherwise(F.array(first, last))
-    return rows.select(F.inline(cuts), "word", "n")
+    return rows.select(F.inline(cuts), "word", "n", "half")
 
 
 def near_words(words: DataFrame, most_alike: int = MOST_ALIKE) -> DataFrame:
@@ -123,18 +123,17 @@ def near_words(words: DataFrame, most_alike: int = MOST_ALIKE) -> DataFrame:
 
     A pair may come more than once.  ``most_alike`` only changes how the work is cut.
     """
-    rows, groups = _halved(words.select(F.lit(0).cast("long").alias("key"), F.col("word").alias("rest"), "word", "n")), None
+    rows = _halved(words.select(F.lit(0).cast("long").alias("key"), F.col("word").alias("rest"), "word", "n"))
+    groups = rows.where(F.col("half") == 0)  # rests of at most two letters, of which there are few
     while True:
-        large = saved(rows.groupBy("key").count().where((F.col("count") > most_alike)).select("key"))
-        done = large.isEmpty()
-        small = rows if done else rows.join(large, "key", "left_anti")
-        groups = small if groups is None else groups.unionByName(small)
-        if done:
+        rows = rows.where(F.col("half") > 0)
+        large = saved(rows.groupBy("key").count().where(F.col("count") > most_alike).select("key"))
+        if large.isEmpty():
+            groups = groups.unionByName(rows)
             break
-        # Rests of at most two letters can't be halved; there are few of them in any group.
-        rows = rows.join(large, "key", "left_semi")
-        groups = groups.unionByName(rows.where(F.length("rest") <= 2))
-        rows = saved(_halved(rows))
+        groups = groups.unionByName(rows.join(large, "key", "left_anti"))
+        rows = saved(_halved(rows.join(large, "key", "left_semi").drop("half")))
+        groups = groups.unionByName(rows.where(F.col("half") == 0))
     tasks = max(1, math.ceil(3 * words.count() / TASK_ROWS))
     return groups.groupBy(F.pmod("key", F.lit(tasks)).alias("task")).applyInPandas(
         lambda rows: _near_in_groups(rows), "word string, near string, near_n long")

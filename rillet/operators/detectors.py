@@ -32,8 +32,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rillet.functions.readings import differs_by_more
-from rillet.functions.timecols import seconds_to_micros
 from rillet.operators.scan import Chunking, plan_chunking, running
+from rillet.operators.watermarks import watermark_seconds
 
 SECOND = 1_000_000
 #: Stands for no time at all.
@@ -69,7 +69,7 @@ def no_drop_alerts(readings: DataFrame, order: list[Column], time_col: str,
                    clock: str = "event_time", interval_seconds: float = 10.0,
                    delay_seconds: float = 2.0, flush: bool = True, key: str = "id",
                    chunking: Chunking | None = None) -> DataFrame:
-    """Alerts ``(id, armed_at_us, deadline_us)`` of the no-drop rule.
+    """Alerts ``(id, armed, deadline)`` of the no-drop rule, in seconds, or in microseconds of processing time.
 
     ``clock``:
 
@@ -77,19 +77,20 @@ def no_drop_alerts(readings: DataFrame, order: list[Column], time_col: str,
       with time > deadline fires it first, one exactly at the deadline is applied first.
     - ``"processing_time"``: the same on ``log_time`` in arrival order.
     - ``"watermark"``: arrival order; on arming the deadline is the reading's watermark
-      (``wm_us``, or ``ts - delay`` when null) + interval, and it fires once a reading's
+      (``wm_s``, or ``ts - delay`` when null) + interval, and it fires once a reading's
       watermark reaches it.
 
     ``flush`` fires deadlines still pending at the end of input.
     """
-    interval = int(round(interval_seconds * SECOND))
     if clock == "processing_time":
-        t = F.unix_micros(F.col("log_time"))
+        t, interval = F.unix_micros(F.col("log_time")), int(round(interval_seconds * SECOND))
+    elif interval_seconds == int(interval_seconds):
+        t, interval = F.col("ts"), int(interval_seconds)
     else:
-        t = seconds_to_micros(F.col("ts"))
+        raise ValueError("event times are in seconds, so the interval must be a whole number of them")
     base = readings.withColumn("__t", t)
     if clock != "watermark":
-        base = base.withColumn("wm_us", F.lit(None).cast("bigint"))
+        base = base.withColumn("wm_s", F.lit(None).cast("bigint"))
     if chunking is None:
         chunking = plan_chunking(base, [key], time_col)
     scanned = running(base, [key], order, time_col,
@@ -99,7 +100,7 @@ def no_drop_alerts(readings: DataFrame, order: list[Column], time_col: str,
     # its base time + interval.  When every such earlier reading's deadline has passed
     # by reading j, the state at j is known (no deadline), so a segment can start there.
     if clock == "watermark":
-        base_time = F.coalesce(F.col("wm_us"), F.try_subtract(F.col("__t"), F.lit(int(round(delay_seconds * SECOND)))))
+        base_time = F.coalesce(F.col("wm_s"), watermark_seconds(F.col("__t"), delay_seconds))
     else:
         base_time = F.col("__t")
     can_arm = (F.col("__n") == 1) | (F.col("temp") > F.col("__prev_temp"))
@@ -107,7 +108,7 @@ def no_drop_alerts(readings: DataFrame, order: list[Column], time_col: str,
     with_last = running(with_base, [key], order, time_col, {"__last_arm": ("max_before", "__arm_base")},
                         chunking=chunking)
     if clock == "watermark":
-        passed = F.col("wm_us").isNotNull() & (F.try_add(F.col("__last_arm"), F.lit(interval)) <= F.col("wm_us"))
+        passed = F.try_add(F.col("__last_arm"), F.lit(interval)) <= F.col("wm_s")
     else:
         passed = F.try_add(F.col("__last_arm"), F.lit(interval)) < F.col("__t")
     fall = F.col("temp") < F.col("__prev_temp")
@@ -117,7 +118,7 @@ def no_drop_alerts(readings: DataFrame, order: list[Column], time_col: str,
                         chunking=chunking)
 
     if clock == "watermark":
-        now = F.col("wm_us")
+        now = F.col("wm_s")
     else:
         now = F.try_subtract(F.col("__t"), F.lit(1))  # fires after its deadline, not at it
     action = F.when(F.col("__n") == 1, FIRST).when(F.col("temp") > F.col("__prev_temp"), RISE) \
@@ -129,10 +130,10 @@ def no_drop_alerts(readings: DataFrame, order: list[Column], time_col: str,
     dealt = dealt.withColumn("__seg", F.col("__copy.seg")).repartition(key, "__seg") \
         .sortWithinPartitions(key, "__seg", *order)
     steps = dealt.select(key, "__seg", "__copy.action", *[F.coalesce(c, F.lit(NEVER)).alias(name) for name, c in (
-        ("now", now), ("armed_us", F.col("__t")), ("deadline_us", F.try_add(base_time, F.lit(interval))))])
-    schema = T.StructType([steps.schema[key], steps.schema["armed_us"], steps.schema["deadline_us"]])
+        ("now", now), ("armed", F.col("__t")), ("deadline", F.try_add(base_time, F.lit(interval))))])
+    schema = T.StructType([steps.schema[key], steps.schema["armed"], steps.schema["deadline"]])
     alerts = steps.mapInArrow(lambda batches: _fold(batches, flush), schema)
-    return alerts.withColumn("armed_us", F.nullif("armed_us", F.lit(NEVER)))
+    return alerts.withColumn("armed", F.nullif("armed", F.lit(NEVER)))
 
 
 def _fold(batches: Iterator[pa.RecordBatch], flush: bool) -> Iterator[pa.RecordBatch]:
@@ -161,23 +162,22 @@ def _fold(batches: Iterator[pa.RecordBatch], flush: bool) -> Iterator[pa.RecordB
 def _alerts(rows: list[tuple], key_type: pa.DataType) -> pa.RecordBatch:
     columns = list(zip(*rows, strict=True)) or [(), (), ()]
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (key_type, pa.int64(), pa.int64()), strict=True)],
-                                      ["key", "armed_us", "deadline_us"])
+                                      ["key", "armed", "deadline"])
 
 
 def no_drop_alerts_seconds(readings: DataFrame, order: list[Column], time_col: str,
                            clock: str = "event_time", **kwargs) -> DataFrame:
     """No-drop alerts with ``armed_at`` and ``deadline`` in epoch seconds."""
     alerts = no_drop_alerts(readings, order, time_col, clock=clock, **kwargs)
-    return alerts.select("id", F.floor(F.col("armed_us") / SECOND).cast("bigint").alias("armed_at"),
-                         F.floor(F.col("deadline_us") / SECOND).cast("bigint").alias("deadline"))
+    return alerts.select("id", F.col("armed").alias("armed_at"), "deadline")
 
 
 def no_drop_alerts_timestamps(readings: DataFrame, order: list[Column], time_col: str,
                               **kwargs) -> DataFrame:
     """Processing-time no-drop alerts with ``armed_at`` and ``deadline`` as timestamps."""
     alerts = no_drop_alerts(readings, order, time_col, clock="processing_time", **kwargs)
-    return alerts.select("id", F.timestamp_micros("armed_us").alias("armed_at"),
-                         F.timestamp_micros("deadline_us").alias("deadline"))
+    return alerts.select("id", F.timestamp_micros("armed").alias("armed_at"),
+                         F.timestamp_micros("deadline").alias("deadline"))
 
 
 def count_with_warnings(readings: DataFrame, order: list[Column], time_col: str,

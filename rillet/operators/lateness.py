@@ -7,8 +7,8 @@ For a row with watermark ``wm`` and a window ending at ``e``:
 - ``late_allowed`` when ``e <= wm < e + lateness``: counted, and the window emits again;
 - ``too_late`` otherwise: not counted in that window.
 
-All comparisons are in integer microseconds.  Rows must carry ``wm_us``, the
-watermark in microseconds (see ``with_watermark_column``).
+All comparisons are in whole seconds.  Rows must carry ``wm_s``, the watermark in
+seconds (see ``with_watermark_column``).
 """
 
 from __future__ import annotations
@@ -17,15 +17,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions.readings import exact_sum
-from rillet.functions.timecols import seconds_to_micros, seconds_to_timestamp
+from rillet.functions.timecols import seconds_to_timestamp
 
-SECOND = 1_000_000
 
+def _later(end: Column, seconds: float) -> Column:
+    """``end`` plus whole seconds, or the largest number if that doesn't fit 64 bits."""
+    if seconds != int(seconds):
+        raise ValueError("the lateness must be a whole number of seconds")
+    return F.coalesce(F.try_add(end, F.lit(int(seconds))), F.lit(2**63 - 1))
 
-def lateness_class(wm_us: Column, end_us: Column, lateness_seconds: float) -> Column:
-    late = int(round(lateness_seconds * SECOND))
-    return (F.when(wm_us.isNull() | (wm_us < end_us), F.lit("on_time"))
-            .when(wm_us < end_us + F.lit(late), F.lit("late_allowed"))
+
+def lateness_class(wm: Column, end: Column, lateness_seconds: float) -> Column:
+    return (F.when(wm.isNull() | (wm < end), F.lit("on_time"))
+            .when(wm < _later(end, lateness_seconds), F.lit("late_allowed"))
             .otherwise(F.lit("too_late")))
 
 
@@ -40,7 +44,7 @@ def with_windows(df: DataFrame, ts_col: str, size: int, slide: int | None = None
             .where((F.col("__start") <= F.col(ts_col)) & (F.col(ts_col) < end))
             .withColumn("window_start", seconds_to_timestamp(F.col("__start")))
             .withColumn("window_end", seconds_to_timestamp(end))
-            .withColumn("__end_us", seconds_to_micros(end))
+            .withColumn("__end", end)
             .drop("__start"))
 
 
@@ -53,8 +57,7 @@ def classify(df: DataFrame, ts_col: str = "ts", size: int = 5, slide: int | None
              lateness_seconds: float = 1.0) -> DataFrame:
     """Each row in each of its windows with ``class``."""
     windows = with_windows(df, ts_col, size, slide)
-    return windows.withColumn("class", lateness_class(F.col("wm_us"), F.col("__end_us"),
-                                                      lateness_seconds)).drop("__end_us")
+    return windows.withColumn("class", lateness_class(F.col("wm_s"), F.col("__end"), lateness_seconds)).drop("__end")
 
 
 def late_window_sum(df: DataFrame, order: list[Column], ts_col: str = "ts", size: int = 5,
@@ -82,9 +85,8 @@ def late_rows(df: DataFrame, ts_col: str = "ts", size: int = 5, slide: int | Non
               lateness_seconds: float = 1.0) -> DataFrame:
     """Rows too late for every one of their windows, that is for the latest one."""
     slide = slide or size
-    last_end_us = seconds_to_micros(F.try_add(_last_start(F.col(ts_col), slide), F.lit(size)))
-    late = int(round(lateness_seconds * SECOND))
-    return df.where(F.col("wm_us").isNotNull() & (F.col("wm_us") >= last_end_us + F.lit(late)))
+    last_end = F.try_add(_last_start(F.col(ts_col), slide), F.lit(size))
+    return df.where(F.col("wm_s").isNotNull() & (F.col("wm_s") >= _later(last_end, lateness_seconds)))
 
 
 def drop_late_window_count(df: DataFrame, ts_col: str = "ts", size: int = 10,

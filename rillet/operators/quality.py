@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillet.functions.timecols import seconds_to_micros
 from rillet.operators.parsing import READING_COLUMNS, decode_messages, keep_rows
 from rillet.operators.watermarks import with_watermark_column
 from rillet.sources.topic import arrival_order, distinct_messages
@@ -22,9 +21,9 @@ def ingest_quality(landed: DataFrame, late_seconds: float = 2.0) -> DataFrame:
     decoded = decode_messages(distinct_messages(landed))
     good = keep_rows(decoded, F.col("reason").isNull(), READING_COLUMNS)
     flagged = with_watermark_column(good, arrival_order(), "log_time", delay_seconds=late_seconds,
-                                    keep_micros="wm_us").select(
+                                    keep_seconds="wm_s").select(
         "kafka_partition", F.lit(None).cast("string").alias("reason"),
-        (F.col("wm_us").isNotNull() & (seconds_to_micros(F.col("ts")) <= F.col("wm_us"))).alias("late"))
+        F.coalesce(F.col("ts") <= F.col("wm_s"), F.lit(False)).alias("late"))
     bad = keep_rows(decoded, F.col("reason").isNotNull(), ["kafka_partition", "reason"]).select(
         "kafka_partition", "reason", F.lit(None).cast("boolean").alias("late"))
     per_reason = flagged.unionByName(bad).groupBy("kafka_partition").agg(

@@ -25,6 +25,14 @@ def _within(value: Column, low: int, high: int) -> Column:
     return F.when(value < low, F.lit(low)).when(value > high, F.lit(high)).otherwise(value)
 
 
+def watermark_seconds(newest: Column, delay_seconds: float) -> Column:
+    """The watermark in whole seconds after event time ``newest``; null stays null."""
+    if delay_seconds != int(delay_seconds):
+        raise ValueError("the delay must be a whole number of seconds")
+    newest = newest.cast("bigint")
+    return F.when(newest.isNotNull(), F.coalesce(F.try_subtract(newest, F.lit(int(delay_seconds))), F.lit(-2**63)))
+
+
 def with_event_time(df: DataFrame, ts_col: str = "ts", out: str = "rt") -> DataFrame:
     """``rt``: epoch seconds as a timestamp."""
     return df.withColumn(out, seconds_to_timestamp(F.col(ts_col)))
@@ -38,22 +46,23 @@ def with_processing_time(df: DataFrame, out: str = "pt", clock: str | None = Non
 
 def with_watermark_column(df: DataFrame, order: list[Column], arrival_time: str,
                           ts_col: str = "ts", delay_seconds: float = 2.0,
-                          out: str = "wm", keep_micros: str | None = None,
+                          out: str = "wm", keep_seconds: str | None = None,
                           chunking: Chunking | None = None) -> DataFrame:
     """Attach the watermark in force when each row arrived.
 
     ``order`` is the arrival order and must start with ``arrival_time``.
-    ``out`` is a timestamp; ``keep_micros`` names an optional bigint copy in microseconds.
+    ``out`` is a timestamp; ``keep_seconds`` names an optional bigint copy in whole seconds, which
+    also holds event times that no timestamp can.  It needs a delay of whole seconds.
     """
     scanned = running(df, [], order, arrival_time, {"__prior_max": ("max_before", ts_col)},
                       chunking=chunking)
+    if keep_seconds:
+        scanned = scanned.withColumn(keep_seconds, watermark_seconds(F.col("__prior_max"), delay_seconds))
     # Event times beyond what microseconds or timestamps can hold count as the nearest that fits.
     newest = _within(F.col("__prior_max").cast("bigint"), -MOST_SECONDS, MOST_SECONDS)
     micros = seconds_to_micros(newest) - F.lit(int(round(delay_seconds * 1_000_000)))
     out_df = scanned.withColumn(out, F.timestamp_micros(
         _within(micros, MIN_SECONDS * 1_000_000, MAX_SECONDS * 1_000_000)))
-    if keep_micros:
-        out_df = out_df.withColumn(keep_micros, micros)
     return out_df.drop("__prior_max")
 
 

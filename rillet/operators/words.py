@@ -7,7 +7,7 @@ like any other key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.text import token_array
@@ -101,3 +101,24 @@ def new_words_per_window(tokens: DataFrame, size: str = "60 seconds") -> DataFra
         F.count(F.lit(1)).alias("new_words"))
     return grouped.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                           "new_words")
+
+
+def trending_words(tokens: DataFrame, seconds: int = 3600, top: int = 10, parts: int = 64) -> DataFrame:
+    """Per window of processing time, the words whose use rose most against the window before.
+
+    Each count also goes, taken away, to the next window, so that one aggregation gives the rise.
+    The first ``top`` words of each of ``parts`` shares of a window's words are ranked together,
+    so no task sorts them all.
+    """
+    window = F.floor(F.unix_seconds("log_time") / seconds) * seconds
+    counts = tokens.groupBy(window.alias("start"), "word").agg(F.count(F.lit(1)).alias("n"))
+    entries = F.array(F.struct("start", F.col("n").alias("count"), F.col("n").alias("rise")),
+                      F.struct((F.col("start") + seconds).alias("start"), F.lit(0).cast("long").alias("count"), (-F.col("n")).alias("rise")))
+    rises = counts.select("word", F.inline(entries)).groupBy("start", "word").agg(
+        F.sum("count").alias("count"), F.sum("rise").alias("rise")).where(F.col("rise") > 0)
+    order = [F.desc("rise"), F.asc("word")]
+    share = Window.partitionBy("start", F.pmod(F.xxhash64("word"), F.lit(parts))).orderBy(*order)
+    first = rises.withColumn("rank", F.row_number().over(share)).where(F.col("rank") <= top)
+    ranked = first.withColumn("rank", F.row_number().over(Window.partitionBy("start").orderBy(*order))).where(F.col("rank") <= top)
+    return ranked.select(F.timestamp_seconds("start").alias("window_start"), F.timestamp_seconds(F.col("start") + seconds).alias("window_end"),
+                         "rank", "word", "count", "rise")

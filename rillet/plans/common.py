@@ -27,9 +27,9 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def readings_with_wm(spark: SparkSession, data_dir: str, delay_seconds: float = 2.0) -> DataFrame:
-    """Readings with ``wm`` (timestamp) and ``wm_us``: the watermark when each arrived."""
+    """Readings with ``wm`` (timestamp) and ``wm_s`` (whole seconds): the watermark when each arrived."""
     return with_watermark_column(readings(spark, data_dir), arrival_order(), "log_time",
-                                 delay_seconds=delay_seconds, keep_micros="wm_us")
+                                 delay_seconds=delay_seconds, keep_seconds="wm_s")
 
 
 def word_messages(spark: SparkSession, data_dir: str) -> DataFrame:

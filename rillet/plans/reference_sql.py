@@ -414,3 +414,51 @@ SELECT sha256(word) AS doc_id, word, count(*) AS count FROM tokens GROUP BY word
 
 SENSOR_INGEST_EXACTLY_ONCE = PARSE_READINGS
 SOCKET_LINE_WORD_COUNT = RUNNING_WORD_COUNT
+
+TRENDING_WORDS_PER_HOUR = WORD_TOKENS + """,
+counts AS (
+  SELECT epoch_us(log_time) // 3600000000 AS hour, word, count(*) AS count FROM tokens GROUP BY ALL),
+rises AS (
+  SELECT a.hour, a.word, a.count, a.count - coalesce(b.count, 0) AS rise
+  FROM counts a LEFT JOIN counts b ON b.word = a.word AND b.hour = a.hour - 1),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY hour ORDER BY rise DESC, word) AS rank FROM rises WHERE rise > 0)
+SELECT make_timestamp(hour * 3600000000) AS window_start, make_timestamp((hour + 1) * 3600000000) AS window_end,
+       rank, word, count, rise
+FROM ranked WHERE rank <= 10"""
+
+SENSOR_STORE_DRIFT = SENSOR_READINGS + f""",
+topic AS (
+  SELECT id, CASE WHEN length(id) <= 20 THEN count(*) END AS topic_ct,
+         arg_max(raw_temp, ({ARRIVAL})) AS topic_temp
+  FROM readings GROUP BY id)
+SELECT id, ct AS stored_ct, topic_ct, h.value AS stored_temp, topic_temp
+FROM topic FULL JOIN sensor_ct USING (id) FULL JOIN (SELECT field AS id, value FROM sensor_hash) h USING (id)
+WHERE ct IS DISTINCT FROM topic_ct OR h.value IS DISTINCT FROM topic_temp"""
+
+SENSOR_HOURLY_TABLE = SENSOR_READINGS + """
+SELECT id, make_timestamp(ts // 3600 * 3600000000) AS window_start,
+       make_timestamp((ts // 3600 + 1) * 3600000000) AS window_end, count(*) AS cnt,
+       sum(temp::DECIMAL(38, 10))::DOUBLE AS temp_sum, max(temp) AS temp_max,
+       min(log_time::DATE) AS first_run, max(log_time::DATE) AS last_run
+FROM readings GROUP BY id, ts // 3600"""
+
+QUARANTINE_RECOVERY = SENSOR_READINGS + r""",
+bad AS (
+  SELECT kafka_partition, kafka_offset, reason,
+         CASE WHEN contains(value, ',') THEN f ELSE string_split(regexp_replace(value, ';+$', ''), ';') END AS g
+  FROM decoded WHERE reason IS NOT NULL),
+again AS (
+  SELECT *, trim(g[3]) AS t, CASE WHEN regexp_full_match(trim(g[2], ' '), '[+-]?[0-9]+(\.[0-9]+)?')
+                                  THEN TRY_CAST(string_split(trim(g[2], ' '), '.')[1] AS BIGINT) END AS ts
+  FROM bad),
+passed AS (
+  SELECT *, coalesce(len(g) >= 3 AND ts IS NOT NULL AND isfinite(TRY_CAST(t AS DOUBLE))
+            AND regexp_full_match(t, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?'), false) AS recovered
+  FROM again)
+SELECT kafka_partition, kafka_offset, reason, recovered, CASE WHEN recovered THEN g[1] END AS id,
+       CASE WHEN recovered THEN ts END AS ts, CASE WHEN recovered THEN TRY_CAST(t AS DOUBLE) END AS temp
+FROM passed"""
+
+OVER_EVENT_TIME_COUNT_STREAM = OVER_EVENT_TIME_COUNT
+SLIDE_COUNT_LATE_STREAM = SLIDE_COUNT_LATE

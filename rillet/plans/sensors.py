@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.functions.timecols import seconds_to_micros
 from rillet.operators import aggregates, changelog, detectors, lateness, sketches, transforms, windows
 from rillet.operators.parsing import parse_id_ts, reading_quarantine as quarantine_rows
 from rillet.operators.quality import ingest_quality
@@ -250,7 +249,7 @@ def late_rows_tumble(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _id_ts_with_wm(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_watermark_column(parse_id_ts(sensor_landed(spark, data_dir)), arrival_order(),
-                                 "log_time", delay_seconds=2.0, keep_micros="wm_us")
+                                 "log_time", delay_seconds=2.0, keep_seconds="wm_s")
 
 
 def slide_count_late(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,8 +288,8 @@ def over_event_time_count(spark: SparkSession, data_dir: str) -> DataFrame:
     base = readings(spark, data_dir)
     plans = plan_chunkings(base, "id", ["log_time", "ts"])
     rows = with_watermark_column(base, arrival_order(), "log_time", delay_seconds=0.0,
-                                 keep_micros="wm_us", chunking=plans[(False, "log_time")])
-    kept = rows.where(F.col("wm_us").isNull() | (seconds_to_micros(F.col("ts")) > F.col("wm_us")))
+                                 keep_seconds="wm_s", chunking=plans[(False, "log_time")])
+    kept = rows.where(F.col("wm_s").isNull() | (F.col("ts") > F.col("wm_s")))
     counted = aggregates.event_time_running_count(kept, arrival_order(),
                                                   chunking=plans[(True, "ts")])
     return counted.select(*KEY, "id", "ts", "cnt")
@@ -325,7 +324,7 @@ def no_drop_alerts_watermark_anchor(spark: SparkSession, data_dir: str) -> DataF
     base = readings(spark, data_dir)
     plans = plan_chunkings(base, "id", ["log_time"])
     rows = with_watermark_column(base, arrival_order(), "log_time", delay_seconds=2.0,
-                                 keep_micros="wm_us", chunking=plans[(False, "log_time")])
+                                 keep_seconds="wm_s", chunking=plans[(False, "log_time")])
     return detectors.no_drop_alerts_seconds(rows, arrival_order(), "log_time", clock="watermark",
                                             interval_seconds=10.0, delay_seconds=2.0,
                                             chunking=plans[(True, "log_time")])

@@ -10,6 +10,8 @@ place of the landed topic.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,20 +19,24 @@ from rillet.operators.parsing import READING_COLUMNS, decode_messages, keep_rows
 from rillet.operators.words import tokenize
 from rillet.plans.common import table_path
 from rillet.session import new_run_dir
-from rillet.sinks.hash import latest_per_key
+from rillet.sinks.hash import HashWriter, latest_per_key
+from rillet.sinks.jdbc import JdbcUpsert
 from rillet.sinks.kafka import encode_csv
 from rillet.sinks.keyed import KeyedTable
-from rillet.sinks.search import search_documents
-from rillet.sources.files import query_stream
+from rillet.sinks.search import SearchIndexWriter, search_documents
+from rillet.sources.files import query_stream, read_line_stream
 from rillet.sources.tables import read_table
 from rillet.sources.topic import ARRIVAL, LANDED_SCHEMA, read_landed_stream
-from rillet.streaming.counts import split_by_key_length, stream_counts
-from rillet.streaming.ingest import dedup_messages, ingest_readings, read_ingested
-from rillet.streaming.late_windows import LateWindowJob
-from rillet.streaming.running import running_counts
 from rillet.streaming.alerts import stream_event_time_no_drop_alerts, stream_no_drop_alerts
+from rillet.streaming.batches import StreamJob
+from rillet.streaming.counts import CountJob, RunningCountJob
+from rillet.streaming.ingest import IngestJob, dedup_messages
+from rillet.streaming.late_windows import LateWindowJob
 from rillet.streaming.over_event_time import OverEventTimeJob
 from rillet.streaming.runner import run_available
+from rillet.streaming.running import running_counts
+from rillet.streaming.sessions import SessionJob
+from rillet.streaming.stores import KEY_LENGTH, SensorStores
 
 
 def sensor_stream(spark: SparkSession, data_dir: str, source: DataFrame | None = None) -> DataFrame:
@@ -43,76 +49,91 @@ def word_stream(spark: SparkSession, data_dir: str, source: DataFrame | None = N
     return source if source is not None else read_landed_stream(spark, f"{data_dir}/word_messages.parque[t]")
 
 
-def _reading_stream(spark: SparkSession, data_dir: str, source: DataFrame | None = None) -> DataFrame:
-    decoded = decode_messages(dedup_messages(sensor_stream(spark, data_dir, source)))
-    return keep_rows(decoded, F.col("reason").isNull(), [*READING_COLUMNS, "temp_text"])
+def _readings(messages: DataFrame) -> DataFrame:
+    return keep_rows(decode_messages(messages), F.col("reason").isNull(), [*READING_COLUMNS, "temp_text"])
 
 
-def _token_stream(spark: SparkSession, data_dir: str, source: DataFrame | None = None) -> DataFrame:
-    return tokenize(dedup_messages(word_stream(spark, data_dir, source)))
+def _reading_stream(spark: SparkSession, data_dir: str, source: DataFrame | None = None) -> DataFrame:
+    return _readings(dedup_messages(sensor_stream(spark, data_dir, source)))
 
 
-def _each_batch(stream: DataFrame, checkpoint: str, handler) -> None:
-    writer = (stream.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(handler))
-    run_available(writer)
+def _with_prior(current: DataFrame, spark: SparkSession, data_dir: str, table: str, key: str) -> DataFrame:
+    """The rows of a store: those of the stream, and for other keys what the store held before."""
+    prior = read_table(spark, table_path(data_dir, table)).select(*current.columns)
+    return current.unionByName(prior.join(current, key, "left_anti"))
 
 
 def sensor_ingest_exactly_once(spark: SparkSession, data_dir: str, run: str | None = None,
                                source: DataFrame | None = None) -> DataFrame:
     """Ingest the sensor topic into readings and quarantine tables, exactly once across restarts."""
     run = run or new_run_dir(spark, "sensor-ingest")
-    ingest_readings(sensor_stream(spark, data_dir, source), f"{run}/readings", f"{run}/quarantine",
-                    f"{run}/checkpoint")
-    return read_ingested(spark, f"{run}/readings").select(*READING_COLUMNS)
+    job = IngestJob(spark, f"{run}/tables")
+    job.run(sensor_stream(spark, data_dir, source), f"{run}/checkpoint")
+    return job.readings()
 
 
-def kafka_sensor_count_jdbc_upsert(spark: SparkSession, data_dir: str, run: str | None = None,
-                                   source: DataFrame | None = None) -> DataFrame:
-    """Readings per sensor kept current in the table sensorCT(id, ct) by upsert.
+def sensor_stores_from_topic(spark: SparkSession, data_dir: str, run: str | None = None, source: DataFrame | None = None,
+                             database: JdbcUpsert | None = None, hashes: HashWriter | None = None) -> DataFrame:
+    """Keep the sensor count table, the latest-temperature hash and the quarantine current in one pass over the topic."""
+    run = run or new_run_dir(spark, "sensor-stores")
+    job = SensorStores(spark, f"{run}/tables", database, hashes)
+    job.run(sensor_stream(spark, data_dir, source), f"{run}/checkpoint")
+    counts = job.counts(read_table(spark, table_path(data_dir, "sensor_ct")))
+    hashed = job.temperatures(read_table(spark, table_path(data_dir, "sensor_hash")))
+    return counts.join(hashed.select(F.col("field").alias("id"), F.col("value").alias("temp_text")), "id", "full")
 
-    Ids longer than the key column's 20 characters go to a rejected table with their counts.
-    """
-    run = run or new_run_dir(spark, "sensor-ct")
-    table = KeyedTable(spark, f"{run}/sensorCT", ["id"])
-    table.seed(read_table(spark, table_path(data_dir, "sensor_ct")).select("id", "ct"))
-    rejected = KeyedTable(spark, f"{run}/rejected", ["id"])
 
-    def sink(counts: DataFrame, batch_id: int) -> None:
-        counts = counts.persist()
-        fits, too_long = split_by_key_length(counts, "id", 20)
-        table.upsert(fits, batch_id)
-        rejected.upsert(too_long, batch_id)
-        counts.unpersist()
+def kafka_sensor_count_jdbc_upsert(spark: SparkSession, data_dir: str, run: str | None = None, source: DataFrame | None = None,
+                                   database: JdbcUpsert | None = None) -> DataFrame:
+    """Readings per sensor kept current in the table sensorCT(id, ct) by upsert.
 
-    stream_counts(_reading_stream(spark, data_dir, source).select("id"), "id", "ct", sink,
-                  f"{run}/checkpoint")
-    return table.current().select("id", "ct")
+    Ids longer than the key column's 20 characters stay in the job's own totals.
+    """
+    run, fits = run or new_run_dir(spark, "sensor-ct"), F.length("id") <= KEY_LENGTH
+    job = CountJob(spark, f"{run}/tables", _readings, "id", "ct",
+                   database and (lambda totals, batch: database.write(totals.where(fits), batch)))
+    job.run(sensor_stream(spark, data_dir, source), f"{run}/checkpoint")
+    return _with_prior(job.totals().where(fits), spark, data_dir, "sensor_ct", "id")
 
 
-def kafka_word_count_mysql_upsert(spark: SparkSession, data_dir: str, run: str | None = None,
-                                  source: DataFrame | None = None) -> DataFrame:
+def kafka_word_count_mysql_upsert(spark: SparkSession, data_dir: str, run: str | None = None, source: DataFrame | None = None,
+                                  database: JdbcUpsert | None = None) -> DataFrame:
     """Word counts since the job started, kept current in wordcount(word, count) by upsert."""
     run = run or new_run_dir(spark, "wordcount")
-    table = KeyedTable(spark, f"{run}/wordcount", ["word"])
-    table.seed(read_table(spark, table_path(data_dir, "wordcount")).select("word", "count"))
-    stream_counts(_token_stream(spark, data_dir, source).select("word"), "word", "count",
-                  table.upsert, f"{run}/checkpoint")
-    return table.current().select("word", "count")
+    job = CountJob(spark, f"{run}/tables", tokenize, "word", "count", database and database.write)
+    job.run(word_stream(spark, data_dir, source), f"{run}/checkpoint")
+    return _with_prior(job.totals(), spark, data_dir, "wordcount", "word")
 
 
-def kafka_word_count_search_index(spark: SparkSession, data_dir: str, run: str | None = None,
-                                  source: DataFrame | None = None) -> DataFrame:
+def kafka_word_count_search_index(spark: SparkSession, data_dir: str, run: str | None = None, source: DataFrame | None = None,
+                                  index: SearchIndexWriter | None = None) -> DataFrame:
     """One search document per word with its current count; the id is derived from the word."""
     run = run or new_run_dir(spark, "word-index")
-    index = KeyedTable(spark, f"{run}/index", ["doc_id"])
+    job = CountJob(spark, f"{run}/tables", tokenize, "word", "count",
+                   index and (lambda totals, batch: index.write(search_documents(totals, "word", ["word", "count"]), batch)))
+    job.run(word_stream(spark, data_dir, source), f"{run}/checkpoint")
+    return search_documents(job.totals(), "word", ["word", "count"])
 
-    def sink(counts: DataFrame, batch_id: int) -> None:
-        index.upsert(search_documents(counts, "word", ["word", "count"]), batch_id)
 
-    stream_counts(_token_stream(spark, data_dir, source).select("word"), "word", "count", sink,
-                  f"{run}/checkpoint")
-    return index.current().select("doc_id", "word", "count")
+def word_stores_from_topic(spark: SparkSession, data_dir: str, run: str | None = None, source: DataFrame | None = None,
+                           writers: tuple[Callable[[DataFrame, int], None], ...] = ()) -> DataFrame:
+    """Keep the word count table, the search index and the set of seen words current in one pass over the text topic.
+
+    ``writers`` get the changed totals (word, count) of every batch before its commit, one after the
+    other, to upsert them into stores outside.
+    """
+    def write(totals: DataFrame, batch: int) -> None:
+        for writer in writers:
+            writer(totals, batch)
+
+    run = run or new_run_dir(spark, "word-stores")
+    job = CountJob(spark, f"{run}/tables", tokenize, "word", "count", write)
+    job.run(word_stream(spark, data_dir, source), f"{run}/checkpoint")
+    totals = job.totals()
+    database = _with_prior(totals, spark, data_dir, "wordcount", "word").withColumnRenamed("count", "db_count")
+    seen = _with_prior(totals.select("word"), spark, data_dir, "seen_words", "word").withColumn("seen", F.lit(True))
+    return (database.join(totals.withColumnRenamed("count", "index_count"), "word", "full").join(seen, "word", "full")
+            .select("word", "db_count", "index_count", F.coalesce("seen", F.lit(False)).alias("seen")))
 
 
 def sensor_latest_temp_hash(spark: SparkSession, data_dir: str, run: str | None = None,
@@ -123,48 +144,71 @@ def sensor_latest_temp_hash(spark: SparkSession, data_dir: str, run: str | None
     arrival = [F.lit(None).cast(LANDED_SCHEMA[c].dataType).alias(c) for c in ARRIVAL]
     hash_table.seed(read_table(spark, table_path(data_dir, "sensor_hash")).select("field", "value", *arrival))
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        hash_table.upsert(latest_per_key(batch, "id", "temp_text", ARRIVAL), batch_id)
+    def sink(batch: DataFrame, batch_id: int) -> None:  # a message that comes again changes nothing
+        hash_table.upsert(latest_per_key(_readings(batch), "id", "temp_text", ARRIVAL), batch_id)
 
-    _each_batch(_reading_stream(spark, data_dir, source), f"{run}/checkpoint", sink)
+    run_available(sensor_stream(spark, data_dir, source).writeStream.option("checkpointLocation", f"{run}/checkpoint")
+                  .foreachBatch(sink))
     return hash_table.current().select("field", "value")
 
 
-def _publish(frame: DataFrame, run: str) -> DataFrame:
-    """Append a stream of messages to a topic folder with the exactly-once file sink; return its content."""
-    run_available(frame.writeStream.outputMode("append").format("parquet")
-                  .option("checkpointLocation", f"{run}/checkpoint").option("path", f"{run}/topic"))
-    return frame.sparkSession.read.parquet(f"{run}/topic")
+class _Relay(StreamJob):
+    """Messages for another topic, made from those of this one."""
+
+    def __init__(self, spark: SparkSession, folder: str, make: Callable[[DataFrame], DataFrame]):
+        super().__init__(spark, folder)
+        self.make = make
+
+    def outputs(self, messages: DataFrame, batch: int) -> dict[str, DataFrame]:
+        return {"topic": self.make(messages)}
+
+
+def _relayed(spark: SparkSession, stream: DataFrame, run: str, make: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    job = _Relay(spark, f"{run}/tables", make)
+    job.run(stream, f"{run}/checkpoint")
+    return job.tables.rows("topic").drop("batch")
 
 
 def kafka_csv_topic_relay(spark: SparkSession, data_dir: str, run: str | None = None,
                           source: DataFrame | None = None) -> DataFrame:
     """Typed readings relayed as CSV messages ``id,ts,temp`` to another topic."""
-    messages = _reading_stream(spark, data_dir, source).select(
-        F.col("kafka_partition").alias("src_partition"), F.col("kafka_offset").alias("src_offset"),
-        encode_csv(["id", "ts", "temp"]).alias("value"))
-    return _publish(messages, run or new_run_dir(spark, "csv-relay")).select("src_partition", "src_offset", "value")
+    return _relayed(spark, sensor_stream(spark, data_dir, source), run or new_run_dir(spark, "csv-relay"),
+                    lambda messages: _readings(messages).select(
+                        F.col("kafka_partition").alias("src_partition"), F.col("kafka_offset").alias("src_offset"),
+                        encode_csv(["id", "ts", "temp"]).alias("value")))
 
 
 def file_lines_to_topic(spark: SparkSession, data_dir: str, run: str | None = None,
                         source: DataFrame | None = None) -> DataFrame:
     """Every raw sensor line, unchanged, as a message value on a topic."""
-    lines = dedup_messages(sensor_stream(spark, data_dir, source)).where(F.col("value").isNotNull())
-    return _publish(lines.select("value"), run or new_run_dir(spark, "lines-topic")).select("value")
+    return _relayed(spark, sensor_stream(spark, data_dir, source), run or new_run_dir(spark, "lines-topic"),
+                    lambda messages: messages.where(F.col("value").isNotNull()).select("value"))
 
 
 def socket_line_word_count(spark: SparkSession, data_dir: str, run: str | None = None,
                            source: DataFrame | None = None) -> DataFrame:
     """Running word counts per occurrence from an endless line source (a watched folder)."""
     run = run or new_run_dir(spark, "line-word-count")
-    order = ["log_time", "kafka_partition", "kafka_offset", "pos"]
-    counted = running_counts(_token_stream(spark, data_dir, source), "word", order,
-                             keep=["kafka_partition", "kafka_offset", "pos"])
-    writer = (counted.writeStream.outputMode("append").format("parquet")
-              .option("checkpointLocation", f"{run}/checkpoint").option("path", f"{run}/out"))
-    run_available(writer)
-    return spark.read.parquet(f"{run}/out").select("kafka_partition", "kafka_offset", "pos",
-                                                   "word", "count")
+    job = RunningCountJob(spark, f"{run}/tables", tokenize, "word", [*ARRIVAL, "pos"])
+    job.run(word_stream(spark, data_dir, source), f"{run}/checkpoint")
+    return job.counted().select("kafka_partition", "kafka_offset", "pos", "word", "count")
+
+
+def text_folder_running_word_count(spark: SparkSession, folder: str, run: str | None = None,
+                                   max_files_per_trigger: int | None = None, target_rows: int | None = None) -> DataFrame:
+    """Running word counts per occurrence over plain text files that keep arriving in ``folder``.
+
+    A word with n occurrences gives the counts 1 to n.  Call again with the same ``run`` to go on
+    with files added since.
+    """
+    run = run or new_run_dir(spark, "text-word-count")
+
+    def tokens(lines: DataFrame) -> DataFrame:
+        return tokenize(lines.withColumn("line", F.monotonically_increasing_id()), keep=["line"])
+
+    job = RunningCountJob(spark, f"{run}/tables", tokens, "word", ["line", "pos"], landed=False, target_rows=target_rows)
+    job.run(read_line_stream(spark, folder, max_files_per_trigger), f"{run}/checkpoint")
+    return job.counted().select("word", "count")
 
 
 # Caller-written SQL run over the live reading stream, registered as the view ``readings_stream``.
@@ -188,35 +232,37 @@ def sql_query_over_stream(spark: SparkSession, data_dir: str, sql: str = SENSOR_
     return result.current()
 
 
-def _late_job(spark: SparkSession, name: str, size: int, lateness: float, emit_final: bool,
-              with_sum: bool, data_dir: str, run: str | None, source: DataFrame | None,
-              finished: bool) -> LateWindowJob:
-    run = run or new_run_dir(spark, name)
-    job = LateWindowJob(spark, f"{run}/out", size, 2.0, lateness, emit_final, with_sum)
-    job.run(sensor_stream(spark, data_dir, source), f"{run}/checkpoint")
-    if finished:
-        job.flush()
-    return job
-
-
 def tumble_count_10s_drop_late(spark: SparkSession, data_dir: str, run: str | None = None,
-                               source: DataFrame | None = None, finished: bool = True) -> DataFrame:
-    """Streaming 10-second count per sensor; rows for closed windows are dropped, each window emitted once.
+                               source: DataFrame | None = None, finished: bool | None = None) -> DataFrame:
+    """Streaming 10-second count per sensor; rows for closed windows are dropped, each window given once it is final.
 
-    Windows still open at the end are emitted only if the stream is ``finished``; pass False
-    for every run but the last one of a folder.
+    Windows still open at the end are given only if the stream is ``finished``.  It is taken to be
+    if no ``run`` folder is given, since nothing can follow then.
     """
-    job = _late_job(spark, "drop-late", 10, 0.0, True, False, data_dir, run, source, finished)
-    return job.windows().select("id", "window_start", "window_end", "cnt")
+    finished, run = run is None if finished is None else finished, run or new_run_dir(spark, "drop-late")
+    job = LateWindowJob(spark, f"{run}/tables", 10, 2, 0)
+    job.run(sensor_stream(spark, data_dir, source), f"{run}/checkpoint")
+    return job.counts(only_final=not finished).select("id", "window_start", "window_end", "cnt")
 
 
 def kafka_sensor_late_tumble_sum(spark: SparkSession, data_dir: str, run: str | None = None,
                                  source: DataFrame | None = None) -> DataFrame:
     """Streaming 5-second sum with 1 s allowed lateness; too-late rows go to a side output."""
-    job = _late_job(spark, "late-sum", 5, 1.0, False, True, data_dir, run, source, False)
+    run = run or new_run_dir(spark, "late-sum")
+    job = LateWindowJob(spark, f"{run}/tables", 5, 2, 1, with_sum=True)
+    job.run(sensor_stream(spark, data_dir, source), f"{run}/checkpoint")
     return job.sums().select("id", "window_start", "window_end", "ts", "temp_sum", "late_updates")
 
 
+def late_rows_session(spark: SparkSession, data_dir: str, run: str | None = None,
+                      source: DataFrame | None = None) -> DataFrame:
+    """Readings too late for any session of their sensor (gap 5 s, 2 s delay): the side output of the session count."""
+    run = run or new_run_dir(spark, "late-sessions")
+    job = SessionJob(spark, f"{run}/tables", 5, 2)
+    job.run(sensor_stream(spark, data_dir, source), f"{run}/checkpoint")
+    return job.late_rows()
+
+
 def sensor_count_warnings_stream(spark: SparkSession, data_dir: str, run: str | None = None,
                                  source: DataFrame | None = None) -> DataFrame:
     """Running reading count per sensor on the main output; no-drop warnings on a separate side output.
@@ -248,7 +294,7 @@ def slide_count_late_stream(spark: SparkSession, data_dir: str, run: str | None
     """Streaming form of the late-tolerant sliding count: 30-second windows every 5 seconds,
     2 s out-of-orderness and 2 s allowed lateness; a bad temperature still counts."""
     run = run or new_run_dir(spark, "slide-late")
-    job = LateWindowJob(spark, f"{run}/out", 30, 2.0, 2.0, False, False, slide=5, require_temp=False)
+    job = LateWindowJob(spark, f"{run}/tables", 30, 2, 2, slide=5, require_temp=False)
     job.run(sensor_stream(spark, data_dir, source), f"{run}/checkpoint")
     return job.counts().select("id", "window_start", "window_end", "cnt", "late_updates")
 
@@ -257,7 +303,7 @@ def over_event_time_count_stream(spark: SparkSession, data_dir: str, run: str |
                                  source: DataFrame | None = None) -> DataFrame:
     """Streaming form of the event-time running count with late readings dropped (zero delay)."""
     run = run or new_run_dir(spark, "over-event-time")
-    job = OverEventTimeJob(spark, f"{run}/out")
+    job = OverEventTimeJob(spark, f"{run}/tables")
     job.run(sensor_stream(spark, data_dir, source), f"{run}/checkpoint")
     return job.rows().select("kafka_partition", "kafka_offset", "id", "ts", "cnt")
 

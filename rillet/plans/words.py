@@ -108,3 +108,8 @@ def approx_distinct_words_per_minute(spark: SparkSession, data_dir: str) -> Data
 def heavy_hitter_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that make up at least 0.1% of all tokens, with their counts."""
     return sketches.heavy_hitters(_tokens(spark, data_dir), 0.001)
+
+
+def trending_words_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each hour of processing time, the ten words whose use rose most against the hour before."""
+    return words.trending_words(_tokens(spark, data_dir))

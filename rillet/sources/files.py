@@ -25,17 +25,15 @@ def read_text_bounded(spark: SparkSession, path: str) -> DataFrame:
     return spark.readStream.text(path)
 
 
-def read_line_stream(spark: SparkSession, path: str | None = None, fmt: str = "text",
-                     options: dict[str, str] | None = None) -> DataFrame:
-    """An endless line stream.
+def read_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The lines of text files that keep arriving in a folder, as a stream with one ``value`` column.
 
-    By default a watched folder of text files; ``fmt="socket"`` with ``host`` and
-    ``port`` options reads a socket instead (for demos only; it is not fault tolerant).
+    Only a line feed ends a line; one carriage return right before it belongs to the line's end.
     """
-    reader = spark.readStream.format(fmt)
-    for key, value in (options or {}).items():
-        reader = reader.option(key, value)
-    return reader.load(path) if path else reader.load()
+    reader = spark.readStream.option("lineSep", "\n")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.text(path).select(F.regexp_replace("value", r"\r\z", "").alias("value"))
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType = READING_SCHEMA,

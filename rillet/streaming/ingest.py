@@ -1,48 +1,33 @@
-"""Exactly-once ingest of a sensor topic into a readings table and a quarantine table.
-
-- Copies of a message (landed twice, or delivered again after a restart) are
-  dropped by Spark's streaming deduplication on ``(kafka_partition, kafka_offset)``.
-  Its state never expires, so that neither a copy that comes days later counts
-  twice nor a topic partition that lags loses anything; RocksDB keeps it on disk.
-- Each table is written by its own streaming query into Spark's parquet file
-  sink, whose metadata log commits every micro-batch exactly once: a replayed
-  batch is recognised and not written twice, nothing is deleted, and readers of
-  the folder see only committed files.  Each query's checkpoint makes a restart
-  resume after its last batch.
-"""
+"""Exactly-once ingest of a sensor topic into a readings table and a quarantine table, in one pass."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillet.operators.parsing import QUARANTINE_COLUMNS, READING_COLUMNS, decode_messages, keep_rows
 from rillet.sources.topic import MESSAGE_KEY
-from rillet.streaming.runner import run_available
+from rillet.streaming.batches import StreamJob
 
 
 def dedup_messages(stream: DataFrame) -> DataFrame:
-    """Drop repeated deliveries of a message, however late they come."""
-    return stream.dropDuplicates(MESSAGE_KEY)
+    """Drop repeated deliveries of a message, however late they come.
 
+    For queries that Spark runs without a batch function; its state keeps every message's key.
+    """
+    return stream.dropDuplicates(MESSAGE_KEY)
 
-def _to_files(frame: DataFrame, path: str, checkpoint: str, timeout_seconds: float | None):
-    writer = (frame.writeStream.outputMode("append").format("parquet")
-              .option("checkpointLocation", checkpoint).option("path", path))
-    return run_available(writer, timeout_seconds)
 
+class IngestJob(StreamJob):
+    """Good messages as readings, bad ones in quarantine."""
 
-def ingest_readings(stream: DataFrame, readings_path: str, quarantine_path: str,
-                    checkpoint: str,
-                    timeout_seconds: float | None = None) -> None:
-    """Run the ingest over all available input; call again later to resume from the checkpoints."""
-    decoded = decode_messages(dedup_messages(stream))
-    good = keep_rows(decoded, F.col("reason").isNull(), READING_COLUMNS)
-    bad = keep_rows(decoded, F.col("reason").isNotNull(), QUARANTINE_COLUMNS)
-    _to_files(good, readings_path, f"{checkpoint}/readings", timeout_seconds)
-    _to_files(bad, quarantine_path, f"{checkpoint}/quarantine", timeout_seconds)
+    def outputs(self, messages: DataFrame, batch: int) -> dict[str, DataFrame]:
+        decoded = decode_messages(messages)
+        return {"readings": keep_rows(decoded, F.col("reason").isNull(), READING_COLUMNS),
+                "quarantine": keep_rows(decoded, F.col("reason").isNotNull(), QUARANTINE_COLUMNS)}
 
+    def readings(self) -> DataFrame:
+        return self.tables.rows("readings").drop("batch")
 
-def read_ingested(spark: SparkSession, path: str) -> DataFrame:
-    """The committed rows of an ingested table."""
-    return spark.read.parquet(path)
+    def quarantine(self) -> DataFrame:
+        return self.tables.rows("quarantine").drop("batch")

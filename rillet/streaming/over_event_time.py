@@ -1,87 +1,41 @@
 """Running count per sensor in event-time order on a stream, dropping readings at or behind the watermark.
 
-Each reading's watermark is the largest event time among all earlier readings
-(earlier batches are carried in a small per-batch progress table) minus the
-delay; readings at or behind it are dropped.  A kept reading's count is the
-number of kept readings of its sensor with event time up to its own: within the
-batch from the ordered scan, plus the sensor's count carried from earlier
-batches in a keyed table.  With a zero delay every kept reading is later in
-event time than all earlier readings, so the count never changes afterwards
-and each row is emitted once.
-
-Outputs are appended per batch and readers drop rows a replayed batch wrote
-again; all carried values come from earlier batches only.
+The watermark of a reading is the largest event time among all earlier readings.  A kept
+reading is therefore later in event time than all before it, so its count never changes
+afterwards: the sensor's kept readings of earlier batches, and those of its own batch up to
+its event time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from rillet.functions.timecols import seconds_to_micros
 from rillet.operators.aggregates import event_time_running_count
-from rillet.operators.joins import join_small
 from rillet.operators.parsing import READING_COLUMNS, decode_messages, keep_rows
-from rillet.operators.watermarks import with_watermark_column
-from rillet.sinks.keyed import KeyedTable
 from rillet.sources.topic import arrival_order
-from rillet.streaming.ingest import dedup_messages
-from rillet.streaming.runner import run_available
-
-SECOND = 1_000_000
-
+from rillet.streaming.batches import StreamJob
+from rillet.streaming.late_windows import newest_event_time, with_stream_watermark_column
 
-class OverEventTimeJob:
-    def __init__(self, spark: SparkSession, folder: str, delay_seconds: float = 0.0):
-        if delay_seconds != 0:
-            raise ValueError("equal event times arriving in later batches need a zero delay")
-        self.spark = spark
-        self.folder = folder.rstrip("/")
-        self.counts = KeyedTable(spark, f"{self.folder}/counts", ["id"])
 
-    def _prior_max(self, batch_id: int):
-        try:
-            progress = self.spark.read.parquet(f"{self.folder}/progress")
-        except AnalysisException:
-            return None
-        return progress.where(F.col("batch") < batch_id).agg(F.max("max_ts")).first()[0]
+class OverEventTimeJob(StreamJob):
+    """Every kept reading with its count, once."""
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        good = keep_rows(decode_messages(batch), F.col("reason").isNull(), READING_COLUMNS).persist()
-        try:
-            if good.isEmpty():
-                return
-            prior_max = self._prior_max(batch_id)
-            rows = with_watermark_column(good, arrival_order(), "log_time", delay_seconds=0.0,
-                                         keep_micros="wm_us")
-            if prior_max is not None:
-                rows = rows.withColumn("wm_us", F.greatest(F.col("wm_us"), F.lit(prior_max * SECOND)))
-            kept = rows.where(F.col("wm_us").isNull() | (seconds_to_micros(F.col("ts")) > F.col("wm_us")))
-            counted = event_time_running_count(kept, arrival_order())
-            prior = self.counts.current(before_epoch=batch_id)
-            if prior is not None:
-                carried = prior.select("id", F.col("cnt").alias("__carried"))
-                counted = (join_small(counted, carried, ["id"], "left")
-                           .withColumn("cnt", F.col("cnt") + F.coalesce(F.col("__carried"), F.lit(0)))
-                           .drop("__carried"))
-            counted = counted.persist()
-            counted.select("kafka_partition", "kafka_offset", "id", "ts", "cnt").write.mode(
-                "append").parquet(f"{self.folder}/output/batch={batch_id}")
-            self.counts.upsert(counted.groupBy("id").agg(F.max("cnt").alias("cnt")), batch_id)
-            batch_max = good.agg(F.max("ts")).first()[0]
-            counted.unpersist()
-            cumulative = batch_max if prior_max is None else max(prior_max, batch_max)
-            self.spark.createDataFrame([(batch_id, cumulative)], "batch long, max_ts long").write.mode(
-                "append").parquet(f"{self.folder}/progress/batch_id={batch_id}")
-        finally:
-            good.unpersist()
+    keyed, replaced = {"counts": ["id"]}, ("newest",)
 
-    def run(self, stream: DataFrame, checkpoint: str, timeout_seconds: float | None = None):
-        writer = (dedup_messages(stream).writeStream.option("checkpointLocation", checkpoint)
-                  .foreachBatch(self.process))
-        return run_available(writer, timeout_seconds)
+    def outputs(self, messages: DataFrame, batch: int) -> dict[str, DataFrame]:
+        good = keep_rows(decode_messages(messages), F.col("reason").isNull(), READING_COLUMNS)
+        rows = with_stream_watermark_column(self, good, 0.0)
+        kept = rows.where(F.col("wm_s").isNull() | (F.col("ts") > F.col("wm_s")))
+        counted = event_time_running_count(kept, arrival_order())
+        earlier = self.tables.latest("counts", ["id"])
+        if earlier is not None:
+            counted = counted.join(earlier.withColumnRenamed("cnt", "before"), "id", "left").withColumn(
+                "cnt", F.col("cnt") + F.coalesce("before", F.lit(0)))
+        counted = self.keep(counted)
+        return {"counted": counted.select("kafka_partition", "kafka_offset", "id", "ts", "cnt"),
+                "counts": counted.groupBy("id").agg(F.max("cnt").alias("cnt")), "newest": newest_event_time(self, good)}
 
     def rows(self) -> DataFrame:
-        """Every kept reading with its count, once."""
-        return self.spark.read.parquet(f"{self.folder}/output").drop("batch").distinct()
+        """Every kept reading with its count."""
+        return self.tables.rows("counted").drop("batch")

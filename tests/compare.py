@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -35,6 +36,8 @@ def _norm(value):
         return round(value, 6)
     if isinstance(value, pd.Timestamp):
         return value.tz_localize(None) if value.tzinfo else value
+    if type(value) is dt.date:
+        return dt.datetime.combine(value, dt.time())
     if hasattr(value, "item"):
         return _norm(value.item())
     return value

@@ -113,8 +113,8 @@ def test_over_event_time_recorded_output(spark):
     temps = [35.8, 33, 23, 35.8, 33, 22, 23, 33, 33, 22]
     rows = [(i, 1547718000 + t, v) for i, t, v in zip(ids, ts, temps)]
     df = with_watermark_column(parse_readings(landed(spark, sensor_lines(rows))), arrival_order(), "log_time",
-                               delay_seconds=0, keep_micros="wm_us")
-    kept = df.where(F.col("wm_us").isNull() | (F.col("ts") * 1_000_000 > F.col("wm_us")))
+                               delay_seconds=0, keep_seconds="wm_s")
+    kept = df.where(F.col("wm_s").isNull() | (F.col("ts") > F.col("wm_s")))
     got = {r.kafka_offset: r.cnt for r in aggregates.event_time_running_count(kept, arrival_order()).collect()}
     assert got == {0: 1, 1: 2, 2: 3, 5: 1, 7: 4, 9: 5}
 
@@ -122,7 +122,7 @@ def test_over_event_time_recorded_output(spark):
 def test_lateness_classes_and_side_output(spark):
     ts = [101, 106, 103, 107, 102, 108, 104]
     df = with_watermark_column(parse_readings(landed(spark, sensor_lines([("s", t, 1) for t in ts]))),
-                               arrival_order(), "log_time", delay_seconds=2, keep_micros="wm_us")
+                               arrival_order(), "log_time", delay_seconds=2, keep_seconds="wm_s")
     classes = {r.kafka_offset: r["class"] for r in lateness.classify(df, "ts", 5, None, 1).collect()}
     assert [classes[i] for i in range(7)] == ["on_time", "on_time", "on_time", "on_time",
                                               "late_allowed", "on_time", "too_late"]
@@ -146,7 +146,7 @@ def test_event_times_beyond_the_timestamp_range_do_not_fail(spark):
     rows = SIX + [("sensor_9", 9223372036854775807, 1.0), ("sensor_9", -9223372036854775808, 2.0)]
     df = parse_readings(landed(spark, sensor_lines(rows)))
     assert df.count() == 8
-    marked = with_watermark_column(df, arrival_order(), "log_time", delay_seconds=2, keep_micros="wm_us")
+    marked = with_watermark_column(df, arrival_order(), "log_time", delay_seconds=2, keep_seconds="wm_s")
     frames = [
         marked,
         lateness.classify(marked, "ts", 5, None, 1),

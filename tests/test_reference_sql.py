@@ -4,7 +4,7 @@
 import pytest
 
 from rillet.plans import reference_sql as sql
-from rillet.plans import sensors, streams, words
+from rillet.plans import sensors, streams, upkeep, words
 from tests.compare import diff
 
 BATCH = {
@@ -63,6 +63,10 @@ BATCH = {
     "line_running_count": words.line_running_count,
     "word_count_per_minute": words.word_count_per_minute,
     "new_words_per_minute": words.new_words_per_minute,
+    "trending_words_per_hour": words.trending_words_per_hour,
+    "sensor_hourly_table": upkeep.sensor_hourly_table,
+    "quarantine_recovery": upkeep.quarantine_recovery,
+    "sensor_store_drift": upkeep.sensor_store_drift,
 }
 
 STREAMS = {
@@ -76,6 +80,8 @@ STREAMS = {
     "sql_query_over_stream": streams.sql_query_over_stream,
     "tumble_count_10s_drop_late": streams.tumble_count_10s_drop_late,
     "kafka_sensor_late_tumble_sum": streams.kafka_sensor_late_tumble_sum,
+    "over_event_time_count_stream": streams.over_event_time_count_stream,
+    "slide_count_late_stream": streams.slide_count_late_stream,
 }
 
 

@@ -16,7 +16,7 @@ from rillet.operators.words import tokenize
 from rillet.plans import sensors, streams
 from rillet.sinks.kafka import encode_csv
 from rillet.sources.topic import LANDED_SCHEMA, arrival_order, read_landed, read_landed_stream
-from rillet.streaming.ingest import ingest_readings, read_ingested
+from rillet.streaming.ingest import IngestJob
 
 
 @pytest.fixture(scope="module")
@@ -38,10 +38,11 @@ def by_partition(tiny_dir):
 def test_lagging_partitions_lose_nothing(spark, by_partition, tiny_dir):
     out = tempfile.mkdtemp(prefix="lagging-")
     stream = read_landed_stream(spark, f"{by_partition}/sensor_messages.parquet", max_files_per_trigger=1)
-    ingest_readings(stream, f"{out}/r", f"{out}/q", f"{out}/ck")
+    job = IngestJob(spark, f"{out}/t")
+    job.run(stream, f"{out}/ck")
     landed = read_landed(spark, f"{tiny_dir}/sensor_messages.parquet")
-    for path, expected in ((f"{out}/r", parse_readings(landed)), (f"{out}/q", reading_quarantine(landed))):
-        assert sorted(map(str, read_ingested(spark, path).collect())) == sorted(map(str, expected.collect()))
+    for found, expected in ((job.readings(), parse_readings(landed)), (job.quarantine(), reading_quarantine(landed))):
+        assert sorted(map(str, found.collect())) == sorted(map(str, expected.collect()))
 
 
 def test_folder_table_gives_the_same_hash(spark, by_partition, tiny_dir):

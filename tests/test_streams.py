@@ -11,7 +11,7 @@ from rillet.operators.parsing import decode_messages, parse_readings, reading_qu
 from rillet.operators.words import running_word_count, tokenize
 from rillet.sinks.kafka import encode_csv
 from rillet.sources.topic import distinct_messages, read_landed, read_landed_stream
-from rillet.streaming.ingest import dedup_messages, ingest_readings, read_ingested
+from rillet.streaming.ingest import IngestJob, dedup_messages
 from rillet.streaming.late_windows import LateWindowJob
 from rillet.streaming.running import running_counts
 from rillet.streaming.runner import run_available
@@ -36,13 +36,13 @@ def test_ingest_survives_restarts_and_replays(spark, tiny_dir):
     topic = split_topic(f"{tiny_dir}/sensor_messages.parquet", 4)
     out = tempfile.mkdtemp(prefix="ingest-")
     for _ in range(3):
-        stream = read_landed_stream(spark, topic, max_files_per_trigger=1)
-        ingest_readings(stream, f"{out}/r", f"{out}/q", f"{out}/ck")
+        job = IngestJob(spark, f"{out}/t")
+        job.run(read_landed_stream(spark, topic, max_files_per_trigger=1), f"{out}/ck")
     expected = parse_readings(read_landed(spark, f"{tiny_dir}/sensor_messages.parquet"))
-    got = read_ingested(spark, f"{out}/r")
+    got = job.readings()
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0
-    quarantine = read_ingested(spark, f"{out}/q")
+    quarantine = job.quarantine()
     expected_bad = reading_quarantine(read_landed(spark, f"{tiny_dir}/sensor_messages.parquet"))
     assert quarantine.count() == expected_bad.count() and quarantine.exceptAll(expected_bad).count() == 0
 
@@ -50,13 +50,12 @@ def test_ingest_survives_restarts_and_replays(spark, tiny_dir):
 def test_late_window_stream_equals_batch_rule(spark, tiny_dir):
     topic = split_topic(f"{tiny_dir}/sensor_messages.parquet", 3)
     out = tempfile.mkdtemp(prefix="late-")
-    job = LateWindowJob(spark, f"{out}/o", 10, 2.0, 0.0, True, False)
+    job = LateWindowJob(spark, f"{out}/o", 10, 2, 0)
     job.run(read_landed_stream(spark, topic, max_files_per_trigger=1), f"{out}/ck")
-    job.flush()
     readings = with_watermark_column(parse_readings(read_landed(spark, f"{tiny_dir}/sensor_messages.parquet")),
-                                     arrival_order(), "log_time", delay_seconds=2, keep_micros="wm_us")
+                                     arrival_order(), "log_time", delay_seconds=2, keep_seconds="wm_s")
     expected = lateness.drop_late_window_count(readings, "ts", 10)
-    got = job.windows().select("id", "window_start", "window_end", "cnt")
+    got = job.counts().select("id", "window_start", "window_end", "cnt")
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0
 

@@ -55,8 +55,9 @@ def _numbers(data: bytes, kind: type) -> np.ndarray:
 
 def _answer(found: dict) -> np.ndarray:
     """A slice's answer to a block, one row for each item."""
-    data = pa.decompress(found["answer"], 4 * found["width"] * found["items"], codec="zstd", asbytes=True)
-    return _numbers(data, np.uint32).reshape(-1, found["width"])
+    kind = np.uint64 if found["wide"] else np.uint32
+    data = pa.decompress(found["answer"], np.dtype(kind).itemsize * found["width"] * found["items"], codec="zstd", asbytes=True)
+    return _numbers(data, kind).reshape(-1, found["width"])
 
 
 def make_blocks(docs: DataFrame) -> DataFrame:
@@ -124,7 +125,7 @@ def ask(blocks: DataFrame, items: Callable[[Block], np.ndarray],
     ``items`` returns a block's items as unsigned 64-bit numbers, in any order and with
     repeats.  ``answer(items, parts, counts)`` is called for each slice with one entry for
     every item of every block, that block's part and how often the item is in it; it
-    returns a row of counts below 2**32 for each entry, and named sums over the slice.
+    returns a row of unsigned 32-bit or 64-bit counts for each entry, and named sums over the slice.
     Returns the blocks with the answers for their sorted distinct items, and the sums of all
     slices.  Later questions are numbered upwards and may use the answers before them.
     """
@@ -155,7 +156,7 @@ def ask(blocks: DataFrame, items: Callable[[Block], np.ndarray],
         found, sums = answer(np.concatenate(keys), np.repeat(rows["part"].to_numpy(), sizes),
                              np.concatenate([_numbers(c, np.uint32) for c in rows["counts"]]))
         ends = np.cumsum(sizes)
-        out = rows[["slice", "block"]].assign(width=found.shape[1], items=sizes, answer=[
+        out = rows[["slice", "block"]].assign(width=found.shape[1], wide=found.dtype.itemsize == 8, items=sizes, answer=[
             pa.compress(_planes(found[end - size:end].reshape(-1)), codec="zstd", asbytes=True)
             for size, end in zip(sizes, ends, strict=True)])
         for name in totals:
@@ -164,10 +165,10 @@ def ask(blocks: DataFrame, items: Callable[[Block], np.ndarray],
 
     answers = saved(blocks.drop("bytes").mapInArrow(
         send, "slice int, block long, part int, items binary, counts binary")
-        .groupBy("slice").applyInPandas(reply, "slice int, block long, width int, items int, answer binary" + ", " * bool(totals) + names))
+        .groupBy("slice").applyInPandas(reply, "slice int, block long, width int, wide boolean, items int, answer binary" + ", " * bool(totals) + names))
     sums = answers.agg(F.count("*"), *(F.sum(t).alias(t) for t in totals)).first()
     gathered = answers.groupBy("block").agg(
-        F.collect_list(F.struct(F.lit(question).alias("question"), "slice", "width", "items", "answer")).alias("found"))
+        F.collect_list(F.struct(F.lit(question).alias("question"), "slice", "width", "wide", "items", "answer")).alias("found"))
     before = [F.col("answers")] if "answers" in blocks.columns else []
     return blocks.join(gathered, "block", "left").withColumn(
         "answers", F.concat(*before, F.coalesce("found", F.array()))).drop("found"), {t: int(sums[t] or 0) for t in totals}
@@ -183,15 +184,18 @@ def each_block(blocks: DataFrame, work: Callable[[Block], pa.RecordBatch], schem
 
 
 def summed(items: np.ndarray, weights: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """For each entry, the sums of some weights over all entries of the same item; and which entries are an item's first."""
+    """For each entry, the sums of some weights over all entries of the same item; and which entries are an item's first.
+
+    The sums have 32 bits where all of them fit, and 64 otherwise.
+    """
     order = np.argsort(items, kind="stable")
     ranked = items[order]
     new = np.diff(ranked, prepend=ranked[:1] + np.uint64(1)) != 0
     starts, group = np.flatnonzero(new), np.cumsum(new) - 1
-    out = np.empty((len(items), len(weights)), np.uint32)
+    out = np.empty((len(items), len(weights)), np.uint64)
     for i, weight in enumerate(weights):
         sums = np.add.reduceat(weight[order].astype(np.int64), starts) if len(starts) else np.zeros(0, np.int64)
-        out[order, i] = np.minimum(sums, 2**32 - 1)[group]
+        out[order, i] = sums[group]
     first = np.zeros(len(items), bool)
     first[order[starts]] = True
-    return out, first
+    return out if out.max(initial=0) >= 2**32 else out.astype(np.uint32), first

@@ -5,7 +5,8 @@ host are its template (menus, footers, notices) and are deleted from all its pag
 with the same main content count once, so that a page stored under many addresses is no
 template; the longest block of text stands for the content of a page.  What
 a site shows on too few pages to tell, or varies from page to page, is known by its
-element or by its class names.  The text of an article stays even where it recurs, as
+element or by its class names; in an article, only reader comments and adverts are, since
+its own parts may have any name.  The text of an article stays even where it recurs, as
 copies of an article and license lines do, and where an element around it looks like an
 aside, as layout wrappers and forms around a whole page do.
 
@@ -20,6 +21,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from hashlib import blake2b
 
@@ -60,6 +62,9 @@ ASIDE_NAMES = frozenset(
 
 #: Names of what holds comments and teasers, which may be articles themselves.
 ITEM_NAMES = frozenset("comment comments disqus related".split())
+#: Class names that hold reader comments and adverts even in an article: a word of the name, or all of it.
+COMMENT_NAMES = frozenset("comment comments disqus".split())
+ADVERT_NAMES = frozenset("ad ads advert advertisement adverts".split())
 #: Words before a name that tell what a page has elsewhere, as in "has-sidebar".
 ABOUT = frozenset("has have no not with without".split())
 #: A form around one of these is a form around the whole page.
@@ -73,24 +78,26 @@ class _Doubtful(str):
     """Articles in an aside, which are the main text only if the page has no other."""
 
 
-def _named_aside(value: str) -> int:
+def _named_aside(value: str, in_article: bool) -> int:
     """What the class names, id or role of an element tell about it."""
     kind = PLAIN
     for name in value.lower().split():
         words = [w for w in re.split(r"[^a-z]+", name) if w]
         found = {w for before, w in zip(["", *words], words, strict=False) if w in ASIDE_NAMES and before not in ABOUT}
+        if in_article and not found & COMMENT_NAMES and not (len(words) == 1 and found & ADVERT_NAMES):
+            continue
         if found:
             kind = max(kind, ASIDE_WITH_ARTICLES if len(words) == 1 or found & ITEM_NAMES else WRAPPER)
     return kind
 
 
-def _aside(tag: str, more: str, in_main: bool) -> int:
+def _aside(tag: str, more: str, in_main: bool, in_article: bool) -> int:
     """Whether an element is known by its name or attributes to hold no main text."""
     if tag in WHOLE and not (tag == "article" and in_main):
         return PLAIN
     if tag in ASIDE or (tag == "header" and not in_main):
         return WRAPPER if tag == "form" else ASIDE_WITH_ARTICLES
-    return max(map(_named_aside, _NAMES.findall(more)), default=PLAIN) if "=" in more else PLAIN
+    return max((_named_aside(names, in_article) for names in _NAMES.findall(more)), default=PLAIN) if "=" in more else PLAIN
 
 
 def read_page(page: str | None, host: str | None, templates: frozenset[int] | set[int] = frozenset()) -> tuple[str, set[int], int]:
@@ -99,18 +106,27 @@ def read_page(page: str | None, host: str | None, templates: frozenset[int] | se
     The content is a hash of the longest block of text.
     Null counts as an empty page.  Unclosed elements end with the one around them.
     """
-    page, key = page or "", (host or "").encode("utf-8", "replace")[:64]
+    page, key = page or "", blake2b((host or "").encode("utf-8", "replace"), digest_size=16).digest()
     text: list[str] = []
     names: set[int] = set()
     # Per open element: tag, kind of aside, where its text begins, its hash, and the main texts in it (begin, end, tag).
     open_: list[list] = []
     mains: list[tuple[int, int, str]] = []
     in_main = 0
+    # How many elements of each tag are open, the places of the open ones that aren't inline, and the open forms.
+    tags: Counter[str] = Counter()
+    blocks: list[int] = []
+    forms: list[list] = []
 
     def close() -> None:
         nonlocal in_main
         tag, aside, start, digest, holds = open_.pop()
         around = open_[-1][4] if open_ else mains
+        tags[tag] -= 1
+        if blocks and blocks[-1] == len(open_):
+            blocks.pop()
+        if tag == "form" and len(forms) > tags[tag]:
+            forms.pop()
         in_main -= tag in MAIN
         if tag not in INLINE:
             text.append("\n")
@@ -150,27 +166,29 @@ def read_page(page: str | None, host: str | None, templates: frozenset[int] | se
         if not tag:
             continue
         if found["end"]:
-            if any(o[0] == tag for o in open_):
+            if tags[tag] > 0:
                 while open_[-1][0] != tag:
                     close()
                 close()
             continue
         if tag not in INLINE:
             text.append("\n")
-            depth = len(open_)
-            while depth and open_[depth - 1][0] in INLINE:
-                depth -= 1
+            depth = blocks[-1] + 1 if blocks else 0
             if depth and open_[depth - 1][0] == "p" or tag == "body" and depth and open_[depth - 1][0] == "head":
                 while len(open_) >= depth:
                     close()
         if tag not in EMPTY:
             if tag in FRAMED:
-                for around in open_:
-                    if around[0] == "form":
-                        around[1] = PLAIN
-            open_.append([tag, _aside(tag, found["more"], in_main > 0), len(text),
+                while forms:
+                    forms.pop()[1] = PLAIN
+            open_.append([tag, _aside(tag, found["more"], in_main > 0, tags["article"] > 0), len(text),
                           blake2b(tag.encode("utf-8", "replace"), digest_size=8, key=key), []])
             in_main += tag in MAIN
+            tags[tag] += 1
+            if tag not in INLINE:
+                blocks.append(len(open_) - 1)
+            if tag == "form":
+                forms.append(open_[-1])
     add(page[at:])
     while open_:
         close()

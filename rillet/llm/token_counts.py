@@ -42,30 +42,34 @@ class PieceCounter:
         for piece, score in vocabulary.items():
             self.pieces.add_word(piece, (len(piece), score))
         self.pieces.make_automaton()
+        self.longest = max(map(len, vocabulary), default=1)
         self.unknown = min(vocabulary.values(), default=0.0) - UNKNOWN_PENALTY
         self.known: dict[bytes, int] = {}
 
     def pieces_in(self, word: str) -> int:
         """Number of pieces in the best split of a word with its space mark."""
-        n = len(word)
-        found: list[list[tuple[int, float]]] = [[] for _ in range(n + 1)]
-        if len(self.pieces):
-            for last, piece in self.pieces.iter(word):
-                found[last + 1].append(piece)
-        scores, counts = [0.0] * (n + 1), [0] * (n + 1)
-        for end in range(1, n + 1):
+        # Only as many positions are kept as the longest piece has letters.
+        kept = self.longest + 1
+        scores, counts = [0.0] * kept, [0] * kept
+        matches = self.pieces.iter(word) if len(self.pieces) else iter(())
+        ahead = next(matches, None)
+        for end in range(1, len(word) + 1):
+            found = []
+            while ahead and ahead[0] + 1 == end:
+                found.append(ahead[1])
+                ahead = next(matches, None)
             best, count, single = None, 0, False
-            for length, score in sorted(found[end], reverse=True):
-                score += scores[end - length]
+            for length, score in sorted(found, reverse=True):
+                score += scores[(end - length) % kept]
                 single |= length == 1
                 if best is None or score > best:
-                    best, count = score, counts[end - length] + 1
+                    best, count = score, counts[(end - length) % kept] + 1
             if not single:
-                score = scores[end - 1] + self.unknown
+                score = scores[(end - 1) % kept] + self.unknown
                 if best is None or score > best:
-                    best, count = score, counts[end - 1] + len(word[end - 1].encode("utf-8", "replace"))
-            scores[end], counts[end] = best, count
-        return counts[n]
+                    best, count = score, counts[(end - 1) % kept] + len(word[end - 1].encode("utf-8", "replace"))
+            scores[end % kept], counts[end % kept] = best, count
+        return counts[len(word) % kept]
 
     def count(self, text: str | None) -> int:
         """Number of tokens in a whole text; null counts as empty."""

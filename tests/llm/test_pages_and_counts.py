@@ -7,6 +7,7 @@ import pytest
 
 from rillet.llm import blocks
 from rillet.llm.html_text import read_page
+from rillet.llm.token_counts import PieceCounter
 
 
 def test_parts_of_an_article_stay_whatever_their_names():
@@ -35,3 +36,13 @@ def test_counts_beyond_32_bits():
     answer = blocks.pa.compress(blocks._planes(found.reshape(-1)), codec="zstd", asbytes=True)
     assert blocks._answer({"answer": answer, "width": 2, "items": 3, "wide": True}).tolist() == found.tolist()
     assert blocks.summed(items, [np.array([1, 1, 1])])[0].dtype == np.uint32
+
+
+def test_a_very_long_word_needs_little_memory():
+    import tracemalloc
+    counter = PieceCounter({"▁": -2.0, "a": -1.0, "aa": -1.5, "aaaa": -2.0})
+    word = "a" * 400_001
+    tracemalloc.start()
+    assert counter.pieces_in(word) == 100_001
+    assert tracemalloc.get_traced_memory()[1] < 1_000_000
+    tracemalloc.stop()

@@ -20,18 +20,21 @@ import os
 import re
 import sys
 from array import array
-from collections.abc import Iterator
 from functools import cached_property, lru_cache
+from string import ascii_letters
 
 import ahocorasick
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Stands for the end of a word inside the automaton; it can't come from a text, whose bytes are letters here.
 END = "￿"
+#: Marks that may end a word; an apostrophe, which may join one, is not among them.
+PUNCTUATION = b".,;:!?"
 #: Moves and words that a worker remembers before it forgets some, and the longest such word; results don't depend on them.
 REMEMBERED, LONGEST = 200_000, 200
 
@@ -104,6 +107,12 @@ class MergeAutomaton:
         return found
 
 
+def _as_bytes(ids: array) -> bytes:
+    if sys.byteorder == "big":
+        ids.byteswap()
+    return ids.tobytes()
+
+
 class WordTokenizer:
     """Encodes and decodes texts with the merges of a ``tokenizers`` JSON file.
 
@@ -121,6 +130,9 @@ class WordTokenizer:
         self.special = {t["content"]: t["id"] for t in rules["added_tokens"]}
         self.specials = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or "(?!)")
         self.labels = {i: label for label, i in [*model["vocab"].items(), *self.special.items()]}
+        # Whether the rules make a lower-case word of ASCII letters, and another of the punctuation after them.
+        self.letters_are_words = all(self._words(f"{run}{mark}") == [run.lower(), mark] for run in (ascii_letters, ascii_letters[::-1])
+                                     for mark in (PUNCTUATION.decode(), PUNCTUATION.decode()[::-1]))
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
@@ -143,26 +155,30 @@ class WordTokenizer:
             if special:
                 found.append(self.special[special.group()])
                 at = special.end()
-        if sys.byteorder == "big":
-            found.byteswap()
-        return found.tobytes()
+        return _as_bytes(found)
+
+    def _ids(self, part: bytes) -> bytes:
+        """Ids of a stretch of text without white space, which are worked out once for all its occurrences."""
+        ids = self.known.get(part)
+        if ids is not None:
+            return ids
+        if self.letters_are_words:
+            word = part.rstrip(PUNCTUATION)
+            if word.isalpha() and (len(word) < len(part) or not word.islower()):
+                return self._ids(word.lower()) + (self._ids(part[len(word):]) if len(word) < len(part) else b"")
+        ids = self.older.get(part)
+        if ids is None:
+            text = part.decode("utf-8")
+            ids = _as_bytes(self.automaton.split(text)) if self.letters_are_words and part.isalpha() else self._encode_part(text)
+        if len(part) <= LONGEST:
+            if len(self.known) >= REMEMBERED:  # words that still occur come back from the older ones
+                self.older, self.known = self.known, {}
+            self.known[part] = ids
+        return ids
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text as little-endian 32-bit numbers; null counts as empty."""
-        known, found = self.known, []
-        for part in (text or "").encode("utf-8", "replace").split():
-            ids = known.get(part)
-            if ids is None:
-                ids = self.older.get(part)
-                if ids is None:
-                    ids = self._encode_part(part.decode("utf-8"))
-                if len(part) <= LONGEST:
-                    if len(known) >= REMEMBERED:  # words that still occur come back from the older ones
-                        self.older, self.known = known, {}
-                        known = self.known
-                    known[part] = ids
-            found.append(ids)
-        return b"".join(found)
+        return b"".join(map(self._ids, (text or "").encode("utf-8", "replace").split()))
 
     def decode(self, ids: bytes | None) -> str:
         """The text of some ids: their labels, put together by the decoder of the file or else by spaces."""
@@ -181,18 +197,10 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def _column(docs: DataFrame, path: str, work: str, column: Column, kind: str) -> Column:
-    """A method of the tokenizer applied to a column; the file is read here and sent to the tasks."""
+def _definition(docs: DataFrame, path: str) -> Broadcast[str]:
+    """The tokenizer file, read here and sent to the tasks."""
     with open(path, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
-
-    @F.pandas_udf(kind)
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        apply = getattr(_tokenizer(definition.value), work)
-        for batch in batches:
-            yield pd.Series([apply(value) for value in batch], dtype="object")
-
-    return run(column)
+        return docs.sparkSession.sparkContext.broadcast(file.read())
 
 
 def token_ids(docs: DataFrame, text: Column, path: str) -> Column:
@@ -200,9 +208,34 @@ def token_ids(docs: DataFrame, text: Column, path: str) -> Column:
 
     Empty and null texts have none.  ``path`` is a ``tokenizers`` JSON file.
     """
-    return _column(docs, path, "encode", text, "binary")
+    definition = _definition(docs, path)
+
+    @F.pandas_udf("binary")
+    def encode(texts: pd.Series) -> pd.Series:
+        return texts.map(_tokenizer(definition.value).encode)
+
+    return encode(text)
 
 
 def decoded(docs: DataFrame, ids: Column, path: str) -> Column:
     """A column for ``docs`` with the text of token ids as ``token_ids`` gives them; null counts as none."""
-    return _column(docs, path, "decode", ids, "string")
+    definition = _definition(docs, path)
+
+    @F.pandas_udf("string")
+    def decode(ids: pd.Series) -> pd.Series:
+        return ids.map(_tokenizer(definition.value).decode)
+
+    return decode(ids)
+
+
+def ids_and_texts(docs: DataFrame, text: Column, path: str) -> Column:
+    """A column for ``docs`` with both the ``ids`` of each whole text and the text ``decoded`` from them."""
+    definition = _definition(docs, path)
+
+    @F.pandas_udf("ids binary, decoded string")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        tokenizer = _tokenizer(definition.value)
+        ids = texts.map(tokenizer.encode)
+        return pd.DataFrame({"ids": ids, "decoded": ids.map(tokenizer.decode)})
+
+    return both(text)

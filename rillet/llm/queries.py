@@ -116,10 +116,9 @@ def _sha256(text: Column) -> Column:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its number of tokens, and digests of its token ids and of the text they stand for."""
-    docs, path = read_table(spark, data_dir, "documents").select("doc_id", "text"), bpe.default_tokenizer()
-    docs = docs.select("doc_id", bpe.token_ids(docs, F.col("text"), path).alias("ids"))
-    docs = docs.select("doc_id", "ids", bpe.decoded(docs, F.col("ids"), path).alias("decoded"))
-    return docs.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    made = docs.select("doc_id", bpe.ids_and_texts(docs, F.col("text"), bpe.default_tokenizer()).alias("made")).select("doc_id", "made.*")
+    return made.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                        F.sha2("ids", 256).alias("ids_sha256"), _sha256(F.col("decoded")).alias("decoded_sha256"))
 
 

@@ -72,4 +72,6 @@ def test_columns_of_null_empty_and_repeated_rows(spark):
     made = docs.select("doc_id", bpe.token_ids(docs, F.col("text"), path).alias("made"))
     rows = made.select("doc_id", F.octet_length("made"), bpe.decoded(made, F.col("made"), path)).collect()
     assert sorted(map(tuple, rows)) == [(1, 0, ""), (2, 0, ""), *[(3, 8, "the</w> the</w>")] * 2]
+    both = docs.select(bpe.ids_and_texts(docs, F.col("text"), path).alias("made")).select("made.*").collect()
+    assert sorted((len(r.ids), r.decoded) for r in both) == [(0, ""), (0, ""), *[(8, "the</w> the</w>")] * 2]
     assert docs.limit(0).select(bpe.token_ids(docs, F.col("text"), path)).collect() == []

@@ -27,11 +27,12 @@ from rillet.sinks.search import SearchIndexWriter, search_documents
 from rillet.sources.files import query_stream, read_line_stream
 from rillet.sources.tables import read_table
 from rillet.sources.topic import ARRIVAL, LANDED_SCHEMA, read_landed_stream
-from rillet.streaming.alerts import stream_event_time_no_drop_alerts, stream_no_drop_alerts
+from rillet.streaming.alerts import stream_no_drop_alerts
 from rillet.streaming.batches import StreamJob
 from rillet.streaming.counts import CountJob, RunningCountJob
 from rillet.streaming.ingest import IngestJob, dedup_messages
 from rillet.streaming.late_windows import LateWindowJob
+from rillet.streaming.no_drop import NoDropAlertJob
 from rillet.streaming.over_event_time import OverEventTimeJob
 from rillet.streaming.runner import run_available
 from rillet.streaming.running import running_counts
@@ -310,11 +311,8 @@ def over_event_time_count_stream(spark: SparkSession, data_dir: str, run: str |
 
 def no_drop_alerts_event_time_stream(spark: SparkSession, data_dir: str, run: str | None = None,
                                      source: DataFrame | None = None) -> DataFrame:
-    """Streaming form of the event-time no-drop alert (2-second watermark on event time)."""
+    """Event-time no-drop alerts (10 s) on a stream with a 2-second watermark; later deadlines stay pending."""
     run = run or new_run_dir(spark, "event-alerts")
-    readings = keep_rows(decode_messages(sensor_stream(spark, data_dir, source)), F.col("reason").isNull(),
-                         READING_COLUMNS)
-    alerts = stream_event_time_no_drop_alerts(readings, 10, "2 seconds")
-    run_available(alerts.writeStream.outputMode("append").format("parquet")
-                  .option("checkpointLocation", f"{run}/checkpoint").option("path", f"{run}/out"))
-    return spark.read.parquet(f"{run}/out").select("id", "armed_at", "deadline")
+    job = NoDropAlertJob(spark, f"{run}/tables", 10, 2)
+    job.run(sensor_stream(spark, data_dir, source), f"{run}/checkpoint")
+    return job.alerts()

@@ -19,8 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from rillet.functions.timecols import seconds_to_timestamp
-
 ALERT_SCHEMA = "id string, armed_at timestamp, deadline timestamp"
 STATE_SCHEMA = "last double, deadline_us long, armed_us long"
 ARRIVAL = ["log_time", "kafka_partition", "kafka_offset"]
@@ -73,65 +71,3 @@ def stream_no_drop_alerts(readings: DataFrame, interval_seconds: float = 10.0,
               .select("id", "temp", *ARRIVAL, F.unix_micros("log_time").alias("__t")))
     return staged.groupBy("id").applyInPandasWithState(
         step, ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-
-
-EVENT_ALERT_SCHEMA = "id string, armed_at long, deadline long"
-EVENT_STATE_SCHEMA = "last double, deadline long, armed long, seen boolean, pending string"
-
-
-def stream_event_time_no_drop_alerts(readings: DataFrame, interval_seconds: int = 10,
-                                     delay: str = "2 seconds") -> DataFrame:
-    """Event-time no-drop alerts on a stream of decoded readings (append mode).
-
-    ``readings`` must not carry a watermark yet: one is set on ``rt`` (event time)
-    with ``delay``, and copies of a message are dropped within it.  Each sensor's
-    readings wait in state until the watermark passes them; then they are applied
-    in ``(ts, arrival)`` order.  A deadline fires when a later reading passes it or
-    when the watermark passes it.  Readings behind the watermark on arrival are
-    dropped by Spark; deadlines still pending at the end of input stay pending.
-    """
-    interval = int(interval_seconds)
-
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        # Self-contained (no helpers of this package) so executors need only pandas.
-        import json
-
-        (sensor,) = key
-        if state.exists:
-            last, deadline, armed, seen, pending_text = state.get
-            pending = json.loads(pending_text)
-        else:
-            last, deadline, armed, seen, pending = None, None, None, False, []
-        if not state.hasTimedOut:
-            for frame in batches:
-                pending.extend(frame[["ts", "lt", "kafka_partition", "kafka_offset", "temp"]]
-                               .astype(object).values.tolist())
-        watermark = state.getCurrentWatermarkMs() // 1000
-        pending.sort(key=lambda r: (r[0], r[1], r[2], r[3]))
-        ready = [r for r in pending if r[0] < watermark]
-        waiting = [r for r in pending if r[0] >= watermark]
-        alerts = []
-        for ts, _, _, _, temp in ready:
-            if deadline is not None and ts > deadline:
-                alerts.append((sensor, armed, deadline))
-                deadline, armed = None, None
-            if not seen or (temp > last and deadline is None):
-                deadline, armed = ts + interval, ts
-            elif temp < last:
-                deadline, armed = None, None
-            last, seen = float(temp), True
-        if deadline is not None and deadline < watermark:
-            alerts.append((sensor, armed, deadline))
-            deadline, armed = None, None
-        state.update((last, deadline, armed, seen, json.dumps(waiting)))
-        wake = [v for v in [deadline] + [r[0] for r in waiting[:1]] if v is not None]
-        if wake:
-            state.setTimeoutTimestamp(int(min(wake)) * 1000)
-        yield pd.DataFrame(alerts, columns=["id", "armed_at", "deadline"])
-
-    staged = (readings.withColumn("rt", seconds_to_timestamp(F.col("ts"))).withWatermark("rt", delay)
-              .dropDuplicates(["kafka_partition", "kafka_offset"])
-              .select("id", "ts", "temp", "kafka_partition", "kafka_offset", "rt",
-                      F.unix_micros("log_time").alias("lt")))
-    return staged.groupBy("id").applyInPandasWithState(
-        step, EVENT_ALERT_SCHEMA, EVENT_STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)

@@ -57,9 +57,3 @@ class RunningCountJob(StreamJob):
 
     def counted(self) -> DataFrame:
         return self.tables.rows("counted").drop("batch")
-
-
-def split_by_key_length(counts: DataFrame, key: str, max_length: int) -> tuple[DataFrame, DataFrame]:
-    """Rows whose key fits a ``VARCHAR(max_length)`` column, and the rejected rest."""
-    fits = F.length(F.col(key)) <= max_length
-    return counts.where(fits), counts.where(~fits)

@@ -10,6 +10,7 @@ from rillet.plans import sensors, streams
 from rillet.sources.topic import read_landed, read_landed_stream
 from rillet.streaming.batches import StreamJob
 from rillet.streaming.late_windows import LateWindowJob
+from rillet.streaming.no_drop import NoDropAlertJob
 from rillet.streaming.sessions import SessionJob
 from rillet.streaming.stores import SensorStores
 from tests.builders import BASE, landed, sensor_lines
@@ -196,3 +197,44 @@ def test_text_files_that_keep_arriving(spark):
     words = [w for t in texts for line in t.split("\n")[:-1] for w in (line.removesuffix("\r").split(" "))]
     want = sorted((w, k + 1) for w in set(words) for k in range(words.count(w)))
     assert sorted(map(tuple, found.collect())) == want
+
+
+def alerts_plainly(readings, interval=10, delay=2):
+    """Alerts of readings (id, ts, temp) in arrival order, one sensor after the other."""
+    newest, kept = None, []
+    for key, ts, temp in readings:
+        if newest is None or ts > newest - delay:
+            kept.append((key, ts, temp))
+        newest = ts if newest is None else max(newest, ts)
+    found = []
+    for sensor in {k for k, _, _ in kept}:
+        last = deadline = None
+        for _, ts, temp in sorted((r for r in kept if r[0] == sensor), key=lambda r: r[1]):
+            if deadline is not None and ts > deadline:
+                found.append((sensor, deadline - interval, deadline))
+                deadline = None
+            if last is None or temp > last and deadline is None:
+                deadline = ts + interval
+            elif temp < last:
+                deadline = None
+            last = temp
+        if deadline is not None:
+            found.append((sensor, deadline - interval, deadline))
+    return sorted(a for a in found if a[2] <= newest - delay)
+
+
+@pytest.mark.parametrize("cuts", [1, 4])
+@pytest.mark.parametrize("readings", [
+    [("a", ts, temp) for ts, temp in [(0, 10), (4, 12), (3, 11), (8, 12), (5, 1), (12, 13), (15, 9), (16, 10), (28, 11), (29, 12)]],
+    [(key, ts, (ts * 7919 + k) % 5) for k, (key, ts) in enumerate(made_up_readings())]], ids=["example", "random"])
+def test_no_drop_alerts_whatever_the_batches(spark, readings, cuts):
+    job, size = NoDropAlertJob(spark, new_folder()), -(-len(readings) // cuts)
+    for batch, at in enumerate(range(0, len(readings), size)):
+        some = readings[at:at + size]
+        times = [BASE + dt.timedelta(seconds=at + k) for k in range(len(some))]
+        frame = landed(spark, sensor_lines(some), times=times)
+        job.process(frame.withColumn("kafka_offset", frame.kafka_offset + at), batch)
+    found = sorted(map(tuple, job.alerts().collect()))
+    assert found == alerts_plainly(readings)
+    if len(readings) == 10:
+        assert found == [("a", 0, 10), ("a", 16, 26)]

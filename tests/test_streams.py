@@ -190,22 +190,3 @@ def test_over_event_time_stream_equals_batch(spark, tiny_dir):
     got = job.rows().select("kafka_partition", "kafka_offset", "id", "ts", "cnt")
     want = sensors.over_event_time_count(spark, tiny_dir)
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
-
-
-def test_event_time_alert_stream_is_the_batch_answer_up_to_the_watermark(spark, tiny_dir):
-    from rillet.plans import sensors
-    from rillet.streaming.alerts import stream_event_time_no_drop_alerts
-    from rillet.operators.parsing import READING_COLUMNS, keep_rows
-    out = tempfile.mkdtemp(prefix="eta-")
-    stream = read_landed_stream(spark, tiny_dir, "sensor_messages.parquet")
-    readings = keep_rows(decode_messages(stream), F.col("reason").isNull(), READING_COLUMNS)
-    alerts = stream_event_time_no_drop_alerts(readings, 10, "2 seconds")
-    run_available(alerts.writeStream.outputMode("append").format("parquet")
-                  .option("checkpointLocation", f"{out}/ck").option("path", f"{out}/data"))
-    got = spark.read.parquet(f"{out}/data")
-    want = sensors.no_drop_alerts_event_time(spark, tiny_dir)
-    assert got.count() > 0 and got.exceptAll(want).count() == 0
-    final_wm = parse_readings(read_landed(spark, f"{tiny_dir}/sensor_messages.parquet")).agg(
-        F.max("ts")).first()[0] - 2
-    missing = want.exceptAll(got).collect()
-    assert all(r.deadline >= final_wm - 10 for r in missing)

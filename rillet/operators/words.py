@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.text import token_array
-from rillet.operators.joins import join_small
 from rillet.operators.scan import Chunking, running
 
 TOKEN_KEY = ["kafka_partition", "kafka_offset", "pos"]
@@ -57,8 +56,7 @@ def with_first_flag(tokens: DataFrame) -> DataFrame:
             .withColumn("is_first", F.coalesce(F.col("is_first"), F.lit(False))))
 
 
-def repeat_occurrences(tokens: DataFrame, seen: DataFrame | None = None,
-                       max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def repeat_occurrences(tokens: DataFrame, seen: DataFrame | None = None) -> DataFrame:
     """Tokens whose word was already in the set when they arrived; every token then joins the set.
 
     The set starts as ``seen`` (column ``word``).  A token passes if its word is in
@@ -68,7 +66,7 @@ def repeat_occurrences(tokens: DataFrame, seen: DataFrame | None = None,
     if seen is None:
         return flagged.where(~F.col("is_first")).drop("is_first")
     known = seen.select("word").distinct().withColumn("__known", F.lit(True))
-    marked = join_small(flagged, known, on=["word"], how="left", max_rows=max_broadcast_rows)
+    marked = flagged.join(known, "word", "left")
     return marked.where(~F.col("is_first") | F.col("__known").isNotNull()).drop("is_first", "__known")
 
 

@@ -9,13 +9,13 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from rillet.plans import sensors, streams, words
+from rillet.plans import sensors, streams, upkeep, words
 from rillet.session import build_session
 
 
 def available_jobs() -> dict:
     jobs = {}
-    for module in (sensors, words, streams):
+    for module in (sensors, words, streams, upkeep):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "data_dir"]:

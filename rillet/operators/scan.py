@@ -13,9 +13,9 @@ computes the same values as a two-level prefix scan:
 4. the chunk prefix is joined back on ``(key, chunk)``, which is not skewed.
 
 Only hot keys are cut, those with more than ``target_rows`` rows.  Each is cut at
-quantiles of its own times, to the second, so that a stray time far from the others
-doesn't leave most rows in one chunk.  A scan without keys is cut into equal widths of
-time.  Results never depend on the chunking; tests check this with tiny chunks.
+quantiles of its own times, to the second, and a scan without keys at quantiles of all
+times, so that a stray time far from the others doesn't leave most rows in one chunk.
+Results never depend on the chunking; tests check this with tiny chunks.
 """
 
 from __future__ import annotations
@@ -30,18 +30,22 @@ from rillet.session import new_run_dir, parallelism
 
 # Rows of one key that one task handles in one window partition.
 DEFAULT_TARGET_ROWS = 2_000_000
+# Quantiles at which a scan without keys can be cut.  A table with more than this many times the
+# target gets larger chunks, whose sorts spill to disk.
+QUANTILES = 10_000
 
 KINDS = ("count", "sum", "max", "min", "max_before", "first", "prev")
 
 
 @dataclass(frozen=True)
 class Chunking:
-    """How the ordered rows are cut: into equal widths of ``time``, by a ``table`` of hot keys, or not at all.
+    """How the ordered rows are cut: at ``cuts`` in ``time``, into equal widths of it, by a ``table`` of hot keys, or not at all.
 
     The table has the chunk of every second of every hot key.  Rows of other keys have no chunk.
     """
     time: Column | None = None
     width: int | None = None
+    cuts: tuple[int, ...] = ()
     keys: tuple[str, ...] = ()
     table: DataFrame | None = None
 
@@ -52,14 +56,23 @@ class Chunking:
             for i, key in enumerate(self.keys):
                 same &= F.col(key).eqNullSafe(F.col(f"__hot_{i}"))
             return df.join(self.table.withColumnRenamed("chunk", name), same, "left").select(*df.columns, name)
+        # Rows without a time come first in every order.
+        if self.cuts:
+            return df.withColumn(name, F.when(self.time.isNull(), -1).otherwise(_cuts_passed(self.time, self.cuts)))
         if self.width is None:
             return df.withColumn(name, F.lit(None).cast("bigint"))
-        # Rows without a time come first in every order.
         return df.withColumn(name, F.coalesce(F.floor(self.time / F.lit(self.width)).cast("bigint"), F.lit(-2**63)))
 
     @property
     def single(self) -> bool:
-        return self.width is None and self.table is None
+        return self.width is None and self.table is None and not self.cuts
+
+
+def _cuts_passed(time: Column, cuts: tuple[int, ...]) -> Column:
+    """How many of the rising ``cuts`` lie at or before ``time``, by binary search."""
+    steps = [1 << k for k in reversed(range(len(cuts).bit_length()))]
+    every = F.lit(list(cuts))
+    return F.aggregate(F.lit(steps), F.lit(0), lambda at, step: at + F.when(F.get(every, at + step - 1) <= time, step).otherwise(0))
 
 
 def time_micros_of(df: DataFrame, time_col: str) -> Column:
@@ -99,10 +112,15 @@ def _cut_hot_keys(df: DataFrame, keys: list[str], time_col: str, target_rows: in
     return Chunking(_seconds_of(df, time_col), keys=tuple(keys), table=spark.read.parquet(folder))
 
 
-def _equal_widths(micros: Column, lo: int | None, hi: int | None, chunks: int) -> Chunking:
-    if lo is None or chunks <= 1:
-        return Chunking()
-    return Chunking(micros, max(1, math.ceil((hi - lo + 1) / chunks)))
+def _cut_at_quantiles(micros: Column, times: list[int] | None, chunks: int) -> Chunking:
+    """About ``chunks`` chunks of equal size, given the quantiles of ``micros``."""
+    chunks = min(chunks, QUANTILES)
+    cuts = sorted({times[i * QUANTILES // chunks - 1] for i in range(1, chunks)}) if times else []
+    return Chunking(micros, cuts=tuple(cuts)) if cuts else Chunking()
+
+
+def _quantiles(micros: Column) -> Column:
+    return F.percentile_approx(micros, [i / QUANTILES for i in range(1, QUANTILES)], QUANTILES)
 
 
 def plan_chunking(df: DataFrame, keys: list[str], time_col: str,
@@ -117,13 +135,13 @@ def plan_chunking(df: DataFrame, keys: list[str], time_col: str,
         largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
         return _cut_hot_keys(df, keys, time_col, target_rows) if largest > target_rows else Chunking()
     micros = time_micros_of(df, time_col)
-    n, lo, hi = df.agg(F.count(F.lit(1)), F.min(micros), F.max(micros)).first()
-    return _equal_widths(micros, lo, hi, max(math.ceil(n / target_rows), min_chunks))
+    n, times = df.agg(F.count(F.lit(1)), _quantiles(micros)).first()
+    return _cut_at_quantiles(micros, times, max(math.ceil(n / target_rows), min_chunks))
 
 
 def plan_chunkings(df: DataFrame, key: str, time_cols: list[str], target_rows: int | None = None,
                    min_chunks: int | None = None) -> dict[tuple[bool, str], Chunking]:
-    """Plan the chunkings of several scans over ``df``, with one aggregation if no key is hot.
+    """Plan the chunkings of several scans over ``df``, with one aggregation if the table is small.
 
     Returns, for every time column, the chunking of a scan keyed by ``key``
     (``(True, col)``) and of a global scan (``(False, col)``).
@@ -132,18 +150,12 @@ def plan_chunkings(df: DataFrame, key: str, time_cols: list[str], target_rows: i
     if min_chunks is None:
         min_chunks = 4 * parallelism(df.sparkSession)
     micros = {c: time_micros_of(df, c) for c in time_cols}
-    per_key = df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.min(m).alias(f"lo_{i}") for i, m in enumerate(micros.values())],
-        *[F.max(m).alias(f"hi_{i}") for i, m in enumerate(micros.values())])
-    row = per_key.agg(F.max("n").alias("largest"), F.sum("n").alias("total"),
-                      *[F.min(f"lo_{i}").alias(f"lo_{i}") for i in range(len(time_cols))],
-                      *[F.max(f"hi_{i}").alias(f"hi_{i}") for i in range(len(time_cols))]).first()
-    plans, hot = {}, (row["largest"] or 0) > target_rows
-    for i, col in enumerate(time_cols):
+    total, *times = df.agg(F.count(F.lit(1)), *map(_quantiles, micros.values())).first()
+    hot = total > target_rows and df.groupBy(key).count().agg(F.max("count")).first()[0] > target_rows
+    plans, chunks = {}, max(math.ceil(total / target_rows), min_chunks)
+    for col, own in zip(time_cols, times, strict=True):
         plans[(True, col)] = _cut_hot_keys(df, [key], col, target_rows) if hot else Chunking()
-        chunks = max(math.ceil((row["total"] or 0) / target_rows), min_chunks)
-        plans[(False, col)] = _equal_widths(micros[col], row[f"lo_{i}"], row[f"hi_{i}"], chunks)
+        plans[(False, col)] = _cut_at_quantiles(micros[col], own, chunks)
     return plans
 
 

@@ -462,3 +462,50 @@ FROM passed"""
 
 OVER_EVENT_TIME_COUNT_STREAM = OVER_EVENT_TIME_COUNT
 SLIDE_COUNT_LATE_STREAM = SLIDE_COUNT_LATE
+
+CURATED_READINGS = SENSOR_READINGS + f""",
+gaps AS (SELECT *, lag(log_time) OVER (PARTITION BY id, ts, temp ORDER BY {ARRIVAL}) AS before FROM readings),
+kept AS (
+  SELECT *, epoch_us(log_time) // 1000000 - ts::HUGEINT AS delay
+  FROM gaps WHERE before IS NULL OR log_time - before > INTERVAL 2 SECONDS),
+placed AS (
+  SELECT id, delay, row_number() OVER (PARTITION BY id ORDER BY delay) AS place, count(*) OVER (PARTITION BY id) AS n FROM kept),
+lags AS (SELECT id, CASE WHEN delay BETWEEN -1 AND 1 THEN 0 ELSE delay END AS lag FROM placed WHERE place = (n + 1) // 2)
+SELECT kafka_partition, kafka_offset, id, ts, TRY_CAST(ts + lag AS BIGINT) AS event_ts, TRY_CAST(lag AS BIGINT) AS clock_lag, temp
+FROM kept JOIN lags USING (id)"""
+
+# The temperature in force in each second would be too many rows; a stretch crosses at most one full hour.
+SENSOR_HOURLY_MEAN_TEMP = SENSOR_READINGS + f""",
+latest AS (SELECT id, ts, arg_max(temp, ({ARRIVAL})) AS temp FROM readings GROUP BY id, ts),
+held AS (
+  SELECT id, ts, temp, least(lead(ts::HUGEINT) OVER (PARTITION BY id ORDER BY ts), ts::HUGEINT + 3600) AS until,
+         ts::HUGEINT - ((ts::HUGEINT % 3600) + 3600) % 3600 AS hour, lead(ts) OVER (PARTITION BY id ORDER BY ts) AS next_ts
+  FROM latest),
+pieces AS (
+  SELECT id, temp, hour AS hour_start, least(until, hour + 3600) - ts AS s FROM held WHERE next_ts IS NOT NULL
+  UNION ALL
+  SELECT id, temp, hour + 3600, until - hour - 3600 FROM held WHERE next_ts IS NOT NULL AND until > hour + 3600)
+SELECT id, hour_start::BIGINT AS hour_start, sum(s)::BIGINT AS covered_s, sum(temp * s) / sum(s) AS temp_mean
+FROM pieces GROUP BY id, hour_start"""
+
+SILENT_SENSORS = SENSOR_READINGS + f""",
+gaps AS (SELECT id, log_time, epoch_us(log_time) - epoch_us(lag(log_time) OVER (PARTITION BY id ORDER BY {ARRIVAL})) AS pause FROM readings),
+seen AS (
+  SELECT id, max(log_time) AS last_seen, max(pause) AS pause, (SELECT max(epoch_us(log_time)) FROM msgs) - max(epoch_us(log_time)) AS silence
+  FROM gaps GROUP BY id)
+SELECT id, last_seen, silence / 1000000 AS silence_s, pause / 1000000 AS longest_pause_s FROM seen WHERE silence > pause
+UNION ALL
+SELECT DISTINCT id, NULL, NULL, NULL FROM sensor_ct WHERE id NOT IN (SELECT id FROM readings)"""
+
+TOPIC_LANDING_RANGES = """
+WITH landed AS (
+  SELECT DISTINCT 'sensor_messages' AS topic, kafka_partition, kafka_offset FROM sensor_messages
+  UNION ALL
+  SELECT DISTINCT 'word_messages', kafka_partition, kafka_offset FROM word_messages),
+numbered AS (
+  SELECT *, kafka_offset - row_number() OVER (PARTITION BY topic, kafka_partition ORDER BY kafka_offset) AS series FROM landed),
+ranges AS (
+  SELECT topic, kafka_partition, min(kafka_offset) AS first_offset, max(kafka_offset) AS last_offset
+  FROM numbered GROUP BY topic, kafka_partition, series)
+SELECT *, first_offset - lag(last_offset) OVER (PARTITION BY topic, kafka_partition ORDER BY first_offset) - 1 AS missing_before
+FROM ranges"""

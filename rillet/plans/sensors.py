@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.operators import aggregates, changelog, detectors, lateness, sketches, transforms, windows
+from rillet.operators import aggregates, changelog, curation, detectors, lateness, sketches, transforms, windows
 from rillet.operators.parsing import parse_id_ts, reading_quarantine as quarantine_rows
 from rillet.operators.quality import ingest_quality
 from rillet.functions.readings import exact_sum
 from rillet.operators.scan import plan_chunking, plan_chunkings
 from rillet.operators.watermarks import with_event_time, with_watermark_column
-from rillet.plans.common import readings, readings_with_wm, sensor_landed
+from rillet.plans.common import readings, readings_with_wm, sensor_landed, table_path
 from rillet.session import new_run_dir
 from rillet.sinks.append import write_append
+from rillet.sources.tables import read_table
 from rillet.sources.topic import arrival_order
 
 KEY = ["kafka_partition", "kafka_offset"]
@@ -367,3 +368,26 @@ def sensor_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     Finds sensors whose clocks run behind and sizes per-sensor watermark delays.
     """
     return sketches.delay_profile(readings_with_wm(spark, data_dir, 2.0))
+
+
+def curated_readings(spark: SparkSession, data_dir: str, run: str | None = None) -> DataFrame:
+    """Readings without sender retries, with event times corrected for sensors whose clocks run wrong.
+
+    The table is written to ``readings`` in the folder ``run``.
+    """
+    run = run or new_run_dir(spark, "curated")
+    curation.without_retries(readings(spark, data_dir)).write.parquet(f"{run}/sent_once")
+    rows = curation.with_true_event_time(spark.read.parquet(f"{run}/sent_once"))
+    rows.select(*KEY, "id", "ts", "event_ts", "clock_lag", "temp").write.parquet(f"{run}/readings")
+    return spark.read.parquet(f"{run}/readings")
+
+
+def sensor_hourly_mean_temp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean temperature per sensor and hour, weighted by the time for which each temperature held."""
+    return curation.hourly_means(readings(spark, data_dir))
+
+
+def silent_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensors silent for longer than they ever paused, and those of the count table that the topic doesn't have."""
+    now = sensor_landed(spark, data_dir).agg(F.unix_micros(F.max("log_time"))).first()[0]
+    return curation.silent_sensors(readings(spark, data_dir), read_table(spark, table_path(data_dir, "sensor_ct")), now)

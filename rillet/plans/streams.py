@@ -31,6 +31,7 @@ from rillet.streaming.alerts import stream_no_drop_alerts
 from rillet.streaming.batches import StreamJob
 from rillet.streaming.counts import CountJob, RunningCountJob
 from rillet.streaming.ingest import IngestJob, dedup_messages
+from rillet.streaming.landing import LandingJob
 from rillet.streaming.late_windows import LateWindowJob
 from rillet.streaming.no_drop import NoDropAlertJob
 from rillet.streaming.over_event_time import OverEventTimeJob
@@ -316,3 +317,18 @@ def no_drop_alerts_event_time_stream(spark: SparkSession, data_dir: str, run: st
     job = NoDropAlertJob(spark, f"{run}/tables", 10, 2)
     job.run(sensor_stream(spark, data_dir, source), f"{run}/checkpoint")
     return job.alerts()
+
+
+def topic_landing_ranges(spark: SparkSession, data_dir: str, run: str | None = None,
+                         sources: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Unbroken offset ranges of each partition of both topics, and how many messages are missing between them.
+
+    ``sources`` puts other streams of landed messages in place of the topics, by topic name.
+    """
+    run, found = run or new_run_dir(spark, "landing-ranges"), []
+    streams = {"sensor_messages": sensor_stream, "word_messages": word_stream}
+    for topic, stream in streams.items():
+        job = LandingJob(spark, f"{run}/{topic}/tables")
+        job.run(stream(spark, data_dir, (sources or {}).get(topic)), f"{run}/{topic}/checkpoint")
+        found.append(job.ranges().select(F.lit(topic).alias("topic"), "*"))
+    return found[0].unionByName(found[1])

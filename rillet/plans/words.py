@@ -6,6 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from rillet.operators import changelog, sketches, transforms, words
+from rillet.operators.glossary import glossary
 from rillet.plans.common import table_path, word_messages
 from rillet.session import new_run_dir
 from rillet.sources.tables import read_table
@@ -113,3 +114,8 @@ def heavy_hitter_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def trending_words_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each hour of processing time, the ten words whose use rose most against the hour before."""
     return words.trending_words(_tokens(spark, data_dir))
+
+
+def word_glossary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of the text topic with their counts, where spellings in another case or Unicode form are one word."""
+    return glossary(word_messages(spark, data_dir))

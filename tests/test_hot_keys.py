@@ -26,6 +26,9 @@ JOBS = {
     "proc_no_drop_alerts": sensors.proc_no_drop_alerts,
     "running_word_count": words.running_word_count,
     "line_running_count": words.line_running_count,
+    "curated_readings": sensors.curated_readings,
+    "sensor_hourly_mean_temp": sensors.sensor_hourly_mean_temp,
+    "silent_sensors": sensors.silent_sensors,
 }
 
 
@@ -45,6 +48,14 @@ def test_only_hot_keys_are_cut_and_at_their_own_times(spark):
     assert sum(sizes.values()) == 201 and len(sizes) >= 5 and max(sizes.values()) <= 42
 
 
+def test_a_stray_time_leaves_chunks_of_a_scan_without_keys_even(spark):
+    rows = [(1_000_000 + i,) for i in range(2000)] + [(0,), (10**11,), (None,)]
+    df = spark.createDataFrame(rows, "ts long")
+    sizes = {r.chunk: r["count"] for r in scan.plan_chunking(df, [], "ts", min_chunks=20).cut(df, "chunk").groupBy("chunk").count().collect()}
+    assert sizes.pop(-1) == 1
+    assert sum(sizes.values()) == 2002 and sorted(sizes) == list(range(20)) and max(sizes.values()) <= 105
+
+
 def test_no_drop_alerts_of_long_rises_match_a_plain_loop(spark):
     chance = random.Random(5)
     ts, temp, deadline, rows, expected = 0, 0, None, [], []

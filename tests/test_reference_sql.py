@@ -64,6 +64,9 @@ BATCH = {
     "word_count_per_minute": words.word_count_per_minute,
     "new_words_per_minute": words.new_words_per_minute,
     "trending_words_per_hour": words.trending_words_per_hour,
+    "curated_readings": sensors.curated_readings,
+    "sensor_hourly_mean_temp": sensors.sensor_hourly_mean_temp,
+    "silent_sensors": sensors.silent_sensors,
     "sensor_hourly_table": upkeep.sensor_hourly_table,
     "quarantine_recovery": upkeep.quarantine_recovery,
     "sensor_store_drift": upkeep.sensor_store_drift,
@@ -82,6 +85,7 @@ STREAMS = {
     "kafka_sensor_late_tumble_sum": streams.kafka_sensor_late_tumble_sum,
     "over_event_time_count_stream": streams.over_event_time_count_stream,
     "slide_count_late_stream": streams.slide_count_late_stream,
+    "topic_landing_ranges": streams.topic_landing_ranges,
 }
 
 

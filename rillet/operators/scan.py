@@ -21,6 +21,7 @@ Results never depend on the chunking; tests check this with tiny chunks.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -68,10 +69,15 @@ class Chunking:
         return self.width is None and self.table is None and not self.cuts
 
 
+def _array(numbers: Iterable[float], kind: str) -> Column:
+    """A constant array of any length as one literal."""
+    return F.split(F.lit(",".join(map(str, numbers))), ",").cast(f"array<{kind}>")
+
+
 def _cuts_passed(time: Column, cuts: tuple[int, ...]) -> Column:
     """How many of the rising ``cuts`` lie at or before ``time``, by binary search."""
     steps = [1 << k for k in reversed(range(len(cuts).bit_length()))]
-    every = F.lit(list(cuts))
+    every = _array(cuts, "bigint")
     return F.aggregate(F.lit(steps), F.lit(0), lambda at, step: at + F.when(F.get(every, at + step - 1) <= time, step).otherwise(0))
 
 
@@ -120,7 +126,7 @@ def _cut_at_quantiles(micros: Column, times: list[int] | None, chunks: int) -> C
 
 
 def _quantiles(micros: Column) -> Column:
-    return F.percentile_approx(micros, [i / QUANTILES for i in range(1, QUANTILES)], QUANTILES)
+    return F.percentile_approx(micros, _array((i / QUANTILES for i in range(1, QUANTILES)), "double"), QUANTILES)
 
 
 def plan_chunking(df: DataFrame, keys: list[str], time_col: str,

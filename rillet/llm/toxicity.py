@@ -3,13 +3,14 @@
 Both classes get an interpolated Kneser-Ney model over the letters of words, so that
 a rare or inflected expression is judged by its stem.  Where a class has not seen a
 letter after some context, both fall back on the same shared counts of the shorter
-context, and rare expressions count for neither side.
+context, and rare expressions count for neither side.  A run of letters that is shorter
+than the longest counts once for each letter it has followed, as Kneser-Ney smoothing asks.
 
-A text is compared by the words that are clearly likelier under one model: the log
-ratios beyond a margin are added over its distinct words and divided by the square
-root of their number, so that long texts don't gather a score from noise.  A logistic
-curve fitted on labelled texts that the models have not seen turns this into a
-probability.
+A text is judged by two comparisons over its distinct words.  One is the difference of its
+log-likelihoods under both models, divided by the number of words.  The other adds up only what is
+beyond a margin in favour of the toxic model, divided by the square root of that number,
+since a few toxic words make a long text toxic.  A logistic curve fitted on labelled texts
+that the models have not seen turns both into a probability.
 
 The models are fitted on a bounded sample of the labelled rows, ``SAMPLE_DOCS`` of
 them chosen by a hash of their ids, and hold one entry for each distinct run of at
@@ -73,21 +74,26 @@ def _row(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return row, keys[row] == wanted
 
 
-def _summed(grams: np.ndarray, pasts: np.ndarray, shorter: np.ndarray,
-            counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Each gram once, with its context, the gram without its first letter, and its counts by class."""
+def _summed(grams: np.ndarray, pasts: np.ndarray, shorter: np.ndarray, begins: np.ndarray,
+            counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each gram once, with its context, the gram without its first letter, whether it begins before its word,
+    and its counts by class."""
     keys, first, of = np.unique(grams, return_index=True, return_inverse=True)
-    return keys, pasts[first], shorter[first], np.stack([np.bincount(of, c, len(keys)) for c in counts])
+    return keys, pasts[first], shorter[first], begins[first], np.stack([np.bincount(of, c, len(keys)) for c in counts])
+
+
+def _with_shared(seen: np.ndarray) -> np.ndarray:
+    """The counts of both classes and their sum."""
+    return np.concatenate([seen, seen.sum(axis=0)[None]])
 
 
 def count_letters(words: list[bytes], counts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Runs of 1, 2, 3 ... letters in some words, each with its context, the run without its first letter,
-    and its counts; ``counts`` holds how many ordinary and how many toxic texts each word stands for.
+    """Runs of 1, 2, 3 ... letters in some words, as ``_summed`` gives them; ``counts`` holds how many ordinary and how many toxic texts each word stands for.
     """
     flat, at, word = _letters(words)
     counts, grams, pasts = counts[:, word], list(_grams(flat, at)), list(_grams(flat, at - 1))
     for n in range(ORDER):
-        yield _summed(grams[n + 1], pasts[n], grams[n], counts)
+        yield _summed(grams[n + 1], pasts[n], grams[n], flat[at - n] == ord(" "), counts)
 
 
 @dataclass
@@ -102,12 +108,15 @@ class LetterModels:
         """Models from the counts of ``count_letters``, for runs of 1, 2, 3 ... letters."""
         out = cls()
         keys, before = np.ones(1, np.uint64), None
-        for grams, pasts, shorter, seen in tables:
+        for n, (grams, pasts, shorter, begins, seen) in enumerate(tables):
             if before is None:
                 out.letters = len(grams) + 1
                 before = np.full(1, 1.0 / out.letters)
             contexts, above = np.unique(pasts, return_inverse=True)
-            seen = np.concatenate([seen, seen.sum(axis=0)[None]])
+            seen = _with_shared(seen)
+            if n + 1 < len(tables):  # only marks come before a run that begins before its word, so its count stays
+                longer, follows = _with_shared(tables[n + 1][4]), np.searchsorted(grams, tables[n + 1][2])
+                seen = np.where(begins, seen, np.stack([np.bincount(follows, own > 0, len(grams)) for own in longer]))
             cut = np.minimum(seen, DISCOUNT)
             total = np.stack([np.bincount(above, s, len(contexts)) for s in seen])
             spare = np.stack([np.bincount(above, s, len(contexts)) for s in cut])
@@ -140,34 +149,38 @@ class ToxicityModel:
     """Letter models with the logistic curve that turns their verdict into a probability."""
 
     letters: LetterModels
-    slope: float = 0.0
+    slopes: tuple[float, float] = (0.0, 0.0)
     offset: float = -30.0
 
     def evidence(self, texts: Iterable[str | None]) -> np.ndarray:
-        """Length-normalised log ratio of each text; 0 for an empty one."""
+        """Both comparisons for each text, in a row of its own; 0 for an empty one."""
         known: dict[bytes, float] = {}
         out, texts = [], iter(texts)
         while waiting := list(map(distinct_words, islice(texts, TOGETHER))):
             fresh = list(set().union(*waiting).difference(known))
-            known.update(zip(fresh, np.maximum(self.letters.log_ratios(fresh) - MARGIN, 0.0).tolist(), strict=True))
-            out += [math.fsum(map(known.__getitem__, words)) / max(1, len(words)) ** 0.5 for words in waiting]
+            known.update(zip(fresh, self.letters.log_ratios(fresh).tolist(), strict=True))
+            for words in waiting:
+                ratios, size = [known[w] for w in words], max(1, len(words))
+                beyond = math.fsum(x - MARGIN for x in ratios if x > MARGIN)
+                out.append((math.log1p(beyond / size**0.5), math.fsum(ratios) / size))
             if len(known) > REMEMBERED:
                 known.clear()
-        return np.array(out)
+        return np.array(out).reshape(-1, 2)
 
     def scores(self, texts: Iterable[str | None]) -> np.ndarray:
         """Probability that each text is toxic."""
-        return 1.0 / (1.0 + np.exp(-(self.offset + self.slope * np.log1p(self.evidence(texts)))))
+        return 1.0 / (1.0 + np.exp(-np.clip(self.offset + self.evidence(texts) @ self.slopes, -700, 700)))
 
 
-def _logistic(x: np.ndarray, label: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a lightly regularised logistic curve, by Newton's method."""
-    design, weights = np.stack([x, np.ones(len(x))]), np.zeros(2)
+def _logistic(evidence: np.ndarray, label: np.ndarray) -> np.ndarray:
+    """Slopes and offset of a lightly regularised logistic curve, by Newton's method."""
+    design = np.column_stack([evidence, np.ones(len(evidence))]).T
+    weights, light = np.zeros(len(design)), 1e-2 * np.eye(len(design))
     for _ in range(30):
         chance = 1 / (1 + np.exp(-np.clip(weights @ design, -30, 30)))
-        slope = design @ (chance - label) + 1e-2 * weights
-        weights = weights - np.linalg.solve((design * chance * (1 - chance)) @ design.T + 1e-2 * np.eye(2), slope)
-    return float(weights[0]), float(weights[1])
+        slope = design @ (chance - label) + light @ weights
+        weights = weights - np.linalg.solve((design * chance * (1 - chance)) @ design.T + light, slope)
+    return weights
 
 
 def fit(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> ToxicityModel:
@@ -194,30 +207,32 @@ def fit(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> ToxicityModel:
                 toxic = np.repeat(some["label"].to_numpy() == 1, [len(w) for w in words])
                 if len(toxic):
                     tables = count_letters([w for own in words for w in own], np.stack([~toxic, toxic]).astype(float))
-                    for n, (grams, pasts, shorter, seen) in enumerate(tables):
+                    for n, (grams, pasts, shorter, begins, seen) in enumerate(tables):
                         yield pd.DataFrame({"n": n, "gram": grams.view(np.int64), "past": pasts.view(np.int64),
-                                            "shorter": shorter.view(np.int64), "ordinary": seen[0], "toxic": seen[1]})
+                                            "shorter": shorter.view(np.int64), "begins": begins, "ordinary": seen[0], "toxic": seen[1]})
 
     counted = sample.where(~held).select("text", "label").mapInPandas(
-        count, "n int, gram long, past long, shorter long, ordinary double, toxic double").groupBy("n", "gram").agg(
-        F.first("past").alias("past"), F.first("shorter").alias("shorter"), F.sum("ordinary").alias("ordinary"),
+        count, "n int, gram long, past long, shorter long, begins boolean, ordinary double, toxic double").groupBy("n", "gram").agg(
+        F.first("past").alias("past"), F.first("shorter").alias("shorter"), F.first("begins").alias("begins"), F.sum("ordinary").alias("ordinary"),
         F.sum("toxic").alias("toxic")).toArrow()
     columns = {name: counted[name].to_numpy() for name in counted.column_names}
     keys = {name: columns[name].view(np.uint64) for name in ("gram", "past", "shorter")}
     order = np.lexsort((keys["gram"], columns["n"]))
     levels = np.split(order, np.searchsorted(columns["n"][order], range(1, ORDER))) if len(order) else []
-    letters = LetterModels.fit([(*(keys[k][i] for k in keys), np.stack([columns["ordinary"][i], columns["toxic"][i]]))
+    letters = LetterModels.fit([(*(keys[k][i] for k in keys), columns["begins"][i], np.stack([columns["ordinary"][i], columns["toxic"][i]]))
                                 for i in levels])
     model = ToxicityModel(letters)
     shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def evidence(texts: pd.Series) -> pd.Series:
-        return pd.Series(shared.value.evidence(texts))
+    @F.pandas_udf("beyond double, mean double")
+    def evidence(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(shared.value.evidence(texts), columns=["beyond", "mean"])
 
-    seen = sample.where(held).select(evidence("text").alias("x"), "label").toArrow().to_pandas().sort_values(["x", "label"])
+    columns = ["beyond", "mean", "label"]
+    seen = sample.where(held).select(evidence("text").alias("x"), "label").select("x.*", "label").toArrow().to_pandas().sort_values(columns)
     if len(seen):
-        model.slope, model.offset = _logistic(np.log1p(seen["x"].to_numpy()), seen["label"].to_numpy(float))
+        *slopes, model.offset = _logistic(seen[columns[:2]].to_numpy(), seen["label"].to_numpy(float)).tolist()
+        model.slopes = tuple(slopes)
     return model
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rillet.functions.readings import _regex_escape
+from rillet.functions.readings import _regex_escape, without_trailing
 
 
 def literal_split(value: Column, sep: str) -> Column:
@@ -22,7 +22,7 @@ def literal_split(value: Column, sep: str) -> Column:
 
 def token_array(value: Column, sep: str = " ") -> Column:
     """Tokens of a line with trailing empty tokens dropped; an empty array for null."""
-    stripped = F.regexp_replace(value, f"(?:{_regex_escape(sep)})+\\z", "")
+    stripped = without_trailing(value, sep)
     empty = F.array().cast("array<string>")
     return (F.when(value.isNull(), empty)
             .when(value == "", F.array(F.lit("")))

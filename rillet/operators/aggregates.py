@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rillet.operators.scan import Chunking, running
+from rillet.operators.scan import CHUNK, Chunking, deal, plan_chunking, running
 
 
 def group_count(df: DataFrame, key: str = "id", column: str | None = None,
@@ -58,7 +58,13 @@ def event_time_running_count(df: DataFrame, arrival: list[Column], key: str = "i
 
     A running count in ``(ts, arrival)`` order, then the largest count among rows of the
     same key and time; that second window is partitioned by ``(key, ts)``, never by key alone.
+    Rows of the same time share a chunk, so they needn't be shuffled again.
     """
+    if chunking is None:
+        chunking = plan_chunking(df, [key], ts)
+    if not chunking.dealt:
+        df, chunking = deal(df, [key], chunking, copies=False)
+    same = [key, ts] if chunking.single else [key, CHUNK, ts]
     numbered = running(df, [key], [F.col(ts)] + list(arrival), ts, {"__n": ("count", None)},
                        chunking=chunking)
-    return numbered.withColumn(out, F.max("__n").over(Window.partitionBy(key, ts))).drop("__n")
+    return numbered.withColumn(out, F.max("__n").over(Window.partitionBy(*same))).drop("__n")

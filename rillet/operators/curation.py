@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rillet.functions.readings import exact_sum
 from rillet.functions.timecols import MICROS
-from rillet.operators.scan import running
+from rillet.operators.scan import Chunking, running
 from rillet.sources.topic import arrival_order
 
 #: Holds sums and differences of any 64-bit numbers.
@@ -81,14 +81,15 @@ def hourly_means(readings: DataFrame, at_most: int = HOUR) -> DataFrame:
         "id", "hour_start", "covered_s", (F.col("total") / F.col("covered_s")).alias("temp_mean"))
 
 
-def silent_sensors(readings: DataFrame, known: DataFrame, now_micros: int | None) -> DataFrame:
+def silent_sensors(readings: DataFrame, known: DataFrame, now_micros: int | None,
+                   chunking: Chunking | None = None) -> DataFrame:
     """Sensors that have been silent for longer than ever between two readings, and ``known`` ones (id) without any.
 
     Returns (id, last_seen, silence_s, longest_pause_s), with nulls for a sensor without readings.
     One with a single reading has no pause to compare with and isn't listed.
     """
     paused = F.unix_micros("log_time") - F.unix_micros("before")
-    seen = running(readings, ["id"], arrival_order(), "log_time", {"before": ("prev", "log_time")}).groupBy("id").agg(
+    seen = running(readings, ["id"], arrival_order(), "log_time", {"before": ("prev", "log_time")}, chunking=chunking).groupBy("id").agg(
         F.max("log_time").alias("last_seen"), F.max(paused).alias("pause"))
     silence = F.lit(now_micros).cast("bigint") - F.unix_micros("last_seen")
     both = seen.join(known.select("id").distinct(), "id", "full")

@@ -14,10 +14,11 @@ Each deadline depends on the one before it, so the rule is a fold.  A fold
 needs no history beyond a *reset point*, where the state is known from the data
 alone: a strict fall (which clears any deadline), or a reading by which every
 earlier reading that could have armed a deadline (the first reading and strict
-rises) is more than one interval old, so any deadline has fired.  The readings
+rises) is more than one interval old, so any deadline has fired.  A sensor with few
+enough readings for one task is passed over as it is.  The readings of others
 are cut into segments at reset points with ordered scans, and the reading that
 starts the next segment is also handed to the previous one, to fire its pending
-deadline.  Segments are dealt to tasks and sorted there, and a task passes over
+deadline.  Segments are dealt to tasks and sorted there.  Either way a task passes over
 the readings once with nothing in memory but the last deadline.  So even a sensor
 that rises for months without a pause or a fall takes time in proportion to its readings.
 """
@@ -27,12 +28,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rillet.functions.readings import differs_by_more
-from rillet.operators.scan import Chunking, plan_chunking, running
+from rillet.operators.scan import CHUNK, Chunking, deal, plan_chunking, running
 from rillet.operators.watermarks import watermark_seconds
 
 SECOND = 1_000_000
@@ -93,47 +94,69 @@ def no_drop_alerts(readings: DataFrame, order: list[Column], time_col: str,
         base = base.withColumn("wm_s", F.lit(None).cast("bigint"))
     if chunking is None:
         chunking = plan_chunking(base, [key], time_col)
-    scanned = running(base, [key], order, time_col,
+    if not chunking.dealt:
+        base, chunking = deal(base, [key], chunking, copies=False)
+    if clock == "watermark":
+        base_time, now = F.coalesce(F.col("wm_s"), watermark_seconds(F.col("__t"), delay_seconds)), F.col("wm_s")
+    else:
+        base_time, now = F.col("__t"), F.try_subtract(F.col("__t"), F.lit(1))  # fires after its deadline, not at it
+    base = base.withColumn("__base", base_time).withColumn("__now", now)
+
+    def alerts(rows: DataFrame) -> DataFrame:
+        if flush:  # A reading that neither rises nor falls can only fire a deadline, which the next one or the end does too.
+            rows = rows.where(F.col("__action") != FLAT)
+        steps = rows.select(key, "__seg", "__action", *[F.coalesce(c, F.lit(NEVER)).alias(name) for name, c in (
+            ("now", F.col("__now")), ("armed", F.col("__t")), ("deadline", F.try_add("__base", F.lit(interval))))])
+        schema = T.StructType([steps.schema[key], steps.schema["armed"], steps.schema["deadline"]])
+        return steps.mapInArrow(lambda batches: _fold(batches, flush), schema)
+
+    if chunking.single:
+        found = alerts(_whole_keys(base, key, order, [key]))
+    else:
+        found = alerts(_whole_keys(base.where(F.col(CHUNK).isNull()), key, order, [key, CHUNK])).unionByName(
+            alerts(_segments(base.where(F.col(CHUNK).isNotNull()), key, order, time_col, interval, clock, chunking)))
+    return found.withColumn("armed", F.nullif("armed", F.lit(NEVER)))
+
+
+def _action() -> Column:
+    return F.when(F.col("__n") == 1, FIRST).when(F.col("temp") > F.col("__prev_temp"), RISE) \
+        .when(F.col("temp") < F.col("__prev_temp"), FALL).otherwise(FLAT)
+
+
+def _whole_keys(rows: DataFrame, key: str, order: list[Column], part: list[str]) -> DataFrame:
+    """Keys that one task can pass over, each as one sorted segment."""
+    w = Window.partitionBy(*part).orderBy(*order)
+    numbered = rows.withColumn("__n", F.row_number().over(w)).withColumn("__prev_temp", F.lag("temp").over(w))
+    return numbered.withColumn("__action", _action()).withColumn("__seg", F.lit(0).cast("bigint")) \
+        .sortWithinPartitions(*part, *order)
+
+
+def _segments(rows: DataFrame, key: str, order: list[Column], time_col: str, interval: int, clock: str,
+              chunking: Chunking) -> DataFrame:
+    """Sorted segments between reset points, each with the reading that starts the next one."""
+    scanned = running(rows, [key], order, time_col,
                       {"__n": ("count", None), "__prev_temp": ("prev", "temp")}, chunking=chunking)
 
     # A reading can arm only if it is the key's first or a strict rise; its deadline is
     # its base time + interval.  When every such earlier reading's deadline has passed
     # by reading j, the state at j is known (no deadline), so a segment can start there.
-    if clock == "watermark":
-        base_time = F.coalesce(F.col("wm_s"), watermark_seconds(F.col("__t"), delay_seconds))
-    else:
-        base_time = F.col("__t")
     can_arm = (F.col("__n") == 1) | (F.col("temp") > F.col("__prev_temp"))
-    with_base = scanned.withColumn("__arm_base", F.when(can_arm, base_time))
+    with_base = scanned.withColumn("__arm_base", F.when(can_arm, F.col("__base")))
     with_last = running(with_base, [key], order, time_col, {"__last_arm": ("max_before", "__arm_base")},
                         chunking=chunking)
-    if clock == "watermark":
-        passed = F.try_add(F.col("__last_arm"), F.lit(interval)) <= F.col("wm_s")
-    else:
-        passed = F.try_add(F.col("__last_arm"), F.lit(interval)) < F.col("__t")
-    fall = F.col("temp") < F.col("__prev_temp")
-    reset = (F.col("__n") > 1) & (fall | passed)
+    due = F.try_add(F.col("__last_arm"), F.lit(interval))
+    passed = due <= F.col("wm_s") if clock == "watermark" else due < F.col("__t")
+    reset = (F.col("__n") > 1) & ((F.col("temp") < F.col("__prev_temp")) | passed)
     flagged = with_last.withColumn("__reset", F.when(F.coalesce(reset, F.lit(False)), 1).otherwise(0))
     segmented = running(flagged, [key], order, time_col, {"__seg": ("sum", "__reset")},
                         chunking=chunking)
 
-    if clock == "watermark":
-        now = F.col("wm_s")
-    else:
-        now = F.try_subtract(F.col("__t"), F.lit(1))  # fires after its deadline, not at it
-    action = F.when(F.col("__n") == 1, FIRST).when(F.col("temp") > F.col("__prev_temp"), RISE) \
-        .when(fall, FALL).otherwise(FLAT)
-    this = F.struct(F.col("__seg").alias("seg"), action.alias("action"))
+    this = F.struct(F.col("__seg").alias("seg"), _action().alias("action"))
     last = F.struct((F.col("__seg") - 1).alias("seg"), F.lit(FALL).alias("action"))
     dealt = segmented.withColumn("__copy", F.explode(F.when(F.col("__reset") == 1, F.array(this, last))
                                                      .otherwise(F.array(this))))
-    dealt = dealt.withColumn("__seg", F.col("__copy.seg")).repartition(key, "__seg") \
-        .sortWithinPartitions(key, "__seg", *order)
-    steps = dealt.select(key, "__seg", "__copy.action", *[F.coalesce(c, F.lit(NEVER)).alias(name) for name, c in (
-        ("now", now), ("armed", F.col("__t")), ("deadline", F.try_add(base_time, F.lit(interval))))])
-    schema = T.StructType([steps.schema[key], steps.schema["armed"], steps.schema["deadline"]])
-    alerts = steps.mapInArrow(lambda batches: _fold(batches, flush), schema)
-    return alerts.withColumn("armed", F.nullif("armed", F.lit(NEVER)))
+    return dealt.withColumn("__seg", F.col("__copy.seg")).withColumn("__action", F.col("__copy.action")) \
+        .repartition(key, "__seg").sortWithinPartitions(key, "__seg", *order)
 
 
 def _fold(batches: Iterator[pa.RecordBatch], flush: bool) -> Iterator[pa.RecordBatch]:

@@ -1,19 +1,26 @@
 """Group windows: tumbling, sliding and session windows on event or processing time, and row-count windows.
 
 Time windows are half-open and aligned to the epoch; empty windows emit nothing.
-Grouping on ``F.window`` lets Catalyst expand sliding windows and aggregate with a
-map-side combine, so a hot key costs no more than others.  Batch session windows
+Tumbling windows are aggregated with a map-side combine, so a hot key costs no more than
+others.  For sliding windows, rows are first dealt by key and hour (``deal_by_hour``), so that
+each crosses the network once and not once for each of its windows.  Batch session windows
 are found with the ordered scan (a session starts where time jumps by more than
 the gap), which never sorts a whole key in one task.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions.readings import exact_sum
-from rillet.operators.scan import Chunking, plan_chunking, running, time_micros_of
+from rillet.functions.timecols import duration_seconds
+from rillet.operators.scan import Chunking, deal, plan_chunking, running, time_micros_of
+
+
+HOUR = 3600
 
 
 def _flatten(df: DataFrame, window_col: str = "w") -> DataFrame:
@@ -21,10 +28,33 @@ def _flatten(df: DataFrame, window_col: str = "w") -> DataFrame:
               .withColumn("window_end", F.col(f"{window_col}.end")).drop(window_col))
 
 
+def _hour(time: Column) -> Column:
+    return F.floor(F.unix_seconds(time) / HOUR)
+
+
+def deal_by_hour(df: DataFrame, key: str, time_col: str, size: str, copies: bool = False) -> DataFrame:
+    """The rows dealt by key and ``hour``: every hour in which a window of ``size`` with the row may start.
+
+    Few rows get two hours.  With ``copies``, rows that are equal in all columns count once.
+    """
+    time = F.unix_seconds(F.col(time_col).cast("timestamp"))
+    hours = F.array_distinct(F.array(*[F.floor(t / HOUR) for t in (time - math.ceil(duration_seconds(size)), time)]))
+    dealt = df.where(F.col(time_col).isNotNull()).withColumn("hour", F.explode(hours)).repartition(key, "hour")
+    return dealt.distinct() if copies else dealt
+
+
+def slide_agg(df: DataFrame, key: str, time_col: str, size: str, slide: str, aggs: list[Column], copies: bool = False) -> DataFrame:
+    """Aggregate per key and sliding window."""
+    placed = deal_by_hour(df, key, time_col, size, copies).withColumn("w", F.window(time_col, size, slide))
+    grouped = placed.where(F.col("hour") == _hour(F.col("w.start").cast("timestamp"))).groupBy(key, "hour", "w").agg(*aggs).drop("hour")
+    flat = _flatten(grouped)
+    return flat.select(key, "window_start", "window_end", *[c for c in flat.columns if c not in {key, "window_start", "window_end"}])
+
+
 def time_window_agg(df: DataFrame, keys: list[str], time_col: str, size: str,
-                    aggs: list[Column], slide: str | None = None) -> DataFrame:
-    """Aggregate per key and window; ``slide`` makes the windows overlap."""
-    window = F.window(time_col, size, slide) if slide else F.window(time_col, size)
+                    aggs: list[Column]) -> DataFrame:
+    """Aggregate per key and tumbling window."""
+    window = F.window(time_col, size)
     grouped = df.groupBy(*keys, window.alias("w")).agg(*aggs)
     flat = _flatten(grouped)
     return flat.select(*keys, "window_start", "window_end",
@@ -44,15 +74,14 @@ def tumble_sum(df: DataFrame, time_col: str = "rt", size: str = "10 seconds",
 
 
 def slide_count(df: DataFrame, time_col: str = "rt", size: str = "10 seconds",
-                slide: str = "5 seconds", key: str = "id", out: str = "cnt") -> DataFrame:
-    return time_window_agg(df, [key], time_col, size, [F.count(F.lit(1)).alias(out)], slide)
+                slide: str = "5 seconds", key: str = "id", out: str = "cnt", copies: bool = False) -> DataFrame:
+    return slide_agg(df, key, time_col, size, slide, [F.count(F.lit(1)).alias(out)], copies)
 
 
 def slide_sum(df: DataFrame, time_col: str = "rt", size: str = "30 seconds",
               slide: str = "5 seconds", key: str = "id", value: str = "temp",
-              out: str = "temp_sum") -> DataFrame:
-    total = exact_sum(F.col(value)).alias(out)
-    return time_window_agg(df, [key], time_col, size, [total], slide)
+              out: str = "temp_sum", copies: bool = False) -> DataFrame:
+    return slide_agg(df, key, time_col, size, slide, [exact_sum(F.col(value)).alias(out)], copies)
 
 
 def tumble_sum_record(df: DataFrame, order: list[Column], time_col: str = "rt",
@@ -79,6 +108,8 @@ def session_windows(df: DataFrame, time_col: str, gap_seconds: float, key: str =
     order = [F.col("__t")] + list(order_tiebreak or [])
     if chunking is None:
         chunking = plan_chunking(base, [key], time_col)
+    if not chunking.dealt:
+        base, chunking = deal(base, [key], chunking, copies=False)
     with_prev = running(base, [key], order, time_col, {"__prev_t": ("prev", "__t")},
                         chunking=chunking)
     starts = with_prev.withColumn(
@@ -107,9 +138,9 @@ def row_tumble_count(df: DataFrame, order: list[Column], time_col: str, size: in
                      key: str = "id", chunking: Chunking | None = None) -> DataFrame:
     """Every ``size`` consecutive rows of a key form a window; a partial tail is never emitted."""
     numbered = running(df, [key], order, time_col, {"__n": ("count", None)}, chunking=chunking)
-    grouped = (numbered.withColumn("window_no", F.floor((F.col("__n") - 1) / size).cast("bigint"))
-               .groupBy(key, "window_no").agg(F.count(F.lit(1)).alias("cnt")))
-    return grouped.where(F.col("cnt") == size)
+    # A window is full exactly if it has a last row.
+    return numbered.where(F.col("__n") % size == 0).select(
+        key, F.floor((F.col("__n") - 1) / size).cast("bigint").alias("window_no"), F.lit(size).cast("bigint").alias("cnt"))
 
 
 def row_slide_count(df: DataFrame, order: list[Column], time_col: str, size: int = 5,

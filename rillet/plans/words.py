@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rillet.operators import changelog, sketches, transforms, words
 from rillet.operators.glossary import glossary
-from rillet.plans.common import table_path, word_messages
+from rillet.operators.scan import plan_chunking
+from rillet.plans.common import table_path, word_landed, word_messages
 from rillet.session import new_run_dir
 from rillet.sources.tables import read_table
 
@@ -18,6 +19,12 @@ def _tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.tokenize(word_messages(spark, data_dir))
 
 
+def _counted_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens with the running count of their word; the scan is sized on all landed lines, copies included."""
+    sized = words.tokenize(word_landed(spark, data_dir))
+    return words.running_word_count(_tokens(spark, data_dir), plan_chunking(sized, ["word"], "log_time"))
+
+
 def tokenize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word tokens with their 0-based position, as every word job sees them."""
     return _tokens(spark, data_dir).select(*TOKEN_KEY, "word")
@@ -30,13 +37,13 @@ def word_count_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per token, in arrival order, how many tokens of its word arrived so far."""
-    rows = words.running_word_count(_tokens(spark, data_dir))
+    rows = _counted_tokens(spark, data_dir)
     return rows.select(*TOKEN_KEY, "word", "count")
 
 
 def word_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running word count as withdraw/add changelog rows."""
-    counted = words.running_word_count(_tokens(spark, data_dir))
+    counted = _counted_tokens(spark, data_dir)
     rows = changelog.running_count_changelog(counted, "count", keep=TOKEN_KEY, key="word")
     return rows.select(*TOKEN_KEY, "is_add", "word", "count")
 

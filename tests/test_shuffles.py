@@ -7,6 +7,7 @@ from rillet.plans import sensors
 #: Shuffles of each job while no sensor is large enough to be split.
 SHUFFLES = {
     sensors.proc_no_drop_alerts: 1,
+    sensors.sensor_sessions_summary: 1,
 }
 
 

@@ -8,6 +8,7 @@ from rillet.plans import sensors
 SHUFFLES = {
     sensors.proc_no_drop_alerts: 1,
     sensors.sensor_sessions_summary: 1,
+    sensors.no_drop_alerts_event_time: 1,
 }
 
 

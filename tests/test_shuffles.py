@@ -9,6 +9,7 @@ SHUFFLES = {
     sensors.proc_no_drop_alerts: 1,
     sensors.sensor_sessions_summary: 1,
     sensors.no_drop_alerts_event_time: 1,
+    sensors.no_drop_alerts_watermark_anchor: 3,
 }
 
 

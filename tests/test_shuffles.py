@@ -10,6 +10,7 @@ SHUFFLES = {
     sensors.sensor_sessions_summary: 1,
     sensors.no_drop_alerts_event_time: 1,
     sensors.no_drop_alerts_watermark_anchor: 3,
+    sensors.proc_session_count_5s: 1,
 }
 
 

@@ -11,6 +11,7 @@ SHUFFLES = {
     sensors.no_drop_alerts_event_time: 1,
     sensors.no_drop_alerts_watermark_anchor: 3,
     sensors.proc_session_count_5s: 1,
+    sensors.over_event_time_count: 3,
 }
 
 

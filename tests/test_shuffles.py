@@ -12,6 +12,7 @@ SHUFFLES = {
     sensors.no_drop_alerts_watermark_anchor: 3,
     sensors.proc_session_count_5s: 1,
     sensors.over_event_time_count: 3,
+    sensors.over_arrival_count_max: 1,
 }
 
 

@@ -13,6 +13,7 @@ SHUFFLES = {
     sensors.proc_session_count_5s: 1,
     sensors.over_event_time_count: 3,
     sensors.over_arrival_count_max: 1,
+    sensors.session_count_5s: 1,
 }
 
 

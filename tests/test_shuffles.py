@@ -14,6 +14,7 @@ SHUFFLES = {
     sensors.over_event_time_count: 3,
     sensors.over_arrival_count_max: 1,
     sensors.session_count_5s: 1,
+    sensors.row_tumble_count_5: 1,
 }
 
 

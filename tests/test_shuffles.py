@@ -15,6 +15,7 @@ SHUFFLES = {
     sensors.over_arrival_count_max: 1,
     sensors.session_count_5s: 1,
     sensors.row_tumble_count_5: 1,
+    sensors.sensor_group_max_changelog: 1,
 }
 
 

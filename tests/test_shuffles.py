@@ -16,6 +16,7 @@ SHUFFLES = {
     sensors.session_count_5s: 1,
     sensors.row_tumble_count_5: 1,
     sensors.sensor_group_max_changelog: 1,
+    sensors.jump_flags: 1,
 }
 
 

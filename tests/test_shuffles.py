@@ -17,6 +17,7 @@ SHUFFLES = {
     sensors.row_tumble_count_5: 1,
     sensors.sensor_group_max_changelog: 1,
     sensors.jump_flags: 1,
+    sensors.jump_alerts: 1,
 }
 
 

@@ -18,6 +18,7 @@ SHUFFLES = {
     sensors.sensor_group_max_changelog: 1,
     sensors.jump_flags: 1,
     sensors.jump_alerts: 1,
+    sensors.silent_sensors: 2,
 }
 
 

@@ -35,20 +35,32 @@ def _hour(time: Column) -> Column:
 def deal_by_hour(df: DataFrame, key: str, time_col: str, size: str, copies: bool = False) -> DataFrame:
     """The rows dealt by key and ``hour``: every hour in which a window of ``size`` with the row may start.
 
-    Few rows get two hours.  With ``copies``, rows that are equal in all columns count once.
+    Few rows get two hours.  With ``copies``, rows that are equal in all columns count once.  The rows go to
+    the session's full number of shuffle partitions, since a task holds each of them once for every window.
     """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     time = F.unix_seconds(F.col(time_col).cast("timestamp"))
     hours = F.array_distinct(F.array(*[F.floor(t / HOUR) for t in (time - math.ceil(duration_seconds(size)), time)]))
-    dealt = df.where(F.col(time_col).isNotNull()).withColumn("hour", F.explode(hours)).repartition(key, "hour")
+    dealt = df.where(F.col(time_col).isNotNull()).withColumn("hour", F.explode(hours)).repartition(parts, key, "hour")
     return dealt.distinct() if copies else dealt
 
 
 def slide_agg(df: DataFrame, key: str, time_col: str, size: str, slide: str, aggs: list[Column], copies: bool = False) -> DataFrame:
-    """Aggregate per key and sliding window."""
-    placed = deal_by_hour(df, key, time_col, size, copies).withColumn("w", F.window(time_col, size, slide))
-    grouped = placed.where(F.col("hour") == _hour(F.col("w.start").cast("timestamp"))).groupBy(key, "hour", "w").agg(*aggs).drop("hour")
-    flat = _flatten(grouped)
-    return flat.select(key, "window_start", "window_end", *[c for c in flat.columns if c not in {key, "window_start", "window_end"}])
+    """Aggregate per key and sliding window.
+
+    Rows are copied to their windows with a generator, which leaves them where they were dealt;
+    after a sliding ``F.window`` Spark would shuffle all copies again.
+    """
+    length, step = (int(round(duration_seconds(d) * 1_000_000)) for d in (size, slide))
+    dealt = deal_by_hour(df, key, time_col, size, copies)
+    time = F.unix_micros(F.col(time_col).cast("timestamp"))
+    last = time - F.pmod(time, F.lit(step))
+    starts = F.sequence(last - F.lit((math.ceil(length / step) - 1) * step), last, F.lit(step))
+    placed = dealt.withColumn("__start", F.explode(starts)).withColumn("window_start", F.timestamp_micros("__start"))
+    inside = (F.col("__start") + F.lit(length) > time) & (F.col("hour") == _hour(F.col("window_start")))
+    grouped = placed.where(inside).groupBy(key, "hour", "window_start").agg(*aggs)
+    end = F.timestamp_micros(F.unix_micros("window_start") + F.lit(length))
+    return grouped.select(key, "window_start", end.alias("window_end"), *[c for c in grouped.columns if c not in {key, "hour", "window_start"}])
 
 
 def time_window_agg(df: DataFrame, keys: list[str], time_col: str, size: str,

@@ -1,7 +1,9 @@
 """How often ordered jobs send their readings over the network: copies are dropped where a scan needs the rows anyway."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from rillet.operators import windows
 from rillet.plans import sensors
 
 #: Shuffles of each job while no sensor is large enough to be split.
@@ -19,6 +21,7 @@ SHUFFLES = {
     sensors.jump_flags: 1,
     sensors.jump_alerts: 1,
     sensors.silent_sensors: 2,
+    sensors.slide_sum_30s_5s: 1,
 }
 
 
@@ -26,3 +29,10 @@ SHUFFLES = {
 def test_readings_are_shuffled_no_more_than_needed(spark, tiny_dir, job):
     plan = job(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == SHUFFLES[job]
+
+
+def test_sliding_windows_of_any_slide_are_those_of_spark(spark):
+    rows = spark.range(400).select((F.col("id") % 3).alias("key"), F.timestamp_millis(F.col("id") * 137_731 - 9_000_000).alias("at"))
+    for size, slide in (("10 seconds", "4 seconds"), ("30 seconds", "5 seconds"), ("5 seconds", "5 seconds")):
+        expected = rows.groupBy("key", F.window("at", size, slide).alias("w")).count().select("key", "w.start", "w.end", "count")
+        assert sorted(windows.slide_count(rows, "at", size, slide, key="key").collect()) == sorted(expected.collect())

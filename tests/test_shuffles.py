@@ -22,6 +22,7 @@ SHUFFLES = {
     sensors.jump_alerts: 1,
     sensors.silent_sensors: 2,
     sensors.slide_sum_30s_5s: 1,
+    sensors.hop_count_10s_2s: 1,
 }
 
 

@@ -164,7 +164,8 @@ def _fold(batches: Iterator[pa.RecordBatch], flush: bool) -> Iterator[pa.RecordB
     group, armed, deadline = (None, None), NEVER, NEVER
     for batch in batches:
         alerts = []
-        for key, segment, action, now, start, end in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+        keys, *numbers = batch.columns
+        for key, segment, action, now, start, end in zip(keys.to_pylist(), *[c.to_numpy().tolist() for c in numbers], strict=True):
             if (key, segment) != group:
                 if flush and deadline != NEVER:
                     alerts.append((group[0], armed, deadline))

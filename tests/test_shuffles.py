@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rillet.operators import windows
+from rillet.operators import scan, windows
 from rillet.plans import sensors
 
 #: Shuffles of each job while no sensor is large enough to be split.
@@ -32,6 +32,14 @@ def test_readings_are_shuffled_no_more_than_needed(spark, tiny_dir, job):
     assert plan.count("Exchange hashpartitioning") == SHUFFLES[job]
 
 
+def test_dealt_rows_are_not_merged_into_few_tasks(spark):
+    rows = spark.range(1000).select((F.col("id") % 50).alias("key"), F.timestamp_seconds("id").alias("at"))
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt, _ = scan.deal(rows, ["key"], scan.Chunking())
+    assert dealt.rdd.getNumPartitions() == parts
+    assert windows.deal_by_hour(rows, "key", "at", "10 seconds", copies=True).rdd.getNumPartitions() == parts
+
+
 def test_sliding_windows_of_any_slide_are_those_of_spark(spark):
     rows = spark.range(400).select((F.col("id") % 3).alias("key"), F.timestamp_millis(F.col("id") * 137_731 - 9_000_000).alias("at"))
     for size, slide in (("10 seconds", "4 seconds"), ("30 seconds", "5 seconds"), ("5 seconds", "5 seconds")):

@@ -156,7 +156,7 @@ def _segments(rows: DataFrame, key: str, order: list[Column], time_col: str, int
     dealt = segmented.withColumn("__copy", F.explode(F.when(F.col("__reset") == 1, F.array(this, last))
                                                      .otherwise(F.array(this))))
     return dealt.withColumn("__seg", F.col("__copy.seg")).withColumn("__action", F.col("__copy.action")) \
-        .repartition(key, "__seg").sortWithinPartitions(key, "__seg", *order)
+        .repartition(chunking.tasks(rows.sparkSession), key, "__seg").sortWithinPartitions(key, "__seg", *order)
 
 
 def _fold(batches: Iterator[pa.RecordBatch], flush: bool) -> Iterator[pa.RecordBatch]:

@@ -83,3 +83,16 @@ def test_no_drop_alerts_of_long_rises_match_a_plain_loop(spark):
     finally:
         spark.conf.set(size, before)
     assert sorted((r.armed_at, r.deadline) for r in found) == expected
+
+
+def test_tasks_of_a_scan_grow_with_the_table(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(scan, "TASK_ROWS", 100)
+    landed = sensors.sensor_landed(spark, tiny_dir).count()
+    tasks = -(-landed // 100)
+    assert tasks > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for target in (40, 10**9):
+        monkeypatch.setattr(scan, "DEFAULT_TARGET_ROWS", target)
+        for job in (sensors.jump_flags, sensors.sensor_sessions_summary, sensors.over_event_time_count):
+            plan = job(spark, tiny_dir)._jdf.queryExecution().optimizedPlan().toString()
+            assert f", {tasks}" in plan, job.__name__
+            assert diff(job(spark, tiny_dir), getattr(sql, job.__name__.upper()), tiny_dir) is None

@@ -1,10 +1,14 @@
 """How often ordered jobs send their readings over the network: copies are dropped where a scan needs the rows anyway."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from rillet.operators import scan, windows
-from rillet.plans import sensors
+from rillet.operators.words import tokenize
+from rillet.plans import sensors, words
+from rillet.plans.common import word_landed
 
 #: Shuffles of each job while no sensor is large enough to be split.
 SHUFFLES = {
@@ -32,6 +36,21 @@ def test_readings_are_shuffled_no_more_than_needed(spark, tiny_dir, job):
     assert plan.count("Exchange hashpartitioning") == SHUFFLES[job]
 
 
+@pytest.mark.parametrize("job", [j for j in SHUFFLES if j not in (sensors.slide_sum_30s_5s, sensors.hop_count_10s_2s)], ids=lambda j: j.__name__)
+def test_readings_of_a_large_table_go_to_more_tasks(spark, tiny_dir, monkeypatch, job):
+    monkeypatch.setattr(scan, "TASK_ROWS", 100)
+    tasks = -(-sensors.sensor_landed(spark, tiny_dir).count() // 100)
+    plan = job(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(rf"Exchange hashpartitioning\(id#.*, {tasks}\), REPARTITION_BY_NUM", plan)
+
+
+def test_words_of_a_large_table_go_to_more_tasks(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(scan, "TASK_ROWS", 100)
+    plan = words.word_count_changelog(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+    tokens = tokenize(word_landed(spark, tiny_dir)).count()
+    assert re.search(rf"Exchange hashpartitioning\(word#.*, {-(-tokens // 100)}\), REPARTITION_BY_NUM", plan)
+
+
 def test_dealt_rows_are_not_merged_into_few_tasks(spark):
     rows = spark.range(1000).select((F.col("id") % 50).alias("key"), F.timestamp_seconds("id").alias("at"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rillet.functions.readings import differs_by_more
-from rillet.operators.scan import CHUNK, Chunking, deal, plan_chunking, running
+from rillet.operators.scan import CHUNK, Chunking, deal, pick, plan_chunking, running
 from rillet.operators.watermarks import watermark_seconds
 
 SECOND = 1_000_000
@@ -89,13 +89,13 @@ def no_drop_alerts(readings: DataFrame, order: list[Column], time_col: str,
         t, interval = F.col("ts"), int(interval_seconds)
     else:
         raise ValueError("event times are in seconds, so the interval must be a whole number of them")
+    if chunking is None:
+        chunking = plan_chunking(readings, [key], time_col)
+    if not chunking.dealt:
+        readings, chunking = deal(readings, [key], chunking, copies=False)
     base = readings.withColumn("__t", t)
     if clock != "watermark":
         base = base.withColumn("wm_s", F.lit(None).cast("bigint"))
-    if chunking is None:
-        chunking = plan_chunking(base, [key], time_col)
-    if not chunking.dealt:
-        base, chunking = deal(base, [key], chunking, copies=False)
     if clock == "watermark":
         base_time, now = F.coalesce(F.col("wm_s"), watermark_seconds(F.col("__t"), delay_seconds)), F.col("wm_s")
     else:
@@ -113,8 +113,8 @@ def no_drop_alerts(readings: DataFrame, order: list[Column], time_col: str,
     if chunking.single:
         found = alerts(_whole_keys(base, key, order, [key]))
     else:
-        found = alerts(_whole_keys(base.where(F.col(CHUNK).isNull()), key, order, [key, CHUNK])).unionByName(
-            alerts(_segments(base.where(F.col(CHUNK).isNotNull()), key, order, time_col, interval, clock, chunking)))
+        found = alerts(_whole_keys(pick(base, F.col(CHUNK).isNull()), key, order, [key, CHUNK])).unionByName(
+            alerts(_segments(pick(base, F.col(CHUNK).isNotNull()), key, order, time_col, interval, clock, chunking)))
     return found.withColumn("armed", F.nullif("armed", F.lit(NEVER)))
 
 

@@ -115,13 +115,12 @@ def session_windows(df: DataFrame, time_col: str, gap_seconds: float, key: str =
     and the extra ``aggs``.  On a stream use ``stream_session_windows``.
     """
     gap = int(round(gap_seconds * 1_000_000))
-    micros = time_micros_of(df, time_col)
-    base = df.withColumn("__t", micros)
-    order = [F.col("__t")] + list(order_tiebreak or [])
     if chunking is None:
-        chunking = plan_chunking(base, [key], time_col)
+        chunking = plan_chunking(df, [key], time_col)
     if not chunking.dealt:
-        base, chunking = deal(base, [key], chunking, copies=False)
+        df, chunking = deal(df, [key], chunking, copies=False)
+    base = df.withColumn("__t", time_micros_of(df, time_col))
+    order = [F.col("__t")] + list(order_tiebreak or [])
     with_prev = running(base, [key], order, time_col, {"__prev_t": ("prev", "__t")},
                         chunking=chunking)
     starts = with_prev.withColumn(

@@ -44,6 +44,26 @@ def test_readings_of_a_large_table_go_to_more_tasks(spark, tiny_dir, monkeypatch
     assert re.search(rf"Exchange hashpartitioning\(id#.*, {tasks}\), REPARTITION_BY_NUM", plan)
 
 
+SPLIT = [*SHUFFLES, sensors.kafka_sensor_count_warnings, words.word_count_changelog, words.running_word_count]
+
+
+@pytest.mark.parametrize("job", [j for j in SPLIT if j not in (sensors.slide_sum_30s_5s, sensors.hop_count_10s_2s)], ids=lambda j: j.__name__)
+def test_messages_are_decoded_once_if_their_sensors_or_words_are_split(spark, tiny_dir, monkeypatch, job):
+    """All steps of the scans over many chunks share one shuffle, so they have one scan of the topic between them."""
+    monkeypatch.setattr(scan, "DEFAULT_TARGET_ROWS", 40)
+    plans = []
+    if job is sensors.kafka_sensor_count_warnings:  # returns what it has written, so its plan is that of the rows to write
+        found = sensors.detectors.count_with_warnings
+        monkeypatch.setattr(sensors.detectors, "count_with_warnings", lambda *a, **b: plans.append(found(*a, **b)) or plans[0])
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else plans show shared shuffles only after they have run
+    try:
+        plans.append(job(spark, tiny_dir))
+        plan = plans[0]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("FileScan") - (job is sensors.silent_sensors) == 1
+
+
 def test_words_of_a_large_table_go_to_more_tasks(spark, tiny_dir, monkeypatch):
     monkeypatch.setattr(scan, "TASK_ROWS", 100)
     plan = words.word_count_changelog(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rillet.operators import changelog, sketches, transforms, words
 from rillet.operators.glossary import glossary
-from rillet.operators.scan import plan_chunking
+from rillet.operators.scan import deal, plan_chunking
 from rillet.plans.common import table_path, word_landed, word_messages
 from rillet.session import new_run_dir
 from rillet.sources.tables import read_table
@@ -20,9 +20,9 @@ def _tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _counted_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tokens with the running count of their word; the scan is sized on all landed lines, copies included."""
-    sized = words.tokenize(word_landed(spark, data_dir))
-    return words.running_word_count(_tokens(spark, data_dir), plan_chunking(sized, ["word"], "log_time"))
+    """Tokens with the running count of their word; copies of lines are dropped token by token as these are dealt."""
+    tokens = words.tokenize(word_landed(spark, data_dir))
+    return words.running_word_count(*deal(tokens, ["word"], plan_chunking(tokens, ["word"], "log_time")))
 
 
 def tokenize_lines(spark: SparkSession, data_dir: str) -> DataFrame:

kafka_sensor_late_tumble_sum: deal and decode the messages of a batch once

Symptom: A batch decoded every message four times and shuffled its readings twice to work out the watermark, after a first shuffle to drop copies.
Evidence: On 4 million messages it shuffled 636 MB and took 1572 CPU seconds per GB. Two stages wrote the same 115 MB, and two more decoded all messages just for time quantiles and the newest event time.
Fix: Messages are dealt in chunks of their arrival time as copies are dropped, decoded there and held. The watermark and the offset ranges are worked out where the rows lie.
Effect: at 1 GB of input CPU 1722 -> 1330 s, shuffle 6.30 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 13.56 -> 10.23 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 470 -> 403 MB; at 6 GB of input CPU 9476 -> 6888 s, shuffle 43.12 -> 21.01 GB, spill 9.44 -> 7.46 GB, read 93.97 -> 68.63 GB, longest task 64 -> 53 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1627 -> 1281 s, shuffle 6.30 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 13.56 -> 10.23 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 470 -> 403 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillet.functions.readings import bad_reason, message_fields, parse_temp, parse_ts
+from rillet.operators.scan import CHUNK
 from rillet.sources.topic import ARRIVAL, distinct_messages
 
 READING_COLUMNS = ["kafka_partition", "kafka_offset", "log_time", "id", "ts", "temp"]
@@ -36,8 +37,9 @@ def keep_rows(df: DataFrame, condition: Column, columns: list[str]) -> DataFrame
     split of the message into every reference, which re-splits each message many
     times; a generator evaluates the decoded columns once.  Columns that come from the
     source as they are stay outside the generator, so that later filters on them reach the scan.
+    So does the chunk of dealt rows, which then needn't be dealt again.
     """
-    plain = [c for c in columns if c in ARRIVAL]
+    plain = [c for c in columns if c in (*ARRIVAL, CHUNK)]
     row = F.struct(*[F.col(c) for c in columns if c not in plain])
     row_type = df.select(row.alias("r")).schema["r"].dataType.simpleString()
     rows = F.when(condition, F.array(row)).otherwise(F.array().cast(f"array<{row_type}>"))

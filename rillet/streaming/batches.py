@@ -13,13 +13,15 @@ that touch become one, so this stays small while the topic grows.
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from rillet.operators.scan import Chunking, deal
+from rillet.operators.scan import CHUNK, DEFAULT_TARGET_ROWS, Chunking, deal, plan_chunking
+from rillet.session import parallelism
 from rillet.sources.topic import MESSAGE_KEY
 from rillet.streaming.runner import run_available
 
@@ -83,12 +85,16 @@ class BatchTables:
 
 
 def merged_ranges(ranges: DataFrame) -> DataFrame:
-    """Rows (kafka_partition, block, first, last) with ranges that overlap or touch made one, within each block."""
-    by_first = Window.partitionBy("kafka_partition", "block").orderBy("first", "last")
+    """Rows (kafka_partition, block, first, last) with ranges that overlap or touch made one, within each block.
+
+    If the rows have been dealt to chunks, this is done within each chunk, which they keep.
+    """
+    keys = [c for c in (CHUNK, "kafka_partition", "block") if c in ranges.columns]
+    by_first = Window.partitionBy(*keys).orderBy("first", "last")
     reached = F.max("last").over(by_first.rowsBetween(Window.unboundedPreceding, -1))
     begins = F.when(F.col("first") <= reached + 1, 0).otherwise(1)
     numbered = ranges.withColumn("begins", begins).withColumn("number", F.sum("begins").over(by_first))
-    return numbered.groupBy("kafka_partition", "block", "number").agg(
+    return numbered.groupBy(*keys, "number").agg(
         F.min("first").alias("first"), F.max("last").alias("last")).drop("number")
 
 
@@ -104,6 +110,8 @@ class StreamJob:
     replaced: tuple[str, ...] = ()
     #: Whether the input is landed messages; other input, such as lines of files, is taken as it comes.
     landed = True
+    #: Whether messages are dealt in chunks of their arrival time, for jobs that go over them in that order.
+    by_arrival = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -121,6 +129,10 @@ class StreamJob:
         If the batch stops after it, the same rows are passed on again, so writes must be upserts.
         """
 
+    def read(self, messages: DataFrame) -> DataFrame:
+        """What ``outputs`` needs of each message, worked out once and held until the batch has been committed."""
+        return messages
+
     def outputs(self, messages: DataFrame, batch: int) -> dict[str, DataFrame]:
         """The rows that new messages add to each table."""
         raise NotImplementedError
@@ -130,8 +142,16 @@ class StreamJob:
 
         A large batch goes to as many tasks as its number of messages needs.
         """
-        count = Chunking(rows=landed.count())
-        once = deal(landed, MESSAGE_KEY, count)[0] if count.large(self.spark) else landed.distinct()
+        if self.by_arrival:
+            # Chunks go to tasks by hash.  With many small ones and twice the tasks, even the fullest task has about its share.
+            chunking = plan_chunking(landed, [], "log_time", DEFAULT_TARGET_ROWS // 4, min_chunks=4 * parallelism(self.spark))
+            chunking = replace(chunking, rows=2 * chunking.rows)
+        else:
+            chunking = Chunking(rows=landed.count())
+        if chunking.single and not chunking.large(self.spark):
+            once = landed.distinct()
+        else:
+            once, _ = deal(landed, MESSAGE_KEY if chunking.single else [], chunking)
         messages = once.withColumn("block", F.floor(F.col("kafka_offset") / BLOCK))
         seen = self.tables.latest("seen", ["kafka_partition", "block"])
         if seen is None:
@@ -141,7 +161,10 @@ class StreamJob:
 
     def _seen(self, messages: DataFrame) -> DataFrame:
         """The offset ranges of every block that the messages touch, with those of earlier batches."""
-        ranges = messages.select("kafka_partition", "block", F.col("kafka_offset").alias("first"), F.col("kafka_offset").alias("last"))
+        dealt = [c for c in messages.columns if c == CHUNK]
+        ranges = messages.select("kafka_partition", "block", F.col("kafka_offset").alias("first"), F.col("kafka_offset").alias("last"), *dealt)
+        if dealt:  # offsets rise with arrival, so a chunk has few ranges, and only these are shuffled
+            ranges = merged_ranges(ranges).drop(CHUNK)
         earlier = self.tables.latest("seen", ["kafka_partition", "block"])
         if earlier is not None:
             touched = ranges.select("kafka_partition", "block").distinct()
@@ -155,7 +178,7 @@ class StreamJob:
         if self.tables.is_done(batch):
             return
         try:
-            messages = self.keep(self._new_messages(landed) if self.landed else landed)
+            messages = self.keep(self.read(self._new_messages(landed) if self.landed else landed))
             tables = self.outputs(messages.drop("block"), batch)
             self.deliver(tables, batch)
             keyed, whole = dict(self.keyed), self.replaced

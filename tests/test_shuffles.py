@@ -1,6 +1,7 @@
 """How often ordered jobs send their readings over the network: copies are dropped where a scan needs the rows anyway."""
 
 import re
+import tempfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,9 @@ from pyspark.sql import functions as F
 from rillet.operators import scan, windows
 from rillet.operators.words import tokenize
 from rillet.plans import sensors, words
-from rillet.plans.common import word_landed
+from rillet.plans.common import sensor_landed, word_landed
+from rillet.streaming.batches import StreamJob
+from rillet.streaming.late_windows import LateWindowJob
 
 #: Shuffles of each job while no sensor is large enough to be split.
 SHUFFLES = {
@@ -84,3 +87,36 @@ def test_sliding_windows_of_any_slide_are_those_of_spark(spark):
     for size, slide in (("10 seconds", "4 seconds"), ("30 seconds", "5 seconds"), ("5 seconds", "5 seconds")):
         expected = rows.groupBy("key", F.window("at", size, slide).alias("w")).count().select("key", "w.start", "w.end", "count")
         assert sorted(windows.slide_count(rows, "at", size, slide, key="key").collect()) == sorted(expected.collect())
+
+
+#: Streaming jobs over readings in order of arrival.
+READING_JOBS = {
+    "late_windows": lambda spark, folder: LateWindowJob(spark, folder, 5, 2, 1, with_sum=True),
+}
+
+
+def steps(plan):
+    """What a plan does itself, without what lies below rows that are held."""
+    below = plan.children()
+    return [plan.simpleString(100), *[step for i in range(below.size()) for step in steps(below.apply(i))]]
+
+
+@pytest.mark.parametrize("name", READING_JOBS)
+def test_streamed_readings_get_their_watermark_where_their_messages_lie(spark, tiny_dir, monkeypatch, name):
+    job, kept, found = READING_JOBS[name](spark, tempfile.mkdtemp(prefix="job-")), [], []
+    monkeypatch.setattr(StreamJob, "keep", lambda self, rows: kept.append(rows.persist()) or rows)
+
+    def plan(*_):
+        for rows in kept[1:]:
+            rows.unpersist()
+            found.extend(steps(rows.select("*")._jdf.queryExecution().executedPlan()))
+
+    monkeypatch.setattr(job.tables, "commit", plan)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else a plan's steps show only after it has run
+    try:
+        job.process(sensor_landed(spark, tiny_dir), 0)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        kept[0].unpersist()
+    assert any("Window" in step for step in found)
+    assert not any("hashpartitioning(__chunk" in step for step in found)

@@ -107,6 +107,21 @@ def test_a_batch_that_comes_again_in_another_order_counts_once(spark, tiny_dir):
     assert rows(job.sums()) == before
 
 
+@pytest.mark.parametrize("step", [0, 1], ids=["at one time", "one after the other"])
+def test_odd_messages_in_any_batches_give_the_batch_answer(spark, step):
+    # Made up for the test: missing, empty and damaged messages among good ones.
+    lines = ["a,100,1.5", None, "", "a,103", "b,x,2.0", "a,104,hot", ",101,3.0", "a,120,2.5", "b,90,1.0", "a,117,4.0", "a,104,4.5"]
+    messages, folder = landed(spark, lines, times=[BASE + dt.timedelta(seconds=step * k) for k in range(len(lines))]), new_folder()
+    messages.write.parquet(f"{folder}/sensor_messages.parquet")
+    first, job = messages.where("kafka_offset < 8"), LateWindowJob(spark, new_folder(), 5, 2, 1, with_sum=True)
+    for batch, some in enumerate([messages.limit(0), first.unionByName(first), messages, messages.limit(0)]):
+        job.process(some, batch)
+    assert rows(job.sums().select("id", "window_start", "window_end", "ts", "temp_sum", "late_updates")) == rows(
+        sensors.kafka_sensor_late_tumble_sum(spark, folder))
+    assert rows(job.late_rows().select("kafka_offset")) == rows(sensors.late_rows_tumble(spark, folder).select("kafka_offset")) != []
+    assert [tuple(r) for r in job.tables.latest("seen", ["kafka_partition", "block"]).first().ranges] == [(0, len(lines) - 1)]
+
+
 def test_a_resumed_window_count_gives_each_window_once(spark, tiny_dir):
     split, run = split_topic(f"{tiny_dir}/sensor_messages.parquet", 2), new_folder()
     whole = streams.tumble_count_10s_drop_late(spark, tiny_dir)

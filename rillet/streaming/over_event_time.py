over_event_time_count_stream: work out the watermark of a batch once

Symptom: Sizing the running count worked out the watermark of every reading, and the count itself did it all again, each time with two shuffles of all readings.
Evidence: On 4 million messages, four stages decoded and shuffled the same 115 MB, for 637 MB shuffled in all and 1296 CPU seconds per GB.
Fix: The job takes its messages dealt and decoded by arrival, and holds the readings that the watermark keeps, for the sizing, the count and the newest event time.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1447 -> 756 s, shuffle 6.25 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 14.03 -> 5.75 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 470 -> 403 MB; at 6 GB of input CPU 8590 -> 3081 s, shuffle 47.57 -> 7.07 GB, spill 2.05 -> 0.00 GB, read 97.25 -> 37.26 GB, longest task 68 -> 11 s, peak JVM execution memory of a task 503 -> 537 MB; with hot keys, at 1 GB of input CPU 1465 -> 779 s, shuffle 6.25 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 14.03 -> 5.75 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 470 -> 403 MB.

@@ -12,29 +12,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillet.operators.aggregates import event_time_running_count
-from rillet.operators.parsing import READING_COLUMNS, decode_messages, keep_rows
-from rillet.sources.topic import arrival_order
-from rillet.streaming.batches import StreamJob
-from rillet.streaming.late_windows import newest_event_time, with_stream_watermark_column
+from rillet.sources.topic import ARRIVAL, arrival_order
+from rillet.streaming.late_windows import ReadingJob, newest_event_time, with_stream_watermark_column
 
 
-class OverEventTimeJob(StreamJob):
+class OverEventTimeJob(ReadingJob):
     """Every kept reading with its count, once."""
 
     keyed, replaced = {"counts": ["id"]}, ("newest",)
 
     def outputs(self, messages: DataFrame, batch: int) -> dict[str, DataFrame]:
-        good = keep_rows(decode_messages(messages), F.col("reason").isNull(), READING_COLUMNS)
-        rows = with_stream_watermark_column(self, good, 0.0)
-        kept = rows.where(F.col("wm_s").isNull() | (F.col("ts") > F.col("wm_s")))
+        rows = with_stream_watermark_column(self, self.readings(messages), 0.0)
+        # They are held, since the count reads them twice: first to see how many each sensor has.
+        kept = self.keep(rows.where(F.col("wm_s").isNull() | (F.col("ts") > F.col("wm_s"))).select("id", "ts", *ARRIVAL))
         counted = event_time_running_count(kept, arrival_order())
         earlier = self.tables.latest("counts", ["id"])
         if earlier is not None:
             counted = counted.join(earlier.withColumnRenamed("cnt", "before"), "id", "left").withColumn(
                 "cnt", F.col("cnt") + F.coalesce("before", F.lit(0)))
         counted = self.keep(counted)
+        # The newest reading of all is never dropped.
         return {"counted": counted.select("kafka_partition", "kafka_offset", "id", "ts", "cnt"),
-                "counts": counted.groupBy("id").agg(F.max("cnt").alias("cnt")), "newest": newest_event_time(self, good)}
+                "counts": counted.groupBy("id").agg(F.max("cnt").alias("cnt")), "newest": newest_event_time(self, kept)}
 
     def rows(self) -> DataFrame:
         """Every kept reading with its count."""

@@ -11,6 +11,7 @@ from rillet.sources.topic import read_landed, read_landed_stream
 from rillet.streaming.batches import StreamJob
 from rillet.streaming.late_windows import LateWindowJob
 from rillet.streaming.no_drop import NoDropAlertJob
+from rillet.streaming.over_event_time import OverEventTimeJob
 from rillet.streaming.sessions import SessionJob
 from rillet.streaming.stores import SensorStores
 from tests.builders import BASE, landed, sensor_lines
@@ -114,8 +115,13 @@ def test_odd_messages_in_any_batches_give_the_batch_answer(spark, step):
     messages, folder = landed(spark, lines, times=[BASE + dt.timedelta(seconds=step * k) for k in range(len(lines))]), new_folder()
     messages.write.parquet(f"{folder}/sensor_messages.parquet")
     first, job = messages.where("kafka_offset < 8"), LateWindowJob(spark, new_folder(), 5, 2, 1, with_sum=True)
+    counts = OverEventTimeJob(spark, new_folder())
     for batch, some in enumerate([messages.limit(0), first.unionByName(first), messages, messages.limit(0)]):
         job.process(some, batch)
+        counts.process(some, batch)
+    columns = ["kafka_offset", "id", "ts", "cnt"]
+    assert rows(counts.rows().select(*columns)) == rows(sensors.over_event_time_count(spark, folder).select(*columns)) != []
+    assert counts.tables.rows("newest").first()["ts"] == 120
     assert rows(job.sums().select("id", "window_start", "window_end", "ts", "temp_sum", "late_updates")) == rows(
         sensors.kafka_sensor_late_tumble_sum(spark, folder))
     assert rows(job.late_rows().select("kafka_offset")) == rows(sensors.late_rows_tumble(spark, folder).select("kafka_offset")) != []

no_drop_alerts_event_time_stream: take readings where messages were dealt by arrival

Symptom: After a shuffle of all messages to drop copies, the job shuffled all readings twice more for the watermark, and held each message both as text and decoded.
Evidence: On 4 million messages it shuffled 493 MB and took 1041 CPU seconds per GB. Two stages wrote the same 115 MB of readings.
Fix: The job takes its messages dealt by arrival time and decoded once, and works out the watermark where they lie.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1310 -> 1088 s, shuffle 4.90 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 10.95 -> 9.32 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 7075 -> 5329 s, shuffle 35.69 -> 13.37 GB, spill 5.66 -> 3.72 GB, read 90.81 -> 61.99 GB, longest task 122 -> 133 s, peak JVM execution memory of a task 537 -> 570 MB; with hot keys, at 1 GB of input CPU 1310 -> 1013 s, shuffle 4.90 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 10.94 -> 9.32 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -14,10 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillet.operators.parsing import READING_COLUMNS, decode_messages, keep_rows
 from rillet.sources.topic import ARRIVAL
-from rillet.streaming.batches import StreamJob
-from rillet.streaming.late_windows import newest_event_time, with_stream_watermark_column
+from rillet.streaming.late_windows import ReadingJob, newest_event_time, with_stream_watermark_column
 
 FIELDS = [("alert", pa.bool_()), ("id", pa.string()), ("last", pa.float64()), ("armed_at", pa.int64()), ("deadline", pa.int64())]
 SCHEMA = "alert boolean, id string, last double, armed_at long, deadline long"
@@ -60,7 +58,7 @@ def _fold(batches: Iterator[pa.RecordBatch], interval: int, until: int) -> Itera
     yield made(end())
 
 
-class NoDropAlertJob(StreamJob):
+class NoDropAlertJob(ReadingJob):
     """Alerts (id, armed_at, deadline) in epoch seconds for sensors whose temperature has not fallen for a while."""
 
     keyed, replaced = {"sensors": ["id"]}, ("newest", "waiting")
@@ -70,7 +68,7 @@ class NoDropAlertJob(StreamJob):
         self.interval, self.delay = interval_seconds, delay_seconds
 
     def outputs(self, messages: DataFrame, batch: int) -> dict[str, DataFrame]:
-        good = self.keep(keep_rows(decode_messages(messages), F.col("reason").isNull(), READING_COLUMNS))
+        good = self.readings(messages)
         newest = self.keep(newest_event_time(self, good))
         reached, interval = newest.first()["ts"], self.interval
         until = -2**63 if reached is None else reached - self.delay

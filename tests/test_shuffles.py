@@ -12,6 +12,7 @@ from rillet.plans import sensors, words
 from rillet.plans.common import sensor_landed, word_landed
 from rillet.streaming.batches import StreamJob
 from rillet.streaming.late_windows import LateWindowJob
+from rillet.streaming.no_drop import NoDropAlertJob
 from rillet.streaming.over_event_time import OverEventTimeJob
 
 #: Shuffles of each job while no sensor is large enough to be split.
@@ -94,6 +95,7 @@ def test_sliding_windows_of_any_slide_are_those_of_spark(spark):
 READING_JOBS = {
     "late_windows": lambda spark, folder: LateWindowJob(spark, folder, 5, 2, 1, with_sum=True),
     "over_event_time": OverEventTimeJob,
+    "no_drop": NoDropAlertJob,
 }
 
 

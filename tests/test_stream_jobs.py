@@ -115,13 +115,16 @@ def test_odd_messages_in_any_batches_give_the_batch_answer(spark, step):
     messages, folder = landed(spark, lines, times=[BASE + dt.timedelta(seconds=step * k) for k in range(len(lines))]), new_folder()
     messages.write.parquet(f"{folder}/sensor_messages.parquet")
     first, job = messages.where("kafka_offset < 8"), LateWindowJob(spark, new_folder(), 5, 2, 1, with_sum=True)
-    counts = OverEventTimeJob(spark, new_folder())
+    counts, alerts = OverEventTimeJob(spark, new_folder()), NoDropAlertJob(spark, new_folder())
     for batch, some in enumerate([messages.limit(0), first.unionByName(first), messages, messages.limit(0)]):
         job.process(some, batch)
         counts.process(some, batch)
+        alerts.process(some, batch)
     columns = ["kafka_offset", "id", "ts", "cnt"]
     assert rows(counts.rows().select(*columns)) == rows(sensors.over_event_time_count(spark, folder).select(*columns)) != []
     assert counts.tables.rows("newest").first()["ts"] == 120
+    good = [("a", 100, 1.5), ("", 101, 3.0), ("a", 120, 2.5), ("b", 90, 1.0), ("a", 117, 4.0), ("a", 104, 4.5)]
+    assert sorted(map(tuple, alerts.alerts().collect())) == alerts_plainly(good) == [("", 101, 111), ("a", 100, 110)]
     assert rows(job.sums().select("id", "window_start", "window_end", "ts", "temp_sum", "late_updates")) == rows(
         sensors.kafka_sensor_late_tumble_sum(spark, folder))
     assert rows(job.late_rows().select("kafka_offset")) == rows(sensors.late_rows_tumble(spark, folder).select("kafka_offset")) != []
